@@ -1,6 +1,7 @@
-"""Keys and column names."""
+"""Keys, lookups and column names."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def surrogate_key(*parts: Column, nulls_as_empty: bool = False) -> Column:
     return F.md5(F.concat_ws("-", *[F.coalesce(part.cast("string"), null_text) for part in parts]))
 
 
+def lookup(entries: Mapping[object, object]) -> Column:
+    """A small dictionary as a map literal. Indexing it by an absent key gives null."""
+    return F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.keys import lookup
 from tickerloom.functions.numbers import two_decimals
 
 CLASSES = ("negative", "neutral", "positive")
@@ -24,8 +25,7 @@ def known_label(label: Column) -> Column:
 
 def display_label(label: Column) -> Column:
     """A stored label in Vietnamese."""
-    names = F.create_map(*[F.lit(text) for pair in DISPLAY_NAMES.items() for text in pair])
-    return names[known_label(label)]
+    return lookup(DISPLAY_NAMES)[known_label(label)]
 
 
 def format_score(probabilities: Mapping[str, Column]) -> Column:

@@ -79,11 +79,21 @@ def sum_by_key(
     return level(rows, 1, add, lambda key, _, total: finish(key, total), schema)
 
 
-def collect_sums(partials: DataFrame, keys: int, partitions: int) -> dict[int, np.ndarray]:
-    """The total of each key in a ``PARTIAL_SUMS`` table that has one row per key and partition at most."""
+def finish_sums(
+    partials: DataFrame, keys: int, partitions: int, finish: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Total a ``PARTIAL_SUMS`` table with one row per key and partition at most, and ``finish`` each total."""
+    sharded = partials.withColumn("shard", F.floor(F.spark_partition_id() / FAN_IN))
+    shards = math.ceil(partitions / FAN_IN)
+    return sum_by_key(
+        sharded, keys, shards, _add_partials, lambda key, total: partial_sum(key, finish(total)), PARTIAL_SUMS
+    )
+
+
+def collect_sums(partials: DataFrame, keys: int, partitions: int) -> np.ndarray:
+    """The totals of such a table, one row per key. Few partial sums are added here, which saves a shuffle."""
     if partitions > FAN_IN:
-        sharded = partials.withColumn("shard", F.floor(F.spark_partition_id() / FAN_IN))
-        partials = sum_by_key(sharded, keys, math.ceil(partitions / FAN_IN), _add_partials, partial_sum, PARTIAL_SUMS)
+        partials = finish_sums(partials, keys, partitions, lambda total: total)
     collected = partials.toArrow()
     by_key = positions_by_value(collected["key"].to_numpy())
-    return {key: _add_partials(collected.slice(place, 1) for place in places) for key, places in by_key}
+    return np.stack([_add_partials(collected.slice(place, 1) for place in places) for _, places in by_key])

@@ -42,12 +42,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and return them without their lineage."""
+    """Compute ``rows`` once into a table in the shared folder and return them without their lineage."""
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the partitions stay as they are. For rows that are always read whole."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk within the block. Lost partitions are recomputed."""

@@ -64,11 +64,16 @@ class KeyedTable:
     def _merge(self, batch: DataFrame, combine: Combine) -> None:
         spark = batch.sparkSession
         folders = current_folders(spark, self.path)
+        if not folders:
+            first = conform(batch, self._in_order(merged_columns([batch.schema])))
+            # An empty table is written unpartitioned, as only then does Spark leave a file with the schema.
+            self._write(combine(first.limit(0), first), partitioned=bool(self.partition) and not first.isEmpty())
+            return
         touched = self._touched_partitions(batch)
-        if folders and not touched:
+        if not touched:
             return
 
-        schema = spark.read.parquet(next(iter(folders.values()))).schema if folders else batch.schema
+        schema = spark.read.parquet(next(iter(folders.values()))).schema
         columns = self._in_order(merged_columns([schema, batch.schema]))
         retyped = any(columns[field.name] != field.dataType for field in schema)
         if retyped or self.partition is None or None in folders:
@@ -77,7 +82,7 @@ class KeyedTable:
         new = conform(batch, columns)
         affected = [folder for partition, folder in folders.items() if partition in touched]
         stored = conform(spark.read.schema(schema).parquet(*affected), columns) if affected else new.limit(0)
-        self._write(combine(stored, new), len(touched))
+        self._write(combine(stored, new), bool(self.partition), regroup=len(touched) > FEW_PARTITIONS)
 
     def _partition_number(self) -> Column:
         return F.coalesce(F.expr(self.partition), F.lit(-1))
@@ -93,12 +98,9 @@ class KeyedTable:
         names = [*self.leading_columns, *sorted(columns.keys() - set(self.leading_columns))]
         return {name: columns[name] for name in names if name in columns}
 
-    def _write(self, rows: DataFrame, partition_count: int) -> None:
-        # An empty table is written unpartitioned, as only then does Spark leave a file with the schema.
-        if self.partition is None or partition_count == 0:
-            writer = rows.write
-        else:
-            rows = rows.withColumn(PARTITION, self._partition_number())
-            regrouped = rows.hint("rebalance", PARTITION) if partition_count > FEW_PARTITIONS else rows
-            writer = regrouped.write.partitionBy(PARTITION)
+    def _write(self, rows: DataFrame, partitioned: bool, regroup: bool = True) -> None:
+        writer = rows.write
+        if partitioned:
+            numbered = rows.withColumn(PARTITION, self._partition_number())
+            writer = (numbered.hint("rebalance", PARTITION) if regroup else numbered).write.partitionBy(PARTITION)
         write_version(rows.sparkSession, writer.format("parquet"), self.path)

@@ -2,10 +2,14 @@
 
 import fnmatch
 import glob
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tickerloom.operators.unions import conform, union_relations
+from tickerloom.operators.unions import union_relations
+from tickerloom.runtime import run_concurrently
 from tickerloom.sources.folders import exists, list_names
 from tickerloom.sources.schemas import SCHEMAS, STATEMENT_TABLES, STATEMENTS
 from tickerloom.sources.versions import MissingTableError, read_current
@@ -22,27 +26,31 @@ def plain_path(folder: str, name: str) -> str:
     return f"{folder}/{name}{PLAIN_SUFFIX}"
 
 
-def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All columns of the table ``name``: ``NAME.parquet`` or else the versioned table ``NAME``."""
+def open_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """``NAME.parquet``, or else the versioned table ``NAME``; with its stored columns unless given a schema."""
     if exists(spark, plain_path(folder, name)):
-        return spark.read.parquet(plain_path(folder, name))
-    if name == STATEMENTS:
-        feeds = {feed: open_table(spark, folder, table) for feed, table in STATEMENT_TABLES.items()}
-        return union_relations(feeds, source_column="feed")
-    return read_current(spark, f"{folder}/{name}")
+        return spark.read.load(plain_path(folder, name), "parquet", schema)
+    return read_current(spark, f"{folder}/{name}", schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table with its declared columns and types.
+    """A raw table with its declared columns. No file is opened until the rows are needed."""
+    if name == STATEMENTS and not exists(spark, plain_path(folder, name)):
+        feeds = {feed: read_table(spark, folder, table) for feed, table in STATEMENT_TABLES.items()}
+        return union_relations(feeds, source_column="feed").select(*SCHEMAS[name].names)
+    return open_table(spark, folder, name, SCHEMAS[name])
 
-    The stored columns are checked first, because Parquet would silently read a missing one as nulls.
-    """
-    rows = open_table(spark, folder, name)
-    stored = {column.lower() for column in rows.columns}
-    missing = [column for column in SCHEMAS[name].names if column not in stored]
-    if missing:
-        raise MissingColumnError(f"The table {name} in {folder} lacks the columns {', '.join(missing)}.")
-    return conform(rows, {field.name: field.dataType for field in SCHEMAS[name]})
+
+def require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Fail unless the tables have all their declared columns; Parquet would read a missing one as nulls."""
+
+    def check(name: str) -> None:
+        stored = {column.lower() for column in open_table(spark, folder, name).columns}
+        missing = [column for column in SCHEMAS[name].names if column not in stored]
+        if missing:
+            raise MissingColumnError(f"The table {name} in {folder} lacks the columns {', '.join(missing)}.")
+
+    run_concurrently(spark, [partial(check, name) for name in names])
 
 
 def _like(name: str, pattern: str) -> bool:

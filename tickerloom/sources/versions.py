@@ -13,6 +13,7 @@ one, and a job may read the table that it replaces. A table has one writer at a
 import re
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from tickerloom.sources.folders import exists, list_names
 
@@ -63,13 +64,12 @@ def current_folders(spark: SparkSession, path: str) -> dict[int | None, str]:
     return current
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The Parquet table at ``path`` as it stands. Columns that an older partition lacks are null."""
     newest_first = list(current_folders(spark, path).values())
     if not newest_first:
         raise MissingTableError(f"No finished table at {path}.")
-    newest = spark.read.parquet(newest_first[0])
-    return newest if len(newest_first) == 1 else spark.read.schema(newest.schema).parquet(*newest_first)
+    return spark.read.schema(schema or spark.read.parquet(newest_first[0]).schema).parquet(*newest_first)
 
 
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:

@@ -11,7 +11,7 @@ from tickerloom.operators.asof import asof_forward
 from tickerloom.operators.unions import union_by_name
 from tickerloom.runtime import run_concurrently
 from tickerloom.sources.schemas import NEWS, PRICES, PROFILES, SCORES
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import read_table, require_tables
 from tickerloom.sources.versions import publish
 from tickerloom.warehouse.prices import next_day_returns, with_daily_variance, with_volatility
 from tickerloom.warehouse.staging import PROFILE_COLUMNS, stage_news, stage_prices, stage_profiles
@@ -104,9 +104,9 @@ def rebuild_marts(spark: SparkSession, source: str, target: str) -> dict[str, Da
 
     Every source is checked before anything is written, and a stop leaves each mart whole, old or new.
     """
-    scores = read_table(spark, source, SCORES)
+    require_tables(spark, source, [PROFILES, PRICES, NEWS, SCORES])
     facts = build_facts(spark, source, target)
-    return {**facts, WIDE_MART: build_wide(facts, scores, target)}
+    return {**facts, WIDE_MART: build_wide(facts, read_table(spark, source, SCORES), target)}
 
 
 def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:
