@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tickerloom.plans.models import saved_model
 from tickerloom.session import build_session
 
 
@@ -45,3 +46,17 @@ def odd_data(tmp_path_factory):
     path = str(tmp_path_factory.mktemp("odd"))
     write_odd_tables(path)
     return path
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep tiny shuffles in several partitions, so that code which crosses their borders is exercised."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def model_path(spark, small_data, tmp_path_factory):
+    return saved_model(spark, small_data, str(tmp_path_factory.mktemp("model")))

@@ -21,11 +21,15 @@ def _as_time(moment: date) -> datetime:
     return datetime.fromisoformat(moment.isoformat())
 
 
+def _length(unit: str) -> timedelta:
+    return timedelta(**{f"{unit}s": 1})
+
+
 def _period_index(moment: date, unit: str) -> int:
     """The calendar period that holds ``moment``, counted from the year 1, which began on a Monday."""
     if unit in _MONTHS_PER_UNIT:
         return (moment.year * 12 + moment.month - 1) // _MONTHS_PER_UNIT[unit]
-    return (_as_time(moment) - datetime.min) // timedelta(**{f"{unit}s": 1})
+    return (_as_time(moment) - datetime.min) // _length(unit)
 
 
 def date_spine(spark: SparkSession, start: date, end: date, unit: str = "day") -> DataFrame:
@@ -45,8 +49,11 @@ def date_spine(spark: SparkSession, start: date, end: date, unit: str = "day") -
 def period_number(time: Column, start: date, unit: str = "day") -> Column:
     """The number of the ``date_spine`` row in whose period ``time`` lies; null before the start."""
     origin = time_literal(start)
-    elapsed = F.timestamp_diff(unit, origin, time)
     if unit in _MONTHS_PER_UNIT:
-        # From January 31 the next period starts on February 28, before a whole month has passed.
-        elapsed += (shift_time(origin, elapsed + 1, unit) <= time).cast("int")
-    return F.when(time >= origin, elapsed + 1)
+        months = (F.year(time) - start.year) * 12 + F.month(time) - start.month
+        begun = F.floor(months / _MONTHS_PER_UNIT[unit])
+        number = begun + (shift_time(origin, begun, unit) <= time).cast("int")
+    else:
+        seconds = (time - origin).cast("interval second").cast("bigint")
+        number = F.floor(seconds / _length(unit).total_seconds()) + 1
+    return F.when(time >= origin, number)

@@ -41,7 +41,8 @@ def fact_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_day_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's percent return to the ticker's next bar."""
-    return prices.next_day_returns(stg_daily_prices(spark, data_dir).select("ticker", "transaction_date", "close_price"))
+    closes = stg_daily_prices(spark, data_dir).select("ticker", "transaction_date", "close_price")
+    return prices.next_day_returns(closes)
 
 
 def volatility_regime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,10 +146,13 @@ RAW_TABLE_CHECKS = {
 }
 
 
-def quality_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def quality_suite(
+    spark: SparkSession, data_dir: str, target: str | None = None, now: datetime = CHECK_TIME
+) -> DataFrame:
     """Run all checks, store their findings under ``target`` and return a verdict for each."""
+    arguments = {check_recency: {"now": now}}
     planned = [
-        suite.Check(query.__name__, partial(query, spark, data_dir), failures)
+        suite.Check(query.__name__, partial(query, spark, data_dir, **arguments.get(query, {})), failures)
         for query, failures in RAW_TABLE_CHECKS.items()
     ]
     return suite.run_checks(spark, planned, target or scratch_path(spark, "findings"))

@@ -60,7 +60,8 @@ def events_with_first_bar(events: DataFrame, bars: DataFrame) -> DataFrame:
 def market_activity(bars: DataFrame, articles: DataFrame, start: date, end: date, unit: str = "day") -> DataFrame:
     """The market's bars, volume and articles in every period from ``start`` up to, but excluding, ``end``."""
     spine = date_spine(bars.sparkSession, start, end, unit)
-    traded = bars.select(F.col("transaction_date").cast("timestamp_ntz").alias("at"), "volume", F.lit(True).alias("is_bar"))
+    midnight = F.col("transaction_date").cast("timestamp_ntz")
+    traded = bars.select(midnight.alias("at"), "volume", F.lit(True).alias("is_bar"))
     published = articles.select("published_at", F.lit(0).cast("bigint"), F.lit(False))
     totals = (
         traded.unionAll(published)
