@@ -29,8 +29,8 @@ FIXED_VALUES = {
     "item_id": ["revenue", "cash", "", None],
     "feed": ["balance_sheet", "income_statement", "cash_flow", "notes"],
     "url": [
-        "/a/b.htm", " /padded\xa0", "https://x.example:80/p?uid=1&id=2#f", "x.example", "x.example?to=/y", "None", " nan",
-        "android-app://m.example/http://z", "?utm_medium=&id=id=3", "h?utm_medium=a&utm_medium=b", "", None,
+        "/a/b.htm", " /padded\xa0", "https://x.example:80/p?uid=1&id=2#f", "x.example", "x.example?to=/y", "None",
+        " nan", "android-app://m.example/http://z", "?utm_medium=&id=id=3", "h?utm_medium=a&utm_medium=b", "", None,
     ],
     "sentiment_label": ["positive", "NEGATIVE", " neutral", "mixed", None],
     "sentiment_score": [
@@ -111,7 +111,8 @@ def write_odd_tables(folder, seed=0):
     others = (schemas.QUOTES, schemas.EVENTS, schemas.STATEMENTS, schemas.RATIOS, schemas.INDEX)
     tables = {schemas.REPLIES: [_reply(chance, number) for number in range(300)]}
     for name in (*sizes, *others):
-        rows = [{field.name: _value(chance, field) for field in schemas.SCHEMAS[name]} for _ in range(sizes.get(name, 80))]
+        schema = schemas.SCHEMAS[name]
+        rows = [{field.name: _value(chance, field) for field in schema} for _ in range(sizes.get(name, 80))]
         if name in (schemas.SCORES, schemas.LABELS):
             tables[name] = [{**row, "article_id": number} for number, row in enumerate(rows)]
         else:

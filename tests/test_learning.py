@@ -4,13 +4,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, rows_of
 from tickerloom.learning import smote
-from tickerloom.learning.classifiers import LOGISTIC, SVM, Learner, fit_classifier
+from tickerloom.learning.classifiers import fit_classifier
 from tickerloom.learning.folds import assign_folds
 from tickerloom.learning.grid_fit import EVERY_WEIGHTING, ModelGrid, fit_grid
+from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
 from tickerloom.learning.neighbours import nearest_neighbours
 from tickerloom.operators import arrays
@@ -105,46 +107,47 @@ def test_folds_are_balanced_repeatable_and_differ_between_repeats(spark, blobs):
     assert len(set(map(frozenset, members.values()))) == 21
 
 
-def objective(kind, c, coefficients, intercepts, labels, vectors):
-    margins, is_label = vectors @ coefficients.T + intercepts, np.eye(3)[labels]
-    if kind == LOGISTIC:
-        loss = np.logaddexp.reduce(margins, axis=1).sum() - (margins * is_label).sum()
-    else:
-        loss = np.maximum(0, 1 - margins * (2 * is_label - 1)).sum()
-    return c * loss + np.square(coefficients).sum() / 2
-
-
 def test_the_weighted_logistic_fit_is_at_its_optimum(spark, blobs):
     labels, vectors = blobs
     weights = len(labels) / (3 * np.bincount(labels))
-    points = points_of(spark, labels, vectors).withColumn("weight", F.lit(weights.tolist())[F.col("label")])
-    fitted = fit_classifier(points, "abc", len(labels), Learner(LOGISTIC, 0.3), tolerance=1e-12)
+    points = points_of(spark, labels, vectors)
+    fitted = fit_classifier(points, "abc", len(labels), Learner(LOGISTIC, 0.3), weights.tolist(), tolerance=1e-12)
     residuals = (fitted.probabilities(vectors) - np.eye(3)[labels]) * weights[labels, None]
     assert 0.3 * residuals.T @ vectors == pytest.approx(-fitted.coefficients, abs=1e-3)
     assert residuals.sum(axis=0) == pytest.approx(0, abs=1e-3)
 
 
-@pytest.mark.parametrize("kind", [LOGISTIC, SVM])
-def test_models_fitted_together_agree_with_one_fitted_alone(spark, blobs, kind):
+def test_models_fitted_together_are_as_good_as_those_of_mllib(spark, blobs):
     labels, vectors = blobs
-    scales, learner = np.array([[1.0, 1.0, 1.0, 1.0], [0.1, 2.0, 1.0, 0.0]]), Learner(kind, 0.3)
-    points = points_of(spark, labels, vectors)
-    # The model under test, of split 1 and weighting 1, must not see the mislabelled rows of the others.
-    own = points.withColumns({"split": F.lit(1), "weighting": F.when(F.col("id") % 2 == 0, 1).otherwise(EVERY_WEIGHTING)})
-    wrong = points.withColumn("label", (F.col("label") + 1) % 3)
-    others = [wrong.withColumns({"split": F.lit(s), "weighting": F.lit(w)}) for s, w in ((0, EVERY_WEIGHTING), (1, 0))]
-    grid = ModelGrid(3, scales, [(0, Learner()), (1, learner)])
-    together = fit_grid(own.unionAll(others[0]).unionAll(others[1]), 50_000, 2, grid)[1, 1]
-
-    scaled = vectors * scales[1]
-    alone = fit_classifier(points_of(spark, labels, scaled).withColumn("weight", F.lit(1.0)), "abc", len(labels), learner)
-    margins = vectors @ together[:, :-1].T + together[:, -1]
-    assert np.mean(margins.argmax(axis=1) == alone.probabilities(scaled).argmax(axis=1)) >= 0.98
-
-    coefficients = np.divide(together[:, :-1], scales[1], where=scales[1] > 0, out=np.zeros((3, 4)))
-    reached = objective(kind, 0.3, coefficients, together[:, -1], labels, scaled)
-    nudges = np.random.default_rng(0).normal(scale=0.05, size=(200, 3, 4))
-    assert all(objective(kind, 0.3, coefficients + nudge, together[:, -1], labels, scaled) > 0.99 * reached for nudge in nudges)
+    scale, weights, c = np.array([0.1, 2.0, 1.0, 0.5]), len(labels) / (3 * np.bincount(labels)), 0.3
+
+    def placed(rows, split, weighting):
+        return rows.withColumns({"split": F.lit(split), "weighting": F.lit(weighting)})
+
+    # The models under test, of split 1 and weighting 1, must not see the mislabelled rows of the others.
+    right, wrong = points_of(spark, labels, vectors), points_of(spark, (labels + 1) % 3, vectors)
+    own = placed(right, 1, F.when(F.col("id") % 2 == 0, 1).otherwise(EVERY_WEIGHTING))
+    points = own.unionAll(placed(wrong, 0, EVERY_WEIGHTING)).unionAll(placed(wrong, 1, 0))
+    models = [(0, Learner()), (1, Learner(LOGISTIC, c)), (1, Learner(SVM, c))]
+    _, logistic, machine = fit_grid(points, 50_000, 2, ModelGrid(weights, np.stack([np.ones(4), scale]), models))[1]
+
+    scaled = points_of(spark, labels, vectors * scale)
+    alone = fit_classifier(scaled, "abc", len(labels), Learner(LOGISTIC, c), weights.tolist())
+    together = LinearClassifier(alone.classes, logistic[:, :-1], logistic[:, -1])
+    assert together.probabilities(vectors) == pytest.approx(alone.probabilities(vectors * scale), abs=0.01)
+
+    def hinge_objective(coefficients, intercept):
+        margins = ((vectors * scale) @ coefficients + intercept) * np.where(labels == 0, 1, -1)
+        return c * weights[labels] @ np.maximum(0, 1 - margins) + coefficients @ coefficients / 2
+
+    first_class = scaled.select(
+        (F.col("label") == 0).cast("int").alias("label"),
+        F.lit(weights.tolist())[F.col("label")].alias("weight"),
+        array_to_vector("vector").alias("features"),
+    )
+    exact = LinearSVC(regParam=1 / (c * len(labels)), standardization=False, weightCol="weight").fit(first_class)
+    reached = hinge_objective(machine[0, :-1] / scale, machine[0, -1])
+    assert reached == pytest.approx(hinge_objective(exact.coefficients.toArray(), exact.intercept), rel=0.005)
 
 
 def test_one_class_cannot_be_learned(spark):

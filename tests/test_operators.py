@@ -63,7 +63,8 @@ def test_the_as_of_join_equals_a_search_through_all_pairs(spark, skewed, small_g
     offers = [("hot", 5, "x"), ("hot", 5, None), ("hot", 30, "y"), ("hot", None, "z"), ("a", 0, "w"), (None, 20, "v")]
 
     def match(key, value):
-        later = [(when, note) for other, when, note in offers if None not in (key, value, when) and other == key and when >= value]
+        comparable = [(when, note) for other, when, note in offers if other == key and None not in (key, value, when)]
+        later = [(when, note) for when, note in comparable if when >= value]
         return min(later, key=lambda offer: (offer[0], offer[1] or ""), default=(None, None))
 
     right = frame(spark, "key string, at int, note string", *offers)

@@ -120,7 +120,8 @@ def test_csv_from_elsewhere_is_read_by_its_header(spark, tmp_path, encoding):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert runtime.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     assert Path(runtime.shared_folder(session("local[2]", {}))).is_dir()

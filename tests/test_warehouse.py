@@ -23,10 +23,12 @@ def day(number):
 
 @pytest.fixture
 def bars(spark):
-    pulls = [(4, 1, 10, 10), (5, 1, 10, 99), (5, 2, 10, 12.5), (8, 1, 12, 12.5), (9, 1, 12, 13), (9, 2, 0, 13), (10, 1, 12, 6.25)]
+    first_run = [(4, 10, 10), (5, 10, 99), (8, 12, 12.5), (9, 12, 13), (10, 12, 6.25)]
+    corrections = [(5, 10, 12.5), (9, 0, 13)]
     rows = [
         ("AAA", at(str(day(number))), opening, None, None, close, 100, at(f"2024-02-0{run}"))
-        for number, run, opening, close in pulls
+        for run, pulls in enumerate([first_run, corrections], start=1)
+        for number, opening, close in pulls
     ]
     return stage_prices(frame(spark, PRICES, *rows))
 

@@ -33,6 +33,21 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(unicode_regex(pattern)), 0)
 
 
+def lower_case_runs(text: Column, letters: str) -> Column:
+    """The longest runs of ``letters`` in the lower-cased ``text``.
+
+    Java tests a character against the entries of a class one by one, so neighbouring letters are joined
+    into ranges. A range may span capitals, as the text no longer has any.
+    """
+    ranges: list[list[str]] = []
+    for letter in sorted(letters):
+        if ranges and all(chr(code) != chr(code).lower() for code in range(ord(ranges[-1][1]) + 1, ord(letter))):
+            ranges[-1][1] = letter
+        else:
+            ranges.append([letter, letter])
+    return find_all(F.lower(text), f"[{''.join(map('-'.join, ranges))}]+")
+
+
 def words(text: Column) -> Column:
     """The runs of ``text`` between white space."""
     return find_all(text, r"\S+")

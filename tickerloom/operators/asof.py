@@ -34,6 +34,9 @@ def asof_forward(
         *by, F.col(right_on).alias("_at"), F.struct(*added).alias("_offer")
     )
     questions = left.select(*by, F.col(left_on).alias("_at")).distinct()
+    if small_groups and by:
+        # If the right side comes from a window over the same keys, the union then needs no shuffle.
+        questions = questions.repartition(*by)
     timeline = offers.unionByName(questions, allowMissingColumns=True)
     latest_first = [F.desc("_at"), F.desc_nulls_last("_offer")]
     answers = (

@@ -9,7 +9,12 @@ from tickerloom.functions.keys import column_named
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` that keeps the left side's key columns."""
+    """An inner, left, semi or anti join on ``keys`` that keeps the left side's key columns.
+
+    This is also the join for a left side with hot keys. Spark splits a hot partition only if both sides come
+    straight from the join's own shuffle and nothing later relies on it. Null-safe keys ensure both, since they
+    never match the partitioning of a neighbouring aggregate or window.
+    """
     renamed = {name: f"_right_key_{index}" for index, name in enumerate(keys)}
     condition = [column_named(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -35,7 +35,7 @@ def land_price_replies(spark: SparkSession, data_dir: str, warehouse: str | None
     """The price replies as one typed, stamped batch of recent bars. Unusable ones are set aside."""
     feed = FEEDS["prices"]
     parsed = parse_replies(read_table(spark, data_dir, REPLIES).where(F.col("feed") == feed.name))
-    rejects_in(warehouse or scratch_path(spark, "warehouse")).replace_rows(rejected_replies(parsed))
+    rejects_in(warehouse or scratch_path(spark, "warehouse")).upsert(rejected_replies(parsed))
     return feed_objects(parsed, feed).select("reply_id", "position", *stamped_columns(feed))
 
 

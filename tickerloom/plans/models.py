@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.draws import DEFAULT_SEED
 from tickerloom.functions.scores import CLASSES
-from tickerloom.learning.classifiers import LOGISTIC, SVM, Learner, fit_classifier, require_classes
+from tickerloom.learning.classifiers import fit_classifier
+from tickerloom.learning.linear import LOGISTIC, SVM, Learner, require_classes
 from tickerloom.learning.metrics import macro_f1
 from tickerloom.learning.neighbours import nearest_neighbours
 from tickerloom.learning.smote import MAX_NEIGHBOURS, oversample
@@ -18,7 +19,7 @@ from tickerloom.plans.marts import fact_daily_prices, fact_news
 from tickerloom.runtime import materialize, run_concurrently, scratch_path, spread
 from tickerloom.sentiment import space
 from tickerloom.sentiment.features import DEFAULT_VOLATILITY, HAND_FEATURES, hand_vector, with_hand_features
-from tickerloom.sentiment.labels import class_sizes, normal_label, with_class_weights
+from tickerloom.sentiment.labels import balancing_weights, class_number, class_sizes, normal_label
 from tickerloom.sentiment.model import PROBABILITY_COLUMNS, SentimentModel, Setting, fit_model, with_predictions
 from tickerloom.sentiment.scoring import run_scoring
 from tickerloom.sentiment.terms import FIELDS, with_terms
@@ -123,10 +124,11 @@ def smote_neighbours_approx(spark: SparkSession, data_dir: str, recall: float =
 
 def _fit_on_hand_features(usable: DataFrame, learner: Learner, **options: float) -> DataFrame:
     sizes = class_sizes(usable)
-    require_classes(list(sizes))
-    points = with_class_weights(_standardized_points(usable), sizes)
-    weighted = points.selectExpr("label_index AS label", "class_weight AS weight", "vector")
-    classifier = fit_classifier(weighted, list(sizes), sum(sizes.values()), learner, **options)
+    classes = list(sizes)
+    require_classes(classes)
+    points = _standardized_points(usable)
+    numbered = points.withColumn("label", class_number(classes))
+    classifier = fit_classifier(numbered, classes, sum(sizes.values()), learner, balancing_weights(sizes), **options)
     predicted = with_predictions(points, classifier.probability_column("vector"), classifier.classes)
     return predicted.select(*PREDICTION_COLUMNS)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import shift_time, time_literal
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.ordering import with_previous
 
 # How a period's end must compare with the start of the next one.
@@ -147,9 +148,8 @@ def relationships_where(
     parent_rule: Rule = "true",
 ) -> DataFrame:
     """The children whose non-null key has no parent, each side filtered by its rule first."""
-    keys = parents.where(parent_rule).select(F.col(parent_column).alias("_parent")).distinct()
-    keyed = children.where(child_rule).where(F.col(column).isNotNull())
-    return keyed.join(keys, F.col(column) == F.col("_parent"), "left_anti")
+    keys = parents.where(parent_rule).select(F.col(parent_column).alias(column)).distinct()
+    return join_null_safe(children.where(child_rule).where(F.col(column).isNotNull()), keys, [column], "left_anti")
 
 
 def exclusive_ranges(

@@ -71,6 +71,11 @@ def parallelism(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(rows: DataFrame, count: int, most: int, least: int = 1) -> int:
+    """How many tasks should share ``count`` rows: one per core, within these limits on a task's rows."""
+    return max(min(parallelism(rows), count // least + 1), count // most)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a table of few files. Larger tables aren't shuffled."""
     cores = parallelism(rows)

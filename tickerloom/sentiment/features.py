@@ -40,6 +40,11 @@ def _how_many(conditions: Iterable[Column]) -> Column:
     return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def _holds(text: Column, pattern: str) -> Column:
+    is_phrase = pattern.replace(" ", "").isalpha()
+    return text.contains(pattern) if is_phrase else text.rlike(unicode_regex(pattern))
+
+
 def _flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
@@ -56,8 +61,8 @@ def with_hand_features(prepared: DataFrame, lexicon: Lexicon = TRAINING_LEXICON)
             "pos_c": _how_many(map(plain.contains, lexicon.positive)),
             "neg_c": _how_many(map(plain.contains, lexicon.negative)),
             "neu_c": _how_many(map(plain.contains, lexicon.neutral)),
-            "strong_pos": _how_many(masked.rlike(unicode_regex(one)) for one in lexicon.strong_positive),
-            "strong_neg": _how_many(masked.rlike(unicode_regex(one)) for one in lexicon.strong_negative),
+            "strong_pos": _how_many(_holds(masked, pattern) for pattern in lexicon.strong_positive),
+            "strong_neg": _how_many(_holds(masked, pattern) for pattern in lexicon.strong_negative),
             "is_ticker_title": _flag(title.rlike(unicode_regex(rf"^{TICKER}:\s"))),
             "has_summary": _flag(F.col("summary_clean") != ""),
             "has_pct": _flag(title.contains("%") | masked.contains("PCT")),

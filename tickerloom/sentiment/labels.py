@@ -32,11 +32,16 @@ def class_number(classes: Sequence[str]) -> Column:
     return (F.array_position(F.lit(list(classes)).cast("array<string>"), F.col("label")) - 1).cast("int")
 
 
+def balancing_weights(sizes: dict[str, int]) -> list[float]:
+    """The row weight of each class that gives all classes the same total, and the rows a mean of 1."""
+    return [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
+
+
 def with_class_weights(usable: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Add ``label_index`` and the ``class_weight`` that gives every class the same total."""
-    weights = [sum(sizes.values()) / (len(sizes) * size) for size in sizes.values()]
+    """Add ``label_index`` and the balancing ``class_weight``."""
+    weights = F.lit(balancing_weights(sizes)).cast("array<double>")
     numbered = usable.withColumn("label_index", class_number(list(sizes)))
-    return numbered.withColumn("class_weight", F.get(F.lit(weights).cast("array<double>"), "label_index"))
+    return numbered.withColumn("class_weight", F.get(weights, "label_index"))
 
 
 def class_balance(usable: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 # The letters of a token, a number, the words for large amounts, and the ticker that may lead a title.
-TOKEN = "[a-zàáạảãâầấậẩẫăằắặẳẵèéẹẻẽêềếệểễìíịỉĩòóọỏõôồốộổỗơờớợởỡùúụủũưừứựửữỳýỵỷỹđ]+"
+LETTERS = "abcdefghijklmnopqrstuvwxyzàáạảãâầấậẩẫăằắặẳẵèéẹẻẽêềếệểễìíịỉĩòóọỏõôồốộổỗơờớợởỡùúụủũưừứựửữỳýỵỷỹđ"
 NUMBER = r"\d+[.,]?\d*"
 MONEY_UNITS = ("tỷ", "triệu", "nghìn")
 TICKER = "[A-Z]{2,5}"

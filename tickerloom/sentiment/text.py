@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import is_missing, unicode_regex
-from tickerloom.sentiment.lexicon import MONEY_UNITS, NUMBER, TICKER
+from tickerloom.sentiment.lexicon import MONEY_UNITS, TICKER
 
 # A title that starts with a ticker. The groups are the ticker and the first line of what follows.
 PREFIXED_TITLE = unicode_regex(rf"^({TICKER}):\s*(.*)")
@@ -21,8 +21,9 @@ PREPARED_COLUMNS = (
     "full_norm",
 )
 
-# Matched once from its first digit, or a long run of digits would take cubic time to fail.
-_WHOLE_NUMBER = rf"(?<!\d)(?>{NUMBER})"
+# A number matched only from its first digit and without backtracking, or a long run of digits would take
+# cubic time to fail.
+_WHOLE_NUMBER = r"\d(?<!\d\d)(?>\d*[.,]?\d*)"
 
 
 def mask_numbers(text: Column, money_units: Sequence[str] = MONEY_UNITS) -> Column:

@@ -36,6 +36,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition: str | None = None
     leading_columns: tuple[str, ...] = ()
+    version: str = "ingested_at"
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a first batch has been stored."""
@@ -51,7 +52,7 @@ class KeyedTable:
         New columns are added, vanished ones stay, and a column whose type changes is widened. The outcome
         doesn't depend on the order of batches, and replaying one changes nothing.
         """
-        self._merge(batch, lambda stored, new: keep_latest(stored.unionAll(new), self.keys))
+        self._merge(batch, lambda stored, new: keep_latest(stored.unionAll(new), self.keys, self.version))
 
     def replace_rows(self, batch: DataFrame) -> None:
         """Store ``batch``, which has one row per key, in place of the rows with the same keys."""

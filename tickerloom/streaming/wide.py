@@ -50,7 +50,7 @@ def revise_wide_table(news: DataFrame, prices: DataFrame, scores: DataFrame, fol
     arrived_ids = news.select("article_id").distinct()
     arrived = join_null_safe(news_table.read(spark), arrived_ids, ["article_id"], "left_semi")
     tickers = arrived.select("ticker").unionAll(prices.select("ticker")).distinct()
-    bars = materialize(stage_prices(price_table.read(spark).join(tickers, "ticker", "left_semi")), "bars")
+    bars = materialize(stage_prices(join_null_safe(price_table.read(spark), tickers, ["ticker"], "left_semi")), "bars")
 
     wide_table, articles = live_wide_table(folder), stage_news(arrived).select(*ARTICLE_COLUMNS)
     if wide_table.exists(spark):
@@ -73,4 +73,4 @@ def _unsettled(wide: DataFrame, prices: DataFrame, bars: DataFrame) -> DataFrame
         .agg(F.max(F.when(untouched, F.col("transaction_date"))).alias("last_untouched"))
     )
     settled = (F.col("mapped_transaction_date") < F.col("last_untouched")).eqNullSafe(True)
-    return wide.join(frontier, "ticker").where(~settled)
+    return join_null_safe(wide, frontier, ["ticker"]).where(~settled)

@@ -53,7 +53,8 @@ def price_gaps(bars: DataFrame, raw_prices: DataFrame, raw_index: DataFrame) ->
     Each gap between two bars is spread into its days, so the work follows the gaps, not tickers times days.
     """
     day = F.col("time").cast("date").alias("missing_date")
-    trading_days = raw_index.select(day).distinct()
+    # The calendar bounds the number of trading days.
+    trading_days = F.broadcast(raw_index.select(day).distinct())
     pulled = raw_prices.select("ticker", day).distinct().withColumn("reason", F.lit("rejected"))
     between = F.sequence(F.date_add("transaction_date", 1), F.date_sub("next_date", 1))
     return (
