@@ -12,7 +12,7 @@ from tests.support import assert_rows, at, frame, rows_of
 from tickerloom import runtime
 from tickerloom.operators.unions import union_relations
 from tickerloom.sources import versions
-from tickerloom.sources.keyed import BY_MONTH, KeyedTable
+from tickerloom.sources.keyed import KeyedTable, by_month
 from tickerloom.sources.labels_csv import read_labels, write_labels
 from tickerloom.sources.schemas import LABELS, PRICES
 from tickerloom.sources.tables import MissingColumnError, plain_path, read_table, require_tables, tables_like
@@ -22,7 +22,7 @@ JANUARY, FEBRUARY = at("2026-01-05"), at("2026-02-05")
 
 
 def bar_table(path):
-    return KeyedTable(path, ("time",), BY_MONTH, ("time", "close", "ingested_at"))
+    return KeyedTable(path, ("time",), by_month("time"), ("time", "close", "ingested_at"))
 
 
 def test_merges_ignore_batch_order_and_replays(spark, folder):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.ordering import with_previous
 
 
@@ -33,7 +34,7 @@ def asof_forward(
     offers = right.where(F.col(right_on).isNotNull()).select(
         *by, F.col(right_on).alias("_at"), F.struct(*added).alias("_offer")
     )
-    questions = left.select(*by, F.col(left_on).alias("_at")).distinct()
+    questions = left.select(*by, F.col(left_on).alias("_at")).dropna().distinct()
     if small_groups and by:
         # If the right side comes from a window over the same keys, the union then needs no shuffle.
         questions = questions.repartition(*by)
@@ -44,5 +45,5 @@ def asof_forward(
         .where(F.col("_offer").isNull())
         .drop("_offer")
     )
-    matched = left.withColumn("_at", F.col(left_on)).join(answers, [*by, "_at"], "left")
+    matched = join_null_safe(left.withColumn("_at", F.col(left_on)), answers, [*by, "_at"], "left")
     return matched.select(*left.columns, "_match.*")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.scores import score_shares
 from tickerloom.plans.ingest import merged_feed
 from tickerloom.plans.marts import scored_news, stg_daily_prices, stg_market_news
+from tickerloom.sources.provider import known_tickers
 from tickerloom.sources.schemas import SCORES
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse import dashboard
@@ -32,6 +33,16 @@ def news_feed_own_links(spark: SparkSession, data_dir: str, site: str = NEWS_SIT
     return dashboard.news_list(scored_news(spark, data_dir), stored, site, link_by="article_id")
 
 
+def dashboard_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickers that a reader can choose from: those with news, in order."""
+    return known_tickers(stg_market_news(spark, data_dir))
+
+
+def price_history(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The whole history of every ticker, or of the listed ones, as quoted."""
+    return dashboard.bar_history(dashboard.for_tickers(stg_daily_prices(spark, data_dir), tickers))
+
+
 def price_chart_series(
     spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:

@@ -39,6 +39,11 @@ def land_price_replies(spark: SparkSession, data_dir: str, warehouse: str | None
     return feed_objects(parsed, feed).select("reply_id", "position", *stamped_columns(feed))
 
 
+def unusable_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that an ingest would set aside, each with the reason: the calls to repeat."""
+    return rejected_replies(parse_replies(read_table(spark, data_dir, REPLIES)))
+
+
 def daily_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the earlier pulls into a warehouse, merge the new replies in, and list every stored key."""
     warehouse = warehouse or scratch_path(spark, "warehouse")

@@ -80,5 +80,4 @@ def sentiment_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each ticker's history that need a new pull, and whether staging caused them."""
-    raw = read_table(spark, data_dir, PRICES)
-    return prices.price_gaps(staging.stage_prices(raw), raw, read_table(spark, data_dir, INDEX))
+    return prices.price_gaps(read_table(spark, data_dir, PRICES), read_table(spark, data_dir, INDEX))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.operators.dedupe import keep_latest
 from tickerloom.sources import schemas
-from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, BY_MONTH, KeyedTable
+from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, KeyedTable, by_month
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Feed:
 FEEDS = {
     feed.name: feed
     for feed in (
-        Feed("prices", schemas.PRICES, ("ticker", "time"), BY_MONTH, bars=True),
-        Feed("quotes", schemas.QUOTES, ("ticker", "time"), BY_MONTH),
+        Feed("prices", schemas.PRICES, ("ticker", "time"), by_month("time"), bars=True),
+        Feed("quotes", schemas.QUOTES, ("ticker", "time"), by_month("time")),
         Feed("profiles", schemas.PROFILES, ("ticker",)),
         Feed("news", schemas.NEWS, ("article_id",), BY_ARTICLE_BLOCK),
         Feed("events", schemas.EVENTS, ("ticker", "time")),

@@ -12,9 +12,8 @@ from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.unions import conform, merged_columns
 from tickerloom.sources.versions import PARTITION, current_folders, read_current, write_version
 
-# Partition numbers as SQL over key columns. A daily pull touches the latest month or the latest block of
-# ids; block numbers wrap, so that scattered ids cannot make more than 256 partitions.
-BY_MONTH = "year(time) * 100 + month(time)"
+# Blocks of 16 million ids as partitions; a daily pull touches the latest ones. The numbers wrap, so that
+# scattered ids cannot make more than 256.
 BY_ARTICLE_BLOCK = "pmod(shiftright(article_id, 24), 256)"
 
 # A write to more partitions than this is regrouped first, or every task would open a file in each.
@@ -23,13 +22,18 @@ FEW_PARTITIONS = 3
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def by_month(column: str) -> str:
+    """The months of a date or time column as partitions."""
+    return f"year({column}) * 100 + month({column})"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A versioned Parquet table from which no key is ever deleted.
 
-    ``partition`` must follow from the keys alone. A key then never moves, and a merge reads and rewrites
-    only the partitions that its batch touches. ``leading_columns`` fixes the column order, and with it the
-    tie order: these come first and all others follow by name, whichever batch brought them.
+    ``partition`` is SQL for a whole number that follows from the keys alone. A key then never moves, and a merge
+    reads and rewrites only the partitions that its batch touches. ``leading_columns`` fixes the column order, and
+    with it the tie order: these come first and all others follow by name, whichever batch brought them.
     """
 
     path: str

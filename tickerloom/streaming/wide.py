@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import materialize, run_concurrently
 from tickerloom.sources.feeds import FEEDS
-from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, KeyedTable
+from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, KeyedTable, by_month
 from tickerloom.streaming.arrivals import start_batches
 from tickerloom.warehouse.marts import ARTICLE_COLUMNS, WIDE_MART, price_fact, wide_articles
-from tickerloom.warehouse.staging import stage_news, stage_prices
+from tickerloom.warehouse.staging import DAY_KEYS, dated_versions, stage_news, valid_bars
 
 
 def live_wide_table(folder: str) -> KeyedTable:
@@ -44,28 +44,35 @@ def revise_wide_table(news: DataFrame, prices: DataFrame, scores: DataFrame, fol
     Those rows are computed from the merged tables, not from the batch, so a replayed batch does no harm.
     """
     spark = news.sparkSession
-    news_table, price_table = FEEDS["news"].stored_in(folder), FEEDS["prices"].stored_in(folder)
-    run_concurrently(spark, [partial(news_table.upsert, news), partial(price_table.upsert, prices)])
+    news_table, day_table = FEEDS["news"].stored_in(folder), _day_table(folder)
+    days = dated_versions(prices)
+    run_concurrently(spark, [partial(news_table.upsert, news), partial(day_table.upsert, days)])
 
     arrived_ids = news.select("article_id").distinct()
     arrived = join_null_safe(news_table.read(spark), arrived_ids, ["article_id"], "left_semi")
-    tickers = arrived.select("ticker").unionAll(prices.select("ticker")).distinct()
-    bars = materialize(stage_prices(join_null_safe(price_table.read(spark), tickers, ["ticker"], "left_semi")), "bars")
-
-    wide_table, articles = live_wide_table(folder), stage_news(arrived).select(*ARTICLE_COLUMNS)
+    articles, bars = stage_news(arrived).select(*ARTICLE_COLUMNS), valid_bars(day_table.read(spark))
+    wide_table = live_wide_table(folder)
     if wide_table.exists(spark):
         others = join_null_safe(wide_table.read(spark), arrived_ids, ["article_id"], "left_anti")
-        articles = articles.unionAll(_unsettled(others, prices, bars).select(*ARTICLE_COLUMNS))
-    wide_table.replace_rows(materialize(wide_articles(articles, price_fact(bars), scores), "revised"))
+        articles = articles.unionAll(_unsettled(others, days, bars).select(*ARTICLE_COLUMNS))
+
+    articles = materialize(articles, "articles")
+    their_bars = bars.join(articles.select("ticker").distinct(), "ticker", "left_semi")
+    wide_table.replace_rows(materialize(wide_articles(articles, price_fact(their_bars), scores), "revised"))
+
+
+def _day_table(folder: str) -> KeyedTable:
+    """The newest version of each ticker's days. Invalid ones stay, or an older version could come back."""
+    return KeyedTable(f"{folder}/price_days", DAY_KEYS, by_month("transaction_date"))
 
 
-def _unsettled(wide: DataFrame, prices: DataFrame, bars: DataFrame) -> DataFrame:
-    """The wide rows that the newly pulled ``prices`` may change, given all staged ``bars`` of their tickers.
+def _unsettled(wide: DataFrame, days: DataFrame, bars: DataFrame) -> DataFrame:
+    """The wide rows that the newly pulled ``days`` may change, given all staged ``bars``.
 
     A row depends on its mapped bar, the bars before it and the one bar after it. So it stands if another
     bar lies between its mapped day and the first day that the pull touches. Undated bars sort last.
     """
-    touched = prices.groupBy("ticker").agg(F.min(F.col("time").cast("date")).alias("first_touched"))
+    touched = days.groupBy("ticker").agg(F.min("transaction_date").alias("first_touched"))
     untouched = F.col("first_touched").isNull() | (F.col("transaction_date") < F.col("first_touched"))
     frontier = (
         touched.join(bars, "ticker", "left")

@@ -7,7 +7,7 @@ take staged bars or the price fact, and staged articles, the news fact or the wi
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import format_day, format_minute
@@ -61,11 +61,7 @@ def for_tickers(rows: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
     return rows if tickers is None else rows.where(F.upper("ticker").isin([name.upper() for name in tickers]))
 
 
-def resolve_range(bars: DataFrame, start: Day = None, end: Day = None) -> tuple[date, date | None]:
-    """Check a reader's date range, given as dates or day/month/year text, against the price data.
-
-    The default runs from the first day with news to an open end, and needs no look at the data.
-    """
+def _date_range(bars: DataFrame, start: Day, end: Day) -> Column:
     first, last = _as_date(start) or FIRST_NEWS_DATE, _as_date(end)
     if last and first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}.")
@@ -75,14 +71,25 @@ def resolve_range(bars: DataFrame, start: Day = None, end: Day = None) -> tuple[
         latest = bars.agg(F.max("transaction_date")).first()[0] or FALLBACK_DATE
         if (last or first) > latest:
             raise ValueError(f"There are no prices after {latest}.")
-    return first, last
+    day = F.col("transaction_date")
+    return day.between(first, last) if last else day >= first
 
 
 def bars_between(bars: DataFrame, start: Day = None, end: Day = None) -> DataFrame:
-    """The bars within a checked range, both ends included."""
-    first, last = resolve_range(bars, start, end)
-    day = F.col("transaction_date")
-    return bars.where(day.between(first, last) if last else day >= first)
+    """The bars within a range of dates or day/month/year texts, both ends included.
+
+    A range that is unreadable, inverted or outside the price data is rejected. The default runs from the first
+    day with news to an open end, and needs no look at the data.
+    """
+    return bars.where(_date_range(bars, start, end))
+
+
+def bar_history(bars: DataFrame) -> DataFrame:
+    """Each ticker's bars under the short column names that charting tools expect, oldest first."""
+    short_names = {"transaction_date": "date", **{long: short for short, long in PRICE_NAMES.items()}}
+    order = ["ticker", F.asc_nulls_last("transaction_date"), "spelling"]
+    ordered = _any_case(bars).repartition("ticker").sortWithinPartitions(*order)
+    return ordered.select("ticker", *BAR_COLUMNS).withColumnsRenamed(short_names)
 
 
 def chart_series(bars: DataFrame) -> DataFrame:
@@ -98,28 +105,35 @@ def chart_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def price_kpis(bars: DataFrame) -> DataFrame:
-    """Each ticker's last close, its change from the bar before, and the total volume."""
-    newest_first = Window.partitionBy("ticker").orderBy(F.desc("transaction_date"), F.desc("spelling"))
-    previous = F.col("previous_close")
+def _price_figures(bars: DataFrame, shown: Column) -> DataFrame:
+    """The KPIs of the ``shown`` bars and the latest date of all bars, from one pass."""
+    day, previous = F.col("shown_day"), F.col("previous_close")
+    age = F.row_number().over(Window.partitionBy("ticker").orderBy(day.desc(), F.desc("spelling")))
     change = F.when((F.col("bar_count") == 1) | (previous == 0), 0.0).otherwise(
         percent_change(previous, F.col("last_close"))
     )
     return (
         _any_case(bars)
-        .withColumn("age", F.row_number().over(newest_first))
+        .withColumn("shown_day", F.when(shown, F.col("transaction_date")))
+        .withColumn("age", F.when(day.isNotNull(), age))
         .groupBy("ticker")
         .agg(
-            F.max("transaction_date").alias("last_date"),
+            F.max("transaction_date").alias("latest_price_date"),
+            F.max(day).alias("last_date"),
             F.max(F.when(F.col("age") == 1, F.col("close_price"))).alias("last_close"),
             F.max(F.when(F.col("age") == 2, F.col("close_price"))).alias("previous_close"),
-            F.count("*").alias("bar_count"),
-            F.try_sum("volume").alias("total_volume"),
+            F.count(day).alias("bar_count"),
+            F.try_sum(F.when(day.isNotNull(), F.col("volume"))).alias("total_volume"),
         )
-        .select("ticker", "last_date", "last_close", change.alias("pct_change"), "total_volume")
+        .withColumn("pct_change", change)
     )
 
 
+def price_kpis(bars: DataFrame) -> DataFrame:
+    """Each ticker's last close, its change from the bar before, and the total volume of its dated bars."""
+    return _price_figures(bars, F.lit(True)).select("ticker", "last_date", "last_close", "pct_change", "total_volume")
+
+
 def coverage(bars: DataFrame, articles: DataFrame) -> DataFrame:
     """How many bars and articles each ticker has, and up to which day."""
     prices = bars.select("ticker", F.lit(True).alias("is_bar"), F.col("transaction_date").alias("day"))
@@ -153,15 +167,15 @@ def current_sentiment(wide: DataFrame, bars: DataFrame) -> DataFrame:
 
 def overview(wide: DataFrame, bars: DataFrame, start: Day = None, end: Day = None) -> DataFrame:
     """The head of the dashboard for each ticker with news. The range limits the price figures only."""
+    fallback = F.lit(FALLBACK_DATE)
     return (
         newest_articles(wide)
         .where(F.col("ticker") != "")
-        .join(coverage(bars, wide), "ticker", "left")
-        .join(price_kpis(bars_between(bars, start, end)), "ticker", "left")
+        .join(_price_figures(bars, _date_range(bars, start, end)), "ticker", "left")
         .select(
             "ticker",
-            format_day(F.col("latest_price_date")).alias("price_date_text"),
-            format_day(F.col("latest_news_date")).alias("news_date_text"),
+            format_day(F.coalesce("latest_price_date", fallback)).alias("price_date_text"),
+            format_day(F.coalesce(F.col("published_at").cast("date"), fallback)).alias("news_date_text"),
             format_price(F.col("last_close")).alias("close_text"),
             format_change(F.col("pct_change")).alias("change_text"),
             format_volume(F.col("total_volume")).alias("volume_text"),
@@ -210,26 +224,28 @@ def news_list(wide: DataFrame, stored_news: DataFrame, site: str, link_by: str =
     )
 
 
+def _newest(bars: DataFrame, count: int) -> DataFrame:
+    return top_rows(_any_case(bars), ["ticker"], [F.desc("transaction_date"), F.desc("spelling")], count, "position")
+
+
 def newest_bars(bars: DataFrame, count: int = CONTEXT_BARS) -> DataFrame:
     """Each ticker's ``count`` newest dated bars, however old, numbered from the newest."""
-    dated = _any_case(bars.where(F.col("transaction_date").isNotNull()))
-    newest = top_rows(dated, ["ticker"], [F.desc("transaction_date"), F.desc("spelling")], count, "position")
-    return newest.select("ticker", "position", *BAR_COLUMNS)
+    return _newest(bars.where(F.col("transaction_date").isNotNull()), count).select("ticker", "position", *BAR_COLUMNS)
 
 
 def price_context(bars: DataFrame, articles: DataFrame, count: int = CONTEXT_BARS) -> DataFrame:
-    """The newest bars of every ticker with prices or news, as a text table for a chat prompt."""
+    """The newest dated bars of every ticker with prices or news, as a text table for a chat prompt."""
+    day = F.col("transaction_date")
     prices = [F.coalesce(two_decimals(F.col(name)), F.lit("NaN")) for name in PRICE_NAMES.values()]
-    line = F.concat_ws(" ", F.col("transaction_date").cast("string"), *prices, F.col("volume").cast("string"))
+    line = F.when(day.isNotNull(), F.concat_ws(" ", day.cast("string"), *prices, F.col("volume").cast("string")))
     lines = F.sort_array(F.collect_list(F.struct("position", line.alias("line"))))["line"]
-    tables = (
-        newest_bars(bars, count)
+    table = F.concat_ws("\n", F.lit(" ".join(BAR_COLUMNS)), lines)
+    # An article counts as an undated bar: it gives its ticker a row, but no line.
+    return (
+        _newest(bars.unionByName(articles.select("ticker"), allowMissingColumns=True), count)
         .groupBy("ticker")
         .agg(
-            F.count("*").cast("int").alias("bar_count"),
-            F.concat_ws("\n", F.lit(" ".join(BAR_COLUMNS)), lines).alias("context"),
+            F.count(day).cast("int").alias("bar_count"),
+            F.when(F.count(day) > 0, table).otherwise(NO_PRICES_TEXT).alias("context"),
         )
     )
-    tickers = bars.select("ticker").unionAll(articles.select("ticker"))
-    known = tickers.select(F.upper("ticker").alias("ticker")).distinct()
-    return known.join(tables, "ticker", "left").fillna({"bar_count": 0, "context": NO_PRICES_TEXT})

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change
+from tickerloom.operators.dedupe import keep_latest
+from tickerloom.warehouse.staging import DAY_KEYS, dated_versions, is_valid_bar
 
 VOLATILITY_BARS = 30
 
@@ -46,29 +48,29 @@ def next_day_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def price_gaps(bars: DataFrame, raw_prices: DataFrame, raw_index: DataFrame) -> DataFrame:
-    """The days on which the index traded but a ticker has no bar, between its first and last one.
+def price_gaps(raw_prices: DataFrame, raw_index: DataFrame) -> DataFrame:
+    """The days on which the index traded but a ticker has no staged bar, between its first and last one.
 
-    ``reason`` is ``rejected`` where staging threw the pulled rows out, and ``not_pulled`` otherwise.
-    Each gap between two bars is spread into its days, so the work follows the gaps, not tickers times days.
+    ``reason`` is ``rejected`` where staging threw the pulled rows out, and ``not_pulled`` otherwise. Each
+    pulled day is spread over the days up to the next, so the work follows the gaps, not tickers times days.
     """
-    day = F.col("time").cast("date").alias("missing_date")
+    day, valid = F.col("transaction_date"), is_valid_bar()
+    bar = F.when(valid, F.struct(day.alias("previous_date"), F.col("close").alias("previous_close")))
+    whole_history = history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pulled = keep_latest(dated_versions(raw_prices).where(day.isNotNull()), DAY_KEYS).withColumns(
+        {
+            "previous": F.last(bar, ignorenulls=True).over(history()),
+            "last_bar": F.max(F.when(valid, day)).over(whole_history),
+            "gap_start": F.when(valid, F.date_add(day, 1)).otherwise(day),
+            "gap_end": F.date_sub(F.lead(day).over(history()), 1),
+        }
+    )
     # The calendar bounds the number of trading days.
-    trading_days = F.broadcast(raw_index.select(day).distinct())
-    pulled = raw_prices.select("ticker", day).distinct().withColumn("reason", F.lit("rejected"))
-    between = F.sequence(F.date_add("transaction_date", 1), F.date_sub("next_date", 1))
+    trading_days = F.broadcast(raw_index.select(F.col("time").cast("date").alias("missing_date")).distinct())
+    reason = F.when(F.col("missing_date") == day, "rejected").otherwise("not_pulled")
     return (
-        bars.where(F.col("transaction_date").isNotNull())
-        .withColumn("next_date", F.lead("transaction_date").over(history()))
-        .where(F.datediff("next_date", "transaction_date") > 1)
-        .withColumn("missing_date", F.explode(between))
+        pulled.where("previous IS NOT NULL AND transaction_date < last_bar AND gap_start <= gap_end")
+        .withColumn("missing_date", F.explode(F.sequence("gap_start", "gap_end")))
         .join(trading_days, "missing_date", "left_semi")
-        .join(pulled, ["ticker", "missing_date"], "left")
-        .select(
-            "ticker",
-            "missing_date",
-            F.coalesce("reason", F.lit("not_pulled")).alias("reason"),
-            F.col("transaction_date").alias("previous_date"),
-            F.col("close_price").alias("previous_close"),
-        )
+        .select("ticker", "missing_date", reason.alias("reason"), "previous.*")
     )

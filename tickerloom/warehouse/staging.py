@@ -1,6 +1,6 @@
 """Staging: one typed, newest row per business key, from raw tables that may hold every pull."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import parse_day_month_year, parse_iso_time
@@ -9,24 +9,34 @@ from tickerloom.operators.dedupe import keep_latest
 # Shown in place of a missing summary: "No summary".
 NO_SUMMARY = "Không có tóm tắt"
 
+DAY_KEYS = ("ticker", "transaction_date")
 PRICE_NAMES = {"open": "open_price", "high": "high_price", "low": "low_price", "close": "close_price"}
 PROFILE_COLUMNS = ("company_type", "exchange", "ceo_name", "charter_capital", "listing_date")
 
 
+def dated_versions(raw: DataFrame) -> DataFrame:
+    """Raw bars with their trading day, and their columns in the order that breaks ties within ``DAY_KEYS``."""
+    day = F.col("time").cast("date").alias("transaction_date")
+    return raw.select(day, "ticker", "time", *PRICE_NAMES, "volume", "ingested_at")
+
+
+def is_valid_bar() -> Column:
+    """Whether a raw bar really traded. High, low and close aren't judged."""
+    return (F.col("open") > 0) & (F.col("volume") >= 0)
+
+
+def valid_bars(days: DataFrame) -> DataFrame:
+    """Staged bars from each day's newest version."""
+    return days.where(is_valid_bar()).drop("time").withColumnsRenamed(PRICE_NAMES)
+
+
 def stage_prices(raw: DataFrame) -> DataFrame:
     """One bar per ticker and day, so that the calendar bounds every later window over a ticker.
 
     Validity is tested on the newest version only: a correction that voids a bar removes the day, and no
     older version comes back.
     """
-    day = F.col("time").cast("date").alias("transaction_date")
-    versions = raw.select(day, "ticker", "time", *PRICE_NAMES, "volume", "ingested_at")
-    return (
-        keep_latest(versions, ["ticker", "transaction_date"])
-        .where((F.col("open") > 0) & (F.col("volume") >= 0))
-        .drop("time")
-        .withColumnsRenamed(PRICE_NAMES)
-    )
+    return valid_bars(keep_latest(dated_versions(raw), DAY_KEYS))
 
 
 def stage_news(raw: DataFrame, placeholder: str | None = NO_SUMMARY) -> DataFrame:
