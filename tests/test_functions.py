@@ -114,6 +114,6 @@ def test_scores_are_written_and_read_back(spark):
 
 
 def test_stripping_and_splitting_agree_on_what_white_space_is(spark):
-    padded = f"{text.WHITE_SPACE}a{text.WHITE_SPACE}b​{text.WHITE_SPACE}"
-    assert evaluate(spark, "string", [padded, ""], text.words) == [["a", "b​"], []]
-    assert evaluate(spark, "string", [padded], text.strip) == [f"a{text.WHITE_SPACE}b​"]
+    padded = f"{text.WHITE_SPACE}a{text.WHITE_SPACE}b\u200b{text.WHITE_SPACE}"
+    assert evaluate(spark, "string", [padded, ""], text.words) == [["a", "b\u200b"], []]
+    assert evaluate(spark, "string", [padded], text.strip) == [f"a{text.WHITE_SPACE}b\u200b"]

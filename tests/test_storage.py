@@ -14,7 +14,8 @@ from tickerloom.operators.unions import union_relations
 from tickerloom.sources import versions
 from tickerloom.sources.keyed import KeyedTable, by_month
 from tickerloom.sources.labels_csv import read_labels, write_labels
-from tickerloom.sources.schemas import LABELS, PRICES
+from tickerloom.sources.schemas import LABELS, PRICES, SCORES
+from tickerloom.sources.score_table import import_scores, read_scores
 from tickerloom.sources.tables import MissingColumnError, plain_path, read_table, require_tables, tables_like
 
 BARS = "time timestamp_ntz, close int, ingested_at int"
@@ -72,6 +73,24 @@ def test_a_stopped_merge_loses_nothing_and_can_be_rerun(spark, folder):
     assert_rows(table.read(spark), [(JANUARY, 2, 2)])
 
 
+@pytest.mark.parametrize("stored", [[], [(JANUARY, 1, 1), (FEBRUARY, 1, 1)]])
+def test_an_empty_batch_still_brings_its_new_column(spark, folder, stored):
+    table = bar_table(folder)
+    table.upsert(frame(spark, BARS, *stored))
+    table.upsert(frame(spark, f"{BARS}, note string"))
+    assert table.read(spark).columns[-1] == "note"
+    assert_rows(table.read(spark), [(*row, None) for row in stored])
+
+
+def test_scores_left_by_a_stopped_append_are_not_stored_twice(spark, folder):
+    path, scores = f"{folder}/scores", frame(spark, SCORES, (1,), (2,))
+    import_scores(scores.where("article_id = 1"), path)
+    # A job that died after one of its tasks had committed, but before it committed itself.
+    scores.where("article_id = 2").write.parquet(f"{path}/_temporary/0/task_202601010000_0001_m_000000")
+    import_scores(scores, path)
+    assert_rows(read_scores(spark, path), rows_of(scores))
+
+
 def test_a_published_table_can_be_replaced_from_itself(spark, folder):
     first = versions.publish(spark.range(3), folder)
     versions.publish(first.where("id > 1"), folder)
@@ -100,7 +119,7 @@ def test_csv_keeps_every_combination_of_awkward_characters(spark, folder):
     # Made-up texts: all short strings of the characters that CSV dialects treat specially.
     alphabet = ['"', ",", "\\", "\n", "\r", " ", "#", "ế"]
     texts = ["".join(letters) for size in range(1, 5) for letters in itertools.product(alphabet, repeat=size)]
-    texts += ["None", "nan", "null", "😀", "ế", "﻿a", "a\0b", "\t", "x" * 50_000]
+    texts += ["None", "nan", "null", "😀", "ế", "\ufeffa", "a\0b", "\t", "x" * 50_000]
     rows = [(2**62 + number, text, text, None, text, text) for number, text in enumerate(texts)]
     write_labels(frame(spark, LABELS, (1, "replaced")), folder)
     write_labels(frame(spark, LABELS, *rows, (2, "", "", "", "", "")), folder)

@@ -7,13 +7,15 @@ from tickerloom.functions.scores import CLASSES, known_label
 from tickerloom.learning.folds import assign_folds
 from tickerloom.learning.metrics import score_report
 from tickerloom.operators.calls import UNTHROTTLED, Pace
-from tickerloom.plans.marts import analytics_wide, stg_market_news
-from tickerloom.runtime import scratch_path
+from tickerloom.plans.marts import analytics_wide, scored_news, stg_market_news
+from tickerloom.runtime import materialize, scratch_path
 from tickerloom.sentiment import labelling, labels
 from tickerloom.sentiment.labelling import LanguageModel
 from tickerloom.sources.labels_csv import read_labels, write_labels
-from tickerloom.sources.schemas import LABELS, SCORES
+from tickerloom.sources.schemas import LABELS, PRICES, SCORES
 from tickerloom.sources.tables import read_table
+from tickerloom.warehouse.marts import WIDE_COLUMNS, price_fact, with_market_reaction
+from tickerloom.warehouse.staging import stage_prices
 
 
 def _pace_for(model: LanguageModel | None, pace: Pace | None) -> Pace:
@@ -22,8 +24,13 @@ def _pace_for(model: LanguageModel | None, pace: Pace | None) -> Pace:
 
 
 def labelling_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable batch of 200 wide rows to send for labelling."""
-    return labelling.sample_for_labelling(analytics_wide(spark, data_dir))
+    """A repeatable batch of 200 wide rows to send for labelling, drawn from all articles.
+
+    The articles are drawn first, so only the prices of their at most 200 tickers need staging.
+    """
+    drawn = materialize(labelling.sample_for_labelling(scored_news(spark, data_dir)), "sample")
+    prices = read_table(spark, data_dir, PRICES).join(F.broadcast(drawn.select("ticker")), "ticker", "left_semi")
+    return with_market_reaction(drawn, price_fact(stage_prices(prices))).select("position", *WIDE_COLUMNS)
 
 
 def label_articles(

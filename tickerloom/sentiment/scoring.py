@@ -9,7 +9,7 @@ from tickerloom.functions.dates import time_literal
 from tickerloom.functions.scores import CLASSES, format_score
 from tickerloom.runtime import materialize, spread
 from tickerloom.sentiment.model import PROBABILITY_COLUMNS, SentimentModel
-from tickerloom.sources.score_table import append_scores, read_scores, unscored
+from tickerloom.sources.score_table import append_scores, open_for_append, unscored
 
 
 def score_rows(articles: DataFrame, model: SentimentModel, run_time: datetime) -> DataFrame:
@@ -29,7 +29,7 @@ def append_new_scores(articles: DataFrame, model: SentimentModel, score_table: s
     Stored rows never change. Whatever part of an interrupted append got through is not new the next time,
     so a rerun stores no article twice.
     """
-    waiting = unscored(articles, read_scores(articles.sparkSession, score_table))
+    waiting = unscored(articles, open_for_append(articles.sparkSession, score_table))
     fresh = materialize(score_rows(spread(waiting), model, run_time), "scores")
     if not fresh.isEmpty():
         append_scores(fresh, score_table)

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every batch of a stream and every feed of an ingest runs the same generated code again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -74,20 +74,23 @@ class KeyedTable:
             # An empty table is written unpartitioned, as only then does Spark leave a file with the schema.
             self._write(combine(first.limit(0), first), partitioned=bool(self.partition) and not first.isEmpty())
             return
-        touched = self._touched_partitions(batch)
-        if not touched:
-            return
 
-        schema = spark.read.parquet(next(iter(folders.values()))).schema
+        newest = next(iter(folders))
+        schema = spark.read.parquet(folders[newest]).schema
         columns = self._in_order(merged_columns([schema, batch.schema]))
-        retyped = any(columns[field.name] != field.dataType for field in schema)
-        if retyped or self.partition is None or None in folders:
+        touched = self._touched_partitions(batch)
+        if not touched and len(columns) > len(schema):
+            # The newest files give the table its columns.
+            touched = {newest}
+        if any(columns[field.name] != field.dataType for field in schema) or (touched and None in folders):
             touched |= folders.keys()
+        if not touched:
+            return
 
         new = conform(batch, columns)
         affected = [folder for partition, folder in folders.items() if partition in touched]
         stored = conform(spark.read.schema(schema).parquet(*affected), columns) if affected else new.limit(0)
-        self._write(combine(stored, new), bool(self.partition), regroup=len(touched) > FEW_PARTITIONS)
+        self._write(combine(stored, new), partitioned=touched != {None}, regroup=len(touched) > FEW_PARTITIONS)
 
     def _partition_number(self) -> Column:
         return F.coalesce(F.expr(self.partition), F.lit(-1))

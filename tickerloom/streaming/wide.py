@@ -23,9 +23,10 @@ def live_wide_table(folder: str) -> KeyedTable:
 def start_wide_table(
     news: DataFrame, prices: DataFrame, scores: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the merged news, the merged prices and the wide table in ``folder``; ``scores`` is a fixed table.
+    """Keep a wide table of everything that the two streams have brought; ``scores`` is a fixed table.
 
-    Both streams feed one query, so the tables have one writer and one record of progress.
+    ``folder`` belongs to this stream and also holds its merged news and prices. Both streams feed one query, so
+    the tables have one writer and one record of progress.
     """
     both = news.select(F.struct("*").alias("article")).unionByName(
         prices.select(F.struct("*").alias("bar")), allowMissingColumns=True
