@@ -5,6 +5,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,13 @@ def _replies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[REPLIES]).parquet(path)
 
 
+def _function(name: str, package: str = "") -> Callable:
+    try:
+        return pkgutil.resolve_name(package + name)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot find {name}: {error}") from None
+
+
 def _import(spark: SparkSession, options: Options) -> None:
     """Load an export of earlier pulls and scores into a warehouse."""
     import_history(spark, options.source, options.warehouse)
@@ -90,7 +98,7 @@ def _check(spark: SparkSession, options: Options) -> int:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, named like dashboard.ticker_kpis, and show or store its result."""
-    result = pkgutil.resolve_name(f"tickerloom.plans.{options.name}")(spark, options.source)
+    result = options.query(spark, options.source)
     if options.output:
         publish(result, options.output)
     else:
@@ -108,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     calling = argparse.ArgumentParser(add_help=False)
-    calling.add_argument("--client", type=pkgutil.resolve_name, required=True, help="a function, as module:name")
+    calling.add_argument("--client", type=_function, required=True, help="a function, as module:name")
     calling.add_argument("--pause", type=float, default=Pace().pause_seconds, help="seconds between a task's calls")
     calling.add_argument("--callers", type=int, help="tasks that call at once; default: one per core")
 
@@ -134,7 +142,10 @@ def _parser() -> argparse.ArgumentParser:
     command("score", _score, "warehouse model", timed)
     command("refresh", _refresh, "replies warehouse model", timed)
     command("check", _check, "source target", timed)
-    command("query", _query, "name source").add_argument("--output", help="a table to replace with the result")
+    querying = command("query", _query, "")
+    querying.add_argument("query", type=partial(_function, package="tickerloom.plans."))
+    querying.add_argument("source")
+    querying.add_argument("--output", help="a table to replace with the result")
     command("superseded", _superseded, "warehouse")
     return parser
 

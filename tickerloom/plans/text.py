@@ -19,8 +19,12 @@ from tickerloom.sources.tables import read_table
 TELLING_FEATURES = ("pos_c", "neg_c", "neu_c", "strong_pos", "strong_neg", "net_sentiment")
 
 
+def _identified_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stg_market_news(spark, data_dir).where(F.col("article_id").isNotNull())
+
+
 def _prepared_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_text(stg_market_news(spark, data_dir).where(F.col("article_id").isNotNull()))
+    return prepare_text(spread(_identified_news(spark, data_dir), "article_id"))
 
 
 def preprocess_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,29 +73,29 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.weigh_terms(terms.with_terms(_prepared_news(spark, data_dir)), fit_vocabulary(spark, data_dir))
 
 
-def _variants(spark: SparkSession, data_dir: str, text: str, operation: augment.Operation, seed: int) -> DataFrame:
-    originals = _prepared_news(spark, data_dir).select("article_id", F.col(text).alias("original"))
+def _variants(articles: DataFrame, text: str, operation: augment.Operation, seed: int) -> DataFrame:
+    originals = articles.select("article_id", F.col(text).alias("original"))
     return operation(originals, "original", draw_key(seed, F.col("article_id")))
 
 
 def synonym_swap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A variant of every article's text with finance words swapped for synonyms at random."""
-    return _variants(spark, data_dir, "full_raw", augment.swap_synonyms, seed)
+    return _variants(_prepared_news(spark, data_dir), "full_raw", augment.swap_synonyms, seed)
 
 
 def random_deletion(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A variant of every article's text with words dropped at random."""
-    return _variants(spark, data_dir, "full_raw", augment.delete_words, seed)
+    return _variants(_prepared_news(spark, data_dir), "full_raw", augment.delete_words, seed)
 
 
 def number_perturb(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A variant of every title with its numbers scaled a little at random."""
-    return _variants(spark, data_dir, "title_content", augment.perturb_numbers, seed)
+    return _variants(with_plain_text(_identified_news(spark, data_dir)), "title_content", augment.perturb_numbers, seed)
 
 
 def title_prefix_vary(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A variant of every title with its ticker moved or dropped at random."""
-    return _variants(spark, data_dir, "title", augment.vary_prefix, seed)
+    return _variants(_identified_news(spark, data_dir), "title", augment.vary_prefix, seed)
 
 
 def augment_by_class(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -76,10 +76,10 @@ def task_count(rows: DataFrame, count: int, most: int, least: int = 1) -> int:
     return max(min(parallelism(rows), count // least + 1), count // most)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on a table of few files. Larger tables aren't shuffled."""
     cores = parallelism(rows)
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
