@@ -1,0 +1,5 @@
+"""The tests' own linear algebra is small, and its threads would only compete with Spark's."""
+
+import os
+
+os.environ.setdefault("OMP_NUM_THREADS", "1")

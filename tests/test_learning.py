@@ -151,6 +151,18 @@ def test_models_fitted_together_are_as_good_as_those_of_mllib(spark, blobs):
     assert reached == pytest.approx(hinge_objective(exact.coefficients.toArray(), exact.intercept), rel=0.005)
 
 
+def test_dependent_features_do_not_derail_a_fit_whose_penalty_is_negligible(spark, blobs):
+    # A huge C weighs the loss as billions of rows would.
+    labels, independent = blobs
+    vectors = np.column_stack([independent, independent @ np.random.default_rng(0).normal(size=(4, 6))])
+    points = points_of(spark, labels, vectors).withColumns({"split": F.lit(0), "weighting": F.lit(EVERY_WEIGHTING)})
+    grid = ModelGrid(np.ones(3), np.ones((1, 10)), [(0, Learner(LOGISTIC, 1e9))])
+    parameters = fit_grid(points, len(labels), 1, grid)[0, 0]
+    fitted = LinearClassifier(tuple("abc"), parameters[:, :-1], parameters[:, -1])
+    residuals = fitted.probabilities(vectors) - np.eye(3)[labels]
+    assert residuals.T @ independent / len(labels) == pytest.approx(0, abs=0.002)
+
+
 def test_one_class_cannot_be_learned(spark):
     with pytest.raises(ValueError, match="two classes"):
         fit_classifier(spark.range(1), ["neutral"], 1, Learner())

@@ -129,7 +129,7 @@ def test_each_class_follows_its_recipe(spark):
 
 def test_the_labelling_sample_ignores_partitioning(spark, small_data):
     wide = analytics_wide(spark, small_data)
-    sample = rows_of(labelling.sample_for_labelling(wide))
+    sample = rows_of(label_queries.labelling_sample(spark, small_data))
     assert sample == rows_of(labelling.sample_for_labelling(wide.repartition(5, F.col("title"))))
     assert sorted(row[0] for row in sample) == list(range(1, 201))
     assert len({row[1:] for row in sample} & set(rows_of(wide))) == 200

@@ -66,19 +66,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def parallelism(rows: DataFrame) -> int:
+def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
-    return rows.sparkSession.sparkContext.defaultParallelism
+    return spark.sparkContext.defaultParallelism
 
 
-def task_count(rows: DataFrame, count: int, most: int, least: int = 1) -> int:
-    """How many tasks should share ``count`` rows: one per core, within these limits on a task's rows."""
-    return max(min(parallelism(rows), count // least + 1), count // most)
+def task_count(spark: SparkSession, rows: int, most: int, least: int = 1) -> int:
+    """How many tasks should share ``rows`` rows: one per core, within these limits on a task's rows."""
+    return max(min(parallelism(spark), rows // least + 1), rows // most)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on a table of few files. Larger tables aren't shuffled."""
-    cores = parallelism(rows)
+    cores = parallelism(rows.sparkSession)
     return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
 
 
