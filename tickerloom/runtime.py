@@ -79,7 +79,11 @@ def task_count(spark: SparkSession, rows: int, most: int, least: int = 1) -> int
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for costly per-row work on a table of few files. Larger tables aren't shuffled."""
     cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    # Spark drops a repartition that repeats an earlier shuffle, and may then merge that shuffle into one task.
+    repeats = bool(keys) and rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == str(cores)
+    return rows.repartition(2 * cores if repeats else cores, *keys)
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
