@@ -48,6 +48,12 @@ def test_labelling_and_queries_run_on_a_warehouse(spark, warehouse, folder):
     assert "last_close" in read_current(spark, f"{folder}/kpis").columns
 
 
+def test_an_unknown_query_is_a_usage_error(folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "dashboard.horoscope", folder])
+    assert "cannot find dashboard.horoscope" in capsys.readouterr().err
+
+
 def test_a_missing_model_is_reported_by_the_exit_status(warehouse, folder, caplog):
     assert main(["score", warehouse, folder]) == 2
     assert "train one first" in caplog.text

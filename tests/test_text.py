@@ -55,11 +55,6 @@ def test_term_weights_need_no_python_and_no_shuffle_of_the_terms(spark, tiny_dat
     assert "Python" not in plan_of(text_queries.tfidf_weights(spark, tiny_data))
 
 
-@pytest.fixture(params=["odd_data", "small_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_synonyms_replace_only_their_words(spark, data_dir):
     rows = text_queries.synonym_swap(spark, data_dir).collect()
     for row in rows:

@@ -21,8 +21,8 @@ PREPARED_COLUMNS = (
     "full_norm",
 )
 
-# A number matched only from its first digit and without backtracking, or a long run of digits would take
-# cubic time to fail.
+# The lexicon's ``NUMBER``, matched only from its first digit and without backtracking. Otherwise a long run of
+# digits would take cubic time to fail.
 _WHOLE_NUMBER = r"\d(?<!\d\d)(?>\d*[.,]?\d*)"
 
 
