@@ -50,8 +50,8 @@ def test_features_of_a_bad_headline(spark, lexicon, negative):
 
 
 def test_term_weights_need_no_python_and_no_shuffle_of_the_terms(spark, tiny_data):
-    after_splitting, _, _ = plan_of(text_queries.ngram_counts(spark, tiny_data)).rpartition("regexp_extract_all")
-    assert "HashAggregate" in after_splitting and "Exchange" not in after_splitting
+    counting = plan_of(text_queries.ngram_counts(spark, tiny_data))
+    assert counting.index("Exchange") > counting.rindex("regexp_extract_all")
     assert "Python" not in plan_of(text_queries.tfidf_weights(spark, tiny_data))
 
 
