@@ -10,9 +10,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom.sources.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
+MAX_BROADCAST_BYTES = 16 << 20
 
 T = TypeVar("T")
 
@@ -41,11 +46,58 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tickerloom-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return them without their lineage."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """Tables that a job needs only within a ``with`` block. It removes the folders that it made, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._tables.values())
+
+    def materialize(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute ``rows`` once into the shared folder and return them without their lineage."""
+        path = scratch_path(self._spark, purpose)
+        self._tables[path] = _stored(rows, path, "zstd")
+        return self._tables[path]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that nothing will read again."""
+        for path in [path for path, table in self._tables.items() if table in tables]:
+            file_system, location = locate(self._spark, path)
+            file_system.delete(location, True)
+            del self._tables[path]
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to be small. Otherwise its join shuffles as usual."""
+    size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
