@@ -6,11 +6,17 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.embedding_duplicates import find_embedding_duplicates
+from tickerloom.llm.html_extraction import extract_main_text
+from tickerloom.llm.language import fit_language_model, identify_languages
 from tickerloom.llm.mixing import plan_mix
+from tickerloom.llm.near_duplicates import Similarity, find_near_duplicates
+from tickerloom.llm.repeats import find_repeats
 from tickerloom.llm.tokenization import Tokenizer, decoded_text, encode_documents
+from tickerloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tickerloom.llm.url_filter import judge_urls
 from tickerloom.runtime import spread
 from tickerloom.sources.tables import open_table
@@ -24,6 +30,9 @@ URL_RULES = """
 """
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 VOCABULARY = "word_bpe_49k.json"
+# The fold that a model never learns from, and the number of folds.
+HELD_OUT_LANGUAGES = (2, 4)
+HELD_OUT_LABELS = (0, 5)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +48,49 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     return Tokenizer(os.path.join(folder, VOCABULARY))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls in the given one of so many folds; a null id falls in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def train_toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model of ``documents`` and of the table ``labels``, less the labels that are held out to measure it."""
+    labels = open_table(documents.sparkSession, data_dir, "labels")
+    return fit_toxicity_model(documents, labels.where(~_in_fold(*HELD_OUT_LABELS)))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share 85% of their five-word shingles, and whether it is the one kept."""
+    return find_near_duplicates(read_documents(spark, data_dir), Similarity(threshold=0.85))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return find_embedding_duplicates(open_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, deciding rule and verdict. Pages that no rule fits are allowed."""
     return judge_urls(open_table(spark, data_dir, "pages"), spark.sql(URL_RULES).toDF("verdict", "host", "path"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    texts = extract_main_text(open_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages of 50 bytes that an earlier one has, and a digest of what it keeps."""
+    return find_repeats(read_documents(spark, data_dir), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _sha256_of_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for lists in batches:
         ids = lists.values.to_numpy().astype("<i4", copy=False)
@@ -67,3 +114,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size, its source's size and target, and the words that the mix takes from it."""
     planned = plan_mix(open_table(spark, data_dir, "documents"), **MIX)
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, and whether it was held out of the training."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(*HELD_OUT_LANGUAGES)
+    predicted = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out of the training."""
+    documents = read_documents(spark, data_dir)
+    scored = score_toxicity(documents, train_toxicity_model(documents, data_dir))
+    return scored.select("doc_id", _in_fold(*HELD_OUT_LABELS).alias("held_out"), "score", "predicted")
