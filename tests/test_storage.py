@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
 from tickerloom import runtime
+from tickerloom.cli import main
 from tickerloom.operators.unions import union_relations
-from tickerloom.sources import versions
-from tickerloom.sources.keyed import KeyedTable, by_month
+from tickerloom.sources import keyed, versions
+from tickerloom.sources.feeds import FEEDS
+from tickerloom.sources.keyed import KeyedTable
 from tickerloom.sources.labels_csv import read_labels, write_labels
 from tickerloom.sources.schemas import LABELS, PRICES, SCORES
 from tickerloom.sources.score_table import import_scores, read_scores
@@ -23,7 +25,7 @@ JANUARY, FEBRUARY = at("2026-01-05"), at("2026-02-05")
 
 
 def bar_table(path):
-    return KeyedTable(path, ("time",), by_month("time"), ("time", "close", "ingested_at"))
+    return KeyedTable(path, ("time",), ("time", "close", "ingested_at"))
 
 
 def test_merges_ignore_batch_order_and_replays(spark, folder):
@@ -40,20 +42,39 @@ def test_merges_ignore_batch_order_and_replays(spark, folder):
         assert_rows(table.read(spark), expected)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, folder):
-    table = bar_table(folder)
-    table.upsert(frame(spark, BARS))
-    assert table.read(spark).columns == ["time", "close", "ingested_at"]
-    table.upsert(frame(spark, BARS, (JANUARY, 1, 1), (FEBRUARY, 1, 1)))
-    table.upsert(frame(spark, BARS, (FEBRUARY, 2, 2)))
-    table.upsert(frame(spark, BARS, (FEBRUARY, 3, 3)))
-    table.upsert(frame(spark, BARS))
-    current = {month: Path(path).parent.name for month, path in versions.current_folders(spark, folder).items()}
-    assert current == {202601: "v00000002", 202602: "v00000004"}
-    assert [Path(path).name for path in versions.superseded_versions(spark, folder)] == ["v00000001", "v00000003"]
-
-
-def test_a_column_that_changes_type_is_widened_in_all_partitions(spark, folder):
+@pytest.mark.parametrize("feed", ["prices", "news"])
+@pytest.mark.parametrize("history", [2_000, 20_000])
+def test_a_merge_writes_only_its_batch_however_long_the_history(spark, folder, feed, history):
+    def pulls(numbers, run):
+        days = "CAST(DATE '2015-01-05' + CAST(id AS int) AS timestamp_ntz) AS time"
+        return numbers.selectExpr("id AS article_id", "'AAA' AS ticker", days, f"{run} AS ingested_at")
+
+    table = FEEDS[feed].stored_in(folder)
+    table.upsert(pulls(spark.range(history), 1))
+    table.upsert(pulls(spark.range(0, history * 11 // 10, history // 100), 2))
+    assert spark.read.parquet(versions.newest_version(spark, table.path)).count() == 110
+    assert_rows(table.read(spark).groupBy("ingested_at").count(), [(1, history - 100), (2, 110)])
+
+
+def test_layers_stay_few_without_rewriting_the_history(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LAYERS", 3)
+    table = KeyedTable(f"{folder}/table", ("id",), version=None)
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS batch"))
+    for batch in range(1, 6):
+        table.upsert(spark.range(6 - batch).selectExpr("id", f"{batch} AS batch"))
+    table.upsert(spark.range(0))
+    current = [Path(path).name for path in versions.current_folders(spark, table.path)]
+    assert current == ["v00000006-on-00000001", "v00000001"]
+    assert len(versions.superseded_versions(spark, table.path)) == 4
+
+    expected = [(number, 5 - number) for number in range(5)]
+    assert_rows(table.read(spark).where("batch > 0"), expected)
+    assert main(["compact", folder]) == 0 and len(versions.current_folders(spark, table.path)) == 1
+    table.upsert(frame(spark, "id long, batch int", (0, -1)))
+    assert_rows(table.read(spark).where("batch != 0"), [(0, -1), *expected[1:]])
+
+
+def test_a_column_that_changes_type_is_widened_in_all_rows(spark, folder):
     table = bar_table(folder)
     table.upsert(frame(spark, BARS, (JANUARY, 1, 1)))
     table.upsert(frame(spark, "time timestamp_ntz, close string, ingested_at int", (FEBRUARY, "n/a", 1)))
@@ -67,7 +88,7 @@ def test_a_stopped_merge_loses_nothing_and_can_be_rerun(spark, folder):
     with pytest.raises(Exception, match="executor lost"):
         table.upsert(correction.repartition(2).withColumn("close", F.raise_error("executor lost").cast("int")))
     # A job that died after moving its files into place, but before marking them finished.
-    shutil.copytree(f"{folder}/v00000001/_part=202601", f"{folder}/v00000009/_part=202603")
+    shutil.copytree(f"{folder}/v00000001", f"{folder}/v00000009", ignore=shutil.ignore_patterns("_SUCCESS"))
     assert_rows(table.read(spark), [(JANUARY, 1, 1)])
     table.upsert(correction)
     assert_rows(table.read(spark), [(JANUARY, 2, 2)])
@@ -86,7 +107,7 @@ def test_scores_left_by_a_stopped_append_are_not_stored_twice(spark, folder):
     path, scores = f"{folder}/scores", frame(spark, SCORES, (1,), (2,))
     import_scores(scores.where("article_id = 1"), path)
     # A job that died after one of its tasks had committed, but before it committed itself.
-    scores.where("article_id = 2").write.parquet(f"{path}/_temporary/0/task_202601010000_0001_m_000000")
+    scores.where("article_id = 2").write.parquet(f"{path}/v00000001/_temporary/0/task_202601010000_0001_m_000000")
     import_scores(scores, path)
     assert_rows(read_scores(spark, path), rows_of(scores))
 
@@ -146,3 +167,19 @@ def test_a_cluster_must_name_its_shared_folder():
     assert Path(runtime.shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session("yarn", {}))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = runtime.materialize(spark.range(3), "lasting")
+    with runtime.Workspace(spark) as workspace:
+        passing = workspace.materialize(lasting, "passing")
+        workspace.release(lasting)
+        files = [Path(path.removeprefix("file://")) for path in passing.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert not any(path.exists() for path in files) and lasting.count() == 3
+
+
+def test_only_a_table_that_is_measured_to_be_small_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100)
+    small, large = spark.range(3), spark.range(30)
+    assert runtime.broadcast_if_small(small) is not small and runtime.broadcast_if_small(large) is large

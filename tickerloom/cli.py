@@ -21,7 +21,7 @@ from tickerloom.sources.provider import known_tickers, live_provider, plan_calls
 from tickerloom.sources.schemas import PRICES, REPLIES, SCHEMAS, SCORES
 from tickerloom.sources.score_table import import_scores, score_table_in
 from tickerloom.sources.tables import MissingColumnError, open_table, read_table
-from tickerloom.sources.versions import MissingTableError, publish, superseded_versions
+from tickerloom.sources.versions import MissingTableError, current_folders, publish, superseded_versions
 from tickerloom.warehouse.ingest import import_history, ingest_replies
 from tickerloom.warehouse.marts import NEWS_MART, WIDE_MART, rebuild_marts
 from tickerloom.warehouse.refresh import refresh_warehouse
@@ -105,6 +105,13 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite each table of a warehouse that has several layers as one, which is faster to read."""
+    for table in list_names(spark, options.warehouse):
+        if len(current_folders(spark, f"{options.warehouse}/{table}")) > 1:
+            publish(open_table(spark, options.warehouse, table), f"{options.warehouse}/{table}")
+
+
 def _superseded(spark: SparkSession, options: Options) -> None:
     """List the old table versions of a warehouse that a retention policy may expire."""
     for table in list_names(spark, options.warehouse):
@@ -146,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("query", type=partial(_function, package="tickerloom.plans."))
     querying.add_argument("source")
     querying.add_argument("--output", help="a table to replace with the result")
+    command("compact", _compact, "warehouse")
     command("superseded", _superseded, "warehouse")
     return parser
 

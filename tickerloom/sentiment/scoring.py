@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import time_literal
 from tickerloom.functions.scores import CLASSES, format_score
-from tickerloom.runtime import materialize, spread
+from tickerloom.runtime import Workspace, materialize, spread
 from tickerloom.sentiment.model import PROBABILITY_COLUMNS, SentimentModel
 from tickerloom.sources.score_table import append_scores, open_for_append, unscored
 
@@ -23,14 +23,17 @@ def score_rows(articles: DataFrame, model: SentimentModel, run_time: datetime) -
     )
 
 
-def append_new_scores(articles: DataFrame, model: SentimentModel, score_table: str, run_time: datetime) -> DataFrame:
+def append_new_scores(
+    articles: DataFrame, model: SentimentModel, score_table: str, run_time: datetime, workspace: Workspace | None = None
+) -> DataFrame:
     """Score the staged ``articles`` that the table lacks, append their rows and return these.
 
     Stored rows never change. Whatever part of an interrupted append got through is not new the next time,
-    so a rerun stores no article twice.
+    so a rerun stores no article twice. With a ``workspace``, the returned rows last only as long as that does.
     """
     waiting = unscored(articles, open_for_append(articles.sparkSession, score_table))
-    fresh = materialize(score_rows(spread(waiting), model, run_time), "scores")
+    store = workspace.materialize if workspace else materialize
+    fresh = store(score_rows(spread(waiting), model, run_time), "scores")
     if not fresh.isEmpty():
         append_scores(fresh, score_table)
     return fresh

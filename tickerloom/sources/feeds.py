@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.operators.dedupe import keep_latest
 from tickerloom.sources import schemas
-from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, KeyedTable, by_month
+from tickerloom.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -17,7 +17,6 @@ class Feed:
     name: str
     table: str
     keys: tuple[str, ...]
-    partition: str | None = None
     bars: bool = False
 
     @property
@@ -32,7 +31,7 @@ class Feed:
 
     def stored_in(self, folder: str) -> KeyedTable:
         """The feed's table in a warehouse folder."""
-        return KeyedTable(f"{folder}/{self.table}", self.keys, self.partition, tuple(self.schema.names))
+        return KeyedTable(f"{folder}/{self.table}", self.keys, tuple(self.schema.names))
 
     def latest(self, pulls: DataFrame) -> DataFrame:
         """What the feed's table would hold after merging ``pulls``."""
@@ -42,10 +41,10 @@ class Feed:
 FEEDS = {
     feed.name: feed
     for feed in (
-        Feed("prices", schemas.PRICES, ("ticker", "time"), by_month("time"), bars=True),
-        Feed("quotes", schemas.QUOTES, ("ticker", "time"), by_month("time")),
+        Feed("prices", schemas.PRICES, ("ticker", "time"), bars=True),
+        Feed("quotes", schemas.QUOTES, ("ticker", "time")),
         Feed("profiles", schemas.PROFILES, ("ticker",)),
-        Feed("news", schemas.NEWS, ("article_id",), BY_ARTICLE_BLOCK),
+        Feed("news", schemas.NEWS, ("article_id",)),
         Feed("events", schemas.EVENTS, ("ticker", "time")),
         *[Feed(name, table, ("ticker", "item_id")) for name, table in schemas.STATEMENT_TABLES.items()],
         Feed("ratios", schemas.RATIOS, ("ticker", "item_id")),

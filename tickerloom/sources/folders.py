@@ -21,3 +21,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below ``folder``."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()

@@ -1,46 +1,34 @@
 """Stored tables with one row per key, kept current by merging batches into them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
-from tickerloom.operators.dedupe import keep_latest
-from tickerloom.operators.joins import join_null_safe
+from tickerloom.functions.keys import column_named
 from tickerloom.operators.unions import conform, merged_columns
-from tickerloom.sources.versions import PARTITION, current_folders, read_current, write_version
+from tickerloom.sources.folders import size_of
+from tickerloom.sources.versions import KEY, ROLE, VERSION, current_folders, merge_layers, read_current, write_version
 
-# Blocks of 16 million ids as partitions; a daily pull touches the latest ones. The numbers wrap, so that
-# scattered ids cannot make more than 256.
-BY_ARTICLE_BLOCK = "pmod(shiftright(article_id, 24), 256)"
-
-# A write to more partitions than this is regrouped first, or every task would open a file in each.
-FEW_PARTITIONS = 3
-
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def by_month(column: str) -> str:
-    """The months of a date or time column as partitions."""
-    return f"year({column}) * 100 + month({column})"
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A versioned Parquet table from which no key is ever deleted.
 
-    ``partition`` is SQL for a whole number that follows from the keys alone. A key then never moves, and a merge
-    reads and rewrites only the partitions that its batch touches. ``leading_columns`` fixes the column order, and
-    with it the tie order: these come first and all others follow by name, whichever batch brought them.
+    A merge writes only its batch, as a layer that readers merge in. Once there are ``MAX_LAYERS``, it also takes in
+    the newest layers of similar size, so a row is rewritten a few times in its life however long the history is.
+
+    The row with the greatest ``version`` wins; without that column, the row of the later batch. ``leading_columns``
+    fixes the column order, and with it the tie order: these come first and all others follow by name, whichever
+    batch brought them.
     """
 
     path: str
     keys: tuple[str, ...]
-    partition: str | None = None
     leading_columns: tuple[str, ...] = ()
-    version: str = "ingested_at"
+    version: str | None = "ingested_at"
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a first batch has been stored."""
@@ -51,64 +39,37 @@ class KeyedTable:
         return read_current(spark, self.path)
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge ``batch`` in, creating the table if need be. The newest whole row of each key wins.
+        """Merge ``batch`` in, creating the table if need be. Rows win as a whole.
 
-        New columns are added, vanished ones stay, and a column whose type changes is widened. The outcome
-        doesn't depend on the order of batches, and replaying one changes nothing.
+        New columns are added, vanished ones stay, and a column whose type changes is widened, which rewrites the
+        table. Replaying a batch changes nothing, and with a ``version`` neither does the order of batches.
         """
-        self._merge(batch, lambda stored, new: keep_latest(stored.unionAll(new), self.keys, self.version))
-
-    def replace_rows(self, batch: DataFrame) -> None:
-        """Store ``batch``, which has one row per key, in place of the rows with the same keys."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return join_null_safe(stored, new.select(*self.keys), self.keys, "left_anti").unionAll(new)
-
-        self._merge(batch, combine)
-
-    def _merge(self, batch: DataFrame, combine: Combine) -> None:
         spark = batch.sparkSession
         folders = current_folders(spark, self.path)
-        if not folders:
-            first = conform(batch, self._in_order(merged_columns([batch.schema])))
-            # An empty table is written unpartitioned, as only then does Spark leave a file with the schema.
-            self._write(combine(first.limit(0), first), partitioned=bool(self.partition) and not first.isEmpty())
-            return
-
-        newest = next(iter(folders))
-        schema = spark.read.parquet(folders[newest]).schema
-        columns = self._in_order(merged_columns([schema, batch.schema]))
-        touched = self._touched_partitions(batch)
-        if not touched and len(columns) > len(schema):
-            # The newest files give the table its columns.
-            touched = {newest}
-        if any(columns[field.name] != field.dataType for field in schema) or (touched and None in folders):
-            touched |= folders.keys()
-        if not touched:
+        stored = spark.read.parquet(folders[0]).schema if folders else StructType()
+        columns = self._in_order(merged_columns([stored, batch.schema]))
+        widens = any(columns[field.name] != field.dataType for field in stored)
+        if len(columns) == len(stored) and not widens and batch.isEmpty():
             return
 
-        new = conform(batch, columns)
-        affected = [folder for partition, folder in folders.items() if partition in touched]
-        stored = conform(spark.read.schema(schema).parquet(*affected), columns) if affected else new.limit(0)
-        self._write(combine(stored, new), partitioned=touched != {None}, regroup=len(touched) > FEW_PARTITIONS)
-
-    def _partition_number(self) -> Column:
-        return F.coalesce(F.expr(self.partition), F.lit(-1))
-
-    def _touched_partitions(self, batch: DataFrame) -> set[int | None]:
-        if self.partition is None:
-            return set() if batch.isEmpty() else {None}
-        return {number for (number,) in batch.select(self._partition_number()).distinct().collect()}
+        absorbed = len(folders) if widens else _layers_to_absorb(spark, folders)
+        layers = [batch, *[spark.read.schema(stored).parquet(folder) for folder in folders[:absorbed]]]
+        rows = merge_layers([conform(layer, columns) for layer in layers], self.keys, self.version)
+        roles = {self.version: VERSION} | dict.fromkeys(self.keys, KEY)
+        marked = rows.select([column_named(name).alias(name, metadata={ROLE: roles.get(name)}) for name in columns])
+        write_version(spark, marked.write.format("parquet"), self.path, on=next(iter(folders[absorbed:]), None))
 
     def _in_order(self, columns: dict[str, DataType]) -> dict[str, DataType]:
         if not self.leading_columns:
             return columns
-        names = [*self.leading_columns, *sorted(columns.keys() - set(self.leading_columns))]
+        names = [*self.leading_columns, *sorted(columns.keys() - set(self.leading_columns), key=str.lower)]
         return {name: columns[name] for name in names if name in columns}
 
-    def _write(self, rows: DataFrame, partitioned: bool, regroup: bool = True) -> None:
-        writer = rows.write
-        if partitioned:
-            numbered = rows.withColumn(PARTITION, self._partition_number())
-            writer = (numbered.hint("rebalance", PARTITION) if regroup else numbered).write.partitionBy(PARTITION)
-        write_version(rows.sparkSession, writer.format("parquet"), self.path)
+
+def _layers_to_absorb(spark: SparkSession, folders: list[str]) -> int:
+    if len(folders) < MAX_LAYERS:
+        return 0
+    sizes, count = [size_of(spark, folder) for folder in folders], 1
+    while count < len(sizes) and sizes[count] <= 2 * sum(sizes[:count]):
+        count += 1
+    return count

@@ -6,13 +6,14 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.unions import union_relations
+from tickerloom.operators.unions import conform, merged_columns, union_by_name
 from tickerloom.runtime import run_concurrently
 from tickerloom.sources.folders import exists, list_names
 from tickerloom.sources.schemas import SCHEMAS, STATEMENT_TABLES, STATEMENTS
-from tickerloom.sources.versions import MissingTableError, read_current
+from tickerloom.sources.versions import MissingTableError, newest_version, read_current
 
 PLAIN_SUFFIX = ".parquet"
 
@@ -33,12 +34,24 @@ def open_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return read_current(spark, f"{folder}/{name}", schema)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw table with its declared columns. No file is opened until the rows are needed."""
+def read_table(spark: SparkSession, folder: str, name: str, extras: bool = False) -> DataFrame:
+    """A raw table with its declared columns and, if ``extras`` are wanted, then those that the ingest has added."""
     if name == STATEMENTS and not exists(spark, plain_path(folder, name)):
-        feeds = {feed: read_table(spark, folder, table) for feed, table in STATEMENT_TABLES.items()}
-        return union_relations(feeds, source_column="feed").select(*SCHEMAS[name].names)
-    return open_table(spark, folder, name, SCHEMAS[name])
+        feeds = {feed: read_table(spark, folder, table, extras) for feed, table in STATEMENT_TABLES.items()}
+        rows = union_by_name([lines.withColumn("feed", F.lit(feed)) for feed, lines in feeds.items()])
+    else:
+        rows = open_table(spark, folder, name, None if extras else SCHEMAS[name])
+    return conform(rows, merged_columns([SCHEMAS[name], rows.schema]))
+
+
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """The declared columns of a raw table, without rows."""
+    return conform(spark.range(0), merged_columns([SCHEMAS[name]]))
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``open_table`` would find the table."""
+    return exists(spark, plain_path(folder, name)) or newest_version(spark, f"{folder}/{name}") is not None
 
 
 def require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:

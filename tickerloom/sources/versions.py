@@ -1,4 +1,4 @@
-"""Output that is replaced by writing a new numbered folder beside the old one.
+"""Output that is changed by writing a new numbered folder beside the old one.
 
 Spark's overwrite mode deletes first and writes second, so a job that stops in between loses the table.
 Here a version counts only once Spark has marked it with ``_SUCCESS``: readers see the old table or the new
@@ -6,70 +6,99 @@ one, and a job may read the table that it replaces. A table has one writer at a
 
 ::
 
-    fact_news/v00000002/*.parquet                            a whole table
-    bronze_daily_prices/v00000007/_part=202606/*.parquet     only the partitions that changed
+    fact_news/v00000002/*.parquet                          a whole table
+    bronze_daily_prices/v00000007-on-00000004/*.parquet    a layer of rows to merge into version 4
 """
 
 import re
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from tickerloom.operators.dedupe import deduplicate, keep_latest
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.sources.folders import exists, list_names
 
-PARTITION = "_part"
+# In a layer's schema, this entry of a column's metadata marks the keys and the column that says which row is newer.
+ROLE, KEY, VERSION = "merge_role", "key", "version"
 
-_VERSION_NAME = re.compile(r"v\d{8}")
+_VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-on-(?P<below>\d{8}))?\Z")
 
 
 class MissingTableError(FileNotFoundError):
     """A job needs a table that has not been written."""
 
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in list_names(spark, path) if _VERSION_NAME.fullmatch(name)]
+def _version_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """All version folders by their number, oldest first."""
+    matches = filter(None, map(_VERSION_NAME.match, list_names(spark, path)))
+    return {match["number"]: f"{path}/{match[0]}" for match in matches}
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Save what ``writer`` holds as the next version at ``path``, past any unfinished ones."""
-    number = max((int(name[1:]) for name in _version_names(spark, path)), default=0) + 1
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{path}/v{number:08d}")
+def write_version(spark: SparkSession, writer: DataFrameWriter, path: str, on: str | None = None) -> str:
+    """Save what ``writer`` holds as the next version at ``path``, past any unfinished ones, and return its folder.
+
+    With ``on``, the folder of an earlier version, it is a layer on top of that.
+    """
+    folder = f"{path}/v{int(max(_version_folders(spark, path), default=0)) + 1:08d}"
+    folder += f"-on-{_VERSION_NAME.search(on)['number']}" if on else ""
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+    return folder
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows`` and return it as read back."""
     spark = rows.sparkSession
-    write_version(spark, rows.write.format("parquet"), path)
-    return spark.read.schema(rows.schema).parquet(newest_version(spark, path))
+    return spark.read.schema(rows.schema).parquet(write_version(spark, rows.write.format("parquet"), path))
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The last finished version and those that it rests on, newest first. No other version is looked into."""
+    folders = _version_folders(spark, path)
+    folder = next((folder for folder in reversed(folders.values()) if exists(spark, f"{folder}/_SUCCESS")), None)
+    current = [folder] if folder else []
+    while current and (below := _VERSION_NAME.search(current[-1])["below"]):
+        if below not in folders:
+            raise RuntimeError(f"{current[-1]} rests on version {below}, which is gone.")
+        current.append(folders[below])
+    return current
 
 
 def newest_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the last finished version, if there is one."""
-    folders = (f"{path}/{name}" for name in reversed(_version_names(spark, path)))
-    return next((folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")), None)
-
-
-def current_folders(spark: SparkSession, path: str) -> dict[int | None, str]:
-    """The newest finished folder of each partition. An unpartitioned table has the one key ``None``."""
-    current: dict[int | None, str] = {}
-    for version in reversed(_version_names(spark, path)):
-        names = list_names(spark, f"{path}/{version}")
-        if "_SUCCESS" not in names:
-            continue
-        partitions = [name for name in names if name.startswith(f"{PARTITION}=")]
-        if not partitions:
-            return current or {None: f"{path}/{version}"}
-        for name in partitions:
-            current.setdefault(int(name.partition("=")[2]), f"{path}/{version}/{name}")
-    return current
+    return next(iter(current_folders(spark, path)), None)
+
+
+def merge_layers(newest_first: Sequence[DataFrame], keys: Sequence[str], version: str | None) -> DataFrame:
+    """Each key's row with the greatest ``version``, or without one, its row in the newest layer."""
+    if version:
+        return keep_latest(reduce(DataFrame.unionAll, newest_first), keys, version)
+    aged = [layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(newest_first)]
+    return deduplicate(reduce(DataFrame.unionAll, aged), keys, ["_age"]).drop("_age")
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The Parquet table at ``path`` as it stands. Columns that an older partition lacks are null."""
-    newest_first = list(current_folders(spark, path).values())
-    if not newest_first:
+    """The Parquet table at ``path`` as it stands. Columns that an older layer lacks are null.
+
+    Of the bottom layer, which holds most rows, only those whose keys recur further up are merged.
+    """
+    folders = current_folders(spark, path)
+    if not folders:
         raise MissingTableError(f"No finished table at {path}.")
-    return spark.read.schema(schema or spark.read.parquet(newest_first[0]).schema).parquet(*newest_first)
+    if len(folders) == 1:
+        return spark.read.load(folders[0], "parquet", schema)
+
+    stored = spark.read.parquet(folders[0]).schema
+    keys = [field.name for field in stored if field.metadata.get(ROLE) == KEY]
+    version = next((field.name for field in stored if field.metadata.get(ROLE) == VERSION), None)
+    schema = schema or StructType([StructField(field.name, field.dataType) for field in stored])
+    *upper, bottom = [spark.read.schema(schema).parquet(folder) for folder in folders]
+    changed = spark.read.schema(schema).parquet(*folders[:-1]).select(*keys)
+    contested, settled = (join_null_safe(bottom, changed, keys, how) for how in ("left_semi", "left_anti"))
+    return settled.unionAll(merge_layers([*upper, contested], keys, version))
 
 
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:
@@ -77,7 +106,5 @@ def superseded_versions(spark: SparkSession, path: str) -> list[str]:
 
     The library leaves them in place, because it cannot know who is still reading them.
     """
-    in_use = current_folders(spark, path).values()
-    newest = max(in_use, default="")
-    folders = [f"{path}/{name}" for name in _version_names(spark, path)]
-    return [old for old in folders if old < newest and not any(used.startswith(old) for used in in_use)]
+    in_use = current_folders(spark, path)
+    return [old for old in _version_folders(spark, path).values() if in_use and old < in_use[0] and old not in in_use]

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.runtime import Workspace
 from tickerloom.sentiment.model import SentimentModel
 from tickerloom.sentiment.scoring import append_new_scores
 from tickerloom.sources.keyed import KeyedTable
@@ -38,6 +39,7 @@ def start_scoring(
     model = SentimentModel.load(news.sparkSession, model_path)
 
     def score(batch: DataFrame) -> None:
-        append_new_scores(stage_news(batch), model, score_table, run_time or datetime.now())
+        with Workspace(batch.sparkSession) as workspace:
+            append_new_scores(stage_news(batch), model, score_table, run_time or datetime.now(), workspace)
 
     return start_batches(news, score, checkpoint, every)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.joins import join_null_safe
-from tickerloom.runtime import materialize, run_concurrently
+from tickerloom.runtime import Workspace, run_concurrently
 from tickerloom.sources.feeds import FEEDS
-from tickerloom.sources.keyed import BY_ARTICLE_BLOCK, KeyedTable, by_month
+from tickerloom.sources.keyed import KeyedTable
 from tickerloom.streaming.arrivals import start_batches
 from tickerloom.warehouse.marts import ARTICLE_COLUMNS, WIDE_MART, price_fact, wide_articles
 from tickerloom.warehouse.staging import DAY_KEYS, dated_versions, stage_news, valid_bars
@@ -17,7 +17,7 @@ from tickerloom.warehouse.staging import DAY_KEYS, dated_versions, stage_news, v
 
 def live_wide_table(folder: str) -> KeyedTable:
     """The wide table that ``start_wide_table`` keeps in ``folder``."""
-    return KeyedTable(f"{folder}/{WIDE_MART}", ("article_id",), BY_ARTICLE_BLOCK)
+    return KeyedTable(f"{folder}/{WIDE_MART}", ("article_id",), version=None)
 
 
 def start_wide_table(
@@ -57,14 +57,15 @@ def revise_wide_table(news: DataFrame, prices: DataFrame, scores: DataFrame, fol
         others = join_null_safe(wide_table.read(spark), arrived_ids, ["article_id"], "left_anti")
         articles = articles.unionAll(_unsettled(others, days, bars).select(*ARTICLE_COLUMNS))
 
-    articles = materialize(articles, "articles")
-    their_bars = bars.join(articles.select("ticker").distinct(), "ticker", "left_semi")
-    wide_table.replace_rows(materialize(wide_articles(articles, price_fact(their_bars), scores), "revised"))
+    with Workspace(spark) as workspace:
+        articles = workspace.materialize(articles, "articles")
+        their_bars = bars.join(articles.select("ticker").distinct(), "ticker", "left_semi")
+        wide_table.upsert(workspace.materialize(wide_articles(articles, price_fact(their_bars), scores), "revised"))
 
 
 def _day_table(folder: str) -> KeyedTable:
     """The newest version of each ticker's days. Invalid ones stay, or an older version could come back."""
-    return KeyedTable(f"{folder}/price_days", DAY_KEYS, by_month("transaction_date"))
+    return KeyedTable(f"{folder}/price_days", DAY_KEYS)
 
 
 def _unsettled(wide: DataFrame, days: DataFrame, bars: DataFrame) -> DataFrame:
