@@ -37,7 +37,10 @@ def top_rows(
 
 def deduplicate(rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The whole first row of each group. Null is a key value, and rows that hold nulls can win."""
-    return top_rows(rows, partition_by, order_by, 1, "_rank").drop("_rank")
+    rank = "_rank"
+    while rank in map(str.lower, rows.columns):
+        rank += "_"
+    return top_rows(rows, partition_by, order_by, 1, rank).drop(rank)
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: str = "ingested_at") -> DataFrame:

@@ -25,7 +25,7 @@ OFFICE = (10.77, 106.70)
 
 def export_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pulled profiles without contact details, prefixed ``co_``, with empty strings as nulls."""
-    profiles = read_table(spark, data_dir, PROFILES)
+    profiles = read_table(spark, data_dir, PROFILES, extras=True)
     return reshape.empty_to_null(reshape.select_except(profiles, CONTACT_COLUMNS, prefix="co_"))
 
 
@@ -50,7 +50,7 @@ def date_spine_activity(
 
 def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pulled ratios and statement lines that have an item, as one table that names each row's source."""
-    tables = {name: read_table(spark, data_dir, name) for name in (RATIOS, STATEMENTS)}
+    tables = {name: read_table(spark, data_dir, name, extras=True) for name in (RATIOS, STATEMENTS)}
     return unions.union_relations(tables, exclude=["item_name"], where="item_id IS NOT NULL")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import time_literal
 from tickerloom.operators.dedupe import deduplicate
 from tickerloom.runtime import scratch_path
+from tickerloom.sources.drift import field_census
 from tickerloom.sources.feeds import FEEDS, Feed
 from tickerloom.sources.provider import Provider, call_outcomes, known_tickers, plan_calls, recorded_provider
 from tickerloom.sources.replies import feed_objects, parse_replies, rejected_replies, stamped_columns
@@ -44,6 +45,11 @@ def unusable_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_replies(parse_replies(read_table(spark, data_dir, REPLIES)))
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each run's replies have for each feed: new, known or absent, and with what types of value."""
+    return field_census(parse_replies(read_table(spark, data_dir, REPLIES)))
+
+
 def daily_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the earlier pulls into a warehouse, merge the new replies in, and list every stored key."""
     warehouse = warehouse or scratch_path(spark, "warehouse")
