@@ -18,10 +18,12 @@ from tickerloom.sentiment.training import train
 from tickerloom.session import build_session
 from tickerloom.sources.folders import list_names
 from tickerloom.sources.provider import known_tickers, live_provider, plan_calls
+from tickerloom.sources.replies import MAX_BARS
 from tickerloom.sources.schemas import PRICES, REPLIES, SCHEMAS, SCORES
 from tickerloom.sources.score_table import import_scores, score_table_in
 from tickerloom.sources.tables import MissingColumnError, open_table, read_table
 from tickerloom.sources.versions import MissingTableError, current_folders, publish, superseded_versions
+from tickerloom.warehouse.backfill import backfill_gaps
 from tickerloom.warehouse.ingest import import_history, ingest_replies
 from tickerloom.warehouse.marts import NEWS_MART, WIDE_MART, rebuild_marts
 from tickerloom.warehouse.refresh import refresh_warehouse
@@ -60,6 +62,13 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     ingest_replies(_replies(spark, options.replies), options.warehouse)
 
 
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Pull and merge the bars that are missing from the stored price history."""
+    provider = live_provider(options.client, options.run_time, Pace(options.pause, options.callers))
+    holes = backfill_gaps(spark, options.warehouse, provider, options.run_time, options.bars)
+    logger.info("Filled %d of %d holes.", holes.where("filled").count(), holes.count())
+
+
 def _marts(spark: SparkSession, options: Options) -> None:
     """Rebuild the four marts from the raw tables."""
     rebuild_marts(spark, options.source, options.target)
@@ -69,7 +78,7 @@ def _label(spark: SparkSession, options: Options) -> None:
     """Have a language model label a sample of the wide table, and write the training CSV."""
     wide = open_table(spark, options.warehouse, WIDE_MART)
     chosen = sample_for_labelling(wide, options.sample).drop("position") if options.sample else wide
-    label_with_model(chosen, options.client, options.csv, Pace(options.pause, options.callers))
+    label_with_model(chosen, options.client, options.csv, Pace(options.pause, options.callers), journal=options.journal)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -140,9 +149,12 @@ def _parser() -> argparse.ArgumentParser:
     command("import", _import, "source warehouse")
     command("fetch", _fetch, "warehouse replies", timed, calling)
     command("ingest", _ingest, "replies warehouse")
+    repairing = command("backfill", _backfill, "warehouse", timed, calling)
+    repairing.add_argument("--bars", type=int, default=MAX_BARS, help="bars to ask for in one call")
     command("marts", _marts, "source target")
     labelling = command("label", _label, "warehouse csv", calling)
     labelling.add_argument("--sample", type=int, default=SAMPLE_SIZE, help="articles to label; 0 for all")
+    labelling.add_argument("--journal", help="a folder for this model's answers, from which a stopped run resumes")
     training = command("train", _train, "csv model")
     training.add_argument("--repeats", type=int, default=REPEATS)
     training.add_argument("--folds", type=int, default=FOLDS)

@@ -39,6 +39,7 @@ def label_articles(
     model: LanguageModel | None = None,
     csv_path: str | None = None,
     pace: Pace | None = None,
+    journal: str | None = None,
 ) -> DataFrame:
     """Have ``model``, by default an offline one, label every article, and save the training CSV."""
     labelled = labelling.label_with_model(
@@ -46,16 +47,21 @@ def label_articles(
         model or labelling.offline_labeller,
         csv_path or scratch_path(spark, "labels"),
         _pace_for(model, pace),
+        journal=journal,
     )
     return labelled.select("article_id", "prompt", "label", "failed")
 
 
 def backfill_summaries(
-    spark: SparkSession, data_dir: str, model: LanguageModel | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model: LanguageModel | None = None,
+    pace: Pace | None = None,
+    journal: str | None = None,
 ) -> DataFrame:
     """Have ``model``, by default an offline one, write a summary wherever an article's is blank."""
     articles = stg_market_news(spark, data_dir).select("article_id", "title", "summary")
-    return labelling.fill_summaries(articles, model or labelling.offline_summarizer, _pace_for(model, pace))
+    return labelling.fill_summaries(articles, model or labelling.offline_summarizer, _pace_for(model, pace), journal)
 
 
 def export_labels(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> str:

@@ -1,6 +1,7 @@
 """Jobs that ask a language model: sentiment labels for training, and summaries for articles without one.
 
-A model is any function from a prompt to text. It is called on the executors and may raise.
+A model is any function from a prompt to text. It is called on the executors and may raise. Given a ``journal``, a
+folder for one model's answers, a job that was stopped resumes without paying for any answer twice.
 """
 
 import re
@@ -52,27 +53,30 @@ def label_with_model(
     csv_path: str,
     pace: Pace = Pace(),
     context: Mapping[str, str] = MARKET_CONTEXT,
+    journal: str | None = None,
 ) -> DataFrame:
     """Have ``model`` label each article, and save the rows with their ``label`` as the training CSV.
 
     The result also has each row's ``prompt`` and whether the call ``failed``, which gives a neutral label.
     """
     prompted = wide.where(F.col("article_id").isNotNull()).withColumn("prompt", label_prompt(context))
-    labelled = with_answers(prompted, ["prompt"], model, pace).withColumns(
+    labelled = with_answers(prompted, ["prompt"], model, pace, journal).withColumns(
         {"label": F.coalesce(strip(F.col("answer")), F.lit(FALLBACK_LABEL)), "failed": F.col("error").isNotNull()}
     )
     write_labels(labelled.select(*wide.columns, "label"), csv_path)
     return labelled.drop("answer")
 
 
-def fill_summaries(articles: DataFrame, model: LanguageModel, pace: Pace = Pace()) -> DataFrame:
+def fill_summaries(
+    articles: DataFrame, model: LanguageModel, pace: Pace = Pace(), journal: str | None = None
+) -> DataFrame:
     """Have ``model`` write the missing summaries from their titles, asking once for each distinct title.
 
     ``status`` says whether a summary was ``kept``, ``generated``, or left as it was because the call ``failed``.
     """
     lacks_summary = is_missing(F.col("summary"))
     lacking = articles.where(lacks_summary)
-    answers = with_answers(lacking.select("title").distinct(), ["title"], model, pace)
+    answers = with_answers(lacking.select("title").distinct(), ["title"], model, pace, journal)
     filled = join_null_safe(lacking, answers, ["title"], "left").withColumns(
         {
             "summary": F.coalesce("answer", "summary"),
