@@ -3,16 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, at, frame, rows_of, run_sql
 from tickerloom.cli import main
 from tickerloom.plans import models
 from tickerloom.plans.marts import analytics_wide
 from tickerloom.plans.plain_sql import plain_sql
+from tickerloom.sentiment.model import SentimentModel
+from tickerloom.sources.folders import list_names
 from tickerloom.sources.labels_csv import read_labels
-from tickerloom.sources.schemas import REPLIES, SCORES
+from tickerloom.sources.schemas import LABELS, REPLIES, SCORES
+from tickerloom.sources.score_table import RETIRED_SCORES
 from tickerloom.sources.tables import open_table, plain_path, read_table
 from tickerloom.sources.versions import read_current
 from tickerloom.warehouse.marts import WIDE_MART
+from tickerloom.warehouse.rescoring import replace_model
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +61,31 @@ def test_an_unknown_query_is_a_usage_error(folder, capsys):
 def test_a_missing_model_is_reported_by_the_exit_status(warehouse, folder, caplog):
     assert main(["score", warehouse, folder]) == 2
     assert "train one first" in caplog.text
+
+
+def test_a_new_model_rescores_all_articles_and_retires_the_old_scores(spark, odd_data, folder):
+    changes = models.replace_sentiment_model(spark, odd_data, f"{folder}/model", folder).collect()
+    old = {row[0]: row for row in rows_of(read_table(spark, odd_data, SCORES))}
+    wide = dict(rows_of(open_table(spark, folder, WIDE_MART), "article_id", "sentiment_score"))
+    assert sorted(row.article_id for row in changes) == sorted(old.keys() | wide.keys() - {None})
+    assert {row.action for row in changes} == {"rescored", "added", "kept"}
+    for article, action, previous, label, score, stamp, changed in changes:
+        assert action == ("kept" if article not in wide else "rescored" if article in old else "added")
+        assert previous == (old[article][1] if article in old else None)
+        assert changed == (action == "rescored" and (previous or "").lower() != label)
+        if action == "kept":
+            assert (article, label, score, stamp) == old[article]
+        else:
+            assert (score, stamp) == (wide[article], models.SCORING_TIME)
+
+    assert_rows(open_table(spark, folder, RETIRED_SCORES), list(old.values()))
+    assert_rows(read_table(spark, folder, SCORES), [(row[0], *row[3:6]) for row in changes])
+    saved = SentimentModel.load(spark, f"{folder}/model")
+    assert saved.augmentation_ratios == {"positive": 4, "negative": 2, "neutral": 0} and saved.majority_share >= 1 / 3
+    assert len(saved.space.feature_names) == saved.classifier.coefficients.shape[1]
+
+
+def test_a_failed_training_changes_no_table(spark, tiny_data, folder):
+    with pytest.raises(ValueError, match="two classes"):
+        replace_model(frame(spark, LABELS), {}, f"{folder}/model", folder, at("2026-06-24"), tiny_data)
+    assert not list_names(spark, folder)

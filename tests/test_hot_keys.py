@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from tickerloom.operators.asof import asof_forward
 from tickerloom.quality.checks import relationships_where
+from tickerloom.warehouse.dashboard import news_list
 
 CLUSTER_IN_MINIATURE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -36,3 +37,16 @@ def test_the_as_of_join_splits_a_hot_ticker_and_day(articles):
 
 def test_the_search_for_orphans_splits_a_hot_child_key(articles):
     assert_split(relationships_where(articles, "ticker", articles, "ticker"))
+
+
+def test_the_pairs_of_a_much_reprinted_title_are_spread_over_the_tasks(articles):
+    reprints = articles.where("id < 3000").selectExpr(
+        "id AS article_id",
+        "'HOT' AS ticker",
+        "CAST(NULL AS timestamp_ntz) AS published_at",
+        *[f"'same' AS {name}" for name in ("title", "summary", "url", "sentiment_label", "sentiment_score")],
+    )
+    in_place = F.col("position") == F.expr("(2999 - article_id) * 3000 + 3000 - link_article_id")
+    by_task = news_list(reprints, reprints, "").groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(in_place))
+    _, made, right = zip(*by_task.collect())
+    assert sum(made) == sum(right) == 3000**2 and max(made) < 0.4 * 3000**2

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.learning.folds import FOLDS, REPEATS
 from tickerloom.operators.calls import Pace
 from tickerloom.plans.quality import quality_suite
+from tickerloom.sentiment.augment import RATIOS
 from tickerloom.sentiment.labelling import SAMPLE_SIZE, label_with_model, sample_for_labelling
 from tickerloom.sentiment.scoring import run_scoring
 from tickerloom.sentiment.training import train
 from tickerloom.session import build_session
 from tickerloom.sources.folders import list_names
+from tickerloom.sources.labels_csv import read_labels
 from tickerloom.sources.provider import known_tickers, live_provider, plan_calls
 from tickerloom.sources.replies import MAX_BARS
 from tickerloom.sources.schemas import PRICES, REPLIES, SCHEMAS, SCORES
@@ -26,7 +28,10 @@ from tickerloom.sources.versions import MissingTableError, current_folders, publ
 from tickerloom.warehouse.backfill import backfill_gaps
 from tickerloom.warehouse.ingest import import_history, ingest_replies
 from tickerloom.warehouse.marts import NEWS_MART, WIDE_MART, rebuild_marts
+from tickerloom.warehouse.pages import serve_pages
 from tickerloom.warehouse.refresh import refresh_warehouse
+from tickerloom.warehouse.release import ALLOWED_SHARE, release_marts
+from tickerloom.warehouse.rescoring import replace_model
 
 logger = logging.getLogger(__name__)
 
@@ -74,6 +79,19 @@ def _marts(spark: SparkSession, options: Options) -> None:
     rebuild_marts(spark, options.source, options.target)
 
 
+def _release(spark: SparkSession, options: Options) -> int:
+    """Rebuild the marts, but publish them only if they pass the column rules. The exit status is 1 if they don't."""
+    verdicts = release_marts(spark, options.source, options.target, allowed_share=options.allowed_share)
+    verdicts.show(100, truncate=False)
+    return 0 if verdicts.first().published else 1
+
+
+def _serve(spark: SparkSession, options: Options) -> None:
+    """Answer dashboard page requests from the built marts, and store the answers as a table."""
+    requests = spark.read.parquet(options.requests) if options.requests else None
+    publish(serve_pages(spark, options.marts, requests).summaries(), options.output)
+
+
 def _label(spark: SparkSession, options: Options) -> None:
     """Have a language model label a sample of the wide table, and write the training CSV."""
     wide = open_table(spark, options.warehouse, WIDE_MART)
@@ -93,6 +111,12 @@ def _score(spark: SparkSession, options: Options) -> None:
     logger.info("Scored %d new articles.", fresh.count())
 
 
+def _rescore(spark: SparkSession, options: Options) -> None:
+    """Train a new model on a label CSV, score all articles anew and republish the wide table."""
+    changes = replace_model(read_labels(spark, options.csv), RATIOS, options.model, options.warehouse, options.run_time)
+    logger.info("The new model changed %d labels.", changes.where("changed").count())
+
+
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Run the whole day: ingest, facts, scoring and the wide table."""
     refresh_warehouse(_replies(spark, options.replies), options.warehouse, options.model, options.run_time)
@@ -152,6 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     repairing = command("backfill", _backfill, "warehouse", timed, calling)
     repairing.add_argument("--bars", type=int, default=MAX_BARS, help="bars to ask for in one call")
     command("marts", _marts, "source target")
+    releasing = command("release", _release, "source target")
+    releasing.add_argument("--allowed-share", type=float, default=ALLOWED_SHARE, help="of rows that may fail a rule")
+    serving = command("serve", _serve, "marts output")
+    serving.add_argument("--requests", help="Parquet with ticker, start_date and end_date; default: all tickers")
     labelling = command("label", _label, "warehouse csv", calling)
     labelling.add_argument("--sample", type=int, default=SAMPLE_SIZE, help="articles to label; 0 for all")
     labelling.add_argument("--journal", help="a folder for this model's answers, from which a stopped run resumes")
@@ -159,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     training.add_argument("--repeats", type=int, default=REPEATS)
     training.add_argument("--folds", type=int, default=FOLDS)
     command("score", _score, "warehouse model", timed)
+    command("rescore", _rescore, "csv model warehouse", timed)
     command("refresh", _refresh, "replies warehouse model", timed)
     command("check", _check, "source target", timed)
     querying = command("query", _query, "")

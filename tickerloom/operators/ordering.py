@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import safe_add
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import materialize
 
@@ -52,6 +53,19 @@ def with_position(
     return numbered.drop("_slice", "_row", "_shift")
 
 
+def with_sum_before(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, amount: str, name: str
+) -> DataFrame:
+    """Add the sum of the non-null ``amount`` over the earlier rows of the group."""
+    slices = _sorted_slices(rows, partition_by, order_by)
+    piece = ["_slice", *partition_by]
+    earlier = F.sum("_total").over(_rows_before(partition_by, ["_slice"]))
+    carried = slices.groupBy(*piece).agg(F.sum(amount).alias("_total")).select(*piece, earlier.alias("_carried"))
+    within = F.sum(amount).over(_rows_before(piece, ["_row"]))
+    summed = join_null_safe(slices, carried, piece).withColumn(name, safe_add(within, "_carried"))
+    return summed.drop("_slice", "_row", "_carried")
+
+
 def with_previous(
     rows: DataFrame,
     partition_by: Sequence[str],

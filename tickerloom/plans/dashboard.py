@@ -1,4 +1,7 @@
-"""What the dashboard and its chat page show, for every ticker at once."""
+"""What the dashboard and its chat page show, for the listed ``tickers`` in any case, or for all at once.
+
+In a folder that holds the built marts, these are read. Elsewhere the raw tables are staged on the fly.
+"""
 
 from collections.abc import Sequence
 
@@ -10,70 +13,88 @@ from tickerloom.plans.ingest import merged_feed
 from tickerloom.plans.marts import scored_news, stg_daily_prices, stg_market_news
 from tickerloom.sources.provider import known_tickers
 from tickerloom.sources.schemas import SCORES
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import has_table, open_table, read_table
 from tickerloom.warehouse import dashboard
 from tickerloom.warehouse.dashboard import Day
+from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, WIDE_MART
 
 NEWS_SITE = "https://news.example"
 
+Tickers = Sequence[str] | None
+
+_STAGED_INSTEAD = {PRICES_MART: stg_daily_prices, NEWS_MART: stg_market_news, WIDE_MART: scored_news}
+
+
+def _read(spark: SparkSession, data_dir: str, tickers: Tickers, *marts: str) -> list[DataFrame]:
+    def rows_of(mart: str) -> DataFrame:
+        is_built = has_table(spark, data_dir, mart)
+        return open_table(spark, data_dir, mart) if is_built else _STAGED_INSTEAD[mart](spark, data_dir)
+
+    return [dashboard.for_tickers(rows_of(mart), tickers) for mart in marts]
 
-def ticker_dashboard(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
+
+def ticker_dashboard(
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, tickers: Tickers = None
+) -> DataFrame:
     """Data coverage, formatted price figures for a day/month/year range, and the current sentiment."""
-    return dashboard.overview(scored_news(spark, data_dir), stg_daily_prices(spark, data_dir), start, end)
+    return dashboard.overview(*_read(spark, data_dir, tickers, WIDE_MART, PRICES_MART), start, end)
 
 
-def news_feed(spark: SparkSession, data_dir: str, site: str = NEWS_SITE) -> DataFrame:
+def news_feed(spark: SparkSession, data_dir: str, site: str = NEWS_SITE, tickers: Tickers = None) -> DataFrame:
     """Each ticker's news, newest first, with a link to every article of the same title."""
-    return dashboard.news_list(scored_news(spark, data_dir), merged_feed(spark, data_dir, "news"), site)
+    return dashboard.news_list(*_read(spark, data_dir, tickers, WIDE_MART), merged_feed(spark, data_dir, "news"), site)
 
 
-def news_feed_own_links(spark: SparkSession, data_dir: str, site: str = NEWS_SITE) -> DataFrame:
+def news_feed_own_links(
+    spark: SparkSession, data_dir: str, site: str = NEWS_SITE, tickers: Tickers = None
+) -> DataFrame:
     """Each ticker's news, newest first, one row an article with its own link however often it is reprinted."""
     stored = merged_feed(spark, data_dir, "news")
-    return dashboard.news_list(scored_news(spark, data_dir), stored, site, link_by="article_id")
+    return dashboard.news_list(*_read(spark, data_dir, tickers, WIDE_MART), stored, site, link_by="article_id")
 
 
 def dashboard_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that a reader can choose from: those with news, in order."""
-    return known_tickers(stg_market_news(spark, data_dir))
+    return known_tickers(*_read(spark, data_dir, None, NEWS_MART))
 
 
-def price_history(spark: SparkSession, data_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
-    """The whole history of every ticker, or of the listed ones, as quoted."""
-    return dashboard.bar_history(dashboard.for_tickers(stg_daily_prices(spark, data_dir), tickers))
+def price_history(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's whole history, as quoted."""
+    return dashboard.bar_history(*_read(spark, data_dir, tickers, PRICES_MART))
 
 
 def price_chart_series(
-    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, tickers: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, tickers: Tickers = None
 ) -> DataFrame:
-    """The chart points of every ticker, or of the listed ones, within a date range, in dong."""
-    bars = dashboard.bars_between(stg_daily_prices(spark, data_dir), start, end)
-    return dashboard.chart_series(dashboard.for_tickers(bars, tickers))
+    """Each ticker's chart points within a date range, in dong."""
+    return dashboard.chart_series(dashboard.bars_between(*_read(spark, data_dir, tickers, PRICES_MART), start, end))
 
 
-def ticker_kpis(spark: SparkSession, data_dir: str, start: Day = None, end: Day = None) -> DataFrame:
-    """Last close, last percent change and total volume of every ticker within a date range."""
-    return dashboard.price_kpis(dashboard.bars_between(stg_daily_prices(spark, data_dir), start, end))
+def ticker_kpis(
+    spark: SparkSession, data_dir: str, start: Day = None, end: Day = None, tickers: Tickers = None
+) -> DataFrame:
+    """Each ticker's last close, last percent change and total volume within a date range."""
+    return dashboard.price_kpis(dashboard.bars_between(*_read(spark, data_dir, tickers, PRICES_MART), start, end))
 
 
-def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_coverage(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
     """Up to which day each ticker has prices and news."""
-    return dashboard.coverage(stg_daily_prices(spark, data_dir), stg_market_news(spark, data_dir))
+    return dashboard.coverage(*_read(spark, data_dir, tickers, PRICES_MART, NEWS_MART))
 
 
-def latest_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current sentiment of every ticker, taken from its newest article."""
-    return dashboard.current_sentiment(scored_news(spark, data_dir), stg_daily_prices(spark, data_dir))
+def latest_sentiment(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's current sentiment, taken from its newest article."""
+    return dashboard.current_sentiment(*_read(spark, data_dir, tickers, WIDE_MART, PRICES_MART))
 
 
-def recent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 newest bars of every ticker."""
-    return dashboard.newest_bars(stg_daily_prices(spark, data_dir))
+def recent_bars(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's 15 newest bars."""
+    return dashboard.newest_bars(*_read(spark, data_dir, tickers, PRICES_MART))
 
 
-def chat_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker's 15 newest bars as a text table ready for a prompt."""
-    return dashboard.price_context(stg_daily_prices(spark, data_dir), stg_market_news(spark, data_dir))
+def chat_price_context(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """Each ticker's 15 newest bars as a text table ready for a prompt."""
+    return dashboard.price_context(*_read(spark, data_dir, tickers, PRICES_MART, NEWS_MART))
 
 
 def parse_scores(spark: SparkSession, data_dir: str) -> DataFrame:

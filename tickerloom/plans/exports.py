@@ -1,5 +1,6 @@
 """Reshaped extracts and derived columns for analysts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tickerloom.operators import reshape, unions
 from tickerloom.plans.ingest import merged_feed
 from tickerloom.plans.marts import analytics_wide, stg_daily_prices, stg_market_news
 from tickerloom.sources.schemas import NEWS, PROFILES, RATIOS, STATEMENTS
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import has_table, read_table
 from tickerloom.warehouse.dashboard import FIRST_PRICE_DATE
 from tickerloom.warehouse.reports import market_activity
 
@@ -36,8 +37,11 @@ def pivot_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics_wide(spark, data_dir).groupBy("ticker").agg(*by_label, *by_level)
 
 
-def column_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 titles that were pulled most often."""
+def column_values(spark: SparkSession, data_dir: str, default: Sequence[str] | None = None) -> DataFrame:
+    """The 100 titles that were pulled most often, or the titles ``default`` while there is no news table."""
+    if default is not None and not has_table(spark, data_dir, NEWS):
+        listed = [(title, 0, position) for position, title in enumerate(default, start=1)]
+        return spark.createDataFrame(listed, "title string, row_count bigint, position int")
     return reshape.value_counts(read_table(spark, data_dir, NEWS), "title", "title IS NOT NULL", limit=100)
 
 

@@ -10,10 +10,11 @@ from tickerloom.operators.dedupe import deduplicate
 from tickerloom.runtime import scratch_path
 from tickerloom.sources.drift import field_census
 from tickerloom.sources.feeds import FEEDS, Feed
+from tickerloom.sources.folders import exists
 from tickerloom.sources.provider import Provider, call_outcomes, known_tickers, plan_calls, recorded_provider
 from tickerloom.sources.replies import feed_objects, parse_replies, rejected_replies, stamped_columns
 from tickerloom.sources.schemas import PRICES, QUOTES, REPLIES
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import plain_path, read_table
 from tickerloom.warehouse.ingest import import_history, ingest_replies, rejects_in, stored_keys
 
 # Pulls stamped before this moment are loaded as history; the later ones are merged into it.
@@ -83,8 +84,10 @@ def upsert_corporate_events(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def merged_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The newest version of each key of a feed, without storing anything."""
-    return FEEDS[name].latest(read_table(spark, data_dir, FEEDS[name].table))
+    """The newest version of each key of a feed, without storing anything. A warehouse's table is merged already."""
+    feed = FEEDS[name]
+    rows = read_table(spark, data_dir, feed.table)
+    return feed.latest(rows) if exists(spark, plain_path(data_dir, feed.table)) else rows
 
 
 def deduplicate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

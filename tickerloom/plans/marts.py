@@ -6,7 +6,7 @@ from tickerloom.plans.ingest import merged_feed
 from tickerloom.runtime import scratch_path
 from tickerloom.sources.schemas import INDEX, NEWS, PRICES, PROFILES, SCORES
 from tickerloom.sources.tables import read_table
-from tickerloom.warehouse import marts, prices, reports, staging
+from tickerloom.warehouse import marts, prices, release, reports, staging
 
 
 def stg_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,11 @@ def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -
     return marts.mart_summary(marts.rebuild_marts(spark, data_dir, target or scratch_path(spark, "marts")))
 
 
+def publish_checked_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the marts, publish them only if they pass the standing column rules, and give each rule's verdict."""
+    return release.release_marts(spark, data_dir, target or scratch_path(spark, "marts"))
+
+
 def asof_forward_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company event with the first bar on or after its start."""
     events = merged_feed(spark, data_dir, "events")

@@ -18,6 +18,7 @@ from tickerloom.plans.labels import export_labels, training_articles
 from tickerloom.plans.marts import fact_daily_prices, fact_news
 from tickerloom.runtime import materialize, run_concurrently, scratch_path, spread
 from tickerloom.sentiment import space
+from tickerloom.sentiment.augment import RATIOS
 from tickerloom.sentiment.features import DEFAULT_VOLATILITY, HAND_FEATURES, hand_vector, with_hand_features
 from tickerloom.sentiment.labels import balancing_weights, class_number, class_sizes, normal_label
 from tickerloom.sentiment.model import PROBABILITY_COLUMNS, SentimentModel, Setting, fit_model, with_predictions
@@ -33,6 +34,7 @@ from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.ingest import import_history
 from tickerloom.warehouse.marts import with_market_reaction
 from tickerloom.warehouse.refresh import refresh_warehouse
+from tickerloom.warehouse.rescoring import replace_model
 
 SCORING_TIME = datetime(2026, 6, 24)
 REFRESH_TIME = datetime(2026, 6, 26)
@@ -198,6 +200,22 @@ def score_new_articles(
     return run_scoring(fact_news(spark, data_dir), model_path, score_table, run_time)
 
 
+def replace_sentiment_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    warehouse: str | None = None,
+    run_time: datetime = SCORING_TIME,
+) -> DataFrame:
+    """Train a new model, score every article with it and show which labels moved.
+
+    The score table starts from the scores in ``data_dir``.
+    """
+    warehouse, model_path = warehouse or scratch_path(spark, "warehouse"), model_path or scratch_path(spark, "model")
+    import_scores(read_table(spark, data_dir, SCORES), score_table_in(warehouse))
+    return replace_model(read_table(spark, data_dir, LABELS), RATIOS, model_path, warehouse, run_time, data_dir)
+
+
 def daily_refresh(
     spark: SparkSession,
     data_dir: str,

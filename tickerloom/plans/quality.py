@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.plans.ingest import merged_feed
 from tickerloom.plans.marts import fact_news, stg_daily_prices
 from tickerloom.quality import checks, suite
-from tickerloom.runtime import scratch_path
+from tickerloom.runtime import cached, scratch_path
 from tickerloom.sources.schemas import LABELS, NEWS, PRICES, PROFILES, SCORES
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.staging import stage_prices
@@ -155,4 +155,6 @@ def quality_suite(
         suite.Check(query.__name__, partial(query, spark, data_dir, **arguments.get(query, {})), failures)
         for query, failures in RAW_TABLE_CHECKS.items()
     ]
-    return suite.run_checks(spark, planned, target or scratch_path(spark, "findings"))
+    # Spark serves every check that stages these two from the cache.
+    with cached(stg_daily_prices(spark, data_dir)), cached(fact_news(spark, data_dir)):
+        return suite.run_checks(spark, planned, target or scratch_path(spark, "findings"))

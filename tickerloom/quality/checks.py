@@ -38,9 +38,9 @@ def _side_counts(a: DataFrame, b: DataFrame, columns: Sequence[str]) -> DataFram
     return both.groupBy(*columns).agg(F.count_if(in_a).alias("count_a"), F.count_if(~in_a).alias("count_b"))
 
 
-def expression_is_true(rows: DataFrame, rule: Rule) -> DataFrame:
-    """The rows for which ``rule``, a column or SQL text, is false."""
-    return rows.where(~_condition(rule))
+def expression_is_true(rows: DataFrame, rule: Rule, column: str | None = None) -> DataFrame:
+    """The rows for which ``rule``, a column or SQL text, is false. With ``column``, the text is appended to that."""
+    return rows.where(~_condition(f"`{column.replace('`', '``')}` {rule}" if column else rule))
 
 
 def accepted_range(

@@ -82,6 +82,12 @@ class FeatureSpace:
         """The number of title, summary and hand features."""
         return [*map(len, self.bases), len(HAND_FEATURES)]
 
+    @property
+    def feature_names(self) -> list[str]:
+        """A name for each entry of a vector."""
+        sizes = {field.name: len(basis) for field, basis in zip(FIELDS, self.bases)}
+        return [*[f"{name}_topic_{at + 1}" for name, size in sizes.items() for at in range(size)], *HAND_FEATURES]
+
     def scales(self, weights: BlockWeights) -> np.ndarray:
         """The block weights spelled out for every feature."""
         return np.repeat(np.array(weights, float), self.block_sizes)

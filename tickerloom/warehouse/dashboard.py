@@ -23,7 +23,8 @@ from tickerloom.functions.scores import DEFAULT_SCORE, display_label, score_shar
 from tickerloom.functions.urls import absolute_url
 from tickerloom.operators.dedupe import deduplicate, top_rows
 from tickerloom.operators.joins import join_null_safe
-from tickerloom.operators.ordering import with_position
+from tickerloom.operators.ordering import with_position, with_sum_before
+from tickerloom.runtime import materialize, task_count
 from tickerloom.warehouse.staging import PRICE_NAMES
 
 # The first day with prices, the first day with news, and the day shown for a ticker without dated rows.
@@ -37,6 +38,10 @@ NEWS_SOURCE_TEXT = "Tổng hợp"
 NO_NEWS_TEXT = "Trung lập (Mặc định)"
 NO_PRICES_TEXT = "Không tìm thấy dữ liệu giá."
 
+# A title's articles and links meet in tiles of about this many of each, and a task makes about this many pairs.
+TILE_SIDE = 256
+TASK_PAIRS = 2_000_000
+
 CONTEXT_BARS = 15
 BAR_COLUMNS = ("transaction_date", *PRICE_NAMES.values(), "volume")
 
@@ -92,26 +97,29 @@ def bar_history(bars: DataFrame) -> DataFrame:
     return ordered.select("ticker", *BAR_COLUMNS).withColumnsRenamed(short_names)
 
 
+def chart_columns() -> list[Column]:
+    """A bar as a point of the price and candle charts, in dong."""
+    day = F.col("transaction_date")
+    prices = [in_dong(F.col(column)).alias(f"{name}_dong") for name, column in PRICE_NAMES.items()]
+    return [day, format_day(day).alias("date_text"), *prices, F.col("volume")]
+
+
 def chart_series(bars: DataFrame) -> DataFrame:
-    """The points of each ticker's price and candle charts, numbered from the oldest, in dong."""
-    series = Window.partitionBy("ticker").orderBy("transaction_date", "spelling")
-    return _any_case(bars).select(
-        "ticker",
-        F.row_number().over(series).cast("bigint").alias("position"),
-        "transaction_date",
-        format_day(F.col("transaction_date")).alias("date_text"),
-        *[in_dong(F.col(column)).alias(f"{name}_dong") for name, column in PRICE_NAMES.items()],
-        "volume",
-    )
+    """The points of each ticker's charts, numbered from the oldest."""
+    position = F.row_number().over(Window.partitionBy("ticker").orderBy("transaction_date", "spelling"))
+    return _any_case(bars).select("ticker", position.cast("bigint").alias("position"), *chart_columns())
+
+
+def last_change(previous: Column, last: Column, bar_count: Column) -> Column:
+    """The percent change between the last two closes; 0 for a single bar or after a close of 0."""
+    return F.when((bar_count == 1) | (previous == 0), 0.0).otherwise(percent_change(previous, last))
 
 
 def _price_figures(bars: DataFrame, shown: Column) -> DataFrame:
     """The KPIs of the ``shown`` bars and the latest date of all bars, from one pass."""
-    day, previous = F.col("shown_day"), F.col("previous_close")
+    day = F.col("shown_day")
     age = F.row_number().over(Window.partitionBy("ticker").orderBy(day.desc(), F.desc("spelling")))
-    change = F.when((F.col("bar_count") == 1) | (previous == 0), 0.0).otherwise(
-        percent_change(previous, F.col("last_close"))
-    )
+    change = last_change(F.col("previous_close"), F.col("last_close"), F.col("bar_count"))
     return (
         _any_case(bars)
         .withColumn("shown_day", F.when(shown, F.col("transaction_date")))
@@ -185,6 +193,33 @@ def overview(wide: DataFrame, bars: DataFrame, start: Day = None, end: Day = Non
     )
 
 
+def _with_reprints(articles: DataFrame, links: DataFrame, newest_first: list[Column]) -> DataFrame:
+    """Every article with every link of its title, numbered within its ticker.
+
+    Articles and links are numbered apart, so the pairs are made last and never sorted or stored. A much reprinted
+    title is cut into a grid of tiles, which spread over all tasks.
+    """
+    links = with_position(links.dropna(subset="title"), ["title"], [F.desc("link_article_id")], "link_number")
+    counts = links.groupBy("title").agg(F.count("*").alias("links"))
+    counted = materialize(join_null_safe(articles, counts, ["title"], "left").fillna({"links": 1}), "counted")
+    numbered = with_sum_before(counted, ["ticker"], newest_first, "links", "rows_before")
+
+    tile, side = ["title", "lane", "shard"], F.ceil(F.col("links") / TILE_SIDE)
+    every, lot = F.explode(F.sequence(F.lit(0), side - 1)), F.xxhash64("article_id")
+    # Articles without a title have no partners to meet, and scatter.
+    lane = F.when(F.col("title").isNull(), lot).otherwise(F.pmod(lot, side))
+    sharded = join_null_safe(links, counts, ["title"]).withColumn("shard", F.col("link_number") % side)
+    pairs = counted.select(F.sum("links")).first()[0] or 0
+    tasks = task_count(articles.sparkSession, pairs, TASK_PAIRS, TILE_SIDE**2)
+    return (
+        numbered.withColumn("lane", lane)
+        .withColumn("shard", every)
+        .repartition(tasks, *tile)
+        .join(sharded.withColumn("lane", every).repartition(tasks, *tile), tile, "left")
+        .withColumn("position", F.col("rows_before") + F.coalesce("link_number", F.lit(1)))
+    )
+
+
 def news_list(wide: DataFrame, stored_news: DataFrame, site: str, link_by: str = "title") -> DataFrame:
     """Each ticker's articles, newest first, with a link from the merged raw news.
 
@@ -204,10 +239,12 @@ def news_list(wide: DataFrame, stored_news: DataFrame, site: str, link_by: str =
         "sentiment_label",
         "sentiment_score",
     )
-    by_title = link_by == "title"
-    linked = shown.join(links, "title", "left") if by_title else join_null_safe(shown, links, [link_by], "left")
-    newest_first = [F.desc("published_at"), F.desc("article_id"), F.desc("link_article_id")]
-    return with_position(linked, ["ticker"], newest_first).select(
+    newest_first = [F.desc("published_at"), F.desc("article_id")]
+    if link_by == "title":
+        linked = _with_reprints(shown, links, newest_first)
+    else:
+        linked = with_position(join_null_safe(shown, links, [link_by], "left"), ["ticker"], newest_first)
+    return linked.select(
         "ticker",
         "position",
         "article_id",
