@@ -227,8 +227,9 @@ def _sorted(mail: DataFrame, step: Pass, workspace: Workspace) -> DataFrame:
 def late_windows(pieces: DataFrame, extent: Extent, length: int, workspace: Workspace) -> DataFrame:
     """``doc_id``, ``version``, ``start`` and ``end`` of runs of windows that a document with a smaller id has too.
 
-    ``pieces`` comes from ``suspect_pieces`` and is released. The runs may overlap, and rest on the workspace.
+    ``pieces`` comes from ``cut_pieces``. The runs may overlap, and rest on the workspace.
     """
+    pieces = workspace.materialize(pieces, "suspect-pieces")
     positions = pieces.select(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = task_count(pieces.sparkSession, positions, POSITIONS_PER_BUCKET, SHARD_BYTES // 4)
     span = min(FIRST_SPAN, length - 1)

@@ -28,7 +28,7 @@ from tickerloom.llm.batches import (
     slices,
     text_bytes,
 )
-from tickerloom.runtime import Workspace, task_count
+from tickerloom.runtime import task_count
 
 SLICE_BYTES = 4 << 20
 CHUNK_WINDOWS = 1 << 16
@@ -51,9 +51,8 @@ class Extent:
 
     @classmethod
     def of(cls, texts: DataFrame) -> "Extent":
-        """Measure rows of ``doc_id`` and ``bytes``."""
-        size = F.length("bytes")
-        measured = texts.select(F.min("doc_id"), F.max("doc_id"), F.max(size), F.sum(size)).first()
+        """Measure rows of ``doc_id`` and ``size``."""
+        measured = texts.select(F.min("doc_id"), F.max("doc_id"), F.max("size"), F.sum("size")).first()
         return cls(*[value or 0 for value in measured])
 
     @property
@@ -97,8 +96,8 @@ def _anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterat
         yield anchors[first], texts[first], begin + starts[first] - offsets[texts[first]], ends[last] - starts[first]
 
 
-def _suspect_runs(texts: DataFrame, extent: Extent, length: int) -> DataFrame:
-    """The runs of windows whose anchor is picked more than once in the corpus."""
+def suspect_runs(texts: DataFrame, extent: Extent, length: int) -> DataFrame:
+    """By ``doc_id``, the ``runs`` of windows in its ``bytes`` whose anchor is picked more than once in all texts."""
     buckets = task_count(texts.sparkSession, extent.total, TEXT_BYTES_PER_BUCKET, SLICE_BYTES)
     widths = (4, extent.id_width, parcels.width_of(extent.longest), parcels.width_of(MERGED_PICKS + length))
 
@@ -124,7 +123,10 @@ def _suspect_runs(texts: DataFrame, extent: Extent, length: int) -> DataFrame:
         return pa.table({"doc_id": ids + extent.first_id, "start": starts, "count": counts, "anchor": anchors})
 
     reports = texts.select("doc_id", "bytes").mapInArrow(report, "bucket long, parcel binary")
-    return reports.groupBy("bucket").applyInArrow(repeated, "doc_id long, start long, count long, anchor long")
+    runs = reports.groupBy("bucket").applyInArrow(repeated, "doc_id long, start long, count long, anchor long")
+    listed = F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("runs")
+    # A bucket holds few runs of any one text, so listing them before the shuffle would save nothing.
+    return runs.repartition("doc_id").groupBy("doc_id").agg(listed)
 
 
 def _cut(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -151,8 +153,8 @@ def _cut(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     )
 
 
-def suspect_pieces(texts: DataFrame, extent: Extent, length: int, workspace: Workspace) -> DataFrame:
-    """A stored table of pieces of ``texts`` that hold every window of ``length`` bytes which occurs twice.
+def cut_pieces(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """The pieces of ``texts`` that hold the suspect runs, and so every window which occurs twice.
 
     ``texts`` has ``doc_id``, ``version`` and ``bytes``. A piece has those too, its ``start`` in the text, and as
     ``kin`` a number that overlapping copies tend to share.
@@ -162,10 +164,5 @@ def suspect_pieces(texts: DataFrame, extent: Extent, length: int, workspace: Wor
         for rows in slices(batches, "bytes"):
             yield _cut(rows, length)
 
-    listed = F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("runs")
-    runs = _suspect_runs(texts, extent, length).repartition("doc_id").groupBy("doc_id").agg(listed)
-    runs = workspace.materialize(runs, "suspect-runs")
-    pieces = texts.join(runs, "doc_id").mapInArrow(cut, "doc_id long, version long, start long, kin long, bytes binary")
-    pieces = workspace.materialize(pieces, "suspect-pieces")
-    workspace.release(runs)
-    return pieces
+    schema = "doc_id long, version long, start long, kin long, bytes binary"
+    return texts.join(suspects, "doc_id").mapInArrow(cut, schema)

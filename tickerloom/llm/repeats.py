@@ -1,7 +1,8 @@
 """Suffix-array deduplication: cut every long passage out of all documents but the first that has it.
 
-``repeat_screen`` sets aside text that can't repeat, ``prefix_doubling`` ranks the suffixes of the rest, and this
-module merges the repeated windows into spans and cuts them out. Every step is exact; no hash decides a match.
+Of equal texts, known by their SHA-256, only the first takes part. ``repeat_screen`` sets aside what can't repeat,
+``prefix_doubling`` ranks the suffixes of the rest, and this module merges the repeated windows into spans and cuts
+them out. No step loses a match or invents one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.expressions import bind, document_id
 from tickerloom.llm.prefix_doubling import late_windows
-from tickerloom.llm.repeat_screen import Extent, suspect_pieces
+from tickerloom.llm.repeat_screen import Extent, cut_pieces, suspect_runs
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import Workspace, materialize, prompt_shuffle_cleanup
 
 MIN_LENGTH = 50
@@ -21,6 +23,13 @@ def _key() -> list[Column]:
     return [document_id(), F.xxhash64(F.col("text").cast("string")).alias("version")]
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """One run over the whole of each text that a document with a smaller id has too."""
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    copies = join_null_safe(digests, firsts.where("copies > 1"), ["digest"]).where("doc_id > first_id")
+    return copies.select(*KEY, F.lit(0).alias("start"), F.col("size").alias("end"))
+
+
 def _merged(runs: DataFrame) -> DataFrame:
     """Each text's ``spans``: its runs in order, joined where they overlap or touch."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
@@ -40,11 +49,15 @@ def _with_spans(documents: DataFrame, min_length: int) -> DataFrame:
     if min_length < 2:
         raise ValueError("min_length must be at least 2.")
     spark = documents.sparkSession
-    texts = documents.select(*_key(), _bytes(F.col("text")).alias("bytes")).dropna()
-    extent = Extent.of(texts)
+    size = F.length("bytes").alias("size")
+    texts = documents.select(*_key(), _bytes(F.col("text")).alias("bytes")).dropna().where(size >= min_length)
     with prompt_shuffle_cleanup(spark), Workspace(spark) as workspace:
-        pieces = suspect_pieces(texts, extent, min_length, workspace)
-        spans = materialize(_merged(late_windows(pieces, extent, min_length, workspace)), "repeated-spans")
+        digests = workspace.materialize(texts.select(*KEY, size, F.sha2("bytes", 256).alias("digest")), "digests")
+        extent, copies = Extent.of(digests), workspace.materialize(_later_copies(digests), "copies")
+        suspects = suspect_runs(texts.join(copies, KEY, "left_anti"), extent, min_length)
+        pieces = cut_pieces(texts, workspace.materialize(suspects, "suspect-runs"), min_length)
+        runs = late_windows(pieces, extent, min_length, workspace).union(copies)
+        spans = materialize(_merged(runs), "repeated-spans")
     joined = documents.select(*_key(), F.struct("*").alias("row")).join(spans, KEY, "left")
     return joined.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
