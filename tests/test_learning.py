@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, rows_of
 from tickerloom.learning import smote
 from tickerloom.learning.classifiers import fit_classifier
+from tickerloom.learning.descent import minimize_together
 from tickerloom.learning.folds import assign_folds
+from tickerloom.learning.forest import approximate_neighbours
 from tickerloom.learning.grid_fit import EVERY_WEIGHTING, ModelGrid, fit_grid
 from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
@@ -55,7 +57,7 @@ def test_exact_neighbours_with_crowded_cells_many_copies_and_tiny_groups(spark):
 
 def test_approximate_neighbours_reach_their_recall_without_being_exact(spark):
     vectors, groups = np.random.default_rng(2).normal(size=(1500, 24)), np.zeros(1500, int)
-    found = nearest_neighbours(points_of(spark, groups, vectors, "group"), 5, recall=0.95, cell_rows=48).collect()
+    found = approximate_neighbours(points_of(spark, groups, vectors, "group"), 5, recall=0.95, leaf_rows=200).collect()
     distances = distances_within(groups, vectors)
     fifth = np.sort(distances, axis=1)[:, 4]
     assert len(found) == 5 * len(vectors)
@@ -83,16 +85,41 @@ def test_oversampling_a_class_of_one_or_balanced_classes(spark, labels, expected
     assert_rows(made.select("base_id", "neighbour_id"), expected)
 
 
-@pytest.mark.parametrize("cell_rows", [smote.CELL_ROWS, 8])
-def test_oversampling_in_cells_balances_every_weighting(spark, cell_rows):
+def test_oversampling_for_training_balances_every_weighting(spark):
     # The smaller class lies on a grid. Weighting one axis heavily puts all neighbours along the other.
     grid = np.array([(x, y) for x in range(12) for y in range(12)], float)
     points = points_of(spark, [1] * len(grid), grid).withColumn("split", F.lit(0))
     scales = np.array([[100.0, 1.0], [1.0, 100.0]])
-    made = smote.oversample_in_cells(points, [{0: 344, 1: 144}], scales, cell_rows=cell_rows).collect()
+    made = smote.oversample_splits(points, [{0: 344, 1: 144}], scales).collect()
     assert Counter((row.label, row.weighting) for row in made) == {(1, 0): 200, (1, 1): 200}
-    on_line = np.mean([row.vector[row.weighting].is_integer() for row in made])
-    assert on_line == 1 if cell_rows > len(grid) else on_line > 0.5
+    assert all(row.vector[row.weighting].is_integer() for row in made)
+
+
+@pytest.mark.parametrize("size", [300, 32_000])
+def test_oversampling_for_training_keeps_its_recall_at_any_size(spark, size):
+    # The last three features are tiny powers of the point's number, from which a blend's two ends can be solved.
+    numbers = np.arange(size) / size
+    vectors = np.column_stack([np.random.default_rng(3).normal(size=(size, 16)), 1e-6 * numbers[:, None] ** [1, 2, 3]])
+    points = points_of(spark, [1] * size, vectors).withColumn("split", F.lit(0))
+    made = smote.oversample_splits(points, [{0: size + 600, 1: size}], np.ones((1, 19))).collect()
+
+    def is_near(base, other):
+        return other in np.argsort(np.linalg.norm(vectors - vectors[base % size], axis=1))[1:6]
+
+    hits = 0
+    for first, second, third in (np.array(row.vector[-3:]) * 1e6 for row in made):
+        total, product = np.linalg.solve([[first, -1], [second, -first]], [second, third])
+        ends = np.rint(np.roots([1, -total, product]).real * size).astype(int)
+        hits += is_near(*ends) or is_near(*ends[::-1])
+    assert len(made) == 600 and hits >= 0.93 * 600
+
+
+def test_a_descent_that_runs_out_of_passes_says_so(caplog):
+    def quartic(points, _):
+        return (points**4).sum(axis=1), 4 * points**3
+
+    minimize_together(quartic, np.full((2, 3), 5.0), np.copy, np.zeros(2), max_evaluations=3)
+    assert "2 of 2 fits have not converged" in caplog.text
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -67,7 +67,7 @@ def sum_by_key(
 
         # Tiles are small in bytes and large in work, so they are dealt out evenly, not coalesced by size.
         tiled = rows.withColumn("tile", (F.col("key") * shards + F.col("shard")).cast("int"))
-        dealt = tiled.repartitionById(min(keys * shards, parallelism(rows.sparkSession)), "tile")
+        dealt = tiled.repartitionById(min(keys * shards, max(shards, parallelism(rows.sparkSession))), "tile")
         return dealt.groupBy("tile").applyInArrow(reduce_tile, schema)
 
     def pass_on(key: int, shard: int, total: np.ndarray) -> pa.RecordBatch:

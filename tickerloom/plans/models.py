@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.draws import DEFAULT_SEED
 from tickerloom.functions.scores import CLASSES
 from tickerloom.learning.classifiers import fit_classifier
+from tickerloom.learning.forest import RECALL, approximate_neighbours
 from tickerloom.learning.linear import LOGISTIC, SVM, Learner, require_classes
 from tickerloom.learning.metrics import macro_f1
-from tickerloom.learning.neighbours import nearest_neighbours
 from tickerloom.learning.smote import MAX_NEIGHBOURS, oversample
 from tickerloom.plans.labels import export_labels, training_articles
 from tickerloom.plans.marts import fact_daily_prices, fact_news
@@ -27,7 +27,7 @@ from tickerloom.sentiment.terms import FIELDS, with_terms
 from tickerloom.sentiment.text import prepare_text
 from tickerloom.sentiment.topics import fit_topics
 from tickerloom.sentiment.training import train
-from tickerloom.sentiment.validation import held_out_predictions
+from tickerloom.sentiment.validation import refitted_predictions
 from tickerloom.sources.schemas import EMBEDDINGS, LABELS, REPLIES, SCORES
 from tickerloom.sources.score_table import import_scores, score_table_in
 from tickerloom.sources.tables import read_table
@@ -40,7 +40,6 @@ SCORING_TIME = datetime(2026, 6, 24)
 REFRESH_TIME = datetime(2026, 6, 26)
 
 EMBEDDING_SIZE = 64
-NEIGHBOUR_RECALL = 0.95
 
 # Tight enough that even the smallest probabilities of the hand-feature model are accurate.
 PRECISE_FIT = 1e-11
@@ -112,7 +111,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return oversample(points.withColumnRenamed("article_id", "id"), seed)
 
 
-def smote_neighbours_approx(spark: SparkSession, data_dir: str, recall: float = NEIGHBOUR_RECALL) -> DataFrame:
+def smote_neighbours_approx(spark: SparkSession, data_dir: str, recall: float = RECALL) -> DataFrame:
     """Five near neighbours of the same class for every complete dense vector."""
     finite = F.forall("embedding", lambda value: (F.abs(value) < float("inf")).eqNullSafe(True))
     points = (
@@ -120,7 +119,7 @@ def smote_neighbours_approx(spark: SparkSession, data_dir: str, recall: float =
         .where(F.col("label").isNotNull() & (F.size("embedding") == EMBEDDING_SIZE) & finite)
         .selectExpr("label AS group", "vec_id AS id", "CAST(embedding AS array<double>) AS vector")
     )
-    found = nearest_neighbours(points, MAX_NEIGHBOURS, recall)
+    found = approximate_neighbours(points, MAX_NEIGHBOURS, recall)
     return found.selectExpr("id AS vec_id", "rank", "group AS label", "neighbour_id", "distance")
 
 
@@ -162,7 +161,7 @@ def fit_sentiment_model(
 
 def cross_validate(spark: SparkSession, data_dir: str, setting: Setting = Setting()) -> DataFrame:
     """Each training article as predicted by a model that never saw it, with its fold's macro-F1."""
-    predictions = held_out_predictions(training_articles(spark, data_dir), [setting], repeats=1)
+    predictions = refitted_predictions(training_articles(spark, data_dir), setting)
     score_per_fold = F.broadcast(macro_f1(predictions, ["fold"]).withColumnRenamed("f1", "fold_f1"))
     return predictions.join(score_per_fold, "fold").select("article_id", "fold", "label", "predicted", "fold_f1")
 
