@@ -45,11 +45,11 @@ def model(spark):
     return fit_toxicity_model(documents, with_clashing_columns(frame(spark, LABELS, *labels)), examples_per_class=100)
 
 
-def test_voters_and_cues_count_words_per_hundred():
-    texts = pa.array(["You FOOL, fool… foolish!", None, "ok " * 399 + "fool", "tomfool"])
+def test_voters_and_cues_count_less_in_longer_texts():
+    texts = pa.array(["You FOOL, fool… foolish!", None, "ok " * 799 + "fool", "tomfool"])
     voters = [phrase("word", "fool"), phrase("address", "you", "fool idiot")]
     assert voter_densities(texts, voters).tolist() == [[1, 0.5], [0, 0], [0.25, 0], [0, 0]]
-    expected = [[1, 1.5, 0], [0, 0, 0], [0.25, 0.25, 99.75], [0, 0, 0]]
+    expected = [[1, 1.5, 0], [0, 0, 0], [0.25, 0.25, 199.75], [0, 0, 0]]
     assert cue_densities(texts, ["fool ", "foo", "ok "]).tolist() == expected
 
 
@@ -85,7 +85,7 @@ def test_without_labels_the_classifier_reaches_beyond_the_given_word_lists(spark
 def test_odd_rows_are_scored_and_clean_ones_stay(spark, model):
     long = invented_text(100_000, 1)
     clean = [(1, None), (2, ""), (3, "?!"), (3, "?!"), (None, "kalo"), (4, long)]
-    documents = with_clashing_columns(documents_of(spark, [*clean, (5, long + " zorgha" * 3000)]))
+    documents = with_clashing_columns(documents_of(spark, [*clean, (5, long + " zorgha" * 100)]))
     assert score_toxicity(documents, model).where("score BETWEEN 0 AND 1").count() == 7
     kept = drop_toxic(documents, model)
     assert_rows(kept.select("doc_id", "text"), clean)

@@ -1,7 +1,8 @@
 """Cues: the words and word stems that set some texts apart from others.
 
 A cue is the beginning of a word with a space appended, so ``"fool "`` is a whole word and ``"fool"`` a stem. It is
-measured by its density, in occurrences per hundred words.
+measured by its density: occurrences per hundred words in a text of ``MIN_WORDS``. In longer texts an occurrence counts
+less only by the square root of the length, so that one telling passage isn't drowned by the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -25,7 +26,8 @@ MIN_LEAD = 1.25
 def split_words(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each text's lower-cased runs of letters, and the density that one occurrence has in it."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_words(texts).cast(pa.string())))
-    return words, 100 / np.maximum(np.diff(words.offsets.to_numpy()), MIN_WORDS)
+    lengths = np.maximum(np.diff(words.offsets.to_numpy()), MIN_WORDS, dtype=float)
+    return words, 100 / np.sqrt(MIN_WORDS * lengths)
 
 
 def _cues_of(vocabulary: pa.Array) -> Iterator[pa.Array]:

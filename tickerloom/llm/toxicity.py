@@ -106,7 +106,7 @@ def _fit_classifier(sample: DataFrame, workspace: Workspace) -> tuple[list[str],
         .withColumn("class", F.explode(F.lit([0, 1])))
         .withColumn("weight", F.col("weight") * share)
     )
-    settings = {"regParam": 1e-4, "elasticNetParam": 0.5, "standardization": False, "maxIter": 100, "tol": 1e-4}
+    settings = {"regParam": 1e-5, "elasticNetParam": 0.5, "standardization": False, "maxIter": 100, "tol": 1e-4}
     coefficients, intercept = fit_logistic(both, F.col("class"), weightCol="weight", **settings)
     used = np.flatnonzero(coefficients)
     return [cues[index] for index in used], coefficients[used], intercept

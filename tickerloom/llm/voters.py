@@ -19,7 +19,7 @@ THRESHOLDS = (0.5, 0.75, 0.25, 1.0, 0.1, 1.5)
 
 @dataclass(frozen=True)
 class Voter:
-    """Calls a text toxic if it matches ``pattern`` at least ``threshold`` times per hundred words.
+    """Calls a text toxic if the density of ``pattern``, measured like that of a cue, reaches ``threshold``.
 
     The pattern, in RE2's syntax, sees the text's lower-cased words, each with a space of its own on either side.
     """
@@ -51,7 +51,7 @@ GIVEN_VOTERS = (
 
 
 def voter_densities(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
-    """A row per text with each voter's matches per hundred words."""
+    """A row per text with the density of each voter's matches."""
     words, unit = split_words(texts)
     spaced = pc.binary_join_element_wise("", pc.binary_join(words, "  "), "", " ")
     # Most texts match nothing, which a single scan shows.
