@@ -54,7 +54,8 @@ def test_page_texts_are_the_articles(spark, small_data):
 
 
 def test_repeat_removal_equals_brute_force(spark, small_data, texts):
-    expected = [(n, size, size - len(kept), len(spans), sha256(kept)) for n, size, spans, kept in brute_force(texts, 50)]
+    cuts = brute_force(texts, 50)
+    expected = [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for doc_id, size, spans, kept in cuts]
     assert_rows(queries.repeat_removal(spark, small_data), expected)
 
 

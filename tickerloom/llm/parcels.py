@@ -39,4 +39,5 @@ def unpack(parcels: pa.ChunkedArray, widths: Sequence[int]) -> tuple[list[np.nda
     """The fields of all records as unsigned numbers, and the offsets of the parcels among them."""
     data, offsets = text_bytes(parcels)
     numbers, size = eight_bytes(data), sum(widths)
-    return [numbers[start::size] & LOW_BYTES[width] for start, width in zip(offsets_of(widths), widths)], offsets // size
+    fields = [numbers[start::size] & LOW_BYTES[width] for start, width in zip(offsets_of(widths), widths)]
+    return fields, offsets // size
