@@ -47,7 +47,7 @@ class Pages:
             **{name: F.col(name) for name in ("article_count", "sentiment_text", "context")},
         }
         served = [F.when(F.col("status") == SERVED, figure).alias(name) for name, figure in figures.items()]
-        return _with_own(self._judged(), texts, "left").select(*REQUEST, "status", *served)
+        return _with_own(self._judged(), texts).select(*REQUEST, "status", *served)
 
     def charts(self) -> DataFrame:
         """The full chart series of every served request, numbered from its oldest bar."""
@@ -70,12 +70,13 @@ class Pages:
         """
         bar = F.struct("transaction_date", F.col("ticker").alias("spelling"), *dashboard.BAR_COLUMNS[1:])
         dated = self.bars.where(F.col("transaction_date").isNotNull()).withColumn("bar", bar)
-        histories = dated.groupBy(F.upper("ticker").alias("ticker")).agg(F.sort_array(F.collect_list("bar")).alias("all"))
+        in_order = F.sort_array(F.collect_list("bar")).alias("all")
+        histories = dated.groupBy(F.upper("ticker").alias("ticker")).agg(in_order)
 
         latest = F.coalesce(F.try_element_at("all", F.lit(-1))["transaction_date"], F.lit(dashboard.FALLBACK_DATE))
         start, end = F.coalesce("start_date", F.lit(dashboard.FIRST_NEWS_DATE)), F.coalesce("end_date", latest)
         shown = F.filter("all", lambda bar: bar["transaction_date"].between(start, end))
-        judged = _with_own(self.requests, histories, "left").withColumn("shown", shown)
+        judged = _with_own(self.requests, histories).withColumn("shown", shown)
         return judged.withColumn("status", _status(start, end, latest))
 
 
@@ -89,8 +90,8 @@ def _status(start: Column, end: Column, latest: Column) -> Column:
     )
 
 
-def _with_own(requests: DataFrame, by_ticker: DataFrame, how: str) -> DataFrame:
-    return join_null_safe(requests, by_ticker.withColumnRenamed("ticker", "name"), ["name"], how)
+def _with_own(requests: DataFrame, by_ticker: DataFrame) -> DataFrame:
+    return join_null_safe(requests, by_ticker.withColumnRenamed("ticker", "name"), ["name"], "left")
 
 
 def _of_tickers(mart: DataFrame, names: DataFrame) -> DataFrame:
@@ -98,7 +99,10 @@ def _of_tickers(mart: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def serve_pages(
-    spark: SparkSession, marts: str, requests: DataFrame | None = None, default_tickers: Sequence[str] = FALLBACK_TICKERS
+    spark: SparkSession,
+    marts: str,
+    requests: DataFrame | None = None,
+    default_tickers: Sequence[str] = FALLBACK_TICKERS,
 ) -> Pages:
     """The pages for ``requests`` (``ticker`` in any case, ``start_date``, ``end_date``) from the folder ``marts``.
 
