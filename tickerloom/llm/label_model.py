@@ -75,10 +75,15 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labelled: np.ndarray)
     """Fit to patterns of votes (rows of 0 and 1) that occur ``counts`` times in the corpus.
 
     ``labelled[class, pattern]`` counts the rows whose class is known, if any. Together they weigh as much as the
-    corpus, so that the hidden class stays the one that they mean.
+    corpus, so that the hidden class stays the one that they mean. Without any, a few imagined rows keep the
+    first guess that more votes mean class 1; two voters alone could otherwise be explained either way.
     """
-    anchors = labelled * counts.sum() / max(labelled.sum(), 1)
-    posterior = (votes.mean(axis=1) / max(votes.mean(axis=1).max(initial=0), TOLERANCE)) ** 0.5
+    fired = votes.sum(axis=1)
+    posterior = np.sqrt(fired / fired.max(initial=1))
+    if labelled.any():
+        anchors = labelled * counts.sum() / labelled.sum()
+    else:
+        anchors = np.stack([1 - posterior, posterior]) * PRIOR_ROWS * votes.shape[1] / max(len(votes), 1)
     for _ in range(MAX_ITERATIONS):
         model = LabelModel.estimated(votes, anchors + counts * np.stack([1 - posterior, posterior]))
         previous, posterior = posterior, model.posterior(votes)
