@@ -119,12 +119,15 @@ def test_a_published_table_can_be_replaced_from_itself(spark, folder):
     assert first.count() == 3
 
 
-def test_missing_tables_and_columns_are_named(spark, folder):
+def test_missing_and_doubled_tables_and_missing_columns_are_named(spark, folder):
     with pytest.raises(versions.MissingTableError, match=PRICES):
         read_table(spark, folder, PRICES)
     frame(spark, PRICES).drop("volume").write.parquet(plain_path(folder, PRICES))
     with pytest.raises(MissingColumnError, match="volume"):
         require_tables(spark, folder, [PRICES])
+    FEEDS["prices"].stored_in(folder).upsert(frame(spark, PRICES))
+    with pytest.raises(ValueError, match="both as an export and as a stored table"):
+        read_table(spark, folder, PRICES)
 
 
 def test_tables_are_found_by_pattern(spark, folder):

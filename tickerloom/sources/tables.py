@@ -29,9 +29,11 @@ def plain_path(folder: str, name: str) -> str:
 
 def open_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """``NAME.parquet``, or else the versioned table ``NAME``; with its stored columns unless given a schema."""
-    if exists(spark, plain_path(folder, name)):
-        return spark.read.load(plain_path(folder, name), "parquet", schema)
-    return read_current(spark, f"{folder}/{name}", schema)
+    if not exists(spark, plain_path(folder, name)):
+        return read_current(spark, f"{folder}/{name}", schema)
+    if exists(spark, f"{folder}/{name}"):
+        raise ValueError(f"{folder} holds {name} both as an export and as a stored table; import into another folder.")
+    return spark.read.load(plain_path(folder, name), "parquet", schema)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, extras: bool = False) -> DataFrame:
