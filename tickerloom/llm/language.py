@@ -9,7 +9,6 @@ about half their bits, so a few wrong ones do no harm.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from tickerloom.functions.draws import DEFAULT_SEED
 from tickerloom.llm.batches import eight_bytes, plain_words, text_bytes
 from tickerloom.llm.expressions import document_id, valid_text
 from tickerloom.llm.training import feature_slices, fit_logistic, sample_classes, with_features
-from tickerloom.runtime import Workspace, run_concurrently
+from tickerloom.runtime import Workspace
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 1000
@@ -114,9 +113,8 @@ def fit_language_model(documents: DataFrame, examples_per_language: int = EXAMPL
         examples = workspace.materialize(with_features(sample, ngram_features), "language-examples")
         examples = examples.coalesce(examples.count() // EXAMPLES_PER_TASK + 1)
         bits = [F.col("language").isin(np.flatnonzero(column > 0).tolist()) for column in code.T]
-        fit = partial(fit_logistic, examples, regParam=0.1, maxIter=30, tol=1e-4, fitIntercept=False)
-        fitted = run_concurrently(spark, [partial(fit, bit) for bit in bits])
-        coefficients = np.column_stack([weights for weights, _ in fitted]).astype(np.float32)
+        settings = {"regParam": 0.1, "maxIter": 30, "tol": 1e-4, "fitIntercept": False}
+        coefficients = np.column_stack([fit_logistic(examples, bit, **settings)[0] for bit in bits]).astype(np.float32)
         accuracies = _bit_accuracies(sample, code, coefficients)
     return LanguageModel(languages, code, coefficients, accuracies / accuracies.mean(axis=1, keepdims=True))
 
