@@ -92,3 +92,7 @@ def test_a_tokenizer_that_would_differ_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(spec | {"normalizer": {"type": "StripAccents"}}))
     with pytest.raises(UnsupportedTokenizerError, match="normalizers"):
         Tokenizer(tmp_path / "other.json")
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"\w+|\W\n*"
+    (tmp_path / "other.json").write_text(json.dumps(spec))
+    with pytest.raises(UnsupportedTokenizerError, match="before white space"):
+        Tokenizer(tmp_path / "other.json")

@@ -104,6 +104,8 @@ class Tokenizer:
 
         self._normalizers = [_normalizer(step) for step in _steps(spec["normalizer"], "normalizers")]
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
+        trials = self._word.findall("".join(f"{sign}{space}{sign} " for sign in "a1." for space in " \t\r\n"))
+        _require(not any(regex.search(r"\S\s", word) for word in trials), "words that end before white space")
         self._special_ids = {token["content"]: token["id"] for token in added}
         self._special = regex.compile(r"(\L<tokens>)", tokens=self._special_ids) if added else regex.compile("(?!)")
         self._marks_ends = bool(model.get("end_of_word_suffix"))
