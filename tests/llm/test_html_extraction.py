@@ -19,7 +19,7 @@ def article(seed):
 
 def unmarked_page(seed, motto):
     """A page whose markup gives no hint of what the template is."""
-    lines = [motto, "Subscribe today and never miss a story", *article(seed), "Printed on recycled electrons since then"]
+    lines = [motto, "Subscribe today and never miss a story", *article(seed), "Printed on recycled electrons only"]
     return "".join(f"<div>{line}</div>" for line in lines)
 
 
@@ -62,7 +62,7 @@ def test_a_quotation_stays_in_articles_but_a_line_in_all_of_them_goes():
 
 
 def test_each_shard_of_a_large_host_finds_its_unmarked_template(spark, monkeypatch):
-    monkeypatch.setattr(html_extraction, "SHARD_BYTES", 50_000)
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", 30)
     rows = [(seed, f"http://big.test/{seed}", unmarked_page(seed, "All the news that fits")) for seed in range(150)]
     rows += [(seed, f"http://SMALL.test/{seed}", unmarked_page(seed, article(0)[1])) for seed in (200, 201)]
     expected = [(seed, url, "\n".join(article(seed))) for seed, url, _ in rows]

@@ -25,7 +25,9 @@ from tickerloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN
 from tickerloom.llm.url_filter import host_of
 from tickerloom.runtime import broadcast_if_small, materialize
 
-SHARD_BYTES = 2 << 20
+# A shard holds about this many pages, or fewer if they would have more bytes than this.
+SHARD_PAGES = 128
+SHARD_BYTES = 8 << 20
 # A block goes whole if so much of it is covered by repeats or, outside an article, by links.
 COVERED_SHARE = 0.8
 # An element may stand for the page if it has this much of its unique text.
@@ -36,7 +38,7 @@ CONTENT_SHARE = 0.25
 class Template:
     """A run of ``tokens`` tags and words is boilerplate on at least ``pages`` distinct pages and a ``share`` of all.
 
-    Articles get reprinted and quoted, so within an ``article`` element it takes ``article_pages`` and ``article_share``.
+    Articles get reprinted and quoted, so within an article element it takes ``article_pages`` and ``article_share``.
     """
 
     tokens: int = 5
@@ -146,9 +148,8 @@ def _main_text(page: Page, covered: list[bool], covered_in_article: list[bool])
         dropped = covered_in_article
     else:
         dropped = [gone or block.linked >= COVERED_SHARE * len(block.text) for block, gone in zip(page.blocks, covered)]
-    return "\n".join(
-        page.blocks[index].text for index in range(content.start, content.end) if not (furniture[index] or dropped[index])
-    )
+    kept = [index for index in range(content.start, content.end) if not furniture[index] and not dropped[index]]
+    return "\n".join(page.blocks[index].text for index in kept)
 
 
 def main_texts(sources: list[str | None], template: Template) -> list[str]:
@@ -170,8 +171,8 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     """
     rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
     rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 1024
-    large = rows.groupBy("host").agg(F.ceil(F.sum(size) / SHARD_BYTES).alias("shards")).where("shards > 1")
+    load = F.count("*") / SHARD_PAGES + F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / SHARD_BYTES
+    large = rows.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
     dealt = rows.join(broadcast_if_small(materialize(large, "large-hosts")), "host", "left").withColumn("shard", shard)
 
