@@ -43,6 +43,10 @@ def test_the_suffix_array_sorts_and_groups_by_the_leading_tokens(depth):
         ("<div class='has-sidebar'><h1>Head</h1><p>Long body<div id=sidebar>x</div></div>", "Head\nLong body"),
         ("<article><h1>Head</h1></article><div class=comments><article>A much longer remark</article></div>", "Head"),
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><div><h1>Head</h1><p>The body</div><p>x", "Head\nThe body"),
+        ("<div><h1>Head</h1><p>A short body</div>" + "<div><p>Ann<p>Remark</div>" * 9, "Head\nA short body"),
+        ("<div><section><h1>Head</h1><p>Part one</section><section><p>Next</section></div>x", "Head\nPart one\nNext"),
+        ("<h1>Site</h1><main><p>One<p>Two</main><p>x", "One\nTwo"),
+        ("<div>Buy now</div><div><p>No heading here<p>but text</div>", "No heading here\nbut text"),
         ("<table><tr><td>a<td>b</table><ul><li>c<li>d</ul><form>e</form><aside>f</aside>", "a\nb\nc\nd"),
         ("<p>cut off<a href='", "cut off"),
         ("</div></p>&#" + "9" * 5000 + ";", "�"),
@@ -61,6 +65,15 @@ def test_a_quotation_stays_in_articles_but_a_line_in_all_of_them_goes():
     assert main_texts(pages, Template()) == ["\n".join(body) for body in bodies]
 
 
+def test_unmarked_adverts_that_rotate_go_and_reprinted_articles_stay():
+    bodies = [[*article(seed % 20), f"Printing number {seed}"] for seed in range(40)]
+    pages = [
+        f"<div><h1>{title}</h1><div>{invented_text(12, 900 + seed % 13)}</div><div><p>{'<p>'.join(rest)}</div></div>"
+        for seed, (title, *rest) in enumerate(bodies)
+    ]
+    assert main_texts(pages, Template()) == ["\n".join(body) for body in bodies]
+
+
 def test_each_shard_of_a_large_host_finds_its_unmarked_template(spark, monkeypatch):
     monkeypatch.setattr(html_extraction, "SHARD_PAGES", 30)
     rows = [(seed, f"http://big.test/{seed}", unmarked_page(seed, "All the news that fits")) for seed in range(150)]

@@ -9,7 +9,6 @@ A host's pages are dealt at random into shards of bounded size, each of which se
 third of all pages is therefore just many tasks, and the pages are shuffled once.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 
@@ -28,17 +27,20 @@ from tickerloom.runtime import broadcast_if_small, materialize
 # A shard holds about this many pages, or fewer if they would have more bytes than this.
 SHARD_PAGES = 128
 SHARD_BYTES = 8 << 20
-# A block goes whole if so much of it is covered by repeats or, outside an article, by links.
+# A block counts as repeated, or as a link, if so much of it is.
 COVERED_SHARE = 0.8
-# An element may stand for the page if it has this much of its unique text.
-CONTENT_SHARE = 0.25
+# An article element without a heading stands for the page if it has this much of its unique text.
+ARTICLE_SHARE = 0.25
+# Elements that hold only a part of an article, however large.
+PARTS = set("blockquote dl li ol p pre section table tbody tr ul".split())
 
 
 @dataclass(frozen=True)
 class Template:
-    """A run of ``tokens`` tags and words is boilerplate on at least ``pages`` distinct pages and a ``share`` of all.
+    """When text that runs of ``tokens`` tags and words share with other pages of its host is boilerplate.
 
-    Articles get reprinted and quoted, so within an article element it takes ``article_pages`` and ``article_share``.
+    Around the page's main paragraphs, ``pages`` distinct pages are enough. Articles get reprinted and quoted, so among
+    those paragraphs it takes a ``share`` of all pages too, and within an article element nearly all.
     """
 
     tokens: int = 5
@@ -77,20 +79,16 @@ def _token_support(tokens: np.ndarray, page_offsets: np.ndarray, length: int) ->
     return support
 
 
-def _covered_blocks(pages: list[Page], template: Template) -> list[list[bool]]:
-    """Whether the template covers each block of the distinct pages, by the usual limits and by those in articles."""
+def _block_support(pages: list[Page], length: int) -> list[int]:
+    """For each block of the distinct pages, how many of them share the runs that cover it; at least its own."""
     lines = chain.from_iterable((" ".join(block.tags), block.text) for page in pages for block in page.blocks)
     words = pc.split_pattern(pa.array(lines, pa.string()), " ")
     offsets = words.offsets.to_numpy()
     page_offsets = offsets[2 * offsets_of([len(page.blocks) for page in pages])]
-    support = _token_support(words.values.dictionary_encode().indices.to_numpy(), page_offsets, template.tokens)
+    support = _token_support(words.values.dictionary_encode().indices.to_numpy(), page_offsets, length)
+    ascending = np.sort(owners_of(offsets) << 32 | support) & 0xFFFFFFFF
     starts, ends = offsets[1::2], offsets[2::2]
-
-    def covered(least: int, share: float) -> list[bool]:
-        before = offsets_of(support >= max(least, math.ceil(share * len(pages))))
-        return (before[ends] - before[starts] >= COVERED_SHARE * (ends - starts)).tolist()
-
-    return [covered(template.pages, template.share), covered(template.article_pages, template.article_share)]
+    return np.maximum(ascending[ends - np.ceil(COVERED_SHARE * (ends - starts)).astype(int)], 1).tolist()
 
 
 def _within(regions: list[Region], count: int) -> list[bool]:
@@ -126,29 +124,57 @@ def _furniture(page: Page, unique: _Totals) -> list[bool]:
     return _within([part for part in marked if not central.of(part) or 2 * unique.of(part) <= unique.whole], count)
 
 
-def _content(page: Page, weights: list[int]) -> Region:
-    """The heaviest article or main element; else the least element with a heading and most text; else the page."""
-    totals = _Totals(weights)
-    headings = _within(_of_kind(page, HEADING), len(weights))
-    headed = _Totals([is_heading and weight > 0 for is_heading, weight in zip(headings, weights)])
-    for kind in (ARTICLE, MAIN):
-        best = max(_of_kind(page, kind), key=lambda region: (headed.of(region) > 0, totals.of(region)), default=None)
-        if best and (headed.of(best) or totals.of(best) > CONTENT_SHARE * totals.whole):
-            return best
-    bodies = [region for region in _of_kind(page, OTHER) if headed.of(region) and 2 * totals.of(region) > totals.whole]
-    return min(bodies, key=totals.of, default=Region("html", OTHER, 0, len(weights)))
-
-
-def _main_text(page: Page, covered: list[bool], covered_in_article: list[bool]) -> str:
-    # A covered block keeps a token weight, so that an article which is reprinted in full can still be found.
-    weights = [1 if gone else len(block.text) - block.linked + 1 for block, gone in zip(page.blocks, covered)]
+def _densest(regions: list[Region], totals: _Totals) -> Region:
+    """Of nested regions, given innermost first, the one with the most text in paragraphs of its own."""
+    outermost: list[Region] = []
+    own_text = []
+    for region in regions:
+        own_text.append(totals.of(region))
+        while outermost and outermost[-1].start >= region.start:
+            own_text[-1] -= totals.of(outermost.pop())
+        outermost.append(region)
+    return regions[own_text.index(max(own_text))]
+
+
+def _content(page: Page, totals: _Totals, headed: _Totals) -> tuple[Region, Region]:
+    """The element with the main paragraphs, and the one around it whose text is the page's.
+
+    Both are the heaviest article, if there is one. Otherwise the first is the densest element, and the second the least
+    that adds the page's own heading or, without one, holds two thirds of the text.
+    """
+    best = max(_of_kind(page, ARTICLE), key=lambda region: (headed.of(region) > 0, totals.of(region)), default=None)
+    if best and (headed.of(best) or totals.of(best) > ARTICLE_SHARE * totals.whole):
+        return best, best
+
+    containers = [region for region in page.regions if region.end - region.start > 1 and region.name not in PARTS]
+    containers.append(Region("html", OTHER, 0, len(page.blocks)))
+    core = _densest(containers, totals)
+    return core, next(
+        region
+        for region in containers
+        if region.start <= core.start and region.end >= core.end
+        if region.kind == MAIN or (headed.of(region) if headed.whole else 3 * totals.of(region) >= 2 * totals.whole)
+    )
+
+
+def _main_text(page: Page, support: list[int], template: Template, host_pages: int) -> str:
+    # Text on n pages counts an nth on each, so an article that is reprinted in full can still be found.
+    weights = [1 + (len(block.text) - block.linked) // pages for block, pages in zip(page.blocks, support)]
     furniture = _furniture(page, _Totals(weights))
-    content = _content(page, [0 if gone else weight for weight, gone in zip(weights, furniture)])
-    if content.kind == ARTICLE:
-        dropped = covered_in_article
-    else:
-        dropped = [gone or block.linked >= COVERED_SHARE * len(block.text) for block, gone in zip(page.blocks, covered)]
-    kept = [index for index in range(content.start, content.end) if not furniture[index] and not dropped[index]]
+    weights = [0 if gone else weight for weight, gone in zip(weights, furniture)]
+    common = max(template.pages, template.share * host_pages)
+    headings = _within(_of_kind(page, HEADING), len(weights))
+    headings = [heads and not gone and pages < common for heads, gone, pages in zip(headings, furniture, support)]
+    core, content = _content(page, _Totals(weights), _Totals(headings))
+
+    def is_own(index: int) -> bool:
+        block = page.blocks[index]
+        if content.kind == ARTICLE:
+            return support[index] < max(template.article_pages, template.article_share * host_pages)
+        limit = common if headings[index] or core.start <= index < core.end else template.pages
+        return support[index] < limit and (headings[index] or block.linked < COVERED_SHARE * len(block.text))
+
+    kept = [index for index in range(content.start, content.end) if not furniture[index] and is_own(index)]
     return "\n".join(page.blocks[index].text for index in kept)
 
 
@@ -157,9 +183,9 @@ def main_texts(sources: list[str | None], template: Template) -> list[str]:
     pages = [read_page(source or "") for source in sources]
     shown = [tuple(block.text for block in page.blocks) for page in pages]
     distinct = dict(zip(shown, pages))
-    verdicts = _covered_blocks(list(distinct.values()), template)
+    support = _block_support(list(distinct.values()), template.tokens)
     places = dict(zip(distinct, pairwise(offsets_of([len(blocks) for blocks in distinct]))))
-    return [_main_text(page, *[flags[slice(*places[key])] for flags in verdicts]) for page, key in zip(pages, shown)]
+    return [_main_text(page, support[slice(*places[key])], template, len(distinct)) for page, key in zip(pages, shown)]
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
