@@ -83,7 +83,8 @@ class Pass:
             answers = np.cumsum(repeats) * repeats
         replies = np.empty(len(order), np.uint64)
         replies[order] = np.repeat(answers, np.diff(groups))
-        return bucket.drop_columns("parcel").append_column("parcel", parcels.pack([replies], [self.reply_width], offsets))
+        packed = parcels.pack([replies], [self.reply_width], offsets)
+        return bucket.drop_columns("parcel").append_column("parcel", packed)
 
 
 @dataclass(frozen=True)
@@ -227,9 +228,8 @@ def _sorted(mail: DataFrame, step: Pass, workspace: Workspace) -> DataFrame:
 def late_windows(pieces: DataFrame, extent: Extent, length: int, workspace: Workspace) -> DataFrame:
     """``doc_id``, ``version``, ``start`` and ``end`` of runs of windows that a document with a smaller id has too.
 
-    ``pieces`` comes from ``cut_pieces``. The runs may overlap, and rest on the workspace.
+    ``pieces`` is the workspace's table of ``cut_pieces``, and is released. The runs may overlap.
     """
-    pieces = workspace.materialize(pieces, "suspect-pieces")
     positions = pieces.select(F.sum(F.length("bytes"))).first()[0] or 0
     buckets = task_count(pieces.sparkSession, positions, POSITIONS_PER_BUCKET, SHARD_BYTES // 4)
     span = min(FIRST_SPAN, length - 1)

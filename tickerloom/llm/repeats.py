@@ -55,7 +55,9 @@ def _with_spans(documents: DataFrame, min_length: int) -> DataFrame:
         digests = workspace.materialize(texts.select(*KEY, size, F.sha2("bytes", 256).alias("digest")), "digests")
         extent, copies = Extent.of(digests), workspace.materialize(_later_copies(digests), "copies")
         suspects = suspect_runs(texts.join(copies, KEY, "left_anti"), extent, min_length)
-        pieces = cut_pieces(texts, workspace.materialize(suspects, "suspect-runs"), min_length)
+        suspects = workspace.materialize(suspects, "suspect-runs")
+        pieces = workspace.materialize(cut_pieces(texts, suspects, min_length), "suspect-pieces")
+        workspace.release(digests, suspects)
         runs = late_windows(pieces, extent, min_length, workspace).union(copies)
         spans = materialize(_merged(runs), "repeated-spans")
     joined = documents.select(*_key(), F.struct("*").alias("row")).join(spans, KEY, "left")
