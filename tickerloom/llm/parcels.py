@@ -4,10 +4,12 @@ A row per text position would cost tens of bytes and a microsecond in every shuf
 for one destination travel as a single binary value, each field in as few bytes as it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import LOW_BYTES, binary_array, eight_bytes, offsets_of, run_offsets, text_bytes
 
@@ -41,3 +43,9 @@ def unpack(parcels: pa.ChunkedArray, widths: Sequence[int]) -> tuple[list[np.nda
     numbers, size = eight_bytes(data), sum(widths)
     fields = [numbers[start::size] & LOW_BYTES[width] for start, width in zip(offsets_of(widths), widths)]
     return fields, offsets // size
+
+
+def per_bucket(mail: DataFrame, buckets: int, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``handle`` to the rows of each ``bucket``. Buckets are equally large, so each gets a task of its own."""
+    dealt = mail.withColumn("task", F.pmod("bucket", F.lit(buckets)).cast("int")).repartitionById(buckets, "task")
+    return dealt.groupBy("task", "bucket").applyInArrow(lambda rows: handle(rows.drop_columns("task")), schema)

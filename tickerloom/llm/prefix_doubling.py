@@ -219,10 +219,7 @@ def _next_mail(replies: DataFrame, answered: Pass, step: Pass) -> DataFrame:
 
 
 def _sorted(mail: DataFrame, step: Pass, workspace: Workspace) -> DataFrame:
-    def sort(bucket: pa.Table) -> pa.Table:
-        return step.sort(bucket)
-
-    return workspace.materialize(mail.groupBy("bucket").applyInArrow(sort, MAIL), "ranks")
+    return workspace.materialize(parcels.per_bucket(mail, step.buckets, step.sort, MAIL), "ranks")
 
 
 def late_windows(pieces: DataFrame, extent: Extent, length: int, workspace: Workspace) -> DataFrame:

@@ -123,7 +123,7 @@ def suspect_runs(texts: DataFrame, extent: Extent, length: int) -> DataFrame:
         return pa.table({"doc_id": ids + extent.first_id, "start": starts, "count": counts, "anchor": anchors})
 
     reports = texts.select("doc_id", "bytes").mapInArrow(report, "bucket long, parcel binary")
-    runs = reports.groupBy("bucket").applyInArrow(repeated, "doc_id long, start long, count long, anchor long")
+    runs = parcels.per_bucket(reports, buckets, repeated, "doc_id long, start long, count long, anchor long")
     listed = F.sort_array(F.collect_list(F.struct("start", "count", "anchor"))).alias("runs")
     # A bucket holds few runs of any one text, so listing them before the shuffle would save nothing.
     return runs.repartition("doc_id").groupBy("doc_id").agg(listed)
