@@ -6,6 +6,7 @@ take staged bars or the price fact, and staged articles, the news fact or the wi
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tickerloom.functions.urls import absolute_url
 from tickerloom.operators.dedupe import deduplicate, top_rows
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.ordering import with_position, with_sum_before
-from tickerloom.runtime import materialize, task_count
+from tickerloom.runtime import materialize, run_concurrently, task_count
 from tickerloom.warehouse.staging import PRICE_NAMES
 
 # The first day with prices, the first day with news, and the day shown for a ticker without dated rows.
@@ -199,18 +200,26 @@ def _with_reprints(articles: DataFrame, links: DataFrame, newest_first: list[Col
     Articles and links are numbered apart, so the pairs are made last and never sorted or stored. A much reprinted
     title is cut into a grid of tiles, which spread over all tasks.
     """
-    links = with_position(links.dropna(subset="title"), ["title"], [F.desc("link_article_id")], "link_number")
-    counts = links.groupBy("title").agg(F.count("*").alias("links"))
-    counted = materialize(join_null_safe(articles, counts, ["title"], "left").fillna({"links": 1}), "counted")
-    numbered = with_sum_before(counted, ["ticker"], newest_first, "links", "rows_before")
+    spark, links = articles.sparkSession, links.dropna(subset="title")
+
+    def with_link_count(rows: DataFrame, all_links: DataFrame) -> DataFrame:
+        counts = all_links.groupBy("title").agg(F.count("*").alias("links"))
+        return join_null_safe(rows, counts, ["title"], "left").fillna({"links": 1})
+
+    def number_articles() -> tuple[DataFrame, int]:
+        counted = materialize(with_link_count(articles, links), "counted")
+        pairs = counted.select(F.sum("links")).first()[0] or 0
+        return with_sum_before(counted, ["ticker"], newest_first, "links", "rows_before"), pairs
+
+    number_links = partial(with_position, links, ["title"], [F.desc("link_article_id")], "link_number")
+    (numbered, pairs), numbered_links = run_concurrently(spark, [number_articles, number_links])
 
     tile, side = ["title", "lane", "shard"], F.ceil(F.col("links") / TILE_SIDE)
     every, lot = F.explode(F.sequence(F.lit(0), side - 1)), F.xxhash64("article_id")
     # Articles without a title have no partners to meet, and scatter.
     lane = F.when(F.col("title").isNull(), lot).otherwise(F.pmod(lot, side))
-    sharded = join_null_safe(links, counts, ["title"]).withColumn("shard", F.col("link_number") % side)
-    pairs = counted.select(F.sum("links")).first()[0] or 0
-    tasks = task_count(articles.sparkSession, pairs, TASK_PAIRS, TILE_SIDE**2)
+    sharded = with_link_count(numbered_links, numbered_links).withColumn("shard", F.col("link_number") % side)
+    tasks = task_count(spark, pairs, TASK_PAIRS, TILE_SIDE**2)
     return (
         numbered.withColumn("lane", lane)
         .withColumn("shard", every)
