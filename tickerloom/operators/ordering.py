@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import safe_add
 from tickerloom.operators.joins import join_null_safe
-from tickerloom.runtime import materialize
+from tickerloom.runtime import Store, materialize
 
 Ordering = Sequence[Column | str]
 
 
-def _sorted_slices(rows: DataFrame, partition_by: Sequence[str], order_by: Ordering) -> DataFrame:
+def _sorted_slices(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, store: Store = materialize
+) -> DataFrame:
     """Add ``_slice`` and ``_row``, which counts up by one within a slice.
 
     The input partition is the last sort key, so that even a long run of equal rows can be cut. The cuts
@@ -30,7 +32,7 @@ def _sorted_slices(rows: DataFrame, partition_by: Sequence[str], order_by: Order
         .sortWithinPartitions(*keys)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    return materialize(slices.drop("_origin"), "slices")
+    return store(slices.drop("_origin"), "slices")
 
 
 def _rows_before(partition_by: Sequence[str], order_by: Ordering) -> WindowSpec:
@@ -38,10 +40,10 @@ def _rows_before(partition_by: Sequence[str], order_by: Ordering) -> WindowSpec:
 
 
 def with_position(
-    rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, name: str = "position"
+    rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, name: str = "position", store: Store = materialize
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but as a 64-bit number."""
-    slices = _sorted_slices(rows, partition_by, order_by)
+    slices = _sorted_slices(rows, partition_by, order_by, store)
     piece = ["_slice", *partition_by]
     earlier = F.coalesce(F.sum("_size").over(_rows_before(partition_by, ["_slice"])), F.lit(0))
     shifts = (

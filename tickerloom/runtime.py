@@ -20,6 +20,8 @@ MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_BYTES = 16 << 20
 
 T = TypeVar("T")
+# How a step writes down its rows: with ``materialize``, or with that of a workspace which outlasts the step's result.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 @functools.cache
