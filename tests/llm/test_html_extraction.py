@@ -48,6 +48,17 @@ def test_the_suffix_array_sorts_and_groups_by_the_leading_tokens(depth):
         ("<h1>Site</h1><main><p>One<p>Two</main><p>x", "One\nTwo"),
         ("<div>Buy now</div><div><p>No heading here<p>but text</div>", "No heading here\nbut text"),
         ("<table><tr><td>a<td>b</table><ul><li>c<li>d</ul><form>e</form><aside>f</aside>", "a\nb\nc\nd"),
+        ("<article class='tag-social has-comments'>Body</article><div class=comments>A longer remark</div>", "Body"),
+        ("<div class=side-grid><article><h1>Head</h1></article></div><div class=comments>A remark</div>", "Head"),
+        ("<aside><article><h1>Teaser</h1></article></aside><div><h1>Head</h1><p>The body</div>", "Head\nThe body"),
+        ("<aside><article><h1>Teaser</h1></article></aside><div><h2>Head</h2><p>The body</div>", "Head\nThe body"),
+        ("<form><nav>Home</nav><article><h2>Head</h2><p>All in a form</article></form>", "Head\nAll in a form"),
+        ("<header><h1>Site</h1></header><nav>Home and away</nav><footer>Imprint</footer>", ""),
+        ("<article>Body<div class=commentList>Remark</div><div ID=GDPRNotice>Agree</div></article>", "Body"),
+        ("<article><h2 id=related-work>Related work</h2><p>Body</article>", "Related work\nBody"),
+        ("<pre>x = 1 <span class='token comment'># one</span></pre>", "x = 1 # one"),
+        ("<p>At <b class=share-price>12</b> dong<i class=ad>Buy</i><p> <i class=ad-label>Advert</i>", "At 12 dong"),
+        ("<p>Let <math><mi>x</mi></math> be <picture><source><img></picture>so<video>No player</video>", "Let x be so"),
         ("<p>cut off<a href='", "cut off"),
         ("</div></p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep", "deep"),

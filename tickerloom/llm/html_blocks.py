@@ -9,19 +9,23 @@ from html import unescape
 UNSHOWN = "iframe noembed noframes noscript script style template textarea title".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr q rp rt ruby s samp"
-    " select small span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr audio b bdi bdo big button canvas cite code data del dfn em font i img input ins kbd label mark math mi mn"
+    " mo mrow msub msup nobr picture q rp rt ruby s samp select small source span strike strong sub sup svg time track"
+    " tt u var video wbr".split()
 )
 SELF_ENDING = set("dd dt li option p td th tr".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, roles and words in classes or ids by which pages mark what surrounds their article.
-FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg".split())
+FURNITURE_TAGS = set("aside audio button canvas dialog footer form menu nav select svg video".split())
 FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies dialog foot footer menu modal nav navbar navigation newsletter notice popup"
     " promo related replies reply share side sidebar social sponsor sponsored subscribe widget".split()
 )
 HEADER_WORDS = {"header", "masthead", "topbar"}
+# A name that starts with one of these, like has-sidebar or tag-social, doesn't say what its element is.
+QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
 
 MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -31,9 +35,12 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 ARTICLE, MAIN, HEADING, HEADER, FURNITURE, OTHER = "article", "main", "heading", "header", "furniture", "other"
+# An inline element with a name like share-price or ad-label: part of its sentence, but furniture if it stands alone.
+DOUBTFUL = "doubtful"
 
 
 @dataclass
@@ -55,17 +62,28 @@ class Region:
     end: int = 0
 
 
-def _kind(name: str, attributes: str) -> str:
-    words = {name} if name == HEADER else set()
+def _names(element: str, values: dict[str, str]) -> list[set[str]]:
+    """The words of each class, id and role that says what an element is. A heading's id only repeats its text."""
+    keys = ("class", "role") if element in HEADINGS else ("class", "id", "role")
+    names = (" ".join(NAME_WORD.findall(name)).lower().split() for key in keys for name in values.get(key, "").split())
+    return [set(words) for words in names if words and words[0] not in QUALIFIERS]
+
+
+def _kind(name: str, attributes: str, in_code: bool) -> str:
+    names = [{name}] if name == HEADER else []
     if attributes and name not in ("html", "body"):
-        values = dict(ATTRIBUTE.findall(attributes.lower()))
+        values = {key.lower(): value for key, value in ATTRIBUTE.findall(attributes)}
         if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
             return FURNITURE
-        if values.get("role", "").strip("\"'") == MAIN:
+        if values.get("role", "").strip("\"'").lower() == MAIN:
             return MAIN
-        words.update(re.findall("[a-z]+", " ".join(values.get(key, "") for key in ("class", "id", "role"))))
-    if name in FURNITURE_TAGS or words & FURNITURE_WORDS:
+        # In a listing, classes such as "comment" only colour the code.
+        names += [] if in_code else _names(name, values)
+    words = set().union(*names)
+    if name in FURNITURE_TAGS:
         return FURNITURE
+    if words & FURNITURE_WORDS:
+        return DOUBTFUL if name in INLINE and not any(map(FURNITURE_WORDS.issuperset, names)) else FURNITURE
     if name in (ARTICLE, MAIN):
         return name
     return HEADING if name == "h1" else HEADER if words & HEADER_WORDS else OTHER
@@ -85,6 +103,8 @@ class _Reader:
         self._open: list[Region] = []
         self._depths: Counter[str] = Counter()
         self._mutes = 0
+        self._doubts = 0
+        self._has_own_text = False
         self._pieces: list[str] = []
         self._linked = 0
         self._tags: list[str] = []
@@ -92,6 +112,7 @@ class _Reader:
     def text(self, source: str) -> None:
         if source and not self._mutes:
             self._pieces.append(unescape(source))
+            self._has_own_text |= not self._doubts and not self._pieces[-1].isspace()
             if self._depths["a"]:
                 self._linked += len(self._pieces[-1].strip())
 
@@ -103,7 +124,8 @@ class _Reader:
             while self._close() != name:
                 pass
         if not closes and name not in VOID and not (name == "svg" and attributes.endswith("/")):
-            self._open.append(Region(name, _kind(name, attributes), len(self.page.blocks)))
+            in_code = name in INLINE and bool(self._depths["pre"] or self._depths["code"])
+            self._open.append(Region(name, _kind(name, attributes, in_code), len(self.page.blocks)))
             self._count(self._open[-1], 1)
 
     def finish(self) -> Page:
@@ -118,6 +140,7 @@ class _Reader:
     def _count(self, region: Region, change: int) -> None:
         self._depths[region.name] += change
         self._mutes += change * (region.kind == FURNITURE and region.name in INLINE)
+        self._doubts += change * (region.kind == DOUBTFUL)
 
     def _close(self) -> str:
         region = self._open.pop()
@@ -129,10 +152,10 @@ class _Reader:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
+            if self._has_own_text and (text := " ".join("".join(self._pieces).split())):
                 self.page.blocks.append(Block(text, min(self._linked, len(text)), self._tags))
                 self._tags = []
-            self._pieces, self._linked = [], 0
+            self._pieces, self._linked, self._has_own_text = [], 0, False
 
 
 def read_page(html: str) -> Page:

@@ -33,6 +33,8 @@ COVERED_SHARE = 0.8
 ARTICLE_SHARE = 0.25
 # Elements that hold only a part of an article, however large.
 PARTS = set("blockquote dl li ol p pre section table tbody tr ul".split())
+# Elements that may wrap the article, whatever their classes say.
+WRAPPERS = {"article", "div", "form", "main", "section"}
 
 
 @dataclass(frozen=True)
@@ -116,12 +118,21 @@ def _of_kind(page: Page, *kinds: str) -> list[Region]:
 
 
 def _furniture(page: Page, unique: _Totals) -> list[bool]:
-    """Blocks in marked furniture. An article's own header isn't, nor is a wrapper of its heading and most text."""
+    """Blocks in marked furniture. An article's own header isn't, nor is what merely wraps the article."""
     count = len(page.blocks)
     in_article = _within(_of_kind(page, ARTICLE, MAIN), count)
     central = _Totals(_within(_of_kind(page, HEADING, MAIN), count))
+    headings, articles = (_Totals(_within(_of_kind(page, kind), count)) for kind in (HEADING, ARTICLE))
+    lead = next((article for article in _of_kind(page, ARTICLE) if headings.of(article) == headings.whole > 0), None)
+
+    def is_wrapper(part: Region) -> bool:
+        if lead and part.name in WRAPPERS and part.start <= lead.start and lead.end <= part.end:
+            return True
+        has_centre = central.of(part) or (part.name == "form" and articles.of(part))
+        return bool(has_centre) and 2 * unique.of(part) > unique.whole
+
     marked = _of_kind(page, FURNITURE) + [region for region in _of_kind(page, HEADER) if not in_article[region.start]]
-    return _within([part for part in marked if not central.of(part) or 2 * unique.of(part) <= unique.whole], count)
+    return _within([part for part in marked if not is_wrapper(part)], count)
 
 
 def _densest(regions: list[Region], totals: _Totals) -> Region:
