@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     smallest_reachable,
     with_clashing_columns,
 )
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 from tickerloom.llm import components, near_duplicates
 from tickerloom.llm.batches import scramble
 from tickerloom.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -115,5 +115,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_a_much_repeated_id_is_thinned_before_its_rows_meet(spark):
+    rows = [(1, f"version {number:03d}") for number in range(300)] + [(2, "another text"), (3, "another text")]
+    kept = drop_near_duplicates(documents_of(spark, rows))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(kept))
+    assert_rows(kept.select("doc_id", "text"), [(1, "version 000"), (2, "another text")])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert find_near_duplicates(documents_of(spark, [])).count() == 0

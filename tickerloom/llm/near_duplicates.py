@@ -195,10 +195,15 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns.
 
-    Of rows that share an id, the one with the least text stays; all rows without an id stay.
+    Of rows that share an id, the one with the least text stays; all rows without an id stay. Only rows whose id
+    repeats are ranked, and every task thins them out before they meet.
     """
-    dropped = find_near_duplicates(documents, similarity).where("NOT kept")
-    rows = documents.select(document_id(), F.struct("*").alias("row")).dropna(subset="doc_id")
+    verdicts = find_near_duplicates(documents, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1").drop("count"), "dropped-or-repeated")
+    rows = documents.select(document_id(), F.struct("*").alias("row"))
+    single = join_null_safe(rows, exceptions, ["doc_id"], "left_anti").select("row.*")
+    if exceptions.where("kept").isEmpty():
+        return single
+    repeated = join_null_safe(rows, exceptions.where("kept"), ["doc_id"], "left_semi")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    kept = rows.repartition("doc_id").join(dropped, "doc_id", "left_anti").withColumn("turn", turn).where("turn = 1")
-    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
+    return single.union(repeated.withColumn("turn", turn).where("turn = 1").select("row.*"))
