@@ -93,6 +93,25 @@ def test_each_shard_of_a_large_host_finds_its_unmarked_template(spark, monkeypat
     assert_rows(extract_main_text(documents_of(spark, rows, PAGES)), expected)
 
 
+def page_with_advert(seed, advert):
+    title, *rest = article(seed)
+    return f"<div><h1>{title}</h1><div>{advert}</div><div><p>{'<p>'.join(rest)}</div></div>"
+
+
+@pytest.mark.parametrize("shard_pages", [3, 1000])
+def test_an_advert_on_two_pages_of_a_host_goes_wherever_they_are_dealt(spark, monkeypatch, shard_pages):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", shard_pages)
+    # Made-up adverts: two pages share each but for its last word. The last is only on copies and on another host.
+    pages = [page_with_advert(seed, f"{invented_text(14, 900 + seed // 2)} code{seed}") for seed in range(61)]
+    texts = ["\n".join(article(seed)) for seed in range(60)] + main_texts(pages[60:], Template())
+    assert main_texts(pages, Template()) == texts and "code60" in texts[60]
+    cases = [(seed, f"http://big.test/{seed}", pages[min(seed, 60)], texts[min(seed, 60)]) for seed in range(70)]
+    elsewhere = page_with_advert(70, f"{invented_text(14, 930)} code60")
+    cases += [(70, "http://other.test/", elsewhere, *main_texts([elsewhere], Template()))]
+    extracted = extract_main_text(documents_of(spark, [case[:3] for case in cases], PAGES))
+    assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
+
+
 def test_odd_pages(spark):
     text, long = invented_text(30, 1), invented_text(400_000, 2)
     cases = [(1, "http://a.test/", None, ""), (2, "http://b.test/", "", ""), (None, None, "plain", "plain")]

@@ -5,11 +5,16 @@ suffixes sorted; runs of tokens that recur on many distinct pages cover the temp
 Repetition can't reveal adverts, menus and comments that differ on every page, so what the markup itself declares to be
 such goes too, as does all that lies outside the element with the most unique text.
 
-A host's pages are dealt at random into shards of bounded size, each of which sees the same template. A host with a
-third of all pages is therefore just many tasks, and the pages are shuffled once.
+A host's pages are dealt at random into shards of bounded size, so a host with a third of all pages is just many tasks.
+Each shard sorts its own suffixes and reports every run by its 64-bit hash. The page counts are summed over the host
+and sent back, so no text depends on how the pages were dealt.
 """
 
+import hashlib
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -18,15 +23,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import offsets_of, owners_of, run_offsets
+from tickerloom.llm.batches import hash_ranges, offsets_of, owners_of, run_offsets, scramble, text_bytes
 from tickerloom.llm.expressions import valid_text
-from tickerloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, OTHER, Page, Region, read_page
+from tickerloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, OTHER, Block, Page, Region, read_page
+from tickerloom.llm.parcels import deal, pack, unpack, width_of
 from tickerloom.llm.url_filter import host_of
-from tickerloom.runtime import broadcast_if_small, materialize
+from tickerloom.runtime import broadcast_if_small, materialize, prompt_shuffle_cleanup
 
 # A shard holds about this many pages, or fewer if they would have more bytes than this.
 SHARD_PAGES = 128
 SHARD_BYTES = 8 << 20
+# A host's runs are summed in one bucket for about so many bytes of its pages.
+BUCKET_BYTES = 2 << 20
+# The hashes outweigh the pages, so they are shuffled in this many parts, one after another.
+PASSES = 3
+# The columns that name the groups of pages within which runs are counted.
+SCOPES = ("host",)
+# A run's hash and its number of pages in each scope, in bytes.
+TOTAL_WIDTHS = (8, *[5] * len(SCOPES))
 # A block counts as repeated, or as a link, if so much of it is.
 COVERED_SHARE = 0.8
 # An article element without a heading stands for the page if it has this much of its unique text.
@@ -66,31 +80,49 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = owners_of(intervals) + 1
 
 
-def _token_support(tokens: np.ndarray, page_offsets: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share any run of ``length`` tokens which covers it."""
-    order, intervals = suffix_array(tokens, length)
-    runs, pages = np.empty_like(order), owners_of(page_offsets)
-    runs[order] = owners_of(intervals)
-    fits = np.arange(len(tokens)) + length <= page_offsets[pages + 1]
-    sightings = np.sort(runs[fits] << 32 | pages[fits])
-    shared_by = np.bincount(sightings[run_offsets(sightings)[:-1]] >> 32, minlength=len(intervals))[runs] * fits
-
-    support = shared_by.copy()
-    for step in range(1, length):
-        np.maximum(support[step:], shared_by[:-step], out=support[step:])
-    return support
-
-
-def _block_support(pages: list[Page], length: int) -> list[int]:
-    """For each block of the distinct pages, how many of them share the runs that cover it; at least its own."""
-    lines = chain.from_iterable((" ".join(block.tags), block.text) for page in pages for block in page.blocks)
-    words = pc.split_pattern(pa.array(lines, pa.string()), " ")
-    offsets = words.offsets.to_numpy()
-    page_offsets = offsets[2 * offsets_of([len(page.blocks) for page in pages])]
-    support = _token_support(words.values.dictionary_encode().indices.to_numpy(), page_offsets, length)
-    ascending = np.sort(owners_of(offsets) << 32 | support) & 0xFFFFFFFF
-    starts, ends = offsets[1::2], offsets[2::2]
-    return np.maximum(ascending[ends - np.ceil(COVERED_SHARE * (ends - starts)).astype(int)], 1).tolist()
+class _Runs:
+    """The runs of ``length`` tags and words in some pages."""
+
+    def __init__(self, pages: list[Page], length: int):
+        lines = chain.from_iterable((" ".join(block.tags), block.text) for page in pages for block in page.blocks)
+        words = pc.split_pattern(pa.array(lines, pa.string()), " ")
+        coded = words.values.dictionary_encode()
+        self._length, self._tokens, self._lines = length, coded.indices.to_numpy(), words.offsets.to_numpy()
+        self._blocks = offsets_of([len(page.blocks) for page in pages])
+        page_offsets = self._lines[2 * self._blocks]
+        self._pages = owners_of(page_offsets)
+        self._fits = np.arange(len(self._tokens)) + length <= page_offsets[self._pages + 1]
+
+        # A block without tags leaves an empty token, so each is hashed with a space after it.
+        data, offsets = text_bytes(pc.binary_join_element_wise(coded.dictionary, "", " "))
+        hashed = hash_ranges(data, offsets[:-1], offsets[1:])[self._tokens]
+        self._hashes = hashed
+        for step in range(1, length):
+            self._hashes = scramble(self._hashes) ^ np.roll(hashed, -step)
+
+    def tally(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every distinct run, and how many of the pages that each row of ``counted`` marks have it."""
+        order, intervals = suffix_array(self._tokens, self._length)
+        runs = np.empty_like(order)
+        runs[order] = owners_of(intervals)
+        sightings = np.sort(runs[self._fits] << 32 | self._pages[self._fits])
+        sightings = sightings[run_offsets(sightings)[:-1]]
+        starts = run_offsets(sightings >> 32)[:-1]
+        counts = np.add.reduceat(counted[:, sightings & 0xFFFFFFFF], starts, axis=1, dtype=np.int64)
+        return self._hashes[order[intervals[sightings[starts] >> 32]]], counts
+
+    def support(self, hashes: np.ndarray, counts: np.ndarray) -> list[list[list[int]]]:
+        """By page, row of ``counts`` and block, how many pages share the runs that cover it; at least its own."""
+        places = pc.index_in(pa.array(self._hashes), pa.array(hashes)).fill_null(len(hashes)).to_numpy()
+        shared_by = np.pad(counts, ((0, 0), (0, 1)))[:, places] * self._fits
+        support = shared_by.copy()
+        for step in range(1, self._length):
+            np.maximum(support[:, step:], shared_by[:, :-step], out=support[:, step:])
+
+        ascending = np.sort(owners_of(self._lines) << 32 | support) & 0xFFFFFFFF
+        starts, ends = self._lines[1::2], self._lines[2::2]
+        of_blocks = np.maximum(ascending[:, ends - np.ceil(COVERED_SHARE * (ends - starts)).astype(int)], 1)
+        return [of_blocks[:, start:end].tolist() for start, end in pairwise(self._blocks)]
 
 
 def _within(regions: list[Region], count: int) -> list[bool]:
@@ -189,14 +221,100 @@ def _main_text(page: Page, support: list[int], template: Template, host_pages: i
     return "\n".join(page.blocks[index].text for index in kept)
 
 
+def _digest(lines: Iterator[str]) -> int:
+    return int.from_bytes(hashlib.blake2b("\n".join(lines).encode(), digest_size=8).digest(), signed=True)
+
+
+def _digests(page: Page) -> tuple[int, int]:
+    """Of the text that a page shows, and of its tags. Among copies, the one with the least of the latter counts."""
+    return _digest(block.text for block in page.blocks), _digest(" ".join(block.tags) for block in page.blocks)
+
+
 def main_texts(sources: list[str | None], template: Template) -> list[str]:
     """The main text of each of one host's pages. Pages that show the same text count as one."""
     pages = [read_page(source or "") for source in sources]
-    shown = [tuple(block.text for block in page.blocks) for page in pages]
-    distinct = dict(zip(shown, pages))
-    support = _block_support(list(distinct.values()), template.tokens)
-    places = dict(zip(distinct, pairwise(offsets_of([len(blocks) for blocks in distinct]))))
-    return [_main_text(page, support[slice(*places[key])], template, len(distinct)) for page, key in zip(pages, shown)]
+    ranked = sorted(((*_digests(page), index) for index, page in enumerate(pages)), reverse=True)
+    distinct = list({shown: index for shown, _, index in ranked}.values())
+    runs = _Runs(pages, template.tokens)
+    supports = runs.support(*runs.tally(np.isin([range(len(pages))], distinct)))
+    return [_main_text(page, support, template, len(distinct)) for page, (support,) in zip(pages, supports)]
+
+
+def _read_shard(rows: pa.Table) -> pa.Table:
+    """One row for all pages of a shard, which are parsed only here."""
+    pages = [read_page(source or "") for source in rows["html"].to_pylist()]
+    parts = [[[list(vars(part).values()) for part in kind] for kind in (page.blocks, page.regions)] for page in pages]
+    content = json.dumps([rows["page_id"].to_pylist(), rows["url"].to_pylist(), parts], ensure_ascii=False).encode()
+    shown, markup = zip(*map(_digests, pages))
+    packed = pa.Codec("zstd", 3).compress(content, asbytes=True)
+    shard = {"shown": shown, "markup": markup, "size": len(content), "content": packed}
+    return pa.Table.from_pylist([{scope: rows[scope][0].as_py() for scope in SCOPES} | shard])
+
+
+def _open_shard(shard: dict) -> tuple[list[int | None], list[str | None], list[Page]]:
+    """The ids, urls and pages in a row of ``_read_shard``."""
+    ids, urls, parts = json.loads(pa.decompress(shard["content"], shard["size"], "zstd", asbytes=True))
+    pages = [Page([Block(*part) for part in blocks], [Region(*part) for part in regions]) for blocks, regions in parts]
+    return ids, urls, pages
+
+
+def _shards(pages: DataFrame) -> DataFrame:
+    """The parsed pages as a stored table with one numbered row for each shard."""
+    rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
+    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
+    load = F.count("*") / SHARD_PAGES + F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / SHARD_BYTES
+    large = materialize(rows.groupBy(*SCOPES).agg(F.ceil(load).alias("shards")).where("shards > 1"), "large-hosts")
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    dealt = rows.join(broadcast_if_small(large), list(SCOPES), "left").withColumn("shard", shard)
+    scopes = ", ".join(f"{scope} long" for scope in SCOPES)
+    schema = f"{scopes}, shown array<long>, markup array<long>, size long, content binary"
+    shards = dealt.groupBy(*SCOPES, "shard").applyInArrow(_read_shard, schema)
+    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "page-shards")
+
+
+def _census(shards: DataFrame) -> DataFrame:
+    """For each shard, its host's ``buckets`` and, by scope, its ``counted`` pages and all ``distinct`` ones."""
+    buckets = shards.groupBy("host").agg(F.ceil(F.sum("size") / BUCKET_BYTES).alias("buckets"))
+    census = shards.select(*SCOPES, "shard").join(buckets, "host")
+    pages = shards.select(*SCOPES, "shard", F.posexplode(F.arrays_zip("shown", "markup")).alias("index", "page"))
+    for scope in SCOPES:
+        firsts = pages.groupBy(scope, "page.shown").agg(F.min(F.struct("page.markup", "shard", "index")).alias("first"))
+        counted = firsts.groupBy("first.shard").agg(F.collect_list("first.index").alias(f"{scope}_counted"))
+        distinct = firsts.groupBy(scope).agg(F.count("first").alias(f"{scope}_distinct"))
+        census = census.join(distinct, scope).join(counted, "shard", "left")
+    by_scope = [F.array(*[f"{scope}_{name}" for scope in SCOPES]).alias(name) for name in ("counted", "distinct")]
+    return materialize(census.select("shard", "buckets", *by_scope), "shard-census")
+
+
+def _shared_runs(shards: DataFrame, length: int, most_pages: int, part: int) -> DataFrame:
+    """For each ``shard``, parcels with the totals of its runs that several pages have, in one part of the hashes."""
+    widths = (8, *[width_of(most_pages)] * len(SCOPES))
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+            *_, pages = _open_shard(shard)
+            counted = np.array([np.isin(range(len(pages)), indices or []) for indices in shard["counted"]])
+            hashes, counts = _Runs(pages, length).tally(counted)
+            due = hashes % PASSES == part
+            buckets, parcels = deal([hashes[due], *counts[:, due]], widths, hashes[due] // PASSES % shard["buckets"])
+            sender = {name: np.full(len(buckets), shard[name], np.int64) for name in (*SCOPES, "shard")}
+            yield pa.record_batch(sender | {"bucket": buckets, "parcel": parcels})
+
+    def total(mail: pa.Table) -> pa.Table:
+        (hashes, *counts), offsets = unpack(mail["parcel"], widths)
+        senders, totals = owners_of(offsets), []
+        for scope, pages in zip(SCOPES, counts):
+            keys = hashes ^ mail[scope].to_numpy().view(np.uint64)[senders]
+            runs = pa.array(keys).dictionary_encode().indices.to_numpy()
+            totals.append(np.bincount(runs, pages).astype(np.int64)[runs])
+        shared = np.flatnonzero(np.max(totals, axis=0) > 1)
+        offsets = run_offsets(senders[shared])
+        parcels = pack([field[shared] for field in (hashes, *totals)], TOTAL_WIDTHS, offsets)
+        return pa.table({"shard": mail["shard"].take(senders[shared[offsets[:-1]]]), "parcel": parcels})
+
+    address = ", ".join(f"{name} long" for name in (*SCOPES, "shard", "bucket"))
+    mail = shards.mapInArrow(report, f"{address}, parcel binary")
+    return materialize(mail.groupBy("host", "bucket").applyInArrow(total, "shard long, parcel binary"), "shared-runs")
 
 
 def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
@@ -206,16 +324,19 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
     text. Urls that are null or have no host count as one host. Copies of a page are no evidence of a template, so
     repeated rows keep their text. Null ids stay null, and an empty table gives no rows.
     """
-    rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
-    rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
-    load = F.count("*") / SHARD_PAGES + F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / SHARD_BYTES
-    large = rows.groupBy("host").agg(F.ceil(load).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(materialize(large, "large-hosts")), "host", "left").withColumn("shard", shard)
-
-    def extract(shard_pages: pa.Table) -> pa.Table:
-        ordered = shard_pages.sort_by("html")
-        texts = pa.array(main_texts(ordered["html"].to_pylist(), template), pa.string())
-        return ordered.select(["page_id", "url"]).append_column("text", texts)
 
-    return dealt.groupBy("host", "shard").applyInArrow(extract, "page_id long, url string, text string")
+    def extract(shard_row: pa.Table, mail: pa.Table) -> pa.Table:
+        (shard,) = shard_row.to_pylist()
+        ids, urls, read = _open_shard(shard)
+        (hashes, *totals), _ = unpack(mail["parcel"], TOTAL_WIDTHS)
+        supports = _Runs(read, template.tokens).support(hashes, np.array(totals, np.int64))
+        texts = [_main_text(page, *support, template, *shard["distinct"]) for page, support in zip(read, supports)]
+        return pa.table({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": texts})
+
+    with prompt_shuffle_cleanup(pages.sparkSession):
+        shards = _shards(pages)
+        most_pages = shards.select(F.max(F.size("shown"))).first()[0] or 0
+        shards = shards.drop("shown", "markup").join(broadcast_if_small(_census(shards)), "shard")
+        parts = [_shared_runs(shards, template.tokens, most_pages, part) for part in range(PASSES)]
+    with_totals = shards.groupBy("shard").cogroup(reduce(DataFrame.union, parts).groupBy("shard"))
+    return with_totals.applyInArrow(extract, "page_id long, url string, text string")
