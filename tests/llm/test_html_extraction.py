@@ -112,6 +112,24 @@ def test_an_advert_on_two_pages_of_a_host_goes_wherever_they_are_dealt(spark, mo
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_a_notice_throughout_one_section_goes_but_quotations_and_versions_stay(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", 3)
+    # A made-up notice, in two sections that together have less than a quarter of their host's pages.
+    notice = invented_text(20, 999)
+    cases = [(f"/sport/{seed}", article(seed), [notice]) for seed in range(6)]
+    cases += [(f"/en/sport/{seed}", article(seed), [notice]) for seed in range(6, 12)]
+    cases += [(f"/en/news/{seed}", article(seed), []) for seed in range(12, 70)]
+    cases += [("/en/news/quoted", [*article(70), notice], [])]
+    cases += [(f"/story/{number}", [*article(71), f"Printing number {number}"], []) for number in range(6)]
+    rows, expected = [], []
+    for element in ("article", "div"):
+        for path, (title, *body), extra in cases:
+            url = f"http://{element}.test{path}"
+            expected.append((len(rows), url, "\n".join([title, *body])))
+            rows.append((len(rows), url, f"<{element}><h1>{title}</h1><p>{'<p>'.join(body + extra)}</{element}>"))
+    assert_rows(extract_main_text(documents_of(spark, rows, PAGES)), expected)
+
+
 def test_odd_pages(spark):
     text, long = invented_text(30, 1), invented_text(400_000, 2)
     cases = [(1, "http://a.test/", None, ""), (2, "http://b.test/", "", ""), (None, None, "plain", "plain")]

@@ -7,7 +7,7 @@ such goes too, as does all that lies outside the element with the most unique te
 
 A host's pages are dealt at random into shards of bounded size, so a host with a third of all pages is just many tasks.
 Each shard sorts its own suffixes and reports every run by its 64-bit hash. The page counts are summed over the host
-and sent back, so no text depends on how the pages were dealt.
+and over each of its sections and sent back, so no text depends on how the pages were dealt.
 """
 
 import hashlib
@@ -27,7 +27,7 @@ from tickerloom.llm.batches import hash_ranges, offsets_of, owners_of, run_offse
 from tickerloom.llm.expressions import valid_text
 from tickerloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, OTHER, Block, Page, Region, read_page
 from tickerloom.llm.parcels import deal, pack, unpack, width_of
-from tickerloom.llm.url_filter import host_of
+from tickerloom.llm.url_filter import host_of, path_of
 from tickerloom.runtime import broadcast_if_small, materialize, prompt_shuffle_cleanup
 
 # A shard holds about this many pages, or fewer if they would have more bytes than this.
@@ -38,7 +38,9 @@ BUCKET_BYTES = 2 << 20
 # The hashes outweigh the pages, so they are shuffled in this many parts, one after another.
 PASSES = 3
 # The columns that name the groups of pages within which runs are counted.
-SCOPES = ("host",)
+SCOPES = ("host", "section")
+# A section is a path's first folder. After a language code, as in /en/sport/, the next belongs to it unless numbered.
+SECTION = r"\A(/[a-z]{2}(?:[-_][A-Za-z]{2})?/[^/\d]+|/[^/]+)/."
 # A run's hash and its number of pages in each scope, in bytes.
 TOTAL_WIDTHS = (8, *[5] * len(SCOPES))
 # A block counts as repeated, or as a link, if so much of it is.
@@ -56,7 +58,8 @@ class Template:
     """When text that runs of ``tokens`` tags and words share with other pages of its host is boilerplate.
 
     Around the page's main paragraphs, ``pages`` distinct pages are enough. Articles get reprinted and quoted, so among
-    those paragraphs it takes a ``share`` of all pages too, and within an article element nearly all.
+    those paragraphs it takes a ``share`` of all pages too, and within an article element nearly all. These shares
+    are taken of the host and of the page's section, where they must come to ``article_pages`` pages at least.
     """
 
     tokens: int = 5
@@ -200,7 +203,8 @@ def _content(page: Page, totals: _Totals, headed: _Totals) -> tuple[Region, Regi
     )
 
 
-def _main_text(page: Page, support: list[int], template: Template, host_pages: int) -> str:
+def _main_text(page: Page, supports: list[list[int]], template: Template, distinct: list[int]) -> str:
+    (support, section_support), (host_pages, section_pages) = supports, distinct
     # Text on n pages counts an nth on each, so an article that is reprinted in full can still be found.
     weights = [1 + (len(block.text) - block.linked) // pages for block, pages in zip(page.blocks, support)]
     furniture = _furniture(page, _Totals(weights))
@@ -218,7 +222,11 @@ def _main_text(page: Page, support: list[int], template: Template, host_pages: i
         return support[index] < limit and (headings[index] or block.linked < COVERED_SHARE * len(block.text))
 
     kept = [index for index in range(content.start, content.end) if not furniture[index] and is_own(index)]
-    return "\n".join(page.blocks[index].text for index in kept)
+    share = template.article_share if content.kind == ARTICLE else template.share
+    own = [index for index in kept if section_support[index] < max(template.article_pages, share * section_pages)]
+    text, own_text = ("\n".join(page.blocks[index].text for index in indices) for indices in (kept, own))
+    # A folder whose pages share their heading and most of their text holds versions of one article, not a template.
+    return own_text if any(headings[index] for index in own) or 2 * len(own_text) > len(text) else text
 
 
 def _digest(lines: Iterator[str]) -> int:
@@ -231,13 +239,13 @@ def _digests(page: Page) -> tuple[int, int]:
 
 
 def main_texts(sources: list[str | None], template: Template) -> list[str]:
-    """The main text of each of one host's pages. Pages that show the same text count as one."""
+    """The main text of each of one host's pages, taken as one section. Pages that show the same text count as one."""
     pages = [read_page(source or "") for source in sources]
     ranked = sorted(((*_digests(page), index) for index, page in enumerate(pages)), reverse=True)
     distinct = list({shown: index for shown, _, index in ranked}.values())
     runs = _Runs(pages, template.tokens)
     supports = runs.support(*runs.tally(np.isin([range(len(pages))], distinct)))
-    return [_main_text(page, support, template, len(distinct)) for page, (support,) in zip(pages, supports)]
+    return [_main_text(page, support * 2, template, [len(distinct)] * 2) for page, support in zip(pages, supports)]
 
 
 def _read_shard(rows: pa.Table) -> pa.Table:
@@ -262,8 +270,9 @@ def _shards(pages: DataFrame) -> DataFrame:
     """The parsed pages as a stored table with one numbered row for each shard."""
     rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
     rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
+    rows = rows.withColumn("section", F.xxhash64("host", F.regexp_extract(path_of(F.col("url")), SECTION, 1)))
     load = F.count("*") / SHARD_PAGES + F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / SHARD_BYTES
-    large = materialize(rows.groupBy(*SCOPES).agg(F.ceil(load).alias("shards")).where("shards > 1"), "large-hosts")
+    large = materialize(rows.groupBy(*SCOPES).agg(F.ceil(load).alias("shards")).where("shards > 1"), "large-sections")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
     dealt = rows.join(broadcast_if_small(large), list(SCOPES), "left").withColumn("shard", shard)
     scopes = ", ".join(f"{scope} long" for scope in SCOPES)
@@ -330,7 +339,7 @@ def extract_main_text(pages: DataFrame, template: Template = Template()) -> Data
         ids, urls, read = _open_shard(shard)
         (hashes, *totals), _ = unpack(mail["parcel"], TOTAL_WIDTHS)
         supports = _Runs(read, template.tokens).support(hashes, np.array(totals, np.int64))
-        texts = [_main_text(page, *support, template, *shard["distinct"]) for page, support in zip(read, supports)]
+        texts = [_main_text(page, support, template, shard["distinct"]) for page, support in zip(read, supports)]
         return pa.table({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": texts})
 
     with prompt_shuffle_cleanup(pages.sparkSession):
