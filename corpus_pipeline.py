@@ -15,7 +15,7 @@ from tickerloom.llm.mixing import mix_sources
 from tickerloom.llm.near_duplicates import drop_near_duplicates
 from tickerloom.llm.queries import MIX, load_tokenizer, train_toxicity_model
 from tickerloom.llm.repeats import remove_repeats
-from tickerloom.llm.tokenization import encode_documents
+from tickerloom.llm.tokenization import decoded_text, encode_documents
 from tickerloom.llm.toxicity import drop_toxic
 from tickerloom.runtime import materialize, spread
 from tickerloom.session import build_session
@@ -44,8 +44,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row of the mix."""
-    return encode_documents(docs, load_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """``doc_id``, ``token_ids``, ``n_tokens`` and a digest of the ids' decoded text for every row of the mix."""
+    tokenizer = load_tokenizer()
+    ids = F.col("token_ids")
+    return encode_documents(docs, tokenizer).withColumns(
+        {"n_tokens": F.size(ids).cast("long"), "decoded_sha256": F.sha2(decoded_text(ids, tokenizer), 256)}
+    )
 
 
 STAGES = [

@@ -102,6 +102,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data, texts, libr
     assert_rows(tokens.select("doc_id", "token_ids"), [(doc_id, library.encode(text).ids) for doc_id, text in mixed])
 
 
+def test_the_last_stage_decodes_its_ids(spark, folder, library):
+    # Made-up texts.
+    rows = [(1, invented_text(40, 1)), (2, "Giá  CỔ PHIẾU tăng 5%"), (3, ""), (4, None)]
+    decoded = [(doc_id, library.decode(library.encode(text or "").ids, False)) for doc_id, text in rows]
+    tokens = corpus_pipeline.tokenized(spark, documents_of(spark, rows, DOCUMENTS), folder)
+    expected = [(doc_id, sha256(text.encode())) for doc_id, text in decoded]
+    assert_rows(tokens.select("doc_id", "decoded_sha256"), expected)
+
+
 def test_odd_rows_pass_through_the_pipeline(spark, folder, library):
     long = invented_text(60_000, 1)
     rows = [(1, None), (2, ""), (3, long), (3, long), (4, long), (None, "no id")]
