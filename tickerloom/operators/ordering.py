@@ -17,10 +17,10 @@ from tickerloom.runtime import Store, materialize
 Ordering = Sequence[Column | str]
 
 
-def _sorted_slices(
+def sorted_slices(
     rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, store: Store = materialize
 ) -> DataFrame:
-    """Add ``_slice`` and ``_row``, which counts up by one within a slice.
+    """Add ``_slice`` and ``_row``, which ascends through the whole table and counts up by one within a slice.
 
     The input partition is the last sort key, so that even a long run of equal rows can be cut. The cuts
     come from a sample, so the slices are written down before anything relies on them.
@@ -43,7 +43,7 @@ def with_position(
     rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, name: str = "position", store: Store = materialize
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but as a 64-bit number."""
-    slices = _sorted_slices(rows, partition_by, order_by, store)
+    slices = sorted_slices(rows, partition_by, order_by, store)
     piece = ["_slice", *partition_by]
     earlier = F.coalesce(F.sum("_size").over(_rows_before(partition_by, ["_slice"])), F.lit(0))
     shifts = (
@@ -59,7 +59,7 @@ def with_sum_before(
     rows: DataFrame, partition_by: Sequence[str], order_by: Ordering, amount: str, name: str
 ) -> DataFrame:
     """Add the sum of the non-null ``amount`` over the earlier rows of the group."""
-    slices = _sorted_slices(rows, partition_by, order_by)
+    slices = sorted_slices(rows, partition_by, order_by)
     piece = ["_slice", *partition_by]
     earlier = F.sum("_total").over(_rows_before(partition_by, ["_slice"]))
     carried = slices.groupBy(*piece).agg(F.sum(amount).alias("_total")).select(*piece, earlier.alias("_carried"))
@@ -86,7 +86,7 @@ def with_previous(
     if small_groups:
         return rows.withColumn(name, latest.over(_rows_before(partition_by, order_by)))
 
-    slices = _sorted_slices(rows, partition_by, order_by)
+    slices = sorted_slices(rows, partition_by, order_by)
     piece = ["_slice", *partition_by]
     from_earlier_slices = F.last("_final", ignorenulls=True).over(_rows_before(partition_by, ["_slice"]))
     carried = (

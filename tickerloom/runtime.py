@@ -53,9 +53,9 @@ def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return them without their lineage."""
-    return _stored(rows, scratch_path(rows.sparkSession, purpose))
+    return _stored(rows, scratch_path(rows.sparkSession, purpose), compression)
 
 
 class Workspace:
