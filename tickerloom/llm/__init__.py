@@ -12,6 +12,9 @@
 | `repeats` | Cut out passages that an earlier document has too |
 | `mixing` | Repeat and sample documents until sources have their target weights |
 | `tokenization` | Texts to token ids and back |
+| `alignment` | Which tokens of two vocabularies stand for the same text |
+| `packing` | Fill training sequences of a fixed length without cutting documents that fit |
+| `conversations` | Find the faults of chats and mend the order of their roles |
 
 Operators take DataFrames with the columns that they name, usually an integer ``doc_id`` and a ``text``. Other columns
 never get in the way, whatever their names. ``queries`` applies each operator to the tables of a folder.

@@ -10,15 +10,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.alignment import align_documents
+from tickerloom.llm.conversations import repair_conversations, transcript_digests
 from tickerloom.llm.embedding_duplicates import find_embedding_duplicates
 from tickerloom.llm.html_extraction import extract_main_text
 from tickerloom.llm.language import fit_language_model, identify_languages
 from tickerloom.llm.mixing import plan_mix
 from tickerloom.llm.near_duplicates import Similarity, find_near_duplicates
+from tickerloom.llm.packing import cut_pieces, pack_pieces
 from tickerloom.llm.repeats import find_repeats
 from tickerloom.llm.tokenization import Tokenizer, decoded_text, encode_documents
 from tickerloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tickerloom.llm.url_filter import judge_urls
+from tickerloom.llm.vocabularies import ByteLevelVocabulary, SentencePieceVocabulary
+from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import spread
 from tickerloom.sources.tables import open_table
 
@@ -33,6 +38,9 @@ URL_RULES = """
 """
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2}
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+SEQUENCE_TOKENS = 4096
+DOCUMENT_END_ID = 1
 # The fold that a model never learns from, and the number of folds.
 HELD_OUT_LANGUAGES = (2, 4)
 HELD_OUT_LABELS = (0, 5)
@@ -43,12 +51,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(open_table(spark, data_dir, "documents"))
 
 
-def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
-    """The production vocabulary, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
+def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """The file ``name`` in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY}.")
-    return Tokenizer(os.path.join(folder, VOCABULARY))
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(folder, name)
+
+
+def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+    """The production vocabulary."""
+    return Tokenizer(vocabulary_path(VOCABULARY, tokenizer_dir))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -131,3 +144,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     scored = score_toxicity(documents, train_toxicity_model(documents, data_dir))
     return scored.select("doc_id", _in_fold(*HELD_OUT_LABELS).alias("held_out"), "score", "predicted")
+
+
+def repair_summary(conversations: DataFrame) -> DataFrame:
+    """Every conversation's faults and cheapest repair, with a digest of its repaired transcript."""
+    repairs = repair_conversations(conversations)
+    digests = transcript_digests(repairs.turns).withColumnRenamed("sha256", "repaired_sha256")
+    nothing_left = {"repaired_sha256": hashlib.sha256().hexdigest()}
+    return join_null_safe(repairs.report, digests, ["conv_id"], "left").fillna(nothing_left)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two vocabularies cut every document, how usual its links between their tokens are, and a digest of it."""
+    first, second = (vocabulary_path(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES)
+    vocabularies = ByteLevelVocabulary(first), SentencePieceVocabulary(second)
+    corpus = align_documents(read_documents(spark, data_dir), *vocabularies)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return corpus.link_totals().join(corpus.notation().select("row", digest.alias("groups_sha256")), "row").drop("row")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    documents, tokenizer = read_documents(spark, data_dir), load_tokenizer(tokenizer_dir)
+    pieces = cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, DOCUMENT_END_ID)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(summed, SEQUENCE_TOKENS, ties=("doc_id", "piece", "ids_crc32"))

@@ -38,7 +38,7 @@ def _require(condition: object, what: str) -> None:
         raise UnsupportedTokenizerError(f"The tokenizer must have {what}.")
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """How vocabularies spell the bytes: visible Latin-1 as itself, and the rest in turn from U+0100 on."""
     spare = iter(range(256, 512))
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)) for byte in range(256)]
@@ -90,11 +90,14 @@ def _per_distinct(encode: Callable[[pa.Array], pa.ListArray], items: pa.Array, g
 
 
 class Tokenizer:
-    """A byte-level BPE vocabulary with its rules for finding words. Truncation and padding are never applied."""
+    """A byte-level BPE vocabulary with its rules for finding words. Truncation and padding are never applied.
 
-    def __init__(self, path: str | Path):
+    Without ``special_tokens``, their strings in a text are ordinary text.
+    """
+
+    def __init__(self, path: str | Path, special_tokens: bool = True):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, added = spec["model"], spec["added_tokens"]
+        model, added = spec["model"], spec["added_tokens"] if special_tokens else []
         variations = ("dropout", "continuing_subword_prefix", "ignore_merges")
         _require("merges" in model and not any(map(model.get, variations)), "a plain BPE model")
         loose = [token for token in added if token["single_word"] or token["lstrip"] or token["rstrip"]]
@@ -117,7 +120,7 @@ class Tokenizer:
     def _numbered_merges(model: dict) -> tuple[Merges, np.ndarray]:
         """The merges among tokens numbered by age, and the vocabulary's id for each such number."""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        tokens = [byte + end for end in ("", model.get("end_of_word_suffix") or "") for byte in _byte_characters()]
+        tokens = [byte + end for end in ("", model.get("end_of_word_suffix") or "") for byte in byte_characters()]
         tokens += [left + right for left, right in merges]
         _require(model["vocab"].keys() >= set(tokens), "a token for every byte and merge")
         ages = {token: age for age, token in reversed(list(enumerate(tokens)))}
@@ -177,7 +180,7 @@ def decoded_text(token_ids: Column, tokenizer: Tokenizer) -> Column:
     """
     spellings = tokenizer.spellings
     if tokenizer.restores_bytes:
-        digits = {character: f"{byte:02x}" for byte, character in enumerate(_byte_characters())}
+        digits = {character: f"{byte:02x}" for byte, character in enumerate(byte_characters())}
         spellings = {
             number: "".join(map(digits.get, token)) if digits.keys() >= set(token) else token.encode().hex()
             for number, token in spellings.items()
