@@ -71,6 +71,15 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Plan joins as for tables that are all too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def model_path(spark, small_data, tmp_path_factory):
     return saved_model(spark, small_data, str(tmp_path_factory.mktemp("model")))

@@ -1,8 +1,12 @@
 """Building small tables and comparing results with nulls and repeated rows counted."""
 
+import json
 import math
+import tempfile
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -66,3 +70,27 @@ def assert_matches_sql(result, data_dir, sql):
 def plan_of(rows):
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured(spark):
+    """After the block, the ``rows_read`` and ``rows_shuffled`` by all its tasks, from an event log of its own."""
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    print("MEASURED", work)

@@ -14,7 +14,7 @@ from tickerloom.sources.labels_csv import read_labels
 from tickerloom.sources.schemas import LABELS, REPLIES, SCORES
 from tickerloom.sources.score_table import RETIRED_SCORES
 from tickerloom.sources.tables import open_table, plain_path, read_table
-from tickerloom.sources.versions import read_current
+from tickerloom.sources.versions import newest_version, read_current
 from tickerloom.warehouse.marts import WIDE_MART
 from tickerloom.warehouse.rescoring import replace_model
 
@@ -38,10 +38,11 @@ def test_the_refresh_publishes_every_article_with_a_score(spark, tiny_data, ware
 
 def test_running_the_day_again_changes_nothing(spark, tiny_data, model_path, warehouse, capsys):
     before = [rows_of(open_table(spark, warehouse, name)) for name in (WIDE_MART, SCORES)]
+    first_wide = newest_version(spark, f"{warehouse}/{WIDE_MART}")
     assert main(["refresh", plain_path(tiny_data, REPLIES), warehouse, model_path]) == 0
     assert [rows_of(open_table(spark, warehouse, name)) for name in (WIDE_MART, SCORES)] == before
     main(["superseded", warehouse])
-    assert f"{warehouse}/{WIDE_MART}/v00000001" in capsys.readouterr().out.split()
+    assert first_wide in capsys.readouterr().out.split()
 
 
 def test_labelling_and_queries_run_on_a_warehouse(spark, warehouse, folder):

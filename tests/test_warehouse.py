@@ -83,7 +83,7 @@ def test_a_build_with_a_missing_source_writes_nothing(spark, folder):
 
 
 def test_a_date_range_is_read_as_day_month_year(bars):
-    kpis = dashboard.price_kpis(dashboard.for_tickers(dashboard.bars_between(bars, "4/1/2024", " 05/01/2024"), ["aaa"]))
+    kpis = dashboard.price_kpis(marts.for_tickers(dashboard.bars_between(bars, "4/1/2024", " 05/01/2024"), ["aaa"]))
     assert_rows(kpis, [("AAA", day(5), 12.5, 25.0, 200)])
 
 

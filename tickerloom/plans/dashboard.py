@@ -1,10 +1,9 @@
 """What the dashboard and its chat page show, for the listed ``tickers`` in any case, or for all at once.
 
-In a folder that holds the built marts, these are read. Elsewhere the raw tables are staged on the fly.
+In a folder that holds the built marts, only the listed tickers' part of them is read, all from one release. Elsewhere
+the raw tables are staged on the fly.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,25 +11,25 @@ from tickerloom.functions.scores import score_shares
 from tickerloom.plans.ingest import merged_feed
 from tickerloom.plans.marts import scored_news, stg_daily_prices, stg_market_news
 from tickerloom.sources.provider import known_tickers
+from tickerloom.sources.releases import within_one_release
 from tickerloom.sources.schemas import SCORES
-from tickerloom.sources.tables import has_table, open_table, read_table
+from tickerloom.sources.tables import has_table, read_table
 from tickerloom.warehouse import dashboard
 from tickerloom.warehouse.dashboard import Day
-from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, WIDE_MART
+from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, WIDE_MART, Tickers, for_tickers, open_mart
 
 NEWS_SITE = "https://news.example"
 
-Tickers = Sequence[str] | None
-
 _STAGED_INSTEAD = {PRICES_MART: stg_daily_prices, NEWS_MART: stg_market_news, WIDE_MART: scored_news}
 
 
 def _read(spark: SparkSession, data_dir: str, tickers: Tickers, *marts: str) -> list[DataFrame]:
     def rows_of(mart: str) -> DataFrame:
-        is_built = has_table(spark, data_dir, mart)
-        return open_table(spark, data_dir, mart) if is_built else _STAGED_INSTEAD[mart](spark, data_dir)
+        if has_table(spark, data_dir, mart):
+            return open_mart(spark, data_dir, mart, tickers)
+        return for_tickers(_STAGED_INSTEAD[mart](spark, data_dir), tickers)
 
-    return [dashboard.for_tickers(rows_of(mart), tickers) for mart in marts]
+    return within_one_release(spark, data_dir, lambda: list(map(rows_of, marts)))
 
 
 def ticker_dashboard(

@@ -28,8 +28,8 @@ def append_new_scores(
 ) -> DataFrame:
     """Score the staged ``articles`` that the table lacks, append their rows and return these.
 
-    Stored rows never change. Whatever part of an interrupted append got through is not new the next time,
-    so a rerun stores no article twice. With a ``workspace``, the returned rows last only as long as that does.
+    Stored rows never change. An append counts as a whole or not at all, so a rerun stores no article twice.
+    With a ``workspace``, the returned rows last only as long as that does.
     """
     waiting = unscored(articles, open_for_append(articles.sparkSession, score_table))
     store = workspace.materialize if workspace else materialize

@@ -30,8 +30,9 @@ class Feed:
         return "ticker" in self.schema.names
 
     def stored_in(self, folder: str) -> KeyedTable:
-        """The feed's table in a warehouse folder."""
-        return KeyedTable(f"{folder}/{self.table}", self.keys, tuple(self.schema.names))
+        """The feed's table in a warehouse folder. Pulls change all tickers' last days, so it is sorted by day."""
+        day = "CAST(time AS date)" if "time" in self.keys else None
+        return KeyedTable(f"{folder}/{self.table}", self.keys, tuple(self.schema.names), sort_key=day)
 
     def latest(self, pulls: DataFrame) -> DataFrame:
         """What the feed's table would hold after merging ``pulls``."""

@@ -27,3 +27,9 @@ def size_of(spark: SparkSession, folder: str) -> int:
     """The bytes of all files in and below ``folder``."""
     file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file that must not exist yet. Having no content, it can't be seen half written."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()

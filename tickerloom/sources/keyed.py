@@ -2,12 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tickerloom.functions.keys import column_named
+from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.pruning import may_match
 from tickerloom.operators.unions import conform, merged_columns
 from tickerloom.sources.folders import size_of
+from tickerloom.sources.layout import SORT_KEY, sorted_writer
 from tickerloom.sources.versions import KEY, ROLE, VERSION, current_folders, merge_layers, read_current, write_version
 
 MAX_LAYERS = 8
@@ -23,20 +27,32 @@ class KeyedTable:
     The row with the greatest ``version`` wins; without that column, the row of the later batch. ``leading_columns``
     fixes the column order, and with it the tie order: these come first and all others follow by name, whichever
     batch brought them.
+
+    Rows lie in the order of their keys, or of the SQL expressions ``order_by``. A ``sort_key``, SQL over the keys, goes
+    before either and is stored: it should bring together the rows that a batch changes, such as those of one day.
     """
 
     path: str
     keys: tuple[str, ...]
     leading_columns: tuple[str, ...] = ()
     version: str | None = "ingested_at"
+    order_by: tuple[str, ...] = ()
+    sort_key: str | None = None
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether a first batch has been stored."""
         return bool(current_folders(spark, self.path))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as it stands."""
-        return read_current(spark, self.path)
+    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+        """The table as it stands, or only the rows that meet a condition on the keys."""
+        return read_current(spark, self.path, where=where)
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``batch``. Few others are read, and hardly any shuffled."""
+        spark = batch.sparkSession
+        types = self.read(spark, F.lit(False)).select(*map(column_named, self.keys)).schema
+        keys = conform(batch, merged_columns([types]))
+        return join_null_safe(self.read(spark, may_match(keys, self.keys)), keys.distinct(), self.keys, "left_semi")
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` in, creating the table if need be. Rows win as a whole.
@@ -46,18 +62,33 @@ class KeyedTable:
         """
         spark = batch.sparkSession
         folders = current_folders(spark, self.path)
-        stored = spark.read.parquet(folders[0]).schema if folders else StructType()
+        written = spark.read.parquet(folders[0]).schema if folders else StructType()
+        stored = StructType([field for field in written if field.name != SORT_KEY])
         columns = self._in_order(merged_columns([stored, batch.schema]))
         widens = any(columns[field.name] != field.dataType for field in stored)
         if len(columns) == len(stored) and not widens and batch.isEmpty():
             return
 
-        absorbed = len(folders) if widens else _layers_to_absorb(spark, folders)
+        # Either all layers have a sort key or none has.
+        rewrites = widens or (SORT_KEY in written.names) != bool(self.sort_key)
+        absorbed = len(folders) if rewrites else layers_to_absorb(spark, folders)
         layers = [batch, *[spark.read.schema(stored).parquet(folder) for folder in folders[:absorbed]]]
         rows = merge_layers([conform(layer, columns) for layer in layers], self.keys, self.version)
+        self._write(rows, on=next(iter(folders[absorbed:]), None), across_files=absorbed > 0 or not folders)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the table as one sorted layer, if it has several."""
+        if len(current_folders(spark, self.path)) > 1:
+            self._write(self.read(spark))
+
+    def _write(self, rows: DataFrame, on: str | None = None, across_files: bool = True) -> None:
         roles = {self.version: VERSION} | dict.fromkeys(self.keys, KEY)
-        marked = rows.select([column_named(name).alias(name, metadata={ROLE: roles.get(name)}) for name in columns])
-        write_version(spark, marked.write.format("parquet"), self.path, on=next(iter(folders[absorbed:]), None))
+        columns = [column_named(name).alias(name, metadata={ROLE: roles.get(name)}) for name in rows.columns]
+        order = [*(self.order_by or [f"`{name}`" for name in self.keys])]
+        if self.sort_key:
+            columns.append(F.expr(self.sort_key).alias(SORT_KEY, metadata={ROLE: None}))
+            order.insert(0, SORT_KEY)
+        write_version(rows.sparkSession, sorted_writer(rows.select(columns), order, across_files), self.path, on)
 
     def _in_order(self, columns: dict[str, DataType]) -> dict[str, DataType]:
         if not self.leading_columns:
@@ -66,7 +97,8 @@ class KeyedTable:
         return {name: columns[name] for name in names if name in columns}
 
 
-def _layers_to_absorb(spark: SparkSession, folders: list[str]) -> int:
+def layers_to_absorb(spark: SparkSession, folders: list[str]) -> int:
+    """How many of these layers, newest first, the next write should take in, so that they stay few."""
     if len(folders) < MAX_LAYERS:
         return 0
     sizes, count = [size_of(spark, folder) for folder in folders], 1

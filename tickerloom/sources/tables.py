@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from tickerloom.operators.unions import conform, merged_columns, union_by_name
 from tickerloom.runtime import run_concurrently
 from tickerloom.sources.folders import exists, list_names
+from tickerloom.sources.layout import SORT_KEY
 from tickerloom.sources.schemas import SCHEMAS, STATEMENT_TABLES, STATEMENTS
-from tickerloom.sources.versions import MissingTableError, newest_version, read_current
+from tickerloom.sources.versions import MissingTableError, newest_version, read_stored
 
 PLAIN_SUFFIX = ".parquet"
 
@@ -29,8 +30,13 @@ def plain_path(folder: str, name: str) -> str:
 
 def open_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """``NAME.parquet``, or else the versioned table ``NAME``; with its stored columns unless given a schema."""
+    return open_with_sort_key(spark, folder, name, schema).drop(SORT_KEY)
+
+
+def open_with_sort_key(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Like ``open_table``, but a table that stores a sort key keeps it, so that it can be searched by that."""
     if not exists(spark, plain_path(folder, name)):
-        return read_current(spark, f"{folder}/{name}", schema)
+        return read_stored(spark, f"{folder}/{name}", schema)
     if exists(spark, f"{folder}/{name}"):
         raise ValueError(f"{folder} holds {name} both as an export and as a stored table; import into another folder.")
     return spark.read.load(plain_path(folder, name), "parquet", schema)

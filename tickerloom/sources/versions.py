@@ -6,26 +6,31 @@ one, and a job may read the table that it replaces. A table has one writer at a
 
 ::
 
-    fact_news/v00000002/*.parquet                          a whole table
+    findings/v00000002/*.parquet                           a whole table
     bronze_daily_prices/v00000007-on-00000004/*.parquet    a layer of rows to merge into version 4
+    dim_stocks/v00000003-in-5f0c.../*.parquet              a whole table that also waits for the file _releases/5f0c...
 """
 
 import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickerloom.operators.dedupe import deduplicate, keep_latest
-from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.pruning import may_match
 from tickerloom.sources.folders import exists, list_names
+from tickerloom.sources.layout import SORT_KEY
 
 # In a layer's schema, this entry of a column's metadata marks the keys and the column that says which row is newer.
+# Layers without keys only add rows.
 ROLE, KEY, VERSION = "merge_role", "key", "version"
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-on-(?P<below>\d{8}))?\Z")
+RELEASES = "_releases"
+
+_VERSION_NAME = re.compile(r"v(?P<number>\d{8})(?:-on-(?P<below>\d{8}))?(?:-in-(?P<release>[0-9a-f]+))?\Z")
 
 
 class MissingTableError(FileNotFoundError):
@@ -38,13 +43,17 @@ def _version_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return {match["number"]: f"{path}/{match[0]}" for match in matches}
 
 
-def write_version(spark: SparkSession, writer: DataFrameWriter, path: str, on: str | None = None) -> str:
+def write_version(
+    spark: SparkSession, writer: DataFrameWriter, path: str, on: str | None = None, release: str | None = None
+) -> str:
     """Save what ``writer`` holds as the next version at ``path``, past any unfinished ones, and return its folder.
 
-    With ``on``, the folder of an earlier version, it is a layer on top of that.
+    With ``on``, the folder of an earlier version, it is a layer on top of that. With the name of a ``release``, it
+    doesn't count before that is committed.
     """
     folder = f"{path}/v{int(max(_version_folders(spark, path), default=0)) + 1:08d}"
     folder += f"-on-{_VERSION_NAME.search(on)['number']}" if on else ""
+    folder += f"-in-{release}" if release else ""
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
     return folder
 
@@ -55,10 +64,16 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(write_version(spark, rows.write.format("parquet"), path))
 
 
+def _is_finished(spark: SparkSession, folder: str) -> bool:
+    release = _VERSION_NAME.search(folder)["release"]
+    is_released = not release or exists(spark, f"{folder}/../../{RELEASES}/{release}")
+    return is_released and exists(spark, f"{folder}/_SUCCESS")
+
+
 def current_folders(spark: SparkSession, path: str) -> list[str]:
     """The last finished version and those that it rests on, newest first. No other version is looked into."""
     folders = _version_folders(spark, path)
-    folder = next((folder for folder in reversed(folders.values()) if exists(spark, f"{folder}/_SUCCESS")), None)
+    folder = next((folder for folder in reversed(folders.values()) if _is_finished(spark, folder)), None)
     current = [folder] if folder else []
     while current and (below := _VERSION_NAME.search(current[-1])["below"]):
         if below not in folders:
@@ -80,25 +95,45 @@ def merge_layers(newest_first: Sequence[DataFrame], keys: Sequence[str], version
     return deduplicate(reduce(DataFrame.unionAll, aged), keys, ["_age"]).drop("_age")
 
 
-def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The Parquet table at ``path`` as it stands. Columns that an older layer lacks are null.
+def read_stored(
+    spark: SparkSession, path: str, schema: StructType | None = None, where: Column | None = None
+) -> DataFrame:
+    """The Parquet table at ``path`` as it stands, with its sort key. Columns that an older layer lacks are null.
 
-    Of the bottom layer, which holds most rows, only those whose keys recur further up are merged.
+    ``where``, a condition on the keys, narrows every layer before they are merged. Without it, the bottom layer, which
+    holds most rows, is screened by the keys further up: only the pages within their ranges are read a second time, and
+    only the rows that pass their Bloom filter are shuffled.
     """
     folders = current_folders(spark, path)
     if not folders:
         raise MissingTableError(f"No finished table at {path}.")
-    if len(folders) == 1:
+    if len(folders) == 1 and where is None:
         return spark.read.load(folders[0], "parquet", schema)
 
     stored = spark.read.parquet(folders[0]).schema
     keys = [field.name for field in stored if field.metadata.get(ROLE) == KEY]
     version = next((field.name for field in stored if field.metadata.get(ROLE) == VERSION), None)
-    schema = schema or StructType([StructField(field.name, field.dataType) for field in stored])
-    *upper, bottom = [spark.read.schema(schema).parquet(folder) for folder in folders]
-    changed = spark.read.schema(schema).parquet(*folders[:-1]).select(*keys)
-    contested, settled = (join_null_safe(bottom, changed, keys, how) for how in ("left_semi", "left_anti"))
-    return settled.unionAll(merge_layers([*upper, contested], keys, version))
+    fields = [*schema, *[field for field in stored if field.name == SORT_KEY]] if schema else stored
+    reader = spark.read.schema(StructType([StructField(field.name, field.dataType) for field in fields]))
+
+    def read(*layers: str) -> DataFrame:
+        return reader.parquet(*layers) if where is None else reader.parquet(*layers).where(where)
+
+    if len(folders) == 1 or not keys:
+        return read(*folders)
+    *upper, bottom = map(read, folders)
+    if where is not None:
+        return merge_layers([*upper, bottom], keys, version)
+    contested = may_match(read(*folders[:-1]), keys, SORT_KEY if SORT_KEY in stored.names else None)
+    merged = merge_layers([*upper, bottom.where(contested)], keys, version)
+    return bottom.where(~F.coalesce(contested, F.lit(False))).unionAll(merged)
+
+
+def read_current(
+    spark: SparkSession, path: str, schema: StructType | None = None, where: Column | None = None
+) -> DataFrame:
+    """``read_stored`` with only the table's own columns."""
+    return read_stored(spark, path, schema, where).drop(SORT_KEY)
 
 
 def superseded_versions(spark: SparkSession, path: str) -> list[str]:

@@ -4,7 +4,6 @@ Readers type tickers in any case, so spellings that differ only in case are one
 take staged bars or the price fact, and staged articles, the news fact or the wide table.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -62,11 +61,6 @@ def _as_date(day: Day) -> date | None:
         raise ValueError(f"{day!r} is not a date written as day/month/year.") from None
 
 
-def for_tickers(rows: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
-    """The rows of these tickers, whatever their case; all rows for ``None``."""
-    return rows if tickers is None else rows.where(F.upper("ticker").isin([name.upper() for name in tickers]))
-
-
 def _date_range(bars: DataFrame, start: Day, end: Day) -> Column:
     first, last = _as_date(start) or FIRST_NEWS_DATE, _as_date(end)
     if last and first > last:

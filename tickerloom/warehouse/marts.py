@@ -1,5 +1,6 @@
 """The four marts: the stock dimension, the price and news facts, and the wide article table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from tickerloom.functions.keys import surrogate_key
 from tickerloom.functions.scores import DEFAULT_LABEL, DEFAULT_SCORE
 from tickerloom.operators.asof import asof_forward
+from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.pruning import in_ranges_of
 from tickerloom.operators.unions import union_by_name
 from tickerloom.runtime import run_concurrently
+from tickerloom.sources.layout import SORT_KEY
+from tickerloom.sources.releases import Release
 from tickerloom.sources.schemas import NEWS, PRICES, PROFILES, SCORES
-from tickerloom.sources.tables import read_table, require_tables
-from tickerloom.sources.versions import publish
+from tickerloom.sources.tables import open_with_sort_key, read_table, require_tables
 from tickerloom.warehouse.prices import next_day_returns, with_daily_variance, with_volatility
 from tickerloom.warehouse.staging import PROFILE_COLUMNS, stage_news, stage_prices, stage_profiles
 
@@ -26,6 +30,17 @@ MARKET_COLUMNS = ("news_date", "mapped_transaction_date", "next_day_return_perce
 SENTIMENT_COLUMNS = ("sentiment_label", "sentiment_score")
 WIDE_COLUMNS = (*ARTICLE_COLUMNS, *MARKET_COLUMNS, *SENTIMENT_COLUMNS)
 
+# Every mart lies in the order of its upper-cased tickers, as readers ask for them, and then of these columns.
+ORDER_WITHIN_TICKER = {
+    STOCKS_MART: (),
+    PRICES_MART: ("transaction_date",),
+    NEWS_MART: ("published_at", "article_id"),
+    WIDE_MART: ("published_at", "article_id"),
+}
+
+# Tickers in any case, listed or as the column ``ticker`` of a table. ``None`` stands for all.
+Tickers = Sequence[str] | DataFrame | None
+
 
 def stock_dimension(profiles: DataFrame) -> DataFrame:
     """One row per listed symbol, from staged profiles."""
@@ -76,8 +91,29 @@ def wide_articles(news: DataFrame, prices: DataFrame, scores: DataFrame) -> Data
     return with_market_reaction(with_sentiment(news, scores), prices).select(*WIDE_COLUMNS)
 
 
-def build_facts(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
-    """Rebuild the dimension and both facts, and expose staging as the session's ``stg_`` views."""
+def add_mart(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Write a mart for ``release`` and return it as read back. A ticker with very many rows spans several files."""
+    return release.add(name, rows.withColumn(SORT_KEY, F.upper("ticker")), [SORT_KEY, *ORDER_WITHIN_TICKER[name]])
+
+
+def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
+    """The rows of these tickers. If ``rows`` is a mart with its sort key, Parquet skips those of the others."""
+    keyed = rows if SORT_KEY in rows.columns else rows.withColumn(SORT_KEY, F.upper("ticker"))
+    if isinstance(tickers, DataFrame):
+        names = tickers.select(F.upper("ticker").alias(SORT_KEY)).dropna().distinct()
+        keyed = join_null_safe(keyed.where(in_ranges_of(names, SORT_KEY)), names, [SORT_KEY], "left_semi")
+    elif tickers is not None:
+        keyed = keyed.where(F.col(SORT_KEY).isin([name.upper() for name in tickers]))
+    return keyed.drop(SORT_KEY)
+
+
+def open_mart(spark: SparkSession, folder: str, name: str, tickers: Tickers = None) -> DataFrame:
+    """A built mart, of which only the part that holds ``tickers`` is read."""
+    return for_tickers(open_with_sort_key(spark, folder, name), tickers)
+
+
+def build_facts(spark: SparkSession, source: str, release: Release) -> dict[str, DataFrame]:
+    """Add the dimension and both facts to ``release``, and expose staging as the session's ``stg_`` views."""
     profiles = stage_profiles(read_table(spark, source, PROFILES))
     bars = stage_prices(read_table(spark, source, PRICES))
     articles = stage_news(read_table(spark, source, NEWS))
@@ -90,23 +126,28 @@ def build_facts(spark: SparkSession, source: str, target: str) -> dict[str, Data
         PRICES_MART: price_fact(bars),
         NEWS_MART: news_fact(articles),
     }
-    jobs = [partial(publish, rows, f"{target}/{name}") for name, rows in marts.items()]
+    jobs = [partial(add_mart, release, name, rows) for name, rows in marts.items()]
     return dict(zip(marts, run_concurrently(spark, jobs)))
 
 
-def build_wide(facts: dict[str, DataFrame], scores: DataFrame, target: str) -> DataFrame:
-    """Rebuild the wide article table from the written facts."""
-    return publish(wide_articles(facts[NEWS_MART], facts[PRICES_MART], scores), f"{target}/{WIDE_MART}")
-
+def build_wide(facts: dict[str, DataFrame], scores: DataFrame, release: Release) -> DataFrame:
+    """Add the wide article table of the written facts to ``release``."""
+    return add_mart(release, WIDE_MART, wide_articles(facts[NEWS_MART], facts[PRICES_MART], scores))
 
-def rebuild_marts(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
-    """Rebuild all four marts in ``target`` from the raw tables in ``source`` and return them as read back.
 
-    Every source is checked before anything is written, and a stop leaves each mart whole, old or new.
-    """
+def build_candidates(spark: SparkSession, source: str, release: Release) -> dict[str, DataFrame]:
+    """Add all four marts to ``release`` and return them as read back. Every source is checked before any write."""
     require_tables(spark, source, [PROFILES, PRICES, NEWS, SCORES])
-    facts = build_facts(spark, source, target)
-    return {**facts, WIDE_MART: build_wide(facts, read_table(spark, source, SCORES), target)}
+    facts = build_facts(spark, source, release)
+    return {**facts, WIDE_MART: build_wide(facts, read_table(spark, source, SCORES), release)}
+
+
+def rebuild_marts(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
+    """Rebuild the marts in ``target`` from the raw tables in ``source``. A stop leaves all four old or all four new."""
+    release = Release(spark, target)
+    marts = build_candidates(spark, source, release)
+    release.commit()
+    return marts
 
 
 def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:

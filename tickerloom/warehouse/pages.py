@@ -10,10 +10,11 @@ from tickerloom.functions.numbers import in_dong
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.unions import conform
 from tickerloom.sources.provider import FALLBACK_TICKERS, known_tickers
+from tickerloom.sources.releases import within_one_release
 from tickerloom.sources.schemas import NEWS, SCORES
-from tickerloom.sources.tables import empty_table, has_table, open_table
+from tickerloom.sources.tables import empty_table, has_table, open_with_sort_key
 from tickerloom.warehouse import dashboard
-from tickerloom.warehouse.marts import PRICES_MART, WIDE_MART, with_sentiment
+from tickerloom.warehouse.marts import PRICES_MART, WIDE_MART, for_tickers, with_sentiment
 from tickerloom.warehouse.staging import stage_news
 
 REQUEST = {"ticker": "string", "start_date": "date", "end_date": "date"}
@@ -57,8 +58,7 @@ class Pages:
 
     def news(self, stored_news: DataFrame, site: str) -> DataFrame:
         """The news list of every ticker with a served request, with links from the merged raw news."""
-        tickers = self._served().select("name").distinct()
-        return dashboard.news_list(_of_tickers(self.wide, tickers), stored_news, site)
+        return dashboard.news_list(for_tickers(self.wide, self._served()), stored_news, site)
 
     def _served(self) -> DataFrame:
         return self._judged().where(F.col("status") == SERVED)
@@ -94,10 +94,6 @@ def _with_own(requests: DataFrame, by_ticker: DataFrame) -> DataFrame:
     return join_null_safe(requests, by_ticker.withColumnRenamed("ticker", "name"), ["name"], "left")
 
 
-def _of_tickers(mart: DataFrame, names: DataFrame) -> DataFrame:
-    return mart.join(names, F.upper("ticker") == F.col("name"), "left_semi")
-
-
 def serve_pages(
     spark: SparkSession,
     marts: str,
@@ -111,8 +107,12 @@ def serve_pages(
     is served, or ``default_tickers`` if that is absent or empty.
     """
     no_articles = with_sentiment(stage_news(empty_table(spark, NEWS)), empty_table(spark, SCORES))
-    wide = open_table(spark, marts, WIDE_MART) if has_table(spark, marts, WIDE_MART) else no_articles
+
+    def open_marts() -> tuple[DataFrame, DataFrame]:
+        articles = open_with_sort_key(spark, marts, WIDE_MART) if has_table(spark, marts, WIDE_MART) else no_articles
+        return open_with_sort_key(spark, marts, PRICES_MART), articles
+
+    bars, wide = within_one_release(spark, marts, open_marts)
     requests = known_tickers(wide, default_tickers) if requests is None else requests
     requests = conform(requests, REQUEST).distinct().withColumn("name", F.upper("ticker"))
-    names = requests.select("name").distinct()
-    return Pages(requests, _of_tickers(open_table(spark, marts, PRICES_MART), names), _of_tickers(wide, names))
+    return Pages(requests, for_tickers(bars, requests), for_tickers(wide, requests))

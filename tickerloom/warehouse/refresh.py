@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickerloom.sentiment.model import SentimentModel
 from tickerloom.sentiment.scoring import append_new_scores
+from tickerloom.sources.releases import Release
 from tickerloom.sources.score_table import read_scores, score_table_in
 from tickerloom.warehouse.ingest import ingest_replies
 from tickerloom.warehouse.marts import NEWS_MART, build_facts, build_wide
@@ -14,14 +15,17 @@ from tickerloom.warehouse.marts import NEWS_MART, build_facts, build_wide
 def refresh_warehouse(replies: DataFrame, warehouse: str, model_path: str, run_time: datetime) -> DataFrame:
     """Ingest ``replies``, rebuild the facts, score the new articles and publish the wide table.
 
-    Scoring comes before the wide table, so today's articles reach readers with today's scores. Every stage
-    can be repeated, so after a stop the whole job is run again. Returns the wide table as read back.
+    Scoring comes before the wide table, and the four marts are released together, so today's articles reach readers
+    with today's scores. After a stop the whole job is run again. Returns the wide table as read back.
     """
     spark = replies.sparkSession
     model = SentimentModel.load(spark, model_path)
     score_table = score_table_in(warehouse)
 
     ingest_replies(replies, warehouse)
-    facts = build_facts(spark, warehouse, warehouse)
+    release = Release(spark, warehouse)
+    facts = build_facts(spark, warehouse, release)
     append_new_scores(facts[NEWS_MART], model, score_table, run_time)
-    return build_wide(facts, read_scores(spark, score_table), warehouse)
+    wide = build_wide(facts, read_scores(spark, score_table), release)
+    release.commit()
+    return wide

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.quality.checks import expression_is_true
 from tickerloom.quality.suite import Check, run_checks
-from tickerloom.runtime import run_concurrently, scratch_path
-from tickerloom.sources.versions import publish
-from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, STOCKS_MART, WIDE_MART, rebuild_marts
+from tickerloom.runtime import run_concurrently
+from tickerloom.sources.releases import Release
+from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, STOCKS_MART, WIDE_MART, build_candidates
 
 FAILURES_FOLDER = "rule_failures"
 ALLOWED_SHARE = 0.02
@@ -57,12 +57,13 @@ def release_marts(
     rules: Sequence[ColumnRule] = MART_RULES,
     allowed_share: float = ALLOWED_SHARE,
 ) -> DataFrame:
-    """Build the marts aside, test them, and publish all four in ``target`` or none. Returns a verdict per rule.
+    """Write the marts unseen, test them, and publish all four in ``target`` or none. Returns a verdict per rule.
 
     A rule passes if at most ``allowed_share`` of its mart's rows fail it; one that cannot be run fails for all rows.
     The failing rows replace earlier ones below ``FAILURES_FOLDER``, and stay in the marts if these are published.
     """
-    candidates = rebuild_marts(spark, source, scratch_path(spark, "candidates"))
+    release = Release(spark, target)
+    candidates = build_candidates(spark, source, release)
     outcomes = run_checks(spark, _checks(rules, candidates), f"{target}/{FAILURES_FOLDER}").collect()
     sizes = dict(zip(candidates, run_concurrently(spark, [rows.count for rows in candidates.values()])))
 
@@ -71,5 +72,5 @@ def release_marts(
         passed = failures is not None and failures <= Fraction(allowed_share).limit_denominator(10**12) * sizes[mart]
         verdicts.append((mart, column, sizes[mart], sizes[mart] if failures is None else failures, passed))
     if published := all(passed for *_, passed in verdicts):
-        run_concurrently(spark, [partial(publish, rows, f"{target}/{name}") for name, rows in candidates.items()])
+        release.commit()
     return spark.createDataFrame([(*verdict, published) for verdict in verdicts], _VERDICTS)

@@ -11,8 +11,9 @@ from tickerloom.sentiment.augment import RECIPES
 from tickerloom.sentiment.labels import usable_labels
 from tickerloom.sentiment.model import Preparation, SentimentModel, fit_model
 from tickerloom.sentiment.scoring import score_rows
+from tickerloom.sources.releases import Release
 from tickerloom.sources.schemas import NEWS, PRICES
-from tickerloom.sources.score_table import RETIRED_SCORES, open_for_append, score_table_in
+from tickerloom.sources.score_table import RETIRED_SCORES, open_for_append, replace_scores, score_table_in
 from tickerloom.sources.tables import read_table
 from tickerloom.sources.versions import publish
 from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART, build_wide, price_fact
@@ -54,6 +55,8 @@ def replace_model(
 
     retired = publish(open_for_append(spark, score_table), f"{warehouse}/{RETIRED_SCORES}")
     fresh = score_rows(spread(articles.where(F.col("article_id").isNotNull())), model, run_time)
-    scores = publish(fresh.unionByName(retired.join(articles, "article_id", "left_anti")), score_table)
-    wide = build_wide({NEWS_MART: articles, PRICES_MART: prices}, scores, warehouse)
+    scores = replace_scores(fresh.unionByName(retired.join(articles, "article_id", "left_anti")), score_table)
+    release = Release(spark, warehouse)
+    wide = build_wide({NEWS_MART: articles, PRICES_MART: prices}, scores, release)
+    release.commit()
     return score_changes(scores, retired, wide)
