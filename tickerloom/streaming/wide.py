@@ -1,4 +1,10 @@
-"""The wide article table, kept current from a stream of news and a stream of prices."""
+"""The wide article table, kept current from a stream of news and a stream of prices.
+
+The stream's state is three tables, each sorted for the one question that a batch asks of it: the raw news by article
+id, and the bars and the scored articles by quarter, ticker and day. So a batch reads the earlier versions of its own
+articles, and the recent bars and articles of its own tickers, however long the history is. The wide table itself is
+only written.
+"""
 
 from functools import partial
 
@@ -6,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.operators.dedupe import deduplicate
 from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.pruning import in_ranges_of, in_ranges_since
+from tickerloom.operators.unions import union_by_name
 from tickerloom.runtime import Workspace, run_concurrently
 from tickerloom.sources.feeds import FEEDS
 from tickerloom.sources.keyed import KeyedTable
+from tickerloom.sources.score_table import scores_near
 from tickerloom.streaming.arrivals import start_batches
-from tickerloom.warehouse.marts import ARTICLE_COLUMNS, WIDE_MART, price_fact, wide_articles
+from tickerloom.warehouse.marts import WIDE_COLUMNS, WIDE_MART, price_fact, with_market_reaction, with_sentiment
+from tickerloom.warehouse.prices import VOLATILITY_BARS, next_day_returns
 from tickerloom.warehouse.staging import DAY_KEYS, dated_versions, stage_news, valid_bars
 
+# A changed bar revises the return of the bar before it, whose volatility rests on the closes before that. So many bars
+# usually lie within so many days; a ticker that has fewer there is read in full.
+LEAD_IN_BARS = VOLATILITY_BARS + 1
+LEAD_IN_DAYS = 64
+
 
 def live_wide_table(folder: str) -> KeyedTable:
     """The wide table that ``start_wide_table`` keeps in ``folder``."""
@@ -23,10 +39,10 @@ def live_wide_table(folder: str) -> KeyedTable:
 def start_wide_table(
     news: DataFrame, prices: DataFrame, scores: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a wide table of everything that the two streams have brought; ``scores`` is a fixed table.
+    """Keep a wide table of everything that the two streams have brought.
 
-    ``folder`` belongs to this stream and also holds its merged news and prices. Both streams feed one query, so
-    the tables have one writer and one record of progress.
+    ``scores`` is a fixed table, best sorted by id as the score table is. ``folder`` belongs to this stream and also
+    holds its state. Both streams feed one query, so the tables have one writer and one record of progress.
     """
     both = news.select(F.struct("*").alias("article")).unionByName(
         prices.select(F.struct("*").alias("bar")), allowMissingColumns=True
@@ -42,44 +58,91 @@ def start_wide_table(
 def revise_wide_table(news: DataFrame, prices: DataFrame, scores: DataFrame, folder: str) -> None:
     """Merge one batch of raw news and prices, and recompute only the wide rows that it can have changed.
 
-    Those rows are computed from the merged tables, not from the batch, so a replayed batch does no harm.
+    Those rows are computed from the merged state, not from the batch, so a replayed batch does no harm.
     """
-    spark = news.sparkSession
-    news_table, day_table = FEEDS["news"].stored_in(folder), _day_table(folder)
-    days = dated_versions(prices)
-    run_concurrently(spark, [partial(news_table.upsert, news), partial(day_table.upsert, days)])
-
-    arrived_ids = news.select("article_id").distinct()
-    arrived = join_null_safe(news_table.read(spark), arrived_ids, ["article_id"], "left_semi")
-    articles, bars = stage_news(arrived).select(*ARTICLE_COLUMNS), valid_bars(day_table.read(spark))
-    wide_table = live_wide_table(folder)
-    if wide_table.exists(spark):
-        others = join_null_safe(wide_table.read(spark), arrived_ids, ["article_id"], "left_anti")
-        articles = articles.unionAll(_unsettled(others, days, bars).select(*ARTICLE_COLUMNS))
-
+    spark, days = news.sparkSession, dated_versions(prices)
     with Workspace(spark) as workspace:
-        articles = workspace.materialize(articles, "articles")
-        their_bars = bars.join(articles.select("ticker").distinct(), "ticker", "left_semi")
-        wide_table.upsert(workspace.materialize(wide_articles(articles, price_fact(their_bars), scores), "revised"))
+        merges = [partial(_merge_news, news, scores, folder, workspace), partial(_day_table(folder).upsert, days)]
+        arrived, _ = run_concurrently(spark, merges)
+        reach = workspace.materialize(_reach(days, arrived), "reach")
+        bars = _bars_in_reach(reach, _day_table(folder), workspace)
+        unsettled = _unsettled(workspace.materialize(_frontier(reach, bars), "frontier"), _article_table(folder))
+        articles = arrived.unionByName(join_null_safe(unsettled, arrived, ["article_id"], "left_anti"))
+        revised = with_market_reaction(workspace.materialize(articles, "articles"), price_fact(bars))
+        live_wide_table(folder).upsert(workspace.materialize(revised.select(*WIDE_COLUMNS), "revised"))
 
 
-def _day_table(folder: str) -> KeyedTable:
-    """The newest version of each ticker's days. Invalid ones stay, or an older version could come back."""
-    return KeyedTable(f"{folder}/price_days", DAY_KEYS)
+def _by_quarter(day: str) -> tuple[str, ...]:
+    """An order in which all tickers' recent rows lie together, and one ticker's history in a few pages a year."""
+    return f"trunc({day}, 'quarter')", "ticker", day
 
 
-def _unsettled(wide: DataFrame, days: DataFrame, bars: DataFrame) -> DataFrame:
-    """The wide rows that the newly pulled ``days`` may change, given all staged ``bars``.
-
-    A row depends on its mapped bar, the bars before it and the one bar after it. So it stands if another
-    bar lies between its mapped day and the first day that the pull touches. Undated bars sort last.
+def _day_table(folder: str) -> KeyedTable:
+    """The newest version of each ticker's days. Invalid ones stay, or an older version could come back."""
+    return KeyedTable(f"{folder}/price_days", DAY_KEYS, order_by=_by_quarter("transaction_date"))
+
+
+def _article_table(folder: str) -> KeyedTable:
+    """The scored articles of each ticker's days. Where an edit has moved one away, its row is no longer ``current``."""
+    keys, order = ("ticker", "news_date", "article_id"), (*_by_quarter("news_date"), "article_id")
+    return KeyedTable(f"{folder}/article_days", keys, version=None, order_by=order)
+
+
+def _merge_news(news: DataFrame, scores: DataFrame, folder: str, workspace: Workspace) -> DataFrame:
+    """Bring both tables of articles up to date, and return the batch's articles as they now stand."""
+    news_table = FEEDS["news"].stored_in(folder)
+    earlier = news_table.rows_for(news) if news_table.exists(news.sparkSession) else news.limit(0)
+    earlier = workspace.materialize(earlier, "earlier")
+    latest = with_sentiment(stage_news(union_by_name([earlier, news])), scores_near(news, scores))
+    vacated = stage_news(earlier).select("article_id", "ticker", "published_at", F.lit(False).alias("current"))
+    places = union_by_name([latest.withColumn("current", F.lit(True)), vacated])
+    places = places.withColumn("news_date", F.col("published_at").cast("date"))
+    places = workspace.materialize(deduplicate(places, _article_table(folder).keys, [F.desc("current")]), "places")
+    # In this order, a replay after a stop between the two still finds the places that the articles have left.
+    _article_table(folder).upsert(places)
+    news_table.upsert(news)
+    return places.where("current")
+
+
+def _reach(days: DataFrame, articles: DataFrame) -> DataFrame:
+    """For each ticker of the batch, whether it was ``priced``, its ``first_priced`` day, and its ``first`` of all."""
+    priced = days.select("ticker", F.col("transaction_date").alias("day"), F.lit(True).alias("priced"))
+    dates = priced.unionAll(articles.select("ticker", "news_date", F.lit(False)).dropna()).dropna(subset="ticker")
+    first_priced = F.min(F.when(F.col("priced"), F.col("day"))).alias("first_priced")
+    return dates.groupBy("ticker").agg(F.max("priced").alias("priced"), first_priced, F.min("day").alias("first"))
+
+
+def _bars_in_reach(reach: DataFrame, table: KeyedTable, workspace: Workspace) -> DataFrame:
+    """Each ticker's staged bars from its ``first`` day on, after a lead-in that holds ``LEAD_IN_BARS`` closes."""
+    spark, day = reach.sparkSession, F.col("transaction_date")
+    starts = reach.select("ticker", "first", F.date_sub("first", LEAD_IN_DAYS).alias("start"))
+    in_reach = in_ranges_since(starts.withColumnRenamed("start", "transaction_date"), *DAY_KEYS)
+    recent = valid_bars(table.read(spark, in_reach)).join(starts, "ticker")
+    recent = workspace.materialize(recent.where(day.isNull() | (day >= F.col("start"))), "recent-bars")
+
+    lead_ins = recent.where(day < F.col("first")).groupBy("ticker").agg(F.count("close_price").alias("closes"))
+    short = reach.select("ticker").join(lead_ins.where(F.col("closes") >= LEAD_IN_BARS), "ticker", "left_anti")
+    short = workspace.materialize(short, "short")
+    whole = valid_bars(table.read(spark, in_ranges_of(short, "ticker"))).join(short, "ticker", "left_semi")
+    bars = recent.drop("first", "start").join(short, "ticker", "left_anti").unionByName(whole)
+    return workspace.materialize(bars, "bars")
+
+
+def _frontier(reach: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each priced ticker, the ``news_date`` from which its articles may change; null if all may.
+
+    An article depends on its mapped bar, the bars before it and the one bar after it. So it stands if all those come
+    before the first day that the batch prices. Undated bars sort last.
     """
-    touched = days.groupBy("ticker").agg(F.min("transaction_date").alias("first_touched"))
-    untouched = F.col("first_touched").isNull() | (F.col("transaction_date") < F.col("first_touched"))
-    frontier = (
-        touched.join(bars, "ticker", "left")
-        .groupBy("ticker")
-        .agg(F.max(F.when(untouched, F.col("transaction_date"))).alias("last_untouched"))
-    )
-    settled = (F.col("mapped_transaction_date") < F.col("last_untouched")).eqNullSafe(True)
-    return join_null_safe(wide, frontier, ["ticker"]).where(~settled)
+    priced, day = reach.where("priced"), F.col("transaction_date")
+    untouched = bars.join(priced, "ticker").where(day.isNotNull() & ~(day >= F.col("first_priced")).eqNullSafe(True))
+    settled = next_day_returns(untouched).groupBy("ticker").agg(F.date_add(F.max(day), 1).alias("news_date"))
+    return priced.select("ticker").join(settled, "ticker", "left")
+
+
+def _unsettled(frontier: DataFrame, table: KeyedTable) -> DataFrame:
+    """The dated articles at or beyond their ticker's frontier."""
+    nearby = table.read(frontier.sparkSession, in_ranges_since(frontier, "ticker", "news_date"))
+    dated = nearby.where("current AND news_date IS NOT NULL")
+    compared = join_null_safe(dated, frontier.withColumnRenamed("news_date", "frontier"), ["ticker"])
+    return compared.where("frontier IS NULL OR news_date >= frontier").drop("frontier")
