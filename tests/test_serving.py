@@ -6,12 +6,12 @@ import pytest
 
 from tests.support import assert_rows, at, frame, plan_of, rows_of
 from tickerloom.cli import main
+from tickerloom.operators.calls import UNTHROTTLED
 from tickerloom.plans import dashboard, exports, marts
-from tickerloom.sources.folders import list_names
 from tickerloom.sources.schemas import INDEX, NEWS, PRICES, PROFILES, SCORES, STATEMENTS
 from tickerloom.sources.tables import open_table, plain_path, read_table
-from tickerloom.sources.versions import publish
-from tickerloom.warehouse import reports
+from tickerloom.sources.versions import current_folders, publish
+from tickerloom.warehouse import chat, reports
 from tickerloom.warehouse.marts import NEWS_MART, PRICES_MART
 from tickerloom.warehouse.pages import serve_pages
 from tickerloom.warehouse.release import FAILURES_FOLDER, ColumnRule, release_marts
@@ -51,12 +51,13 @@ def warehouse(spark, tmp_path_factory):
 def test_a_refused_release_keeps_its_failing_rows_and_leaves_the_marts(spark, warehouse):
     rules = [ColumnRule(PRICES_MART, "close_price", condition) for condition in ("> 10", "> 11")]
     rules += [ColumnRule(PRICES_MART, "high_price", "> 0"), ColumnRule(NEWS_MART, "misspelled", "> 0")]
+    before = current_folders(spark, f"{warehouse}/{PRICES_MART}")
     verdicts = release_marts(spark, warehouse, warehouse, rules, allowed_share=1 / 3).drop("mart", "row_count")
     counts = [("close_price", 1, True), ("close_price", 2, False), ("high_price", 0, True), ("misspelled", 3, False)]
     assert_rows(verdicts, [(*verdict, False) for verdict in counts])
     failing = open_table(spark, f"{warehouse}/{FAILURES_FOLDER}", f"{PRICES_MART}.close_price")
     assert rows_of(failing, "transaction_date", "volume") == [(day(5), 100)]
-    assert list_names(spark, f"{warehouse}/{PRICES_MART}") == ["v00000001"]
+    assert current_folders(spark, f"{warehouse}/{PRICES_MART}") == before != []
 
 
 def test_each_request_is_served_or_refused_on_its_own(spark, warehouse):
@@ -99,6 +100,31 @@ def test_the_overview_and_the_chat_context(spark, warehouse):
     assert_rows(dashboard.chat_price_context(spark, warehouse, tickers=["Bbb"]), expected[1:])
 
 
+def test_each_question_gets_its_tickers_bars_and_its_own_answer_or_error(spark, warehouse, folder, monkeypatch):
+    # A made-up model and made-up questions.
+    def model(messages, temperature):
+        if messages[1]["content"] == "fail":
+            raise TimeoutError("quota: spent")
+        return f"{[message['role'] for message in messages]} {temperature} {messages[0]['content'][-3:]}"
+
+    asked = [(1, "aaa", "Why?"), (2, "AAA", "fail"), (3, None, " "), (4, "AAA", ""), (5, "AAA", None)]
+    questions = frame(spark, "question_id long, ticker string, question string", *asked)
+    prompt, no_prices = (f"{chat.INSTRUCTION}\n{context}" for context in (CONTEXT, "Không tìm thấy dữ liệu giá."))
+    expected = [
+        (*asked[0], 3, prompt, "['system', 'user'] 0.15 100", False),
+        (*asked[1], 3, prompt, "Đã xảy ra lỗi khi gọi AI: quota: spent", True),
+        (*asked[2], 0, no_prices, "['system', 'user'] 0.15 iá.", False),
+    ]
+    assert_rows(chat.answer_questions(spark, warehouse, questions, model, pace=UNTHROTTLED), expected)
+
+    monkeypatch.setitem(globals(), "model", model)
+    questions.where("question_id = 1").write.parquet(f"{folder}/again")
+    options = ["--client", f"{__name__}:model", "--temperature", "1", "--pause", "0.01"]
+    assert main(["chat", warehouse, f"{folder}/again", *options]) == 0
+    again = (*asked[0], 3, prompt, "['system', 'user'] 1.0 100", False)
+    assert_rows(chat.answers_in(warehouse).read(spark), [again, *expected[1:]])
+
+
 def test_the_history_comes_from_the_mart_oldest_first(spark, warehouse):
     history = dashboard.price_history(spark, warehouse, ["aaa"])
     assert [bar.date for bar in history.collect()] == [day(5), day(6), day(9)]

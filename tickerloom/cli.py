@@ -17,18 +17,23 @@ from tickerloom.sentiment.labelling import SAMPLE_SIZE, label_with_model, sample
 from tickerloom.sentiment.scoring import run_scoring
 from tickerloom.sentiment.training import train
 from tickerloom.session import build_session
+from tickerloom.sources.feeds import FEEDS
 from tickerloom.sources.folders import list_names
+from tickerloom.sources.journal import last_run_time, pull_with_journal, read_journal
 from tickerloom.sources.labels_csv import read_labels
-from tickerloom.sources.provider import known_tickers, live_provider, plan_calls
+from tickerloom.sources.provider import PULL_PACE, live_provider
 from tickerloom.sources.replies import MAX_BARS
-from tickerloom.sources.schemas import PRICES, REPLIES, SCHEMAS, SCORES
-from tickerloom.sources.score_table import import_scores, score_table_in
+from tickerloom.sources.schemas import REPLIES, SCHEMAS, SCORES
+from tickerloom.sources.score_table import import_scores, read_scores, replace_scores, score_table_in
 from tickerloom.sources.tables import MissingColumnError, open_table, read_table
 from tickerloom.sources.versions import MissingTableError, current_folders, publish, superseded_versions
+from tickerloom.warehouse.audit import as_it_stood, rebuild_history
 from tickerloom.warehouse.backfill import backfill_gaps
+from tickerloom.warehouse.chat import TEMPERATURE, answer_questions
 from tickerloom.warehouse.ingest import import_history, ingest_replies
 from tickerloom.warehouse.marts import NEWS_MART, WIDE_MART, rebuild_marts
 from tickerloom.warehouse.pages import serve_pages
+from tickerloom.warehouse.recovery import daily_calls, resume_pull
 from tickerloom.warehouse.refresh import refresh_warehouse
 from tickerloom.warehouse.release import ALLOWED_SHARE, release_marts
 from tickerloom.warehouse.rescoring import replace_model
@@ -49,6 +54,10 @@ def _function(name: str, package: str = "") -> Callable:
         raise argparse.ArgumentTypeError(f"cannot find {name}: {error}") from None
 
 
+def _pace(options: Options) -> Pace:
+    return Pace(options.pause, options.callers)
+
+
 def _import(spark: SparkSession, options: Options) -> None:
     """Load an export of earlier pulls and scores into a warehouse."""
     import_history(spark, options.source, options.warehouse)
@@ -56,10 +65,19 @@ def _import(spark: SparkSession, options: Options) -> None:
 
 
 def _fetch(spark: SparkSession, options: Options) -> None:
-    """Pull all feeds for the warehouse's symbols into a new table of replies."""
-    calls = plan_calls(known_tickers(read_table(spark, options.warehouse, PRICES)))
-    provider = live_provider(options.client, options.run_time, Pace(options.pause, options.callers))
-    provider(calls).write.parquet(options.replies)
+    """Pull all feeds for the warehouse's symbols into a journal of replies, except calls that the run has there."""
+    provider = live_provider(options.client, options.run_time, _pace(options))
+    pull_with_journal(daily_calls(spark, options.warehouse), provider, options.replies, options.run_time)
+
+
+def _resume(spark: SparkSession, options: Options) -> None:
+    """Finish the last run in a journal of replies, and merge its answers into the raw tables."""
+    run_time = options.run_time or last_run_time(read_journal(spark, options.replies))
+    if run_time is None:
+        raise MissingTableError(f"There is no run to finish in {options.replies}.")
+    provider = live_provider(options.client, run_time, _pace(options))
+    calls = resume_pull(spark, options.replies, options.warehouse, provider, run_time)
+    calls.groupBy("action", "outcome").count().orderBy("action", "outcome").show()
 
 
 def _ingest(spark: SparkSession, options: Options) -> None:
@@ -69,11 +87,21 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Pull and merge the bars that are missing from the stored price history."""
-    provider = live_provider(options.client, options.run_time, Pace(options.pause, options.callers))
+    provider = live_provider(options.client, options.run_time, _pace(options), options.journal)
     holes = backfill_gaps(spark, options.warehouse, provider, options.run_time, options.bars)
     logger.info("Filled %d of %d holes.", holes.where("filled").count(), holes.count())
 
 
+def _history(spark: SparkSession, options: Options) -> None:
+    """Store every version of every key in an export of all pulls."""
+    rebuild_history(spark, options.source, options.target)
+
+
+def _rewind(spark: SparkSession, options: Options) -> None:
+    """Store a feed's table as it stood at an earlier time, from the versions that the history command stored."""
+    publish(as_it_stood(spark, options.history, options.feed, options.at), options.output)
+
+
 def _marts(spark: SparkSession, options: Options) -> None:
     """Rebuild the four marts from the raw tables."""
     rebuild_marts(spark, options.source, options.target)
@@ -92,11 +120,18 @@ def _serve(spark: SparkSession, options: Options) -> None:
     publish(serve_pages(spark, options.marts, requests).summaries(), options.output)
 
 
+def _chat(spark: SparkSession, options: Options) -> None:
+    """Have a language model answer questions about tickers, and store the answers beside the marts."""
+    settings = {"temperature": options.temperature, "pace": _pace(options), "journal": options.journal}
+    answers = answer_questions(spark, options.marts, spark.read.parquet(options.questions), options.client, **settings)
+    logger.info("Answered %d of %d questions.", answers.where("NOT failed").count(), answers.count())
+
+
 def _label(spark: SparkSession, options: Options) -> None:
     """Have a language model label a sample of the wide table, and write the training CSV."""
     wide = open_table(spark, options.warehouse, WIDE_MART)
     chosen = sample_for_labelling(wide, options.sample).drop("position") if options.sample else wide
-    label_with_model(chosen, options.client, options.csv, Pace(options.pause, options.callers), journal=options.journal)
+    label_with_model(chosen, options.client, options.csv, _pace(options), journal=options.journal)
 
 
 def _train(spark: SparkSession, options: Options) -> None:
@@ -140,9 +175,16 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite each table of a warehouse that has several layers as one, which is faster to read."""
+    for feed in FEEDS.values():
+        feed.stored_in(options.warehouse).compact(spark)
     for table in list_names(spark, options.warehouse):
-        if len(current_folders(spark, f"{options.warehouse}/{table}")) > 1:
-            publish(open_table(spark, options.warehouse, table), f"{options.warehouse}/{table}")
+        path = f"{options.warehouse}/{table}"
+        if len(current_folders(spark, path)) < 2:
+            continue
+        if table == SCORES:
+            replace_scores(read_scores(spark, path), path)
+        else:
+            publish(open_table(spark, options.warehouse, table), path)
 
 
 def _superseded(spark: SparkSession, options: Options) -> None:
@@ -152,13 +194,20 @@ def _superseded(spark: SparkSession, options: Options) -> None:
             print(folder)
 
 
+def _calling(pace: Pace) -> argparse.ArgumentParser:
+    calling = argparse.ArgumentParser(add_help=False)
+    calling.add_argument("--client", type=_function, required=True, help="a function, as module:name")
+    calling.add_argument("--pause", type=float, default=pace.pause_seconds, help="seconds between the job's calls")
+    calling.add_argument("--callers", type=int, help="tasks that take turns, so that slow calls overlap")
+    return calling
+
+
 def _parser() -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-    calling = argparse.ArgumentParser(add_help=False)
-    calling.add_argument("--client", type=_function, required=True, help="a function, as module:name")
-    calling.add_argument("--pause", type=float, default=Pace().pause_seconds, help="seconds between a task's calls")
-    calling.add_argument("--callers", type=int, help="tasks that call at once; default: one per core")
+    pulling, asking = _calling(PULL_PACE), _calling(Pace())
+    resuming = argparse.ArgumentParser(add_help=False)
+    resuming.add_argument("--journal", help="a folder for this client's answers, from which a stopped run resumes")
 
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -171,18 +220,25 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("import", _import, "source warehouse")
-    command("fetch", _fetch, "warehouse replies", timed, calling)
+    command("fetch", _fetch, "warehouse replies", timed, pulling)
+    finishing = command("resume", _resume, "warehouse replies", pulling)
+    finishing.add_argument("--run-time", type=datetime.fromisoformat, help="default: that of the last run")
     command("ingest", _ingest, "replies warehouse")
-    repairing = command("backfill", _backfill, "warehouse", timed, calling)
+    repairing = command("backfill", _backfill, "warehouse", timed, pulling, resuming)
     repairing.add_argument("--bars", type=int, default=MAX_BARS, help="bars to ask for in one call")
+    command("history", _history, "source target")
+    rewinding = command("rewind", _rewind, "history output")
+    rewinding.add_argument("--feed", choices=FEEDS, required=True)
+    rewinding.add_argument("--at", type=datetime.fromisoformat, required=True)
     command("marts", _marts, "source target")
     releasing = command("release", _release, "source target")
     releasing.add_argument("--allowed-share", type=float, default=ALLOWED_SHARE, help="of rows that may fail a rule")
     serving = command("serve", _serve, "marts output")
     serving.add_argument("--requests", help="Parquet with ticker, start_date and end_date; default: all tickers")
-    labelling = command("label", _label, "warehouse csv", calling)
+    chatting = command("chat", _chat, "marts questions", asking, resuming)
+    chatting.add_argument("--temperature", type=float, default=TEMPERATURE)
+    labelling = command("label", _label, "warehouse csv", asking, resuming)
     labelling.add_argument("--sample", type=int, default=SAMPLE_SIZE, help="articles to label; 0 for all")
-    labelling.add_argument("--journal", help="a folder for this model's answers, from which a stopped run resumes")
     training = command("train", _train, "csv model")
     training.add_argument("--repeats", type=int, default=REPEATS)
     training.add_argument("--folds", type=int, default=FOLDS)

@@ -15,6 +15,7 @@ from tickerloom.sources.provider import Provider, call_outcomes, known_tickers,
 from tickerloom.sources.replies import feed_objects, parse_replies, rejected_replies, stamped_columns
 from tickerloom.sources.schemas import PRICES, QUOTES, REPLIES
 from tickerloom.sources.tables import plain_path, read_table
+from tickerloom.warehouse.audit import rebuild_history
 from tickerloom.warehouse.ingest import import_history, ingest_replies, rejects_in, stored_keys
 
 # Pulls stamped before this moment are loaded as history; the later ones are merged into it.
@@ -59,6 +60,11 @@ def daily_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     return stored_keys(spark, warehouse)
 
 
+def raw_version_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store every version of every feed's keys, and list when each held and which columns it changed."""
+    return rebuild_history(spark, data_dir, target or scratch_path(spark, "history"))
+
+
 def _load_then_merge(spark: SparkSession, data_dir: str, feed: Feed, warehouse: str | None) -> DataFrame:
     pulls = read_table(spark, data_dir, feed.table)
     is_history = F.col("ingested_at") < time_literal(HISTORY_END)

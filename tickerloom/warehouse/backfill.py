@@ -10,7 +10,14 @@ from tickerloom.functions.dates import time_literal
 from tickerloom.runtime import Workspace, materialize
 from tickerloom.sources.feeds import FEEDS
 from tickerloom.sources.provider import Provider
-from tickerloom.sources.replies import MAX_BARS, feed_objects, parse_replies, rejected_replies, stamped_columns
+from tickerloom.sources.replies import (
+    MAX_BARS,
+    feed_objects,
+    new_columns,
+    parse_replies,
+    rejected_replies,
+    stamped_columns,
+)
 from tickerloom.sources.schemas import INDEX, PRICES
 from tickerloom.sources.tables import read_table
 from tickerloom.warehouse.ingest import rejects_in
@@ -36,7 +43,8 @@ def backfill_gaps(
     """Pull and merge the bars that ``warehouse`` lacks, and say of every hole whether it is now ``filled``.
 
     A failed call is set aside with the other unusable replies and leaves its holes open. The merge deletes nothing,
-    so after a stop the job is simply run again, and then asks only for what is still missing.
+    so after a stop the job is simply run again, and then asks only for what is still missing. New fields become new
+    columns, as in the daily load.
     """
     if bars_per_call < 1:
         raise ValueError("A call must ask for at least one bar.")
@@ -53,7 +61,8 @@ def backfill_gaps(
         replies = workspace.materialize(provider(calls).withColumn("run_at", time_literal(run_time)), "replies")
         parsed = parse_replies(replies)
         rejects_in(warehouse).upsert(rejected_replies(parsed))
-        _OLD_PRICES.stored_in(warehouse).upsert(feed_objects(parsed, _OLD_PRICES).select(stamped_columns(_OLD_PRICES)))
+        columns = stamped_columns(_OLD_PRICES, new_columns(parsed).get(_OLD_PRICES.name))
+        _OLD_PRICES.stored_in(warehouse).upsert(feed_objects(parsed, _OLD_PRICES).select(columns))
 
     bars = stage_prices(read_table(spark, warehouse, PRICES)).select(
         "ticker", F.col("transaction_date").alias("missing_date"), F.lit(True).alias("filled"), "close_price", "volume"
