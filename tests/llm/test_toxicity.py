@@ -1,6 +1,9 @@
 """Voters, the label model and the classifier. All abusive text here is made up for the tests."""
 
+import itertools
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support import assert_rows, frame
-from tickerloom.llm.cues import cue_densities
+from tickerloom.llm.cues import cue_densities, telling_cues
 from tickerloom.llm.label_model import fit_label_model
 from tickerloom.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tickerloom.llm.voters import phrase, voter_densities
@@ -74,6 +77,26 @@ def test_slang_is_learned_from_a_few_labels_and_found_in_unseen_forms(spark, mod
     assert_finds_every_fifth(spark, model, list(corpus(range(2000, 2200), ["zorghling", "Zorgho!"], INVENTED_SLURS)))
 
 
+def test_votes_and_scores_equal_plain_counting(spark, model):
+    rows = [*corpus(range(50), INVENTED_SLURS, ["You idiot!"]), (50, "Zorgha " * 900 + invented_text(900, 1)), (51, "")]
+    votes, scores = [], []
+    for doc_id, text in rows:
+        words = [f"{word} " for word in re.findall("[a-z]+", text.lower())]
+        unit, spaced = 100 / math.sqrt(200 * max(len(words), 200)), "".join(f" {word}" for word in words)
+        votes.append([unit * len(re.findall(voter.pattern.replace(r"\pL", r"\w"), spaced)) for voter in model.voters])
+        densities = [min(unit * sum(word.startswith(cue) for word in words), 3) for cue in model.cues]
+        scores.append((doc_id, 1 / (1 + math.exp(-np.dot(densities, model.coefficients) - model.intercept))))
+    assert voter_densities(pa.array([text for _, text in rows]), model.voters) == pytest.approx(np.array(votes))
+    assert_rows(score_toxicity(documents_of(spark, rows), model).drop("predicted"), scores)
+
+
+def test_no_telling_cue_is_lost_however_many_there_are(spark):
+    words = ["".join(letters) for letters in itertools.product("bcdfghjklmnpqrs", repeat=3)]
+    examples = [(" ".join(words[start : start + 100]), 1.0) for start in range(0, len(words), 100)] * 3
+    cues = telling_cues(frame(spark, "text string, sign double", *examples))
+    assert len(words) > 3_000 and {f"{word} " for word in words} <= set(cues)
+
+
 def test_without_labels_the_classifier_reaches_beyond_the_given_word_lists(spark):
     abuse = ["idiot", "moron", "stupid", "worthless", "zorgha"]
     model = fit_toxicity_model(documents_of(spark, corpus(range(400), *[abuse] * 3)))

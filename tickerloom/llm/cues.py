@@ -19,6 +19,7 @@ from tickerloom.llm.batches import owners_of, plain_words, slices
 STEM_LENGTHS = range(3, 10)
 # Shorter texts count as this long, so that no single word is strong evidence.
 MIN_WORDS = 200
+LENGTH_POWER = 0.5
 # By how much evidence, in texts, a cue must favour one class before it is believed.
 MIN_LEAD = 1.25
 
@@ -27,7 +28,7 @@ def split_words(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each text's lower-cased runs of letters, and the density that one occurrence has in it."""
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_words(texts).cast(pa.string())))
     lengths = np.maximum(np.diff(words.offsets.to_numpy()), MIN_WORDS, dtype=float)
-    return words, 100 / np.sqrt(MIN_WORDS * lengths)
+    return words, 100 / MIN_WORDS * (MIN_WORDS / lengths) ** LENGTH_POWER
 
 
 def _cues_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -68,11 +69,12 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": cues.dictionary, "lead": np.bincount(pairs & 0xFFFFFFFF, leads)})
 
 
-def telling_cues(examples: DataFrame, count: int) -> list[str]:
-    """Up to ``count`` cues that most favour the examples whose ``sign`` is positive.
+def telling_cues(examples: DataFrame) -> list[str]:
+    """All cues that favour the examples whose ``sign`` is positive, the strongest first.
 
-    A ``text`` gives a cue its density as evidence, but no more than 1, times its sign.
+    A ``text`` gives a cue its density as evidence, but no more than 1, times its sign. The examples must be a bounded
+    sample, whose words then bound the cues.
     """
     evidence = examples.select("text", "sign").mapInArrow(_evidence, "cue string, lead double").dropna()
     leads = evidence.groupBy("cue").agg(F.round(F.sum("lead"), 6).alias("lead")).where(F.col("lead") >= MIN_LEAD)
-    return [row.cue for row in leads.orderBy(F.desc("lead"), "cue").take(count)]
+    return [row.cue for row in leads.orderBy(F.desc("lead"), "cue").collect()]

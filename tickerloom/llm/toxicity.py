@@ -25,16 +25,15 @@ from tickerloom.runtime import Workspace, parallelism
 
 EXAMPLES_PER_CLASS = 3000
 EXAMPLES_PER_TASK = 20_000
-CLASSIFIER_CUES = 1000
-# One word, however often it is repeated, counts no more than at this density.
 MAX_DENSITY = 3.0
+PENALTY = 1e-5
 # The label model sees every distinct pattern of votes, of which there are at most two to the power of this.
 MAX_VOTERS = 20
 TOXIC_FROM = 0.5
 
 
-def _features(texts: pa.Array, cues: Sequence[str]) -> np.ndarray:
-    return np.minimum(cue_densities(texts, cues), MAX_DENSITY)
+def _features(texts: pa.Array, cues: Sequence[str], max_density: float) -> np.ndarray:
+    return np.minimum(cue_densities(texts, cues), max_density)
 
 
 @dataclass(frozen=True)
@@ -46,14 +45,15 @@ class ToxicityModel:
     intercept: float
     voters: list[Voter]
     label_model: LabelModel
+    max_density: float = MAX_DENSITY
 
     def score(self, text: Column) -> Column:
         """How likely a whole text is toxic, from 0 to 1. Null and empty texts score like any without a cue."""
-        cues, coefficients, intercept = self.cues, self.coefficients, self.intercept
+        cues, coefficients, intercept, max_density = self.cues, self.coefficients, self.intercept, self.max_density
 
         def scores(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in slices(pa.record_batch({"text": texts}) for texts in arrays):
-                margins = _features(rows["text"], cues) @ coefficients + intercept
+            for rows in slices((pa.record_batch({"text": texts}) for texts in arrays), row_bytes=256 + len(cues)):
+                margins = _features(rows["text"], cues, max_density) @ coefficients + intercept
                 yield pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return F.arrow_udf(scores, "double")(F.make_valid_utf8(text.cast("string")))
@@ -94,19 +94,22 @@ def _posterior_labels(votes: DataFrame, labels: DataFrame, voters: int) -> tuple
     return model, votes.join(F.broadcast(posteriors), "pattern").select("doc_id", "toxic").dropna()
 
 
-def _fit_classifier(sample: DataFrame, workspace: Workspace) -> tuple[list[str], np.ndarray, float] | None:
+def _fit_classifier(
+    sample: DataFrame, max_density: float, penalty: float, workspace: Workspace
+) -> tuple[list[str], np.ndarray, float] | None:
     """Each text counts for both classes, by its posterior. The lasso leaves only the cues that matter."""
-    cues = telling_cues(sample, CLASSIFIER_CUES)
+    cues = telling_cues(sample)
     if not cues:
         return None
-    examples = workspace.materialize(with_features(sample, lambda texts: _features(texts, cues)), "toxicity-examples")
+    examples = with_features(sample, lambda texts: _features(texts, cues, max_density))
+    examples = workspace.materialize(examples, "toxicity-examples")
     share = F.when(F.col("class") == 1, F.col("toxic")).otherwise(1 - F.col("toxic"))
     both = (
         examples.coalesce(examples.count() // EXAMPLES_PER_TASK + 1)
         .withColumn("class", F.explode(F.lit([0, 1])))
         .withColumn("weight", F.col("weight") * share)
     )
-    settings = {"regParam": 1e-5, "elasticNetParam": 0.5, "standardization": False, "maxIter": 100, "tol": 1e-4}
+    settings = {"regParam": penalty, "elasticNetParam": 0.5, "standardization": False, "maxIter": 100, "tol": 1e-4}
     coefficients, intercept = fit_logistic(both, F.col("class"), weightCol="weight", **settings)
     used = np.flatnonzero(coefficients)
     return [cues[index] for index in used], coefficients[used], intercept
@@ -117,12 +120,17 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = GIVEN_VOTERS,
     examples_per_class: int = EXAMPLES_PER_CLASS,
+    max_density: float = MAX_DENSITY,
+    penalty: float = PENALTY,
 ) -> ToxicityModel:
     """Learn from all texts of ``documents`` and from ``labels`` (``doc_id``, ``toxic``) for any number of them.
 
     Word lists and the classifier are each fitted on a random sample of about ``examples_per_class`` whole texts per
     class; votes and the label model cover every text. Labels with a null are ignored, and several for one id are
     averaged. If nothing speaks for toxicity, as in an empty table, the model scores every text 0.
+
+    Every cue that the samples support is tried. One word, however often it is repeated, counts no more than at
+    ``max_density``, and ``penalty`` is the strength of the classifier's elastic net.
     """
     texts = documents.select(document_id(), valid_text())
     labels = texts.limit(0).withColumn("toxic", F.lit(0)) if labels is None else labels
@@ -137,8 +145,9 @@ def fit_toxicity_model(
 
         votes = workspace.materialize(_votes(texts, voters), "votes")
         label_model, posteriors = _posterior_labels(votes, labels, len(voters))
-        classifier = _fit_classifier(_sample(texts, posteriors, examples_per_class, workspace), workspace)
-    return ToxicityModel(*(classifier or ([], np.zeros(0), -np.inf)), voters, label_model)
+        sample = _sample(texts, posteriors, examples_per_class, workspace)
+        classifier = _fit_classifier(sample, max_density, penalty, workspace)
+    return ToxicityModel(*(classifier or ([], np.zeros(0), -np.inf)), voters, label_model, max_density)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

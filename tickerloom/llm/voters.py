@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from tickerloom.llm.cues import MIN_LEAD, STEM_LENGTHS, cue_densities, split_words, telling_cues
 from tickerloom.llm.training import with_features
 
-CANDIDATE_CUES = 2000
 # The densities from which a voter may be set to vote, in order of preference.
 THRESHOLDS = (0.5, 0.75, 0.25, 1.0, 0.1, 1.5)
 
@@ -97,7 +96,7 @@ def _cover(sample: _Sample, allowed: np.ndarray) -> Iterator[int]:
 
 def induce_voters(labelled: DataFrame) -> list[Voter]:
     """A word list for each stem length and one of whole words, from a bounded sample of ``text`` and ``sign``."""
-    cues = telling_cues(labelled, CANDIDATE_CUES)
+    cues = telling_cues(labelled)
     if not cues:
         return []
     sample = _Sample.collected(with_features(labelled, lambda texts: cue_densities(texts, cues)))
