@@ -38,6 +38,23 @@ def test_links_and_groups_equal_all_pairs_over_many_tiles(spark, monkeypatch, de
     assert_rows(found, [(node, int(linked[node].sum()), root, node == root) for node, root in roots.items()])
 
 
+def test_clustered_vectors_visit_few_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 100)
+    shipped, tiles = [], embedding_duplicates._tiles
+
+    def counting(*arguments):
+        shipped.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(200, 64))[rng.integers(200, size=4_000)] + 0.33 * rng.normal(size=(4_000, 64))
+    found = find_embedding_duplicates(documents_of(spark, list(enumerate(points.tolist())), VECTORS))
+    links = (unit(points) @ unit(points).T >= 0.9).sum(axis=1) - 1
+    assert_rows(found.select("vec_id", "n_links"), list(enumerate(links.tolist())))
+    assert sum(shipped) < 1.5 * len(points)
+
+
 def test_axes_are_ordered_and_bounds_drop_only_hopeless_vectors(spark):
     points = clustered(300, 64, 0.97)
     rotated = unit(points) @ principal_axes(documents_of(spark, list(enumerate(points.tolist())), VECTORS), 64)

@@ -4,8 +4,8 @@ Turned onto their principal axes, unit vectors have most of their length in the
 products over those first. By Cauchy-Schwarz, the other dimensions can add at most the product of the two suffix norms,
 so a pair is given up as soon as that can't lift it to the threshold. The rest are confirmed in double precision.
 
-The same bound, for the first axis alone, spares whole tiles: blocks are slabs along that axis, and a vector is sent
-only to slabs within its reach. Equal vectors are compared once. No link is lost, so where vectors have no preferred
+Whole tiles are spared too: blocks are made of cells around centres, and a vector is sent only to the cells that can
+hold a partner. Equal vectors are compared once. No link is lost, so where vectors have neither clusters nor a preferred
 direction the work remains quadratic, in tasks of bounded size.
 """
 
@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import offsets_of
+from tickerloom.functions.draws import uniform
+from tickerloom.llm.batches import list_array, offsets_of
 from tickerloom.llm.components import connected_components, union_find
 from tickerloom.llm.expressions import long_array
+from tickerloom.llm.sphere_cells import Reach, nearest_centres, spread_centres
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import Workspace, materialize, prompt_shuffle_cleanup
 
@@ -30,7 +32,9 @@ BLOCK_VALUES = 1 << 21
 BLOCK_VECTORS = 8192
 PATCH_VECTORS = 512
 FIRST_DIMENSIONS = 16
-ANGLE_BINS = 1024
+# Centres are placed among a sample of at most so many vectors and numbers. They only steer the work.
+SAMPLE_VECTORS = 8192
+SAMPLE_VALUES = 1 << 22
 # Bounds are summed in single precision; this is far more than their rounding error.
 BOUND_SLACK = 1e-3
 
@@ -65,32 +69,44 @@ def principal_axes(vectors: DataFrame, length: int) -> np.ndarray:
     return np.linalg.eigh(sums["moment"].to_numpy().reshape(length, length)).eigenvectors[:, ::-1].copy()
 
 
-def _angle_bin(axis: np.ndarray) -> Column:
-    def bins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            angles = np.arccos(np.clip(_unit(_matrix(vectors)) @ axis, -1, 1))
-            yield pa.array(np.minimum(angles / math.pi * ANGLE_BINS, ANGLE_BINS - 1).astype(np.int32))
+def _in_chunks(vectors: pa.Array) -> Iterator[np.ndarray]:
+    return (_unit(_matrix(vectors[start : start + PATCH_VECTORS])) for start in range(0, len(vectors), PATCH_VECTORS))
 
-    return F.arrow_udf(bins, "int")("embedding")
 
+def _with_cell(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each vector's ``cell`` and its ``closeness``, the cosine with the cell's centre."""
 
-def _tiles(binned: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    @F.arrow_udf("cell long, closeness double")
+    def place(batch: pa.Array) -> pa.Array:
+        found = zip(*[nearest_centres(chunk, centres) for chunk in _in_chunks(batch)])
+        return pa.StructArray.from_arrays(list(map(np.concatenate, found)), ["cell", "closeness"])
+
+    return vectors.withColumn("place", place("embedding")).select(*vectors.columns, "place.*")
+
+
+def _tiles(placed: DataFrame, centres: np.ndarray, threshold: float, block_size: int) -> DataFrame:
     """A copy of each vector for every tile (``low``, ``high``) in which it may find a partner.
 
-    Blocks follow the angle to the first axis. Within a bin of angles they are drawn by lot, which splits a crowd.
+    Blocks follow the cells. Within a cell they are drawn by lot, which splits a crowd. Vectors of another length than
+    the centres have a last cell to themselves.
     """
-    found = dict(binned.groupBy("bin").count().collect())
-    before = long_array(offsets_of([found.get(index, 0) for index in range(ANGLE_BINS)]).tolist())
-    reach = math.ceil(math.acos(threshold) / math.pi * ANGLE_BINS) + 1
-    index = F.col("bin")
+    sizes, rims = np.zeros(len(centres) + 1, np.int64), np.full(len(centres) + 1, np.nan)
+    for cell, size, rim in placed.groupBy("cell").agg(F.count("*"), F.min("closeness")).collect():
+        sizes[cell], rims[cell] = size, rim
+    reach = Reach(centres, rims[:-1], offsets_of(sizes[:-1]), block_size, threshold)
+
+    @F.arrow_udf("array<long>")
+    def blocks_in_reach(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([list_array(*reach.blocks(chunk)) for chunk in _in_chunks(batch)])
 
     def block_at(place: Column) -> Column:
         return F.floor(place / block_size)
 
-    block = block_at(before[index] + F.pmod(F.xxhash64("node"), before[index + 1] - before[index]))
-    first = block_at(before[F.greatest(index - reach, F.lit(0))])
-    last = block_at(before[F.least(index + reach + 1, F.lit(ANGLE_BINS))] - 1)
-    paired = binned.withColumn("block", block).withColumn("other", F.explode(F.sequence(first, last)))
+    start, end = (long_array(offsets_of(sizes).tolist())[(F.col("cell") + step).cast("int")] for step in (0, 1))
+    placed = placed.withColumn("block", block_at(start + F.pmod(F.xxhash64("node"), end - start)))
+    has_centre, own_blocks = F.col("cell") < len(centres), F.sequence(block_at(start), block_at(end - 1))
+    usual = placed.where(has_centre).withColumn("other", F.explode_outer(blocks_in_reach("embedding")))
+    paired = usual.union(placed.where(~has_centre).withColumn("other", F.explode(own_blocks)))
     return paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
 
@@ -155,13 +171,17 @@ def _linked(distinct: DataFrame, threshold: float, workspace: Workspace) -> Data
         return distinct.select("node", F.col("node").alias("root"), F.col("copies").alias("links"))
     is_usual = F.col("length") == commonest.length
     axes = principal_axes(distinct.where(is_usual), commonest.length)
-    usual = distinct.where(is_usual).withColumn("bin", _angle_bin(axes[:, 0]))
-    binned = workspace.materialize(usual.union(distinct.where(~is_usual).withColumn("bin", F.lit(0))), "slabs")
+    drawn = min(SAMPLE_VECTORS, SAMPLE_VALUES // commonest.length + 1)
+    lot = uniform(F.col("node"))
+    sample = distinct.where(is_usual & (lot * commonest["count"] < 2 * drawn + 50)).orderBy(lot).limit(drawn)
+    centres = spread_centres(_unit(_matrix(sample.toArrow()["embedding"])))
+    others = distinct.where(~is_usual).withColumns({"cell": F.lit(len(centres)), "closeness": F.lit(0.0)})
+    placed = workspace.materialize(_with_cell(distinct.where(is_usual), centres).union(others), "cells")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, axes, threshold)
 
-    tiles = _tiles(binned, threshold, min(BLOCK_VECTORS, BLOCK_VALUES // commonest.length + 1))
+    tiles = _tiles(placed, centres, threshold, min(BLOCK_VECTORS, BLOCK_VALUES // commonest.length + 1))
     linked = tiles.groupBy("length", "low", "high").applyInArrow(compare, "node long, root long, links long")
     return workspace.materialize(linked, "vector-links")
 
