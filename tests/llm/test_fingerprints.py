@@ -1,11 +1,13 @@
 """Order MinHash, against the agreement that its definition predicts."""
 
 import random
+import struct
 from collections import Counter
 from itertools import combinations
 from math import comb
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents_of, edited, invented_text, with_clashing_columns
@@ -40,6 +42,34 @@ def test_likeness_follows_edits_order_and_repeats(spark):
         assert share == pytest.approx(concordant_share(left, right), abs=0.06)
 
 
+def spark_hash(*parts):
+    """The little-endian bytes of Spark's xxhash64 of some encoded values."""
+    seed = 42
+    for part in parts:
+        seed = xxhash.xxh64_intdigest(part, seed)
+    return struct.pack("<Q", seed)
+
+
+def plain_fingerprint(text, size=64):
+    words, seen, kmers, entries = text.encode().split(), Counter(), [], []
+    for place in range(max(len(words) - 1, 1)):
+        kmer, _ = struct.unpack("<ii", spark_hash(*words[place : place + 2]))
+        numbered, _ = struct.unpack("<ii", spark_hash(struct.pack("<q", kmer), struct.pack("<i", seen[kmer])))
+        kmers.append((place, numbered))
+        seen[kmer] += 1
+    for origin in range(-(2**31), 2**31, 2**32 // size):
+        least = (sorted(kmers, key=lambda kmer: (kmer[1] - origin) % 2**32) * 2)[:2]
+        _, entry = struct.unpack("<II", spark_hash(*[struct.pack("<q", kmer) for _, kmer in sorted(least)]))
+        entries.append(f"{entry:08X}")
+    return "".join(entries)
+
+
+def test_fingerprints_equal_the_plain_version(spark):
+    rows = list(enumerate(["", "one", "two words", "la " * 40, *[invented_text(size, size) for size in (3, 50, 900)]]))
+    expected = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
+    assert rows_of(fingerprint_documents(documents_of(spark, rows))) == expected
+
+
 def test_odd_rows_have_fingerprints(spark):
     long = "again " * 100_000
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one"), (4, "one"), (None, "two"), (5, long), (6, long)]

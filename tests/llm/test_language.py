@@ -1,5 +1,7 @@
 """Output codes and language identification on made-up languages."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -61,6 +63,25 @@ def test_held_out_texts_are_identified(spark, model):
     assert_rows(predicted.select("doc_id", "lang_pred", "ambiguous"), [(row[0], row[2], False) for row in rows])
 
 
+def test_predictions_equal_plain_decoding(spark, model):
+    rows = [(seed, invented_text(3, seed, sum(SYLLABLES.values(), []))) for seed in range(100)]
+    expected = []
+    for doc_id, text in rows:
+        margins = (ngram_features(pa.array([text])) @ model.coefficients)[0].tolist()
+        odds = [
+            math.prod((1 + math.exp(-bit * margin)) ** -weight for bit, weight, margin in zip(word, weights, margins))
+            for word, weights in zip(model.code, model.bit_weights)
+        ]
+        second, best = (share / sum(odds) for share in sorted(odds)[-2:])
+        expected.append((doc_id, model.languages[np.argmax(odds)], pytest.approx(best, abs=1e-5), best - second < 0.5))
+    assert sorted(rows_of(identify_languages(documents_of(spark, rows), model))) == expected
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = LanguageModel(model.languages, model.code, 0 * model.coefficients, np.ones(model.code.shape))
+    assert_rows(identify_languages(documents_of(spark, [(1, "kalo")]), undecided), [(1, "aa", 0.25, True)])
+
+
 def test_odd_rows_mixtures_and_whole_long_texts(spark, model):
     first, second = (invented_text(3000, 1, SYLLABLES[name]) for name in ("aa", "dd"))
     rows = [(1, None), (2, ""), (3, "12 + 3!"), (3, "12 + 3!"), (None, first), (4, first + f" {second}" * 80)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import itertools
 import os
 import re
 from collections import Counter
@@ -75,6 +76,21 @@ def test_the_source_mix_meets_its_targets(spark, small_data):
     assert ((sources.taken - sources.target).abs() <= sources.most / 2).all()
 
 
+def test_the_source_mix_has_the_sizes_and_targets_of_plain_water_filling(spark, small_data):
+    documents = rows_of(run_sql(small_data, "SELECT doc_id, source, text FROM documents"))
+    documents, sizes = [(doc_id, source, len(text.encode().split())) for doc_id, source, text in documents], Counter()
+    for _, source, size in documents:
+        sizes[source] += size
+    weights, targets, left = dict(zip(sorted(sizes), itertools.cycle((5, 2, 1)))), {}, 1.5 * sizes.total()
+    while full := [source for source in weights if left * weights[source] / sum(weights.values()) > 2 * sizes[source]]:
+        for source in full:
+            targets[source], left = 2 * sizes[source], left - 2 * sizes[source]
+            del weights[source]
+    targets |= {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+    expected = [(doc_id, size, sizes[source], float(targets[source])) for doc_id, source, size in documents]
+    assert_rows(queries.source_mix(spark, small_data).drop("taken"), expected)
+
+
 def test_held_out_languages(spark, small_data):
     truth = dict(rows_of(run_sql(small_data, "SELECT doc_id, lang FROM documents")))
     predicted = rows_of(queries.language_predictions(spark, small_data).where("held_out"), "doc_id", "lang_pred")
