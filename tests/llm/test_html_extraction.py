@@ -1,6 +1,8 @@
 """Reading made-up pages and telling their articles from their sites' templates."""
 
-from itertools import pairwise
+import random
+from itertools import groupby, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,7 +10,9 @@ import pytest
 from tests.llm.corpora import documents_of, invented_text, with_clashing_columns
 from tests.support import assert_rows
 from tickerloom.llm import html_extraction
-from tickerloom.llm.html_extraction import Template, extract_main_text, main_texts, suffix_array
+from tickerloom.llm.html_extraction import Template, extract_main_text, main_texts, repeated_passages
+from tickerloom.llm.page_streams import suffix_array
+from tickerloom.runtime import Workspace, scratch_path
 
 PAGES = "page_id long, url string, html string"
 
@@ -56,6 +60,11 @@ def test_the_suffix_array_sorts_and_groups_by_the_leading_tokens(depth):
         ("<header><h1>Site</h1></header><nav>Home and away</nav><footer>Imprint</footer>", ""),
         ("<article>Body<div class=commentList>Remark</div><div ID=GDPRNotice>Agree</div></article>", "Body"),
         ("<article><h2 id=related-work>Related work</h2><p>Body</article>", "Related work\nBody"),
+        ("<article><p>Body<table class=share-price><tr><td>12 dong</table></article>", "Body\n12 dong"),
+        ("<main><p>Body</p><section id=side-effects>Few</section><div id=related-work>Ann</div>", "Body\nFew\nAnn"),
+        ("<div><h1>Head</h1><p>Body</p><div class=market-share>A third</div></div>", "Head\nBody\nA third"),
+        ("<article>Body<div id=related-reads><a href=/>More</a></div></article><div class=side-notes>x</div>", "Body"),
+        ("<article><h1>One</h1></article><article><h1>Two</h1></article>", "One"),
         ("<pre>x = 1 <span class='token comment'># one</span></pre>", "x = 1 # one"),
         ("<p>At <b class=share-price>12</b> dong<i class=ad>Buy</i><p> <i class=ad-label>Advert</i>", "At 12 dong"),
         ("<p>Let <math><mi>x</mi></math> be <picture><source><img></picture>so<video>No player</video>", "Let x be so"),
@@ -85,6 +94,49 @@ def test_unmarked_adverts_that_rotate_go_and_reprinted_articles_stay():
     assert main_texts(pages, Template()) == ["\n".join(body) for body in bodies]
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+@pytest.mark.parametrize("reprints, others", [(2, 0), (2, 6), (5, 0), (50, 0), (50, 3), (5, 40)])
+@pytest.mark.parametrize("menu", ["<nav>{}</nav>", "<div><a href=/>{}</a></div>", "<div>{}</div>"])
+def test_reprints_under_different_menus_keep_their_text(element, reprints, others, menu):
+    bodies = [article(0)] * reprints + [article(seed) for seed in range(1, others + 1)]
+    pages = [
+        f"{menu.format(invented_text(4, 500 + seed))}<{element}><h1>{title}</h1><p>{'<p>'.join(rest)}</{element}>"
+        for seed, (title, *rest) in enumerate(bodies)
+    ]
+    assert main_texts(pages, Template()) == ["\n".join(body) for body in bodies]
+
+
+def test_a_doubtful_block_goes_once_it_repeats():
+    pages = [f"<article><p>{article(seed)[1]}</p><div id=share-this>Pass it on</div></article>" for seed in range(2)]
+    assert main_texts(pages, Template()) == [article(seed)[1] for seed in range(2)]
+
+
+def test_repeats_over_many_shards_equal_a_plain_search_of_each_host(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", 4)
+    monkeypatch.setattr(html_extraction, "BUCKET_BYTES", 5_000)
+    rng, length = random.Random(1), Template().tokens
+    stock = [invented_text(size, size).split() for size in (9, 10, 11, 25, 60)]
+    pages = []
+    for page_id in range(60):
+        excerpts = [[*passage[rng.choice([0, 0, 3]) :], f"own{page_id}"] for passage in rng.choices(stock, k=3)]
+        pages.append((page_id, f"http://host{page_id % 2}.test/{page_id % 3}/a", ["<p>", *sum(excerpts, [])]))
+
+    expected = []
+    for page_id, url, tokens in pages:
+        rivals = [f" {' '.join(other)} " for other_id, _, other in pages if other_id % 2 == page_id % 2]
+        runs = [f" {' '.join(tokens[start : start + length])} " for start in range(len(tokens) - length + 1)]
+        for count, starts in groupby(range(len(runs)), lambda start: sum(runs[start] in rival for rival in rivals)):
+            starts = list(starts)
+            expected += [(page_id, url, " ".join(tokens[starts[0] : starts[-1] + length]), count)] * (count > 1)
+    assert max(len(passage.split()) for _, _, passage, _ in expected) >= 57
+
+    rows = [(page_id, url, "<p>" + " ".join(tokens[1:])) for page_id, url, tokens in pages]
+    before = set((scratch := Path(scratch_path(spark, "any")).parent).glob("*"))
+    with Workspace(spark) as workspace:
+        assert_rows(repeated_passages(documents_of(spark, rows, PAGES), store=workspace.materialize), expected)
+    assert set(scratch.glob("*")) == before
+
+
 def test_each_shard_of_a_large_host_finds_its_unmarked_template(spark, monkeypatch):
     monkeypatch.setattr(html_extraction, "SHARD_PAGES", 30)
     rows = [(seed, f"http://big.test/{seed}", unmarked_page(seed, "All the news that fits")) for seed in range(150)]

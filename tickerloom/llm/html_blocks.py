@@ -23,6 +23,13 @@ FURNITURE_WORDS = set(
     " consent contentinfo cookie cookies dialog foot footer menu modal nav navbar navigation newsletter notice popup"
     " promo related replies reply share side sidebar social sponsor sponsored subscribe widget".split()
 )
+# Those of them that also end names of ordinary content, like market-share, and words that only say where an element is.
+EVERYDAY_WORDS = {"foot", "related", "share", "side", "social"}
+LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box button buttons container content inline inner item label left"
+    " links list main outer panel post posts right section signup site slot stories text thread top unit wrap"
+    " wrapper".split()
+)
 HEADER_WORDS = {"header", "masthead", "topbar"}
 # A name that starts with one of these, like has-sidebar or tag-social, doesn't say what its element is.
 QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
@@ -39,7 +46,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 ARTICLE, MAIN, HEADING, HEADER, FURNITURE, OTHER = "article", "main", "heading", "header", "furniture", "other"
-# An inline element with a name like share-price or ad-label: part of its sentence, but furniture if it stands alone.
+# An element with a name like share-price or side-effects. Inline it is part of its sentence, but furniture if it stands
+# alone. Otherwise it is furniture, unless it lies within the article and has mostly unique text that isn't linked.
 DOUBTFUL = "doubtful"
 
 
@@ -62,15 +70,21 @@ class Region:
     end: int = 0
 
 
-def _names(element: str, values: dict[str, str]) -> list[set[str]]:
+def _names(element: str, values: dict[str, str]) -> list[list[str]]:
     """The words of each class, id and role that says what an element is. A heading's id only repeats its text."""
     keys = ("class", "role") if element in HEADINGS else ("class", "id", "role")
     names = (" ".join(NAME_WORD.findall(name)).lower().split() for key in keys for name in values.get(key, "").split())
-    return [set(words) for words in names if words and words[0] not in QUALIFIERS]
+    return [words for words in names if words and words[0] not in QUALIFIERS]
+
+
+def _names_furniture(words: list[str]) -> bool:
+    """Whether a name, less its layout words, is all about furniture or ends in a word that can mean nothing else."""
+    telling = [word for word in words if word not in LAYOUT_WORDS]
+    return bool(telling) and (FURNITURE_WORDS.issuperset(telling) or telling[-1] in FURNITURE_WORDS - EVERYDAY_WORDS)
 
 
 def _kind(name: str, attributes: str, in_code: bool) -> str:
-    names = [{name}] if name == HEADER else []
+    names = [[name]] if name == HEADER else []
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value for key, value in ATTRIBUTE.findall(attributes)}
         if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
@@ -83,7 +97,8 @@ def _kind(name: str, attributes: str, in_code: bool) -> str:
     if name in FURNITURE_TAGS:
         return FURNITURE
     if words & FURNITURE_WORDS:
-        return DOUBTFUL if name in INLINE and not any(map(FURNITURE_WORDS.issuperset, names)) else FURNITURE
+        is_certain = FURNITURE_WORDS.issuperset if name in INLINE else _names_furniture
+        return FURNITURE if any(map(is_certain, names)) else DOUBTFUL
     if name in (ARTICLE, MAIN):
         return name
     return HEADING if name == "h1" else HEADER if words & HEADER_WORDS else OTHER
@@ -140,7 +155,7 @@ class _Reader:
     def _count(self, region: Region, change: int) -> None:
         self._depths[region.name] += change
         self._mutes += change * (region.kind == FURNITURE and region.name in INLINE)
-        self._doubts += change * (region.kind == DOUBTFUL)
+        self._doubts += change * (region.kind == DOUBTFUL and region.name in INLINE)
 
     def _close(self) -> str:
         region = self._open.pop()

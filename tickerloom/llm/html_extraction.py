@@ -1,351 +1,228 @@
 """The main text of web pages, by a suffix array over the pages of each host.
 
 A site wraps all its articles in one template. So the tags and words of a host's pages are laid end to end and their
-suffixes sorted; runs of tokens that recur on many distinct pages cover the template, and the unique runs remain.
-Repetition can't reveal adverts, menus and comments that differ on every page, so what the markup itself declares to be
-such goes too, as does all that lies outside the element with the most unique text.
+suffixes sorted; the long substrings that recur on many distinct pages cover the template, and the unique runs remain.
 
-A host's pages are dealt at random into shards of bounded size, so a host with a third of all pages is just many tasks.
-Each shard sorts its own suffixes and reports every run by its 64-bit hash. The page counts are summed over the host
-and over each of its sections and sent back, so no text depends on how the pages were dealt.
+Pages are parsed and suffix-sorted once, where they lie, in shards of bounded size, so a host with a third of all pages
+is just many tasks. Each shard reports the intervals of its suffix array by 64-bit hashes that include the host. Their
+page counts are summed over the host and over each of its sections and sent back, so no text depends on the shards.
 """
 
 import hashlib
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import accumulate, chain, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import hash_ranges, offsets_of, owners_of, run_offsets, scramble, text_bytes
+from tickerloom.llm.batches import offsets_of, owners_of, slices
 from tickerloom.llm.expressions import valid_text
-from tickerloom.llm.html_blocks import ARTICLE, FURNITURE, HEADER, HEADING, MAIN, OTHER, Block, Page, Region, read_page
-from tickerloom.llm.parcels import deal, pack, unpack, width_of
+from tickerloom.llm.html_blocks import Block, Page, Region, read_page
+from tickerloom.llm.html_content import Template, identity, main_text
+from tickerloom.llm.page_streams import PageStream, Repeats, stream_lines
+from tickerloom.llm.parcels import deal, parcel_order, per_bucket, unpack
 from tickerloom.llm.url_filter import host_of, path_of
-from tickerloom.runtime import broadcast_if_small, materialize, prompt_shuffle_cleanup
+from tickerloom.operators.joins import join_null_safe
+from tickerloom.runtime import Store, broadcast_if_small, materialize, prompt_shuffle_cleanup, spread, task_count
 
 # A shard holds about this many pages, or fewer if they would have more bytes than this.
-SHARD_PAGES = 128
-SHARD_BYTES = 8 << 20
-# A host's runs are summed in one bucket for about so many bytes of its pages.
-BUCKET_BYTES = 2 << 20
-# The hashes outweigh the pages, so they are shuffled in this many parts, one after another.
-PASSES = 3
+SHARD_PAGES = 2048
+SHARD_BYTES = 2 << 20
+# The hashes outweigh the pages, so they are shuffled in this many parts, one after another. Within a part, a task sums
+# those from about so many bytes of tags and words.
+PASSES = 4
+BUCKET_BYTES = 8 << 20
 # The columns that name the groups of pages within which runs are counted.
 SCOPES = ("host", "section")
 # A section is a path's first folder. After a language code, as in /en/sport/, the next belongs to it unless numbered.
 SECTION = r"\A(/[a-z]{2}(?:[-_][A-Za-z]{2})?/[^/\d]+|/[^/]+)/."
-# A run's hash and its number of pages in each scope, in bytes.
-TOTAL_WIDTHS = (8, *[5] * len(SCOPES))
-# A block counts as repeated, or as a link, if so much of it is.
-COVERED_SHARE = 0.8
-# An article element without a heading stands for the page if it has this much of its unique text.
-ARTICLE_SHARE = 0.25
-# Elements that hold only a part of an article, however large.
-PARTS = set("blockquote dl li ol p pre section table tbody tr ul".split())
-# Elements that may wrap the article, whatever their classes say.
-WRAPPERS = {"article", "div", "form", "main", "section"}
-
-
-@dataclass(frozen=True)
-class Template:
-    """When text that runs of ``tokens`` tags and words share with other pages of its host is boilerplate.
-
-    Around the page's main paragraphs, ``pages`` distinct pages are enough. Articles get reprinted and quoted, so among
-    those paragraphs it takes a ``share`` of all pages too, and within an article element nearly all. These shares
-    are taken of the host and of the page's section, where they must come to ``article_pages`` pages at least.
-    """
+# The bytes of a run's section and of its number of pages in each scope. They repeat, so they travel apart from the
+# hashes and compress to almost nothing. So does a reply, which names a run by the step from the last in its parcel.
+COUNT_WIDTHS = (8, 2, 2)
+TOTAL_WIDTHS = (4, 5, 5)
 
-    tokens: int = 5
-    pages: int = 2
-    share: float = 0.25
-    article_pages: int = 5
-    article_share: float = 0.9
-
-
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions sorted by their next ``depth`` tokens, and the offsets of the intervals that agree in all those."""
-    ranks, span = tokens.astype(np.int64) + 1, 1
-    while True:
-        offset = min(span, depth - span)
-        keys = ranks << 32 | np.concatenate([ranks, np.zeros(offset, np.int64)])[offset:]
-        order = np.argsort(keys)
-        intervals = run_offsets(keys[order])
-        span += offset
-        if span == depth or len(intervals) > len(tokens):
-            return order, intervals
-        ranks[order] = owners_of(intervals) + 1
-
-
-class _Runs:
-    """The runs of ``length`` tags and words in some pages."""
-
-    def __init__(self, pages: list[Page], length: int):
-        lines = chain.from_iterable((" ".join(block.tags), block.text) for page in pages for block in page.blocks)
-        words = pc.split_pattern(pa.array(lines, pa.string()), " ")
-        coded = words.values.dictionary_encode()
-        self._length, self._tokens, self._lines = length, coded.indices.to_numpy(), words.offsets.to_numpy()
-        self._blocks = offsets_of([len(page.blocks) for page in pages])
-        page_offsets = self._lines[2 * self._blocks]
-        self._pages = owners_of(page_offsets)
-        self._fits = np.arange(len(self._tokens)) + length <= page_offsets[self._pages + 1]
-
-        # A block without tags leaves an empty token, so each is hashed with a space after it.
-        data, offsets = text_bytes(pc.binary_join_element_wise(coded.dictionary, "", " "))
-        hashed = hash_ranges(data, offsets[:-1], offsets[1:])[self._tokens]
-        self._hashes = hashed
-        for step in range(1, length):
-            self._hashes = scramble(self._hashes) ^ np.roll(hashed, -step)
-
-    def tally(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every distinct run, and how many of the pages that each row of ``counted`` marks have it."""
-        order, intervals = suffix_array(self._tokens, self._length)
-        runs = np.empty_like(order)
-        runs[order] = owners_of(intervals)
-        sightings = np.sort(runs[self._fits] << 32 | self._pages[self._fits])
-        sightings = sightings[run_offsets(sightings)[:-1]]
-        starts = run_offsets(sightings >> 32)[:-1]
-        counts = np.add.reduceat(counted[:, sightings & 0xFFFFFFFF], starts, axis=1, dtype=np.int64)
-        return self._hashes[order[intervals[sightings[starts] >> 32]]], counts
-
-    def support(self, hashes: np.ndarray, counts: np.ndarray) -> list[list[list[int]]]:
-        """By page, row of ``counts`` and block, how many pages share the runs that cover it; at least its own."""
-        places = pc.index_in(pa.array(self._hashes), pa.array(hashes)).fill_null(len(hashes)).to_numpy()
-        shared_by = np.pad(counts, ((0, 0), (0, 1)))[:, places] * self._fits
-        support = shared_by.copy()
-        for step in range(1, self._length):
-            np.maximum(support[:, step:], shared_by[:, :-step], out=support[:, step:])
-
-        ascending = np.sort(owners_of(self._lines) << 32 | support) & 0xFFFFFFFF
-        starts, ends = self._lines[1::2], self._lines[2::2]
-        of_blocks = np.maximum(ascending[:, ends - np.ceil(COVERED_SHARE * (ends - starts)).astype(int)], 1)
-        return [of_blocks[:, start:end].tolist() for start, end in pairwise(self._blocks)]
-
-
-def _within(regions: list[Region], count: int) -> list[bool]:
-    """Whether each of ``count`` blocks lies in any of the regions."""
-    changes = [0] * (count + 1)
-    for region in regions:
-        changes[region.start] += 1
-        changes[region.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
-class _Totals:
-    """Sums of a number per block over regions."""
-
-    def __init__(self, values: list[int]):
-        self._before = [0, *accumulate(values)]
-        self.whole = self._before[-1]
-
-    def of(self, region: Region) -> int:
-        return self._before[region.end] - self._before[region.start]
-
-
-def _of_kind(page: Page, *kinds: str) -> list[Region]:
-    return [region for region in page.regions if region.kind in kinds]
-
-
-def _furniture(page: Page, unique: _Totals) -> list[bool]:
-    """Blocks in marked furniture. An article's own header isn't, nor is what merely wraps the article."""
-    count = len(page.blocks)
-    in_article = _within(_of_kind(page, ARTICLE, MAIN), count)
-    central = _Totals(_within(_of_kind(page, HEADING, MAIN), count))
-    headings, articles = (_Totals(_within(_of_kind(page, kind), count)) for kind in (HEADING, ARTICLE))
-    lead = next((article for article in _of_kind(page, ARTICLE) if headings.of(article) == headings.whole > 0), None)
-
-    def is_wrapper(part: Region) -> bool:
-        if lead and part.name in WRAPPERS and part.start <= lead.start and lead.end <= part.end:
-            return True
-        has_centre = central.of(part) or (part.name == "form" and articles.of(part))
-        return bool(has_centre) and 2 * unique.of(part) > unique.whole
-
-    marked = _of_kind(page, FURNITURE) + [region for region in _of_kind(page, HEADER) if not in_article[region.start]]
-    return _within([part for part in marked if not is_wrapper(part)], count)
-
-
-def _densest(regions: list[Region], totals: _Totals) -> Region:
-    """Of nested regions, given innermost first, the one with the most text in paragraphs of its own."""
-    outermost: list[Region] = []
-    own_text = []
-    for region in regions:
-        own_text.append(totals.of(region))
-        while outermost and outermost[-1].start >= region.start:
-            own_text[-1] -= totals.of(outermost.pop())
-        outermost.append(region)
-    return regions[own_text.index(max(own_text))]
-
-
-def _content(page: Page, totals: _Totals, headed: _Totals) -> tuple[Region, Region]:
-    """The element with the main paragraphs, and the one around it whose text is the page's.
-
-    Both are the heaviest article, if there is one. Otherwise the first is the densest element, and the second the least
-    that adds the page's own heading or, without one, holds two thirds of the text.
-    """
-    best = max(_of_kind(page, ARTICLE), key=lambda region: (headed.of(region) > 0, totals.of(region)), default=None)
-    if best and (headed.of(best) or totals.of(best) > ARTICLE_SHARE * totals.whole):
-        return best, best
-
-    containers = [region for region in page.regions if region.end - region.start > 1 and region.name not in PARTS]
-    containers.append(Region("html", OTHER, 0, len(page.blocks)))
-    core = _densest(containers, totals)
-    return core, next(
-        region
-        for region in containers
-        if region.start <= core.start and region.end >= core.end
-        if region.kind == MAIN or (headed.of(region) if headed.whole else 3 * totals.of(region) >= 2 * totals.whole)
-    )
-
-
-def _main_text(page: Page, supports: list[list[int]], template: Template, distinct: list[int]) -> str:
-    (support, section_support), (host_pages, section_pages) = supports, distinct
-    # Text on n pages counts an nth on each, so an article that is reprinted in full can still be found.
-    weights = [1 + (len(block.text) - block.linked) // pages for block, pages in zip(page.blocks, support)]
-    furniture = _furniture(page, _Totals(weights))
-    weights = [0 if gone else weight for weight, gone in zip(weights, furniture)]
-    common = max(template.pages, template.share * host_pages)
-    headings = _within(_of_kind(page, HEADING), len(weights))
-    headings = [heads and not gone and pages < common for heads, gone, pages in zip(headings, furniture, support)]
-    core, content = _content(page, _Totals(weights), _Totals(headings))
-
-    def is_own(index: int) -> bool:
-        block = page.blocks[index]
-        if content.kind == ARTICLE:
-            return support[index] < max(template.article_pages, template.article_share * host_pages)
-        limit = common if headings[index] or core.start <= index < core.end else template.pages
-        return support[index] < limit and (headings[index] or block.linked < COVERED_SHARE * len(block.text))
-
-    kept = [index for index in range(content.start, content.end) if not furniture[index] and is_own(index)]
-    share = template.article_share if content.kind == ARTICLE else template.share
-    own = [index for index in kept if section_support[index] < max(template.article_pages, share * section_pages)]
-    text, own_text = ("\n".join(page.blocks[index].text for index in indices) for indices in (kept, own))
-    # A folder whose pages share their heading and most of their text holds versions of one article, not a template.
-    return own_text if any(headings[index] for index in own) or 2 * len(own_text) > len(text) else text
-
-
-def _digest(lines: Iterator[str]) -> int:
+_LISTS = (*SCOPES, "blocks", "identity", "variant")
+_PACKED = ("lines", "back_references", "structure")
+
+
+def _digest(lines: Iterable[str]) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join(lines).encode(), digest_size=8).digest(), signed=True)
 
 
 def _digests(page: Page) -> tuple[int, int]:
-    """Of the text that a page shows, and of its tags. Among copies, the one with the least of the latter counts."""
-    return _digest(block.text for block in page.blocks), _digest(" ".join(block.tags) for block in page.blocks)
+    """Of what makes pages copies, and of all tags and words. Among copies, the least of the latter is counted."""
+    return _digest(identity(page)), _digest(line for block in page.blocks for line in (*block.tags, block.text))
 
 
 def main_texts(sources: list[str | None], template: Template) -> list[str]:
-    """The main text of each of one host's pages, taken as one section. Pages that show the same text count as one."""
-    pages = [read_page(source or "") for source in sources]
+    """The main text of each of a few pages that make up one host and section."""
+    pages, nowhere = [read_page(source or "") for source in sources], [0] * len(sources)
     ranked = sorted(((*_digests(page), index) for index, page in enumerate(pages)), reverse=True)
-    distinct = list({shown: index for shown, _, index in ranked}.values())
-    runs = _Runs(pages, template.tokens)
-    supports = runs.support(*runs.tally(np.isin([range(len(pages))], distinct)))
-    return [_main_text(page, support * 2, template, [len(distinct)] * 2) for page, support in zip(pages, supports)]
+    distinct = list({known_by: index for known_by, _, index in ranked}.values())
+    blocks = [len(page.blocks) for page in pages]
+    stream = PageStream(stream_lines(pages, template.tokens), blocks, nowhere, nowhere, template.tokens)
+    back_references = stream.back_references()
+    *_, totals = stream.tally(back_references, np.isin([range(len(pages))], distinct))
+    supports = stream.support(*stream.repeats(back_references, totals))
+    return [main_text(page, [support] * 2, [len(distinct)] * 2, template) for page, support in zip(pages, supports)]
+
+
+def _make_shard(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """One row for all these pages."""
+    listed = rows.sort_by([(scope, "ascending") for scope in SCOPES]).to_pydict()
+    pages = [read_page(source or "") for source in listed["html"]]
+    listed["blocks"], lines = [len(page.blocks) for page in pages], stream_lines(pages, length)
+    listed["identity"], listed["variant"] = zip(*map(_digests, pages))
+    back_references = PageStream(lines, listed["blocks"], listed["host"], listed["section"], length).back_references()
+
+    linked = [block.linked for page in pages for block in page.blocks]
+    regions = [[list(vars(region).values()) for region in page.regions] for page in pages]
+    structure = json.dumps([listed["page_id"], listed["url"], linked, regions]).encode()
+    packed = [pa.Codec("zstd", 7).compress(part, asbytes=True) for part in (lines, back_references, structure)]
+    shard = {name: listed[name] for name in _LISTS} | dict(zip(_PACKED, packed)) | {"size": len(lines)}
+    return pa.RecordBatch.from_pylist([shard])
 
 
-def _read_shard(rows: pa.Table) -> pa.Table:
-    """One row for all pages of a shard, which are parsed only here."""
-    pages = [read_page(source or "") for source in rows["html"].to_pylist()]
-    parts = [[[list(vars(part).values()) for part in kind] for kind in (page.blocks, page.regions)] for page in pages]
-    content = json.dumps([rows["page_id"].to_pylist(), rows["url"].to_pylist(), parts], ensure_ascii=False).encode()
-    shown, markup = zip(*map(_digests, pages))
-    packed = pa.Codec("zstd", 3).compress(content, asbytes=True)
-    shard = {"shown": shown, "markup": markup, "size": len(content), "content": packed}
-    return pa.Table.from_pylist([{scope: rows[scope][0].as_py() for scope in SCOPES} | shard])
+def _unpacked(shard: dict, name: str) -> bytes:
+    return pa.input_stream(pa.py_buffer(shard[name]), compression="zstd").read()
 
 
-def _open_shard(shard: dict) -> tuple[list[int | None], list[str | None], list[Page]]:
-    """The ids, urls and pages in a row of ``_read_shard``."""
-    ids, urls, parts = json.loads(pa.decompress(shard["content"], shard["size"], "zstd", asbytes=True))
-    pages = [Page([Block(*part) for part in blocks], [Region(*part) for part in regions]) for blocks, regions in parts]
-    return ids, urls, pages
+def _stream(shard: dict, length: int) -> tuple[PageStream, np.ndarray]:
+    stream = PageStream(_unpacked(shard, "lines"), shard["blocks"], shard["host"], shard["section"], length)
+    return stream, np.frombuffer(_unpacked(shard, "back_references"), "<u4")
 
 
-def _shards(pages: DataFrame) -> DataFrame:
-    """The parsed pages as a stored table with one numbered row for each shard."""
-    rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
+def _pages(shard: dict) -> tuple[pa.Table, list[Page]]:
+    """The ``page_id`` and ``url`` of a shard's pages, and the pages without their tags."""
+    ids, urls, linked, regions = json.loads(_unpacked(shard, "structure"))
+    texts = _unpacked(shard, "lines").decode().split("\n")[1::2]
+    blocks = (Block(text, links, []) for text, links in zip(texts, linked))
+    pages = [
+        Page(list(islice(blocks, count)), [Region(*region) for region in own])
+        for count, own in zip(shard["blocks"], regions)
+    ]
+    return pa.table({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string())}), pages
+
+
+def _shards(pages: DataFrame, length: int) -> DataFrame:
+    """The parsed pages, with one numbered row for each shard. The numbers hold only once the rows are stored."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_make_shard(rows, length) for rows in slices(batches, "html", SHARD_BYTES, SHARD_BYTES // SHARD_PAGES))
+
+    rows = spread(pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html")))
     rows = rows.withColumn("host", F.xxhash64(host_of(F.col("url"))))
     rows = rows.withColumn("section", F.xxhash64("host", F.regexp_extract(path_of(F.col("url")), SECTION, 1)))
-    load = F.count("*") / SHARD_PAGES + F.coalesce(F.sum(F.octet_length("html")), F.lit(0)) / SHARD_BYTES
-    large = materialize(rows.groupBy(*SCOPES).agg(F.ceil(load).alias("shards")).where("shards > 1"), "large-sections")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    dealt = rows.join(broadcast_if_small(large), list(SCOPES), "left").withColumn("shard", shard)
-    scopes = ", ".join(f"{scope} long" for scope in SCOPES)
-    schema = f"{scopes}, shown array<long>, markup array<long>, size long, content binary"
-    shards = dealt.groupBy(*SCOPES, "shard").applyInArrow(_read_shard, schema)
-    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()), "page-shards")
+    columns = [*[f"{name} array<long>" for name in _LISTS], *[f"{name} binary" for name in _PACKED], "size long"]
+    return rows.mapInArrow(make, ", ".join(columns)).withColumn("shard", F.monotonically_increasing_id())
 
 
 def _census(shards: DataFrame) -> DataFrame:
-    """For each shard, its host's ``buckets`` and, by scope, its ``counted`` pages and all ``distinct`` ones."""
-    buckets = shards.groupBy("host").agg(F.ceil(F.sum("size") / BUCKET_BYTES).alias("buckets"))
-    census = shards.select(*SCOPES, "shard").join(buckets, "host")
-    pages = shards.select(*SCOPES, "shard", F.posexplode(F.arrays_zip("shown", "markup")).alias("index", "page"))
-    for scope in SCOPES:
-        firsts = pages.groupBy(scope, "page.shown").agg(F.min(F.struct("page.markup", "shard", "index")).alias("first"))
-        counted = firsts.groupBy("first.shard").agg(F.collect_list("first.index").alias(f"{scope}_counted"))
-        distinct = firsts.groupBy(scope).agg(F.count("first").alias(f"{scope}_distinct"))
-        census = census.join(distinct, scope).join(counted, "shard", "left")
-    by_scope = [F.array(*[f"{scope}_{name}" for scope in SCOPES]).alias(name) for name in ("counted", "distinct")]
-    return materialize(census.select("shard", "buckets", *by_scope), "shard-census")
-
-
-def _shared_runs(shards: DataFrame, length: int, most_pages: int, part: int) -> DataFrame:
-    """For each ``shard``, parcels with the totals of its runs that several pages have, in one part of the hashes."""
-    widths = (8, *[width_of(most_pages)] * len(SCOPES))
+    """Each shard's ``counted`` pages, as cells of a table of pages by scope, and its groups' ``distinct`` pages."""
+    listed = F.posexplode(F.arrays_zip(*SCOPES, "identity", "variant")).alias("index", "page")
+    scopes = F.posexplode(F.array(*[f"page.{scope}" for scope in SCOPES])).alias("scope", "group")
+    pages, group = shards.select("shard", listed).select("*", scopes), ["scope", "group"]
+    firsts = pages.groupBy(*group, "page.identity").agg(F.min(F.struct("page.variant", "shard", "index")).alias("one"))
+    cell = F.col("one.index") * len(SCOPES) + F.col("scope")
+    counted = firsts.groupBy("one.shard").agg(F.collect_list(cell).alias("counted"))
+    sizes = join_null_safe(pages.select("shard", *group).distinct(), firsts.groupBy(*group).count(), group)
+    distinct = F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("distinct")
+    return sizes.groupBy("shard").agg(distinct).join(counted, "shard", "left")
+
+
+def _shared_runs(shards: DataFrame, length: int, buckets: int, part: int) -> DataFrame:
+    """For each ``shard`` and ``route``, the ``totals`` of those runs in one part that several pages have."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            *_, pages = _open_shard(shard)
-            counted = np.array([np.isin(range(len(pages)), indices or []) for indices in shard["counted"]])
-            hashes, counts = _Runs(pages, length).tally(counted)
-            due = hashes % PASSES == part
-            buckets, parcels = deal([hashes[due], *counts[:, due]], widths, hashes[due] // PASSES % shard["buckets"])
-            sender = {name: np.full(len(buckets), shard[name], np.int64) for name in (*SCOPES, "shard")}
-            yield pa.record_batch(sender | {"bucket": buckets, "parcel": parcels})
+            counted = np.zeros((len(shard["blocks"]), len(SCOPES)), bool)
+            counted.put(shard["counted"] or [], True)
+            stream, back_references = _stream(shard, length)
+            hashes, sections, counts = stream.tally(back_references, counted.T, part, PASSES)
+            routes = hashes // PASSES % buckets
+            (used, named), (_, tallied) = deal([hashes], [8], routes), deal([sections, *counts], COUNT_WIDTHS, routes)
+            sender = np.full(len(used), shard["shard"])
+            yield pa.record_batch({"bucket": used, "shard": sender, "hashes": named, "counts": tallied})
 
     def total(mail: pa.Table) -> pa.Table:
-        (hashes, *counts), offsets = unpack(mail["parcel"], widths)
-        senders, totals = owners_of(offsets), []
-        for scope, pages in zip(SCOPES, counts):
-            keys = hashes ^ mail[scope].to_numpy().view(np.uint64)[senders]
-            runs = pa.array(keys).dictionary_encode().indices.to_numpy()
-            totals.append(np.bincount(runs, pages).astype(np.int64)[runs])
-        shared = np.flatnonzero(np.max(totals, axis=0) > 1)
-        offsets = run_offsets(senders[shared])
-        parcels = pack([field[shared] for field in (hashes, *totals)], TOTAL_WIDTHS, offsets)
-        return pa.table({"shard": mail["shard"].take(senders[shared[offsets[:-1]]]), "parcel": parcels})
-
-    address = ", ".join(f"{name} long" for name in (*SCOPES, "shard", "bucket"))
-    mail = shards.mapInArrow(report, f"{address}, parcel binary")
-    return materialize(mail.groupBy("host", "bucket").applyInArrow(total, "shard long, parcel binary"), "shared-runs")
-
-
-def extract_main_text(pages: DataFrame, template: Template = Template()) -> DataFrame:
+        (hashes,), offsets = unpack(mail["hashes"], [8])
+        (sections, *counts), _ = unpack(mail["counts"], COUNT_WIDTHS)
+        runs = [pa.array(keys).dictionary_encode().indices.to_numpy() for keys in (hashes, hashes ^ sections)]
+        totals = np.array([np.bincount(numbers, pages)[numbers] for numbers, pages in zip(runs, counts)], np.int64)
+        shared = np.flatnonzero(totals.max(axis=0) > 1)
+        senders = owners_of(offsets)[shared]
+        steps = np.minimum(np.diff(shared, prepend=0), shared - offsets[senders])
+        answered, replies = deal([steps, *totals[:, shared]], TOTAL_WIDTHS, senders)
+        routes = mail["bucket"].to_numpy()[answered] * PASSES + part
+        return pa.table({"shard": mail["shard"].take(answered), "route": routes, "totals": replies})
+
+    schema = "bucket long, shard long, hashes binary, counts binary"
+    mail = shards.drop("structure", "distinct").mapInArrow(report, schema)
+    return per_bucket(mail, buckets, total, "shard long, route long, totals binary")
+
+
+def _totals(hashes: np.ndarray, replies: pa.Table, buckets: int) -> np.ndarray:
+    """By scope, the pages of each of a shard's distinct runs; 0 where no other page has it."""
+    routes = (hashes % (PASSES * buckets)).astype(np.int64)
+    order = parcel_order(routes)
+    (steps, *counts), offsets = unpack(replies["totals"], TOTAL_WIDTHS)
+    walked = offsets_of(steps)
+    starts = np.searchsorted(routes[order], replies["route"].to_numpy()) - walked[offsets[:-1]]
+    totals = np.zeros((len(SCOPES), len(hashes)), np.int64)
+    totals[:, order[starts[owners_of(offsets)] + walked[1:]]] = counts
+    return totals
+
+
+def _with_repeats(
+    pages: DataFrame, length: int, store: Store, use: Callable[[dict, PageStream, list[Repeats]], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``use`` to every shard, its stream and its repeats in each scope."""
+
+    def apply(shard_row: pa.Table, mail: pa.Table) -> pa.Table:
+        (shard,) = shard_row.to_pylist()
+        stream, back_references = _stream(shard, length)
+        totals = _totals(stream.distinct_hashes(back_references), mail, buckets)
+        return use(shard, stream, stream.repeats(back_references, totals))
+
+    with prompt_shuffle_cleanup(pages.sparkSession):
+        shards = store(_shards(pages, length), "page-shards")
+        buckets = task_count(pages.sparkSession, shards.select(F.sum("size")).first()[0] or 0, BUCKET_BYTES, 1 << 16)
+        census = broadcast_if_small(store(_census(shards), "shard-census"))
+        shards = shards.drop("identity", "variant").join(census, "shard")
+        parts = [store(_shared_runs(shards, length, buckets, part), "shared-runs") for part in range(PASSES)]
+    return shards.groupBy("shard").cogroup(reduce(DataFrame.union, parts).groupBy("shard")).applyInArrow(apply, schema)
+
+
+def extract_main_text(pages: DataFrame, template: Template = Template(), store: Store = materialize) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     The text is the kept blocks in page order, one per line. Pages are read in full; null or empty HTML gives empty
-    text. Urls that are null or have no host count as one host. Copies of a page are no evidence of a template, so
-    repeated rows keep their text. Null ids stay null, and an empty table gives no rows.
+    text, and of two equally weighty articles the first is taken. Urls that are null or have no host count as one host.
+    Copies and reprints of an article are no evidence of a template, so they keep their text, as do repeated rows. Null
+    ids stay null, and an empty table gives no rows.
+
+    The result reads tables in the shared folder. With a workspace's ``store`` they are removed when that is closed.
     """
 
-    def extract(shard_row: pa.Table, mail: pa.Table) -> pa.Table:
-        (shard,) = shard_row.to_pylist()
-        ids, urls, read = _open_shard(shard)
-        (hashes, *totals), _ = unpack(mail["parcel"], TOTAL_WIDTHS)
-        supports = _Runs(read, template.tokens).support(hashes, np.array(totals, np.int64))
-        texts = [_main_text(page, support, template, shard["distinct"]) for page, support in zip(read, supports)]
-        return pa.table({"page_id": pa.array(ids, pa.int64()), "url": pa.array(urls, pa.string()), "text": texts})
+    def extract(shard: dict, stream: PageStream, repeats: list[Repeats]) -> pa.Table:
+        (names, read), sizes = _pages(shard), dict(shard["distinct"])
+        distinct = zip(*[map(sizes.get, shard[scope]) for scope in SCOPES])
+        judged = zip(read, zip(*map(stream.support, repeats)), distinct)
+        return names.append_column("text", pa.array([main_text(*page, template) for page in judged]))
 
-    with prompt_shuffle_cleanup(pages.sparkSession):
-        shards = _shards(pages)
-        most_pages = shards.select(F.max(F.size("shown"))).first()[0] or 0
-        shards = shards.drop("shown", "markup").join(broadcast_if_small(_census(shards)), "shard")
-        parts = [_shared_runs(shards, template.tokens, most_pages, part) for part in range(PASSES)]
-    with_totals = shards.groupBy("shard").cogroup(reduce(DataFrame.union, parts).groupBy("shard"))
-    return with_totals.applyInArrow(extract, "page_id long, url string, text string")
+    return _with_repeats(pages, template.tokens, store, extract, "page_id long, url string, text string")
+
+
+def repeated_passages(pages: DataFrame, template: Template = Template(), store: Store = materialize) -> DataFrame:
+    """The repeats by which ``extract_main_text`` judges each page: a ``passage`` and its host's ``pages`` with it."""
+
+    def quote(shard: dict, stream: PageStream, repeats: list[Repeats]) -> pa.Table:
+        owners, passages = stream.quote(repeats[0])
+        found = _pages(shard)[0].take(owners).append_column("passage", pa.array(passages, pa.string()))
+        return found.append_column("pages", pa.array(repeats[0].pages))
+
+    return _with_repeats(pages, template.tokens, store, quote, "page_id long, url string, passage string, pages long")
