@@ -95,6 +95,21 @@ def test_groups_equal_brute_force_when_crowds_span_many_blocks(spark, monkeypatc
     assert_rows(find_near_duplicates(documents_of(spark, rows), Similarity(0.85)), brute_force(rows, 85))
 
 
+def test_texts_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 10)
+    shipped, verified = [], near_duplicates._verified
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return verified(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    letters = [f"{invented_text(80, 1)} {invented_text(20, seed)}" for seed in range(2, 902)]
+    rows = list(enumerate(letters + [f"{letter} again" for letter in letters[::3]]))
+    assert_rows(find_near_duplicates(documents_of(spark, rows)), brute_force(rows, 80))
+    assert sum(shipped) < 3 * len(rows)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = [f"w{number}" for number in range(104)], invented_text(150_000, 5)
     rows = [(1, None), (2, None), (3, ""), (4, " "), (5, "Two words"), (6, "two\nWORDS "), (7, "two")]

@@ -5,6 +5,8 @@
 3. Each candidate is sent to the smallest id in any of its buckets, its home. A home's visitors form blocks of bounded
    size, each of which is verified together with the home's own text. That settles most groups in linear time.
 4. Where a bucket still spans several groups, the blocks of its strays are verified against its other blocks.
+5. For a bucket of many blocks, as form letters make, that would be quadratic. Its texts are instead put into new
+   buckets by their rarest shingles, which loses no link, and go through steps 3 and 4 again.
 
 Verification compares full sets within a tile of one or two blocks and returns only a spanning forest, so pairs are
 never listed, and no bucket is capped.
@@ -14,6 +16,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.batches import list_array, owners_of, run_offsets, slices
 from tickerloom.llm.components import LINKS, connected_components, star_links
 from tickerloom.llm.expressions import document_id
+from tickerloom.llm.rare_shingles import rare_shingle_buckets
 from tickerloom.llm.superminhash import band_height, band_keys, shingle_sets, signatures
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.runtime import Workspace, materialize, prompt_shuffle_cleanup
@@ -32,6 +36,8 @@ from tickerloom.runtime import Workspace, materialize, prompt_shuffle_cleanup
 BLOCK_SHINGLES = 1 << 18
 BLOCK_TEXTS = 512
 SHINGLES_PER_PRODUCT = 2048
+# A bucket with more blocks than this is a crowd.
+CROWD_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -94,9 +100,8 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return join_null_safe(tiles, texts, ["doc_id"]).groupBy("tile").applyInArrow(verify, LINKS)
 
 
-def _bucket_members(candidates: DataFrame) -> DataFrame:
-    """One row for each candidate and bucket that it shares, with the bucket's smallest id as ``leader``."""
-    members = candidates.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Those rows of ``doc_id`` and ``bucket`` whose bucket is shared, with its smallest id as ``leader``."""
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     return join_null_safe(members, shared.where("size > 1").drop("size"), ["bucket"])
 
@@ -154,13 +159,30 @@ def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFr
 
 
 def _components(candidates: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    members = workspace.materialize(_bucket_members(candidates), "buckets")
-    blocks = workspace.materialize(_blocks(members), "blocks")
-    texts = workspace.materialize(texts.join(blocks, "doc_id", "left_semi"), "candidate-texts")
-    settled = connected_components(_verified(_home_tiles(blocks), texts, similarity), workspace)
-
-    placed = workspace.materialize(members.join(_with_component(blocks, "doc_id", settled), "doc_id"), "placed")
-    further = workspace.materialize(_verified(_stray_tiles(placed), texts, similarity), "further-links")
+    store = workspace.materialize
+
+    def settle_at_home(members: DataFrame, *known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The components after each block has met its home, and the members with their block and component."""
+        blocks = store(_blocks(members), "blocks")
+        links = reduce(DataFrame.union, known, _verified(_home_tiles(blocks), texts, similarity))
+        found = connected_components(links, workspace)
+        return found, store(members.join(_with_component(blocks, "doc_id", found), "doc_id"), "placed")
+
+    def stray_links(members: DataFrame) -> DataFrame:
+        return store(_verified(_stray_tiles(members), texts, similarity), "further-links")
+
+    banded = candidates.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    banded = store(_with_leader(banded), "buckets")
+    texts = store(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    settled, placed = settle_at_home(banded)
+    is_crowd = (F.count_distinct("block") > CROWD_BLOCKS) & (F.min("component") < F.max("component"))
+    crowds = store(placed.groupBy("bucket").agg(is_crowd.alias("is_crowd")).where("is_crowd"), "crowds")
+    if not crowds.isEmpty():
+        crowded = join_null_safe(placed, crowds, ["bucket"], "left_semi").select("doc_id", "component").distinct()
+        regrouped = rare_shingle_buckets(texts.join(crowded, "doc_id"), similarity.width, similarity.threshold, store)
+        elsewhere = stray_links(join_null_safe(placed, crowds, ["bucket"], "left_anti"))
+        settled, placed = settle_at_home(store(_with_leader(regrouped), "buckets"), settled, elsewhere)
+    further = stray_links(placed)
     return settled if further.isEmpty() else connected_components(further.union(settled), workspace)
 
 
