@@ -93,4 +93,3 @@ def measured(spark):
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
-    print("MEASURED", work)
