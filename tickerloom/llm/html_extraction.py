@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import offsets_of, owners_of, slices
+from tickerloom.llm.batches import slices
 from tickerloom.llm.expressions import valid_text
 from tickerloom.llm.html_blocks import Block, Page, Region, read_page
 from tickerloom.llm.html_content import Template, identity, main_text
@@ -41,9 +41,8 @@ SCOPES = ("host", "section")
 # A section is a path's first folder. After a language code, as in /en/sport/, the next belongs to it unless numbered.
 SECTION = r"\A(/[a-z]{2}(?:[-_][A-Za-z]{2})?/[^/\d]+|/[^/]+)/."
 # The bytes of a run's section and of its number of pages in each scope. They repeat, so they travel apart from the
-# hashes and compress to almost nothing. So does a reply, which names a run by the step from the last in its parcel.
+# hashes and compress to almost nothing.
 COUNT_WIDTHS = (8, 2, 2)
-TOTAL_WIDTHS = (4, 5, 5)
 
 _LISTS = (*SCOPES, "blocks", "identity", "variant")
 _PACKED = ("lines", "back_references", "structure")
@@ -87,8 +86,8 @@ def _make_shard(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([shard])
 
 
-def _unpacked(shard: dict, name: str) -> bytes:
-    return pa.input_stream(pa.py_buffer(shard[name]), compression="zstd").read()
+def _unpacked(row: dict, name: str) -> bytes:
+    return pa.input_stream(pa.py_buffer(row[name]), compression="zstd").read()
 
 
 def _stream(shard: dict, length: int) -> tuple[PageStream, np.ndarray]:
@@ -134,6 +133,18 @@ def _census(shards: DataFrame) -> DataFrame:
     return sizes.groupBy("shard").agg(distinct).join(counted, "shard", "left")
 
 
+def _reply(places: np.ndarray, totals: np.ndarray) -> bytes:
+    """The totals of the runs at these places in a parcel. As steps and in planes of bytes, they compress very well."""
+    numbers = np.vstack([np.diff(places, prepend=0), totals]).astype("<i8").ravel()
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _opened(reply: dict) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(_unpacked(reply, "totals"), np.uint8).reshape(8, -1)
+    numbers = planes.T.flatten().view("<i8").reshape(1 + len(SCOPES), -1)
+    return np.cumsum(numbers[0]), numbers[1:]
+
+
 def _shared_runs(shards: DataFrame, length: int, buckets: int, part: int) -> DataFrame:
     """For each ``shard`` and ``route``, the ``totals`` of those runs in one part that several pages have."""
 
@@ -154,11 +165,11 @@ def _shared_runs(shards: DataFrame, length: int, buckets: int, part: int) -> Dat
         runs = [pa.array(keys).dictionary_encode().indices.to_numpy() for keys in (hashes, hashes ^ sections)]
         totals = np.array([np.bincount(numbers, pages)[numbers] for numbers, pages in zip(runs, counts)], np.int64)
         shared = np.flatnonzero(totals.max(axis=0) > 1)
-        senders = owners_of(offsets)[shared]
-        steps = np.minimum(np.diff(shared, prepend=0), shared - offsets[senders])
-        answered, replies = deal([steps, *totals[:, shared]], TOTAL_WIDTHS, senders)
-        routes = mail["bucket"].to_numpy()[answered] * PASSES + part
-        return pa.table({"shard": mail["shard"].take(answered), "route": routes, "totals": replies})
+        by_parcel = np.split(shared, np.searchsorted(shared, offsets[1:-1]))
+        answered = np.flatnonzero(list(map(len, by_parcel)))
+        replies = [_reply(by_parcel[one] - offsets[one], totals[:, by_parcel[one]]) for one in answered]
+        address = {"shard": mail["shard"].take(answered), "route": mail["bucket"].to_numpy()[answered] * PASSES + part}
+        return pa.table({**address, "totals": pa.array(replies, pa.binary())})
 
     schema = "bucket long, shard long, hashes binary, counts binary"
     mail = shards.drop("structure", "distinct").mapInArrow(report, schema)
@@ -169,11 +180,10 @@ def _totals(hashes: np.ndarray, replies: pa.Table, buckets: int) -> np.ndarray:
     """By scope, the pages of each of a shard's distinct runs; 0 where no other page has it."""
     routes = (hashes % (PASSES * buckets)).astype(np.int64)
     order = parcel_order(routes)
-    (steps, *counts), offsets = unpack(replies["totals"], TOTAL_WIDTHS)
-    walked = offsets_of(steps)
-    starts = np.searchsorted(routes[order], replies["route"].to_numpy()) - walked[offsets[:-1]]
     totals = np.zeros((len(SCOPES), len(hashes)), np.int64)
-    totals[:, order[starts[owners_of(offsets)] + walked[1:]]] = counts
+    for start, reply in zip(np.searchsorted(routes[order], replies["route"].to_numpy()), replies.to_pylist()):
+        places, counts = _opened(reply)
+        totals[:, order[start + places]] = counts
     return totals
 
 
