@@ -173,7 +173,9 @@ def _components(candidates: DataFrame, texts: DataFrame, similarity: Similarity,
 
     banded = candidates.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     banded = store(_with_leader(banded), "buckets")
-    texts = store(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    # Stored, so that Spark knows their size and moves the ids instead of the texts where they are few.
+    ids = store(banded.select("doc_id").distinct(), "candidate-ids")
+    texts = store(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
     settled, placed = settle_at_home(banded)
     is_crowd = (F.count_distinct("block") > CROWD_BLOCKS) & (F.min("component") < F.max("component"))
     crowds = store(placed.groupBy("bucket").agg(is_crowd.alias("is_crowd")).where("is_crowd"), "crowds")
