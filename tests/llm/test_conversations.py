@@ -87,11 +87,11 @@ def test_a_free_insertion_is_refused():
 
 
 def test_a_conversation_worked_out_by_hand(spark):
-    said = [("system", "Be brief."), ("user", "Hi?"), ("user", "Hi?"), ("tool", "Hello"), ("user", "And then?")]
+    said = [("system", "Be brief"), ("user", "Hi?"), ("user", "Hi?"), ("tool", "Hello."), ("user", "And then?")]
     rows = [(7, turn, *line) for turn, line in zip((0, 1, 2, 5, 6), said)]
     repairs = repair_conversations(documents_of(spark, rows, TURNS))
     assert_rows(repairs.report, [(7, 2, 0, 1, 1, 3, 8, "KKDRKI")])
-    mended = [(*said[0], "K"), (*said[1], "K"), ("assistant", "Hello", "R"), (*said[4], "K"), ("assistant", "", "I")]
+    mended = [(*said[0], "K"), (*said[1], "K"), ("assistant", "Hello.", "R"), (*said[4], "K"), ("assistant", "", "I")]
     assert_rows(repairs.turns, [(7, turn, *line) for turn, line in enumerate(mended)])
 
 
