@@ -5,6 +5,7 @@ import os
 import random
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents_of, invented_text, with_clashing_columns
 from tests.support import assert_rows, frame
 from tickerloom.llm.batches import offsets_of
-from tickerloom.llm.bpe import ALPHABET, Merges
+from tickerloom.llm.bpe import ALPHABET, PIECE_SYMBOLS, Merges
 from tickerloom.llm.tokenization import Tokenizer, UnsupportedTokenizerError, decoded_text, encode_documents
 
 AWKWARD_PIECES = [
@@ -38,8 +39,10 @@ def merged_plainly(word, pairs):
     return word
 
 
+@pytest.mark.parametrize("piece", [1, 3, PIECE_SYMBOLS])
 @pytest.mark.parametrize("seed", range(20))
-def test_random_vocabularies_encode_as_plain_merging_does(seed):
+def test_random_vocabularies_encode_as_plain_merging_does(monkeypatch, seed, piece):
+    monkeypatch.setattr("tickerloom.llm.bpe.PIECE_SYMBOLS", piece)
     rng, tokens, pairs = random.Random(seed), [0, 1, 2], []
     while len(pairs) < 30:
         if (pair := tuple(rng.choices(tokens[: rng.randint(2, len(tokens))], k=2))) not in pairs:
@@ -58,6 +61,33 @@ def test_only_words_that_fail_the_check_are_merged(monkeypatch):
     assert list(tokens) == [ALPHABET + 1, 0, 0, ALPHABET] and merged == [0, 1, 2]
 
 
+def longest_pieces(monkeypatch):
+    """A list that gains the length of the longest piece whenever pieces are merged exactly."""
+    lengths, merge = [], Merges.merge
+
+    def measured(merges, symbols, pieces):
+        lengths.append(np.bincount(pieces, minlength=1).max())
+        return merge(merges, symbols, pieces)
+
+    monkeypatch.setattr(Merges, "merge", measured)
+    return lengths
+
+
+def test_a_very_long_word_is_merged_in_short_pieces(both, monkeypatch):
+    (ours, library), lengths = both, longest_pieces(monkeypatch)
+    word = "".join(random.Random(0).choices(ascii_lowercase, k=200_000))
+    assert ours.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
+    assert max(lengths) < 4000
+
+
+@pytest.mark.parametrize("start, unit", [("b", "a"), ("", "abc"), ("x", "ha"), ("!", "-"), ("", "天")])
+def test_a_change_that_runs_through_a_long_word_takes_few_attempts(both, monkeypatch, start, unit):
+    (ours, library), lengths = both, longest_pieces(monkeypatch)
+    word = start + unit * 50_000
+    assert ours.encode(pa.array([word])).to_pylist() == [library.encode(word).ids]
+    assert len(lengths) <= 14
+
+
 def test_awkward_texts_get_the_ids_of_the_library(both):
     ours, library = both
     rng = random.Random(0)

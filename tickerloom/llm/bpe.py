@@ -2,7 +2,8 @@
 
 Greedy longest match proposes each word's tokens. A sequence of tokens is the word's true encoding exactly if every
 two neighbours would stay apart when merged on their own, and that is checked for all neighbours at once. Only words
-with a failing pair go through the merges one rank at a time.
+with a failing pair go through the merges one rank at a time. Very long words take both steps in pieces, side by side,
+and the same check tells which pieces must be joined.
 
 Tokens are numbered by age: the 256 bytes, the 256 bytes at a word's end, then one per merge. So the token that two
 others make is also the rank of their merge.
@@ -17,6 +18,7 @@ from tickerloom.llm.batches import owners_of, ranges, run_offsets
 
 ALPHABET = 512
 NO_TOKEN = np.iinfo(np.int32).max
+PIECE_SYMBOLS = 64
 
 
 class Merges:
@@ -107,17 +109,39 @@ class Merges:
             stale = np.concatenate([changed - 1, changed])
         return tokens
 
+    def _merge_in_pieces(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What ``merge`` gives, without a pass over a long word for each rank. ``places`` count from 0 in each word.
+
+        Pieces whose tokens clash at a seam are joined and merged again. A clash opens ever more seams around it, so
+        a change that runs through a whole word takes a logarithmic number of attempts.
+        """
+        is_cut = places % PIECE_SYMBOLS == 0
+        tokens = self.merge(symbols, np.cumsum(is_cut))
+        seams, reach = np.flatnonzero(is_cut & (places > 0)), 0
+        while len(clashes := self._clashes(tokens, seams)):
+            opens = np.searchsorted(clashes, seams - reach) < np.searchsorted(clashes, seams + reach, "right")
+            is_cut[seams[opens]] = False
+            pieces = np.cumsum(is_cut)
+            joined = np.flatnonzero(np.isin(pieces, pieces[seams[opens]]))
+            tokens[joined] = self.merge(symbols[joined], pieces[joined])
+            seams, reach = seams[~opens], 2 * reach + PIECE_SYMBOLS
+        return tokens
+
+    def _clashes(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Those ``borders`` at which the token that ends is not compatible with the one that starts."""
+        is_start = tokens != NO_TOKEN
+        ending = tokens[is_start][np.cumsum(is_start)[borders] - 2]
+        return borders[~self.compatible(ending, tokens[borders])]
+
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the non-empty words that ``offsets`` marks in ``symbols``, and the words' offsets in them."""
-        words = owners_of(offsets)
-        tokens = self.speculate(symbols, offsets)
-        starts = np.flatnonzero(tokens != NO_TOKEN)
-        inner = np.flatnonzero(words[starts[:-1]] == words[starts[1:]])
-        left, right = starts[inner], starts[inner + 1]
+        words, places = owners_of(offsets), ranges(0, np.diff(offsets))
+        tokens = self.speculate(symbols, np.append(np.flatnonzero(places % PIECE_SYMBOLS == 0), len(symbols)))
+        inner = np.flatnonzero((tokens != NO_TOKEN) & (places > 0))
 
         has_failed = np.zeros(len(offsets), bool)
-        has_failed[words[left[~self.compatible(tokens[left], tokens[right])]]] = True
+        has_failed[words[self._clashes(tokens, inner)]] = True
         redone = np.flatnonzero(has_failed[words])
-        tokens[redone] = self.merge(symbols[redone], words[redone])
+        tokens[redone] = self._merge_in_pieces(symbols[redone], places[redone])
         starts = np.flatnonzero(tokens != NO_TOKEN)
         return tokens[starts], np.searchsorted(starts, offsets)
