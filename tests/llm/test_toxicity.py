@@ -53,7 +53,17 @@ def test_voters_and_cues_count_less_in_longer_texts():
     voters = [phrase("word", "fool"), phrase("address", "you", "fool idiot")]
     assert voter_densities(texts, voters).tolist() == [[1, 0.5], [0, 0], [0.25, 0], [0, 0]]
     expected = [[1, 1.5, 0], [0, 0, 0], [0.25, 0.25, 199.75], [0, 0, 0]]
-    assert cue_densities(texts, ["fool ", "foo", "ok "]).tolist() == expected
+    densities = cue_densities(texts, ["fool ", "foo", "ok "])
+    assert np.column_stack([densities @ cue for cue in np.eye(3)]).tolist() == expected
+
+
+def test_densities_hold_only_the_cues_that_occur():
+    cues = ["".join(letters) + " " for letters in itertools.product("bcdfghjklmnpqrs", repeat=4)]
+    densities = cue_densities(pa.array(["ssss bbbb ssss", None, "no cue"] * 1000), cues)
+    assert densities.shape == (3000, len(cues))
+    assert densities.rows.tolist() == [row for row in range(0, 3000, 3) for _ in range(2)]
+    assert densities.columns.tolist() == [0, len(cues) - 1] * 1000
+    assert densities.values.tolist() == [0.5, 1] * 1000
 
 
 def test_the_label_model_recovers_accuracies_and_correlations_without_labels():

@@ -1,6 +1,7 @@
 """Whole-batch work on texts inside a task: Arrow columns as flat NumPy arrays with offsets."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +15,24 @@ MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix that is zero but for ``values`` at ``rows`` and ``columns``, which are sorted by row and then column."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> "SparseMatrix":
+        rows, columns = np.nonzero(dense)
+        return cls(dense.shape, rows, columns, dense[rows, columns])
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 1 << 20, row_bytes: int = 256
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import owners_of, plain_words, slices
+from tickerloom.llm.batches import SparseMatrix, owners_of, plain_words, slices
 
 STEM_LENGTHS = range(3, 10)
 # Shorter texts count as this long, so that no single word is strong evidence.
@@ -40,8 +40,8 @@ def _cues_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
     yield pc.if_else(pc.greater(lengths, STEM_LENGTHS[-1]), ended, None)
 
 
-def cue_densities(texts: pa.Array, cues: Sequence[str]) -> np.ndarray:
-    """A row per text with the density of each cue."""
+def cue_densities(texts: pa.Array, cues: Sequence[str]) -> SparseMatrix:
+    """A row per text with the density of each cue. Its size follows the texts' words, however many cues there are."""
     words, unit = split_words(texts)
     coded, known = words.values.dictionary_encode(), pa.array(cues, pa.string())
     shortest = STEM_LENGTHS[0]
@@ -53,8 +53,8 @@ def cue_densities(texts: pa.Array, cues: Sequence[str]) -> np.ndarray:
 
     spots = np.flatnonzero((columns.max(axis=1) >= 0)[coded.indices.to_numpy()])
     rows, columns = owners_of(words.offsets.to_numpy())[spots], columns[coded.indices.to_numpy()[spots]]
-    counts = np.bincount((rows[:, None] * len(cues) + columns)[columns >= 0], minlength=len(texts) * len(cues))
-    return counts.reshape(len(texts), len(cues)) * unit[:, None]
+    cells, counts = np.unique((rows[:, None] << 32 | columns)[columns >= 0], return_counts=True)
+    return SparseMatrix((len(texts), len(cues)), cells >> 32, cells & 0xFFFFFFFF, counts * unit[cells >> 32])
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,4 +77,4 @@ def telling_cues(examples: DataFrame) -> list[str]:
     """
     evidence = examples.select("text", "sign").mapInArrow(_evidence, "cue string, lead double").dropna()
     leads = evidence.groupBy("cue").agg(F.round(F.sum("lead"), 6).alias("lead")).where(F.col("lead") >= MIN_LEAD)
-    return [row.cue for row in leads.orderBy(F.desc("lead"), "cue").collect()]
+    return leads.toArrow().sort_by([("lead", "descending"), ("cue", "ascending")])["cue"].to_pylist()

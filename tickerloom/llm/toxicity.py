@@ -8,14 +8,14 @@ No text is shuffled but those of two bounded samples, and scoring is a single pa
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import slices
+from tickerloom.llm.batches import SparseMatrix, slices
 from tickerloom.llm.cues import cue_densities, telling_cues
 from tickerloom.llm.expressions import document_id, valid_text
 from tickerloom.llm.label_model import LabelModel, fit_label_model
@@ -32,8 +32,9 @@ MAX_VOTERS = 20
 TOXIC_FROM = 0.5
 
 
-def _features(texts: pa.Array, cues: Sequence[str], max_density: float) -> np.ndarray:
-    return np.minimum(cue_densities(texts, cues), max_density)
+def _features(texts: pa.Array, cues: Sequence[str], max_density: float) -> SparseMatrix:
+    densities = cue_densities(texts, cues)
+    return replace(densities, values=np.minimum(densities.values, max_density))
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class ToxicityModel:
         cues, coefficients, intercept, max_density = self.cues, self.coefficients, self.intercept, self.max_density
 
         def scores(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in slices((pa.record_batch({"text": texts}) for texts in arrays), row_bytes=256 + len(cues)):
+            for rows in slices(pa.record_batch({"text": texts}) for texts in arrays):
                 margins = _features(rows["text"], cues, max_density) @ coefficients + intercept
                 yield pa.array(np.exp(-np.logaddexp(0, -margins)))
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickerloom.functions.draws import DEFAULT_SEED, uniform
 from tickerloom.functions.keys import lookup
-from tickerloom.llm.batches import list_array, offsets_of, slices
+from tickerloom.llm.batches import SparseMatrix, list_array, offsets_of, slices
 
 MAX_CLASSES = 1000
 
@@ -30,20 +30,20 @@ def sample_classes(rows: DataFrame, label: Column, per_class: int) -> tuple[Data
     return rows.where(is_drawn).withColumn("weight", weight), sorted(sizes)
 
 
-def _sparse_vectors(matrix: np.ndarray) -> pa.StructArray:
+def _sparse_vectors(matrix: np.ndarray | SparseMatrix) -> pa.StructArray:
+    matrix = SparseMatrix.of(matrix) if isinstance(matrix, np.ndarray) else matrix
     count, size = matrix.shape
-    rows, columns = np.nonzero(matrix)
-    offsets = offsets_of(np.bincount(rows, minlength=count))
+    offsets = offsets_of(np.bincount(matrix.rows, minlength=count))
     parts = [
         np.zeros(count, np.int8),
         np.full(count, size, np.int32),
-        list_array(columns.astype(np.int32), offsets),
-        list_array(matrix[rows, columns].astype(np.float64), offsets),
+        list_array(matrix.columns.astype(np.int32), offsets),
+        list_array(matrix.values.astype(np.float64), offsets),
     ]
     return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
 
 
-def with_features(examples: DataFrame, featurize: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def with_features(examples: DataFrame, featurize: Callable[[pa.Array], np.ndarray | SparseMatrix]) -> DataFrame:
     """Replace ``text`` by ``features``; ``featurize`` turns an Arrow array of texts into a matrix."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
