@@ -13,7 +13,7 @@ from tickerloom.operators.calls import UNTHROTTLED
 from tickerloom.plans import labels as label_queries
 from tickerloom.plans import text as text_queries
 from tickerloom.plans.marts import analytics_wide
-from tickerloom.sentiment import augment, labelling
+from tickerloom.sentiment import augment, labelling, space, terms
 from tickerloom.sentiment.features import with_hand_features
 from tickerloom.sentiment.lexicon import NUMBER, SERVING_LEXICON, SYNONYMS, TRAINING_LEXICON
 from tickerloom.sentiment.text import prepare_text, with_plain_text
@@ -163,3 +163,15 @@ def test_the_summarizer_is_asked_once_for_each_title_that_needs_it(spark, tmp_pa
     filled = labelling.fill_summaries(articles, model, UNTHROTTLED)
     assert_rows(filled, [("a", "A", "generated")] * 2 + [("b", "kept", "kept"), (None, "None", "failed")])
     assert sorted(log.read_text().split()) == ["None", "a"]
+
+
+def test_vocabularies_are_counted_from_model_inputs_that_hold_each_word_once(spark):
+    texts = [("a b a b", "x y z x y z", [True, True]), ("b", "x y z", [True, False]), (None, "z x", [True, True])]
+    articles = frame(spark, "title string, summary string, trains array<boolean>", *texts)
+    inputs = space.with_model_inputs(prepare_text(articles)).select("trains", *space.INPUT_COLUMNS)
+    assert_rows(inputs.select(*map(F.size, space.INPUT_COLUMNS[:2])), [(4, 6), (1, 3), (0, 2)])
+    titles = [("a", 1, 2), ("a b", 1, 2), ("b a", 1, 1)]
+    summaries = [(term, 2, 3) for term in ("y", "x y", "y z", "x y z")]
+    expected = [[*titles, ("b", 2, 3), *summaries, ("z x", 2, 2)], [*titles, ("b", 1, 2)]]
+    found = terms.fit_vocabularies(inputs, [3, 2]).select("split", "term", "doc_count", "total_count")
+    assert_rows(found, [(split, *row) for split, rows in enumerate(expected) for row in rows])

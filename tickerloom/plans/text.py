@@ -64,7 +64,7 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and summary vocabularies of the training set, with inverse document frequencies."""
     usable = training_articles(spark, data_dir)
-    documents = as_one_split(terms.with_terms(prepare_text(spread(usable))))
+    documents = as_one_split(terms.with_tokens(prepare_text(spread(usable))))
     return terms.fit_vocabularies(documents, [usable.count()]).drop("split")
 
 
