@@ -175,3 +175,14 @@ def test_vocabularies_are_counted_from_model_inputs_that_hold_each_word_once(spa
     expected = [[*titles, ("b", 2, 3), *summaries, ("z x", 2, 2)], [*titles, ("b", 1, 2)]]
     found = terms.fit_vocabularies(inputs, [3, 2]).select("split", "term", "doc_count", "total_count")
     assert_rows(found, [(split, *row) for split, rows in enumerate(expected) for row in rows])
+
+
+def test_terms_are_weighed_without_a_shuffle(spark):
+    articles = frame(spark, "article_id bigint, title string, summary string", (1, "a b a c", "a"), (2, None, "x y"))
+    known = [("title", "a", 1.0), ("title", "a b", 2.0), ("summary", "x y", 3.0)]
+    vocabulary = frame(spark, "field string, term string, idf double", *known)
+    weights = terms.weigh_terms(terms.with_terms(prepare_text(articles)), vocabulary)
+    assert "Exchange" not in plan_of(weights)
+    twice = 1 + math.log(2)
+    title = [(1, "title", term, raw / math.hypot(twice, 2)) for term, raw in (("a", twice), ("a b", 2))]
+    assert_rows(weights, [*title, (1, "summary", None, 0.0), (2, "title", None, 0.0), (2, "summary", "x y", 1.0)])

@@ -70,7 +70,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article as sparse TF-IDF vectors over the vocabularies of the training set."""
-    return terms.weigh_terms(terms.with_terms(_prepared_news(spark, data_dir)), fit_vocabulary(spark, data_dir))
+    return terms.weigh_terms(terms.with_tokens(_prepared_news(spark, data_dir)), fit_vocabulary(spark, data_dir))
 
 
 def _variants(articles: DataFrame, text: str, operation: augment.Operation, seed: int) -> DataFrame:
