@@ -19,6 +19,7 @@ from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
 from tickerloom.learning.neighbours import nearest_neighbours
 from tickerloom.operators import arrays
+from tickerloom.runtime import materialize
 
 
 def points_of(spark, labels, vectors, name="label"):
@@ -212,3 +213,18 @@ def test_scores_count_classes_that_are_only_predicted_or_only_expected(spark):
     report = {row.entry: (row.f1, row.support) for row in score_report(rows, ["a", "b", "c"]).collect()}
     assert report["c"] == (0, 0) and report["accuracy"] == (0.5, 2)
     assert report["macro avg"] == (pytest.approx(2 / 9), 2)
+
+
+def test_only_vectors_with_many_copies_are_written_down_for_a_search(spark):
+    vectors, stored = np.vstack([np.ones((50, 3)), np.random.default_rng(4).normal(size=(200, 3))]), []
+    groups = np.zeros(len(vectors), int)
+
+    def store(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    found = approximate_neighbours(points_of(spark, groups, vectors, "group"), 2, store=store)
+    assert sum(table.count() for table in stored if "vector" in table.columns) == 3
+    nearest = np.argsort(distances_within(groups, vectors), kind="stable")[:, :2].tolist()
+    expected = [(point, other) for point, others in enumerate(nearest) for other in others]
+    assert_rows(found.select("id", "neighbour_id"), expected)
