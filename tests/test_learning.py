@@ -8,7 +8,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, measured, rows_of
 from tickerloom.learning import smote
 from tickerloom.learning.classifiers import fit_classifier
 from tickerloom.learning.descent import minimize_together
@@ -228,3 +228,14 @@ def test_only_vectors_with_many_copies_are_written_down_for_a_search(spark):
     nearest = np.argsort(distances_within(groups, vectors), kind="stable")[:, :2].tolist()
     expected = [(point, other) for point, others in enumerate(nearest) for other in others]
     assert_rows(found.select("id", "neighbour_id"), expected)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_blending_a_few_points_does_not_shuffle_their_whole_class(spark):
+    minority = spark.range(20_000).selectExpr("1 AS group", "id", "array(double(id)) AS vector")
+    with measured(spark) as work:
+        draws = smote._draws(minority.where("id < 10"), smote._needs({0: 15, 1: 10}), "id", seed=1)
+        neighbours = draws.selectExpr("id", "rank", "id + 100 AS neighbour_id").distinct()
+        made = smote._interpolated(draws, neighbours, minority).collect()
+    assert len(made) == 5 and all(row.features == pytest.approx([row.id + 100 * row.gap]) for row in made)
+    assert work.rows_shuffled < 1_000
