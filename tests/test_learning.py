@@ -17,7 +17,7 @@ from tickerloom.learning.forest import approximate_neighbours
 from tickerloom.learning.grid_fit import EVERY_WEIGHTING, ModelGrid, fit_grid
 from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
-from tickerloom.learning.neighbours import nearest_neighbours
+from tickerloom.learning.neighbours import closest_pairs, nearest_neighbours
 from tickerloom.operators import arrays
 from tickerloom.runtime import materialize
 
@@ -239,3 +239,18 @@ def test_blending_a_few_points_does_not_shuffle_their_whole_class(spark):
         made = smote._interpolated(draws, neighbours, minority).collect()
     assert len(made) == 5 and all(row.features == pytest.approx([row.id + 100 * row.gap]) for row in made)
     assert work.rows_shuffled < 1_000
+
+
+def test_closest_pairs_are_exact_without_ranking_every_distance(monkeypatch):
+    targets = np.random.default_rng(5).integers(6, size=(3001, 5)).astype(float)
+    queries, ranked, partition = targets[-40:], [], np.partition
+
+    def counted(values, *arguments, **options):
+        ranked.append(values.size)
+        return partition(values, *arguments, **options)
+
+    monkeypatch.setattr(np, "partition", counted)
+    _, columns, _ = closest_pairs(queries, np.inf, targets, np.arange(len(targets)), 6)
+    distances = np.linalg.norm(queries[:, None] - targets, axis=2)
+    assert columns.tolist() == np.argsort(distances, kind="stable")[:, :6].ravel().tolist()
+    assert sum(ranked) < distances.size / 10
