@@ -1,5 +1,6 @@
 """Neighbours, oversampling, folds, classifiers and scores, against brute force in NumPy."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -254,3 +255,15 @@ def test_closest_pairs_are_exact_without_ranking_every_distance(monkeypatch):
     distances = np.linalg.norm(queries[:, None] - targets, axis=2)
     assert columns.tolist() == np.argsort(distances, kind="stable")[:, :6].ravel().tolist()
     assert sum(ranked) < distances.size / 10
+
+
+def test_large_partial_sums_are_passed_on_and_added_without_spare_copies():
+    total = np.ones(1 << 20)
+    arrays.partial_sum(0, total)
+    tracemalloc.start()
+    try:
+        added = arrays._add_partials(arrays.partial_sum(0, total) for _ in range(8))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (added == 8).all() and (total == 1).all() and peak < 1.5 * total.nbytes
