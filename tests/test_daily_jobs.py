@@ -15,6 +15,7 @@ from tickerloom.sources.schemas import LABELS, REPLIES, SCORES
 from tickerloom.sources.score_table import RETIRED_SCORES
 from tickerloom.sources.tables import open_table, plain_path, read_table
 from tickerloom.sources.versions import newest_version, read_current
+from tickerloom.warehouse import rescoring
 from tickerloom.warehouse.marts import WIDE_MART
 from tickerloom.warehouse.rescoring import replace_model
 
@@ -90,3 +91,21 @@ def test_a_failed_training_changes_no_table(spark, tiny_data, folder):
     with pytest.raises(ValueError, match="two classes"):
         replace_model(frame(spark, LABELS), {}, f"{folder}/model", folder, at("2026-06-24"), tiny_data)
     assert not list_names(spark, folder)
+
+
+def test_a_new_model_scores_each_article_once(spark, tiny_data, model_path, folder, monkeypatch):
+    scored, score_rows = spark.sparkContext.accumulator(0), rescoring.score_rows
+
+    def count(batches):
+        for batch in batches:
+            scored.add(len(batch))
+            yield batch
+
+    def counted(*arguments):
+        rows = score_rows(*arguments)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(rescoring, "score_rows", counted)
+    monkeypatch.setattr(rescoring, "fit_model", lambda *_, **__: SentimentModel.load(spark, model_path))
+    changes = replace_model(frame(spark, LABELS), {}, f"{folder}/model", folder, at("2026-06-24"), tiny_data)
+    assert scored.value == changes.count() > 0

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.runtime import spread
+from tickerloom.runtime import Workspace, spread
 from tickerloom.sentiment.augment import RECIPES
 from tickerloom.sentiment.labels import usable_labels
 from tickerloom.sentiment.model import Preparation, SentimentModel, fit_model
@@ -54,9 +54,13 @@ def replace_model(
     model = SentimentModel.load(spark, model_path)
 
     retired = publish(open_for_append(spark, score_table), f"{warehouse}/{RETIRED_SCORES}")
-    fresh = score_rows(spread(articles.where(F.col("article_id").isNotNull())), model, run_time)
-    scores = replace_scores(fresh.unionByName(retired.join(articles, "article_id", "left_anti")), score_table)
-    release = Release(spark, warehouse)
-    wide = build_wide({NEWS_MART: articles, PRICES_MART: prices}, scores, release)
+    with Workspace(spark) as workspace:
+        articles = workspace.materialize(articles, "articles")
+        # A sorted write reads its rows twice, first to choose its ranges, so the model's scores are written down.
+        fresh = score_rows(spread(articles.where(F.col("article_id").isNotNull())), model, run_time)
+        fresh = workspace.materialize(fresh, "scores")
+        scores = replace_scores(fresh.unionByName(retired.join(articles, "article_id", "left_anti")), score_table)
+        release = Release(spark, warehouse)
+        wide = build_wide({NEWS_MART: articles, PRICES_MART: prices}, scores, release)
     release.commit()
     return score_changes(scores, retired, wide)
