@@ -10,6 +10,7 @@ from tests.support import assert_rows, at, frame, measured, plan_of, rows_of
 from tickerloom.operators import pruning
 from tickerloom.operators.unions import conform, merged_columns
 from tickerloom.plans import dashboard
+from tickerloom.runtime import Workspace
 from tickerloom.sources import keyed
 from tickerloom.sources.feeds import FEEDS
 from tickerloom.sources.releases import Release
@@ -166,3 +167,20 @@ def test_a_streams_batch_reads_no_more_after_ten_times_the_history(spark, folder
         return work.rows_read
 
     assert rows_read(2_500) < 1.2 * rows_read(250)
+
+
+def test_a_batch_that_reaches_far_back_writes_each_bar_down_once(spark, folder, monkeypatch):
+    news, prices = articles(spark, 5, range(1, 200)), bars(spark, 5, range(1, 200))
+    scores, written, store = scores_of(news.where("article_id % 3 = 0")), [], Workspace.materialize
+
+    def counted(workspace, rows, purpose):
+        stored = store(workspace, rows, purpose)
+        if "close_price" in stored.columns:
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "materialize", counted)
+    revise_wide_table(news, prices, scores, folder)
+    assert sum(written) == stage_prices(prices).count()
+    rebuilt = wide_articles(stage_news(news), price_fact(stage_prices(prices)), scores)
+    assert_rows(live_wide_table(folder).read(spark), rows_of(rebuilt))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -12,7 +12,16 @@ from tickerloom.operators.pruning import may_match
 from tickerloom.operators.unions import conform, merged_columns
 from tickerloom.sources.folders import size_of
 from tickerloom.sources.layout import SORT_KEY, sorted_writer
-from tickerloom.sources.versions import KEY, ROLE, VERSION, current_folders, merge_layers, read_current, write_version
+from tickerloom.sources.versions import (
+    KEY,
+    ROLE,
+    VERSION,
+    KeyFilter,
+    current_folders,
+    merge_layers,
+    read_current,
+    write_version,
+)
 
 MAX_LAYERS = 8
 
@@ -43,7 +52,7 @@ class KeyedTable:
         """Whether a first batch has been stored."""
         return bool(current_folders(spark, self.path))
 
-    def read(self, spark: SparkSession, where: Column | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, where: KeyFilter | None = None) -> DataFrame:
         """The table as it stands, or only the rows that meet a condition on the keys."""
         return read_current(spark, self.path, where=where)
 

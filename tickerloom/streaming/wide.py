@@ -16,7 +16,7 @@ from tickerloom.operators.dedupe import deduplicate
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.pruning import in_ranges_of, in_ranges_since
 from tickerloom.operators.unions import union_by_name
-from tickerloom.runtime import Workspace, run_concurrently
+from tickerloom.runtime import Workspace, broadcast_if_small, run_concurrently
 from tickerloom.sources.feeds import FEEDS
 from tickerloom.sources.keyed import KeyedTable
 from tickerloom.sources.score_table import scores_near
@@ -117,15 +117,21 @@ def _bars_in_reach(reach: DataFrame, table: KeyedTable, workspace: Workspace) ->
     spark, day = reach.sparkSession, F.col("transaction_date")
     starts = reach.select("ticker", "first", F.date_sub("first", LEAD_IN_DAYS).alias("start"))
     in_reach = in_ranges_since(starts.withColumnRenamed("start", "transaction_date"), *DAY_KEYS)
-    recent = valid_bars(table.read(spark, in_reach)).join(starts, "ticker")
+    recent = valid_bars(table.read(spark, in_reach)).join(broadcast_if_small(starts), "ticker")
     recent = workspace.materialize(recent.where(day.isNull() | (day >= F.col("start"))), "recent-bars")
 
     lead_ins = recent.where(day < F.col("first")).groupBy("ticker").agg(F.count("close_price").alias("closes"))
-    short = reach.select("ticker").join(lead_ins.where(F.col("closes") >= LEAD_IN_BARS), "ticker", "left_anti")
+    short = starts.join(lead_ins.where(F.col("closes") >= LEAD_IN_BARS), "ticker", "left_anti")
     short = workspace.materialize(short, "short")
-    whole = valid_bars(table.read(spark, in_ranges_of(short, "ticker"))).join(short, "ticker", "left_semi")
-    bars = recent.drop("first", "start").join(short, "ticker", "left_anti").unionByName(whole)
-    return workspace.materialize(bars, "bars")
+    nearby, ends = in_ranges_of(short, "ticker"), broadcast_if_small(short.selectExpr("ticker AS name", "start"))
+    is_earlier = (F.col("ticker") == F.col("name")) & (F.col("start").isNull() | (day < F.col("start")))
+
+    # Only the days that ``recent`` lacks are taken from each layer, so no day is merged or written twice.
+    def before_start(layer: DataFrame) -> DataFrame:
+        return layer.where(nearby & day.isNotNull()).join(ends, is_earlier, "left_semi")
+
+    earlier = workspace.materialize(valid_bars(table.read(spark, before_start)), "earlier-bars")
+    return recent.drop("first", "start").unionByName(earlier)
 
 
 def _frontier(reach: DataFrame, bars: DataFrame) -> DataFrame:
@@ -135,7 +141,8 @@ def _frontier(reach: DataFrame, bars: DataFrame) -> DataFrame:
     before the first day that the batch prices. Undated bars sort last.
     """
     priced, day = reach.where("priced"), F.col("transaction_date")
-    untouched = bars.join(priced, "ticker").where(day.isNotNull() & ~(day >= F.col("first_priced")).eqNullSafe(True))
+    is_untouched = day.isNotNull() & ~(day >= F.col("first_priced")).eqNullSafe(True)
+    untouched = bars.join(broadcast_if_small(priced), "ticker").where(is_untouched)
     settled = next_day_returns(untouched).groupBy("ticker").agg(F.date_add(F.max(day), 1).alias("news_date"))
     return priced.select("ticker").join(settled, "ticker", "left")
 
