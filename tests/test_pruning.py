@@ -19,7 +19,7 @@ from tickerloom.sources.score_table import append_scores, read_scores, replace_s
 from tickerloom.sources.tables import open_table
 from tickerloom.streaming.wide import live_wide_table, revise_wide_table
 from tickerloom.warehouse.chat import with_prompts
-from tickerloom.warehouse.marts import PRICES_MART, add_mart, price_fact, wide_articles
+from tickerloom.warehouse.marts import PRICES_MART, add_mart, for_tickers, price_fact, wide_articles
 from tickerloom.warehouse.pages import serve_pages
 from tickerloom.warehouse.staging import stage_news, stage_prices
 
@@ -184,3 +184,10 @@ def test_a_batch_that_reaches_far_back_writes_each_bar_down_once(spark, folder,
     assert sum(written) == stage_prices(prices).count()
     rebuilt = wide_articles(stage_news(news), price_fact(stage_prices(prices)), scores)
     assert_rows(live_wide_table(folder).read(spark), rows_of(rebuilt))
+
+
+def test_picking_the_requested_tickers_shuffles_none_of_their_rows(spark):
+    prices, requests = bars(spark, 20, range(500)), spark.range(10).selectExpr("concat('t', id) AS ticker")
+    with measured(spark) as work:
+        assert len(for_tickers(prices, requests).toArrow()) == 5_000
+    assert work.rows_shuffled < 500

@@ -12,7 +12,7 @@ from tickerloom.operators.asof import asof_forward
 from tickerloom.operators.joins import join_null_safe
 from tickerloom.operators.pruning import in_ranges_of
 from tickerloom.operators.unions import union_by_name
-from tickerloom.runtime import run_concurrently
+from tickerloom.runtime import broadcast_if_small, run_concurrently
 from tickerloom.sources.layout import SORT_KEY
 from tickerloom.sources.releases import Release
 from tickerloom.sources.schemas import NEWS, PRICES, PROFILES, SCORES
@@ -101,7 +101,8 @@ def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     keyed = rows if SORT_KEY in rows.columns else rows.withColumn(SORT_KEY, F.upper("ticker"))
     if isinstance(tickers, DataFrame):
         names = tickers.select(F.upper("ticker").alias(SORT_KEY)).dropna().distinct()
-        keyed = join_null_safe(keyed.where(in_ranges_of(names, SORT_KEY)), names, [SORT_KEY], "left_semi")
+        nearby = keyed.where(in_ranges_of(names, SORT_KEY))
+        keyed = join_null_safe(nearby, broadcast_if_small(names), [SORT_KEY], "left_semi")
     elif tickers is not None:
         keyed = keyed.where(F.col(SORT_KEY).isin([name.upper() for name in tickers]))
     return keyed.drop(SORT_KEY)

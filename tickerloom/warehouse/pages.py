@@ -48,7 +48,7 @@ class Pages:
             **{name: F.col(name) for name in ("article_count", "sentiment_text", "context")},
         }
         served = [F.when(F.col("status") == SERVED, figure).alias(name) for name, figure in figures.items()]
-        return _with_own(self._judged(), texts).select(*REQUEST, "status", *served)
+        return _with_own(self._judged(["close_price", "volume"]), texts).select(*REQUEST, "status", *served)
 
     def charts(self) -> DataFrame:
         """The full chart series of every served request, numbered from its oldest bar."""
@@ -63,12 +63,12 @@ class Pages:
     def _served(self) -> DataFrame:
         return self._judged().where(F.col("status") == SERVED)
 
-    def _judged(self) -> DataFrame:
-        """Each request with its ``status`` and the bars ``shown``.
+    def _judged(self, columns: Sequence[str] = dashboard.BAR_COLUMNS[1:]) -> DataFrame:
+        """Each request with its ``status`` and the bars ``shown``, which have their date and these ``columns``.
 
         The calendar bounds a ticker's bars, so they meet its requests as one array, and no pairs are shuffled.
         """
-        bar = F.struct("transaction_date", F.col("ticker").alias("spelling"), *dashboard.BAR_COLUMNS[1:])
+        bar = F.struct("transaction_date", F.col("ticker").alias("spelling"), *columns)
         dated = self.bars.where(F.col("transaction_date").isNotNull()).withColumn("bar", bar)
         in_order = F.sort_array(F.collect_list("bar")).alias("all")
         histories = dated.groupBy(F.upper("ticker").alias("ticker")).agg(in_order)
