@@ -18,7 +18,7 @@ from tickerloom.learning.forest import approximate_neighbours
 from tickerloom.learning.grid_fit import EVERY_WEIGHTING, ModelGrid, fit_grid
 from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
-from tickerloom.learning.neighbours import closest_pairs, nearest_neighbours
+from tickerloom.learning.neighbours import closest_pairs, nearest_neighbours, search_cells
 from tickerloom.operators import arrays
 from tickerloom.runtime import materialize
 
@@ -267,3 +267,13 @@ def test_large_partial_sums_are_passed_on_and_added_without_spare_copies():
     finally:
         tracemalloc.stop()
     assert (added == 8).all() and (total == 1).all() and peak < 1.5 * total.nbytes
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_search_shuffles_each_vector_once(spark):
+    residents = spark.range(4_000).selectExpr("0 AS group", "id % 4 AS cell", "id", "array(double(id)) AS vector")
+    visits = residents.where("id < 4").withColumn("radius", F.lit(np.inf))
+    with measured(spark) as work:
+        found = rows_of(search_cells(visits, residents, 2, tile_rows=2_000, tasks=2), "id", "neighbour_id")
+    assert_rows(found, [(point, point + step) for point in range(4) for step in (0, 4)])
+    assert work.rows_shuffled < 4_400
