@@ -74,7 +74,7 @@ def plan_of(rows):
 
 @contextmanager
 def measured(spark):
-    """After the block, the ``rows_read`` and ``rows_shuffled`` by all its tasks, from an event log of its own."""
+    """After the block, the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` by its tasks, from an event log."""
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, SimpleNamespace()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -93,3 +93,4 @@ def measured(spark):
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     work.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     work.rows_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    work.bytes_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)

@@ -191,3 +191,14 @@ def test_picking_the_requested_tickers_shuffles_none_of_their_rows(spark):
     with measured(spark) as work:
         assert len(for_tickers(prices, requests).toArrow()) == 5_000
     assert work.rows_shuffled < 500
+
+
+def test_a_derived_column_is_stored_in_its_place_without_being_shuffled(spark, folder):
+    digest = F.md5(F.concat_ws("-", "transaction_date", "ticker"))
+    prices = stage_prices(bars(spark, 20, range(500))).select(digest.alias("digest"), "ticker", "transaction_date")
+    with measured(spark) as carried:
+        plain = add_mart(Release(spark, f"{folder}/plain"), PRICES_MART, prices)
+    with measured(spark) as added:
+        derived = add_mart(Release(spark, f"{folder}/derived"), PRICES_MART, prices, {"digest": digest})
+    assert rows_of(spark.read.parquet(*derived.inputFiles())) == rows_of(spark.read.parquet(*plain.inputFiles()))
+    assert added.bytes_shuffled < carried.bytes_shuffled - 16 * 10_000

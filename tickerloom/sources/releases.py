@@ -1,10 +1,10 @@
 """Replacing several tables of a folder in one step."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickerloom.sources.folders import create_empty_file, list_names
 from tickerloom.sources.layout import SORT_KEY, sorted_writer
@@ -23,10 +23,12 @@ class Release:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder, self._name = spark, folder, uuid.uuid4().hex
 
-    def add(self, table: str, rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    def add(
+        self, table: str, rows: DataFrame, order_by: Sequence[str], derived: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """Write the next version of ``table`` in the order of some SQL expressions, and return it as read back."""
         path = f"{self._folder}/{table}"
-        written = write_version(self._spark, sorted_writer(rows, order_by), path, release=self._name)
+        written = write_version(self._spark, sorted_writer(rows, order_by, derived=derived), path, release=self._name)
         return self._spark.read.schema(rows.drop(SORT_KEY).schema).parquet(written)
 
     def commit(self) -> None:

@@ -1,9 +1,9 @@
 """The four marts: the stock dimension, the price and news facts, and the wide article table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.keys import surrogate_key
@@ -47,10 +47,13 @@ def stock_dimension(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.col("symbol").alias("ticker"), *PROFILE_COLUMNS)
 
 
+def _price_key() -> Column:
+    return surrogate_key(F.col("transaction_date"), F.col("ticker"))
+
+
 def price_fact(bars: DataFrame) -> DataFrame:
     """Staged bars with a surrogate key and the size of their move."""
-    key = surrogate_key(F.col("transaction_date"), F.col("ticker"))
-    return with_daily_variance(bars.drop("ingested_at")).select(key.alias("price_key"), "*")
+    return with_daily_variance(bars.drop("ingested_at")).select(_price_key().alias("price_key"), "*")
 
 
 def news_fact(articles: DataFrame) -> DataFrame:
@@ -91,9 +94,10 @@ def wide_articles(news: DataFrame, prices: DataFrame, scores: DataFrame) -> Data
     return with_market_reaction(with_sentiment(news, scores), prices).select(*WIDE_COLUMNS)
 
 
-def add_mart(release: Release, name: str, rows: DataFrame) -> DataFrame:
+def add_mart(release: Release, name: str, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
     """Write a mart for ``release`` and return it as read back. A ticker with very many rows spans several files."""
-    return release.add(name, rows.withColumn(SORT_KEY, F.upper("ticker")), [SORT_KEY, *ORDER_WITHIN_TICKER[name]])
+    keyed = rows.withColumn(SORT_KEY, F.upper("ticker"))
+    return release.add(name, keyed, [SORT_KEY, *ORDER_WITHIN_TICKER[name]], derived)
 
 
 def for_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
@@ -127,7 +131,9 @@ def build_facts(spark: SparkSession, source: str, release: Release) -> dict[str,
         PRICES_MART: price_fact(bars),
         NEWS_MART: news_fact(articles),
     }
-    jobs = [partial(add_mart, release, name, rows) for name, rows in marts.items()]
+    # A digest doesn't compress, so it would be the largest part of each bar that is shuffled and sorted.
+    derived = {PRICES_MART: {"price_key": _price_key()}}
+    jobs = [partial(add_mart, release, name, rows, derived.get(name)) for name, rows in marts.items()]
     return dict(zip(marts, run_concurrently(spark, jobs)))
 
 
