@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, measured, rows_of
-from tickerloom.learning import smote
+from tickerloom.learning import grid_fit, smote
 from tickerloom.learning.classifiers import fit_classifier
 from tickerloom.learning.descent import minimize_together
 from tickerloom.learning.folds import assign_folds
@@ -18,7 +18,7 @@ from tickerloom.learning.forest import approximate_neighbours
 from tickerloom.learning.grid_fit import EVERY_WEIGHTING, ModelGrid, fit_grid
 from tickerloom.learning.linear import LOGISTIC, SVM, Learner, LinearClassifier
 from tickerloom.learning.metrics import macro_f1, score_report
-from tickerloom.learning.neighbours import closest_pairs, nearest_neighbours, search_cells
+from tickerloom.learning.neighbours import closest_pairs, nearest_neighbours, search_cells, weighted_pairs
 from tickerloom.operators import arrays
 from tickerloom.runtime import materialize
 
@@ -277,3 +277,57 @@ def test_a_search_shuffles_each_vector_once(spark):
         found = rows_of(search_cells(visits, residents, 2, tile_rows=2_000, tasks=2), "id", "neighbour_id")
     assert_rows(found, [(point, point + step) for point in range(4) for step in (0, 4)])
     assert work.rows_shuffled < 4_400
+
+
+def test_rows_of_many_training_sets_are_scanned_in_few_blocks_however_they_are_mixed(spark, monkeypatch):
+    columns = ["int(id % 5) AS split", "int(id % 3 - 1) AS weighting", "int(id % 2) AS label"]
+    points = spark.range(30_000, numPartitions=20).selectExpr(*columns, "array(id % 2 + sin(id)) AS vector")
+    scanned, measure = [], grid_fit._measure_blocks
+
+    def noted(blocks, work):
+        scanned.append(tuple(blocks.selectExpr("count(*)", "sum(length(labels))").first()))
+        return measure(blocks, work)
+
+    monkeypatch.setattr(grid_fit, "_measure_blocks", noted)
+    fitted = fit_grid(points, 30_000, 5, ModelGrid(np.ones(2), np.ones((2, 1)), [(0, Learner()), (1, Learner())]))
+    assert max(scanned) == (15, 30_000)
+    assert (fitted[:, :, 1, 0] > fitted[:, :, 0, 0]).all()
+
+
+def test_a_renewed_descent_goes_on_to_its_new_minimum():
+    goals = np.ones((2, 1))
+
+    def squares(points, _):
+        return np.square(points - goals).sum(axis=1), 2 * (points - goals)
+
+    def renew(ended):
+        moved = ended & [goals[0, 0] < 3, False]
+        goals[moved] += 1
+        return moved
+
+    found = minimize_together(squares, np.zeros((2, 1)), np.copy, np.full(2, 1e-12), 5, renew)
+    assert found.ravel() == pytest.approx([3, 1])
+
+
+@pytest.mark.parametrize("size", [1, 4, 70, 1500])
+@pytest.mark.parametrize("weights", [[(1, 0.5, 2), (3, 1, 2), (1, 0, 3)], [(1, 0, 0), (0, 0, 1), (0, 0, 0)]])
+def test_a_search_under_several_weightings_finds_what_single_searches_do(size, weights):
+    random, scales = np.random.default_rng(6), np.repeat(np.array(weights, float), [5, 4, 3], axis=1)
+    targets = (random.integers(2, size=(size, 12)) + random.choice([0, 1e-4], (size, 12)) + 9).astype(np.float32)
+    queries, ids = targets[-200:], random.permutation(size)
+    for scale, found in zip(scales, weighted_pairs(queries, np.inf, targets, ids, 6, scales), strict=True):
+        assert np.array_equal(found, closest_pairs(queries * scale, np.inf, targets * scale, ids, 6))
+
+
+def test_packed_vectors_are_oversampled_like_arrays(spark, blobs):
+    labels, vectors = blobs[0].tolist(), blobs[1].astype(np.float32)
+
+    def synthetic(kind, write, read):
+        rows = [(0, label, number, write(vector)) for number, (label, vector) in enumerate(zip(labels, vectors))]
+        points = frame(spark, f"split int, label int, id bigint, vector {kind}", *rows)
+        made = smote.oversample_splits(points, [Counter(labels)], np.array([[1.0, 1, 1, 1], [3, 3, 0, 1]]))
+        return sorted((row.weighting, row.label, read(row.vector, np.float32).tolist()) for row in made.collect())
+
+    packed = synthetic("binary", np.ndarray.tobytes, np.frombuffer)
+    assert len(packed) == 2 * (180 + 260) and packed == synthetic("array<float>", np.ndarray.tolist, np.array)
+    assert np.array_equal(arrays.to_matrix(arrays.packed_rows(vectors).slice(3, 5)), vectors[3:8])
